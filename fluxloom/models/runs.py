@@ -1,0 +1,30 @@
+"""What every training run does besides learning: fitting side by side, and reporting scores."""
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.util import inheritable_thread_target
+
+from fluxloom.jobs.report import log
+
+Item, Result = TypeVar("Item"), TypeVar("Result")
+
+_CONCURRENT_FITS = 4
+
+
+def fit_each(
+    spark: SparkSession, fit: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Run several fits at once. Each is a chain of short jobs, which alone leaves cores idle."""
+    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
+        return [future.result() for future in futures]
+
+
+def report_scores(scores: DataFrame, path: str) -> None:
+    """Store a small table of scores, with one row per fold, split or class, and log it."""
+    scores.write.parquet(path, "overwrite")
+    for row in sorted(scores.sparkSession.read.schema(scores.schema).parquet(path).collect()):
+        log.info("%s: %s", path, row.asDict())
