@@ -31,7 +31,7 @@ class CatalogueStore:
 
     def merge(self, report_lines: DataFrame, export_lines: DataFrame) -> list[Span]:
         """Upsert the events of some whole files. Returns where they lie."""
-        events = catalogue.events_of(catalogue.parse_sources(report_lines, export_lines))
+        events = catalogue.all_events(report_lines, export_lines)
         challengers = materialize(catalogue.most_severe(events))
         spans = daily_spans(challengers, "datetime")
         self.table.rewrite(

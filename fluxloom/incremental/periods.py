@@ -42,10 +42,14 @@ class Period(Enum):
         """The next longer period, for tables with far fewer rows."""
         return Period.MONTH if self is Period.DAY else Period.YEAR
 
+    def sql(self, time_column: str) -> str:
+        """SQL for the first day of the period that holds a time."""
+        day = f"date(`{time_column}`)"
+        return day if self is Period.DAY else f"trunc({day}, '{self.value}')"
+
     def of(self, time_column: str) -> Column:
         """The first day of the period that holds a time."""
-        day = F.col(time_column).cast("date")
-        return day if self is Period.DAY else F.trunc(day, self.value)
+        return F.expr(self.sql(time_column))
 
     def span(self, day: date) -> Span:
         """The whole period that holds ``day``."""

@@ -1,7 +1,6 @@
 """The stored table of the current version of each event."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fluxloom.incremental.periods import Period, daily_spans
 from fluxloom.incremental.tables import PartitionedTable, PeriodTable
@@ -17,7 +16,7 @@ class RevisionStore:
     """
 
     def __init__(self, spark: SparkSession, root: str, n_buckets: int = 16):
-        self._bucket = F.pmod(F.xxhash64("event_id"), F.lit(n_buckets))
+        self._bucket = f"pmod(xxhash64(event_id), {n_buckets})"
         column = f"bucket_of_{n_buckets}"
         self.table = PartitionedTable(
             spark, f"{root}/current_events", EVENT_RECORDS, column, self._bucket, ["event_id"]
@@ -30,7 +29,7 @@ class RevisionStore:
         """Upsert records that arrive in any order; an older one never replaces a newer one."""
         records = records.select(*EVENT_RECORDS.names)
         identified = records.where("event_id IS NOT NULL")
-        buckets = [bucket for (bucket,) in identified.select(self._bucket).distinct().collect()]
+        buckets = [row[0] for row in identified.selectExpr(self._bucket).distinct().collect()]
         self.table.rewrite(buckets, lambda stored: latest_revisions(stored.union(identified)))
 
         nameless = records.where("event_id IS NULL")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fluxloom import schemas
+from fluxloom.concurrency import side_by_side
 from fluxloom.functions.times import as_timedelta
 from fluxloom.incremental.changes import Changes, EdgeIndex
 from fluxloom.incremental.ledger import new_files
@@ -37,8 +38,11 @@ class MinuteStore:
 
     def merge(self, samples: DataFrame) -> Changes:
         """Add samples, and recompute the means of just the hours that they touch."""
-        changes = Changes(samples, self._axis.keys, "sample_time")
-        self._samples.append(series.timed(samples))
+        changes, _ = side_by_side(
+            self.table.spark,
+            lambda: Changes(samples, self._axis.keys, "sample_time"),
+            lambda: self._samples.append(series.timed(samples)),
+        )
         means = series.minute_means(changes.stored_rows(self._samples, "sample_time"), self._axis)
         key = [*self._axis.keys, self._axis.time]
         self.table.upsert(means, key, self.table.period.covering(changes.spans))

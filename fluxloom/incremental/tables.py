@@ -14,7 +14,7 @@ from fluxloom.sources import filesystem
 
 
 class PartitionedTable:
-    """A Parquet table with a folder ``column=value`` for each value of ``partition_of``."""
+    """A Parquet table with a folder ``column=value`` per value of the SQL ``partition_of``."""
 
     def __init__(
         self,
@@ -22,34 +22,31 @@ class PartitionedTable:
         path: str,
         schema: T.StructType,
         column: str,
-        partition_of: Column,
+        partition_of: str,
         order: Sequence[str],
     ):
         self.spark, self.path, self.schema = spark, path, schema
         self._column, self._partition_of, self._order = column, partition_of, order
+        for name in filesystem.list_names(spark, path):
+            if "=" in name and not name.startswith(f"{column}="):
+                raise ValueError(f"{path} holds {name}, so it is not partitioned by {column}")
 
     def partitions(self) -> set[str]:
         """The values that have a folder."""
-        folders = (name.partition("=") for name in filesystem.list_names(self.spark, self.path))
-        values = set()
-        for column, equals, value in folders:
-            if equals and column != self._column:
-                raise ValueError(f"{self.path} is partitioned by {column}, not by {self._column}")
-            if equals:
-                values.add(value)
-        return values
+        names = filesystem.list_names(self.spark, self.path)
+        return {name.partition("=")[2] for name in names if "=" in name}
 
     def holds(self, partitions: Collection) -> Column:
         """Whether a row belongs in one of the partitions."""
-        return self._partition_of.cast("string").isin(*map(str, partitions))
+        values = ", ".join(f"'{value}'" for value in partitions)
+        return F.expr(f"{self._partition_of} IN ({values})" if values else "false")
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The rows of some partitions, by default all. Other partitions are not even listed."""
-        present = self.partitions()
-        wanted = present if partitions is None else present & set(map(str, partitions))
-        if not wanted:
+        """The rows of some partitions, by default all. Other partitions' files are not listed."""
+        wanted = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
+        if not filesystem.matches_anything(self.spark, self._folder(wanted)):
             return schemas.empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, sorted(wanted)))
+        return self.spark.read.schema(self.schema).parquet(self._folder(wanted))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -69,8 +66,9 @@ class PartitionedTable:
 
         # Spark overwrites only the partitions for which it has rows.
         emptied = set(map(str, partitions)) - set(filled.get.get("values", ()))
-        for value in emptied & self.partitions():
-            schemas.empty(self.spark, self.schema).write.parquet(self._folder(value), "overwrite")
+        for folder in map(self._folder, emptied):
+            if filesystem.exists(self.spark, folder):
+                schemas.empty(self.spark, self.schema).write.parquet(folder, "overwrite")
 
     def rewrite(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of the partitions by a function of them.
@@ -110,7 +108,8 @@ class PartitionedTable:
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file, and spreads a crowded one over tasks."""
-        labelled = rows.select(*self.schema.names).withColumn(self._column, self._partition_of)
+        partition = f"{self._partition_of} AS {self._column}"
+        labelled = rows.select(*self.schema.names).selectExpr("*", partition)
         return labelled.hint("rebalance", self._column)
 
     def _write(self, arranged: DataFrame, mode: str) -> None:
@@ -124,7 +123,7 @@ class PeriodTable(PartitionedTable):
     def __init__(
         self, spark: SparkSession, path: str, schema: T.StructType, period: Period, time: str
     ):
-        super().__init__(spark, path, schema, period.value, period.of(time), [time])
+        super().__init__(spark, path, schema, period.value, period.sql(time), [time])
         self.period = period
 
     def periods_within(self, spans: Iterable[Span]) -> set[date]:

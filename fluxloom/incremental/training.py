@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fluxloom.concurrency import side_by_side
 from fluxloom.functions.times import as_timedelta
 from fluxloom.incremental.catalogue import CatalogueStore
 from fluxloom.incremental.ledger import new_files
@@ -41,7 +42,12 @@ class TrainingStore:
         """Merge those files that have not been merged before, and refresh the rows they change."""
         deliveries = {"samples": samples, "reports": report_lines, "exports": export_lines}
         with new_files(f"{self._root}/merged_files", **deliveries) as (new_samples, *new_lines):
-            self._refresh(self.series.merge(new_samples) + self.catalogue.merge(*new_lines))
+            in_series, in_catalogue = side_by_side(
+                self.table.spark,
+                lambda: self.series.merge(new_samples),
+                lambda: self.catalogue.merge(*new_lines),
+            )
+            self._refresh(in_series + in_catalogue)
 
     def _refresh(self, changed: list[Span]) -> None:
         last_rows = self._last_row_per_period()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fluxloom.concurrency import side_by_side
 from fluxloom.jobs.layout import Dataset
 from fluxloom.jobs.report import Report, warn_about
 from fluxloom.plans import catalogue, exports, reports
@@ -35,7 +36,9 @@ def build_catalogue(
     Malformed lines are skipped and counted. With ``verbose`` they are also listed: all of them in
     the quarantine folder, and the first few in the log.
     """
-    lines = read_report_lines(spark, root), read_export_lines(spark, root)
+    lines = side_by_side(
+        spark, lambda: read_report_lines(spark, root), lambda: read_export_lines(spark, root)
+    )
     parsed = catalogue.parse_sources(*lines, date_mode)
     is_event, source = F.col("reason").isNull(), F.col("source")
     parsed = materialize(parsed.withColumn("line", F.when(~is_event, F.col("line"))))

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from fluxloom.functions.flux import FLUX_FLOOR, clipped_log
 from fluxloom.functions.times import bin_index, bin_start
 from fluxloom.models.classifier import Classifier, likeliest
-from fluxloom.models.metrics import confusion_matrix
-from fluxloom.models.runs import report_scores
+from fluxloom.models.metrics import confusion_matrix, report_scores
 from fluxloom.models.splits import with_split
 from fluxloom.operators.axis import Chunks
 from fluxloom.operators.joins import lookup

@@ -28,15 +28,14 @@ def find_regimes(
     if not centres:
         return table.select("time", "flux_log", F.lit(0).alias("regime"))
     while True:
-        clusters = _summarize(_assign(table, dict(enumerate(centres))))
-        moved = [tuple(cluster.mean) for cluster in clusters]
-        outliers = [cluster.farthest for cluster in clusters if cluster.is_mixed]
+        assigned = _assign(table, dict(enumerate(centres)))
+        summary = F.expr(_MEAN_POINT), F.expr("sum(distance) AS cost")
+        clusters = assigned.groupBy("regime").agg(*summary).collect()
         previous_cost, cost = cost, sum(cluster.cost for cluster in clusters)
-        if len(clusters) < n_regimes and outliers:
-            moved.append(tuple(max(outliers).point))
-        elif cost >= (1 - tolerance) * previous_cost:
+        new_centres = _farthest_point(assigned) if len(clusters) < n_regimes else []
+        if not new_centres and cost >= (1 - tolerance) * previous_cost:
             break
-        centres = moved
+        centres = [tuple(cluster.mean) for cluster in clusters] + new_centres
 
     by_flux = sorted(clusters, key=lambda cluster: cluster.mean)
     regimes = {regime: centres[cluster.regime] for regime, cluster in enumerate(by_flux)}
@@ -71,16 +70,17 @@ def _assign(table: DataFrame, centres: dict[int, Point]) -> DataFrame:
     )
 
 
-def _summarize(assigned: DataFrame) -> list[Row]:
-    """Per cluster: its mean, its cost, its farthest point, and whether its points differ."""
-    features = ", ".join(_FEATURES)
-    return (
+def _farthest_point(assigned: DataFrame) -> list[Point]:
+    """The point to start a missing cluster from; none if no cluster has two different points."""
+    point = F.array(*_FEATURES).alias("point")
+    (farthest,) = (
         assigned.groupBy("regime")
         .agg(
-            F.expr(_MEAN_POINT),
-            F.expr("sum(distance) AS cost"),
-            F.expr(f"max(struct(distance, array({features}) AS point)) AS farthest"),
-            F.expr(f"min(xxhash64({features})) < max(xxhash64({features})) AS is_mixed"),
+            F.max(F.struct("distance", point)).alias("farthest"),
+            (F.min(point) < F.max(point)).alias("is_mixed"),
         )
-        .collect()
+        .where("is_mixed")
+        .agg(F.max("farthest"))
+        .first()
     )
+    return [tuple(farthest.point)] if farthest else []

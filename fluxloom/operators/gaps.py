@@ -41,7 +41,7 @@ def interpolate(rows: DataFrame, axis: Axis, value: str, limit: int) -> DataFram
                          least(_to, _nearest.step + {limit}))"""
     outer = (
         _outer_gaps(rows, axis, value)
-        .where(f"_nearest IS NOT NULL AND {limit} > 0")
+        .where(f"_nearest.step IS NOT NULL AND {limit} > 0")
         .select(
             *axis.keys,
             F.expr(f"explode({reach}) AS _step"),
@@ -70,9 +70,8 @@ def find_gaps(rows: DataFrame, axis: Axis, value: str, limit: int) -> DataFrame:
         )
         .where("_from <= _to")
     )
-    outer = _outer_gaps(rows, axis, value).select(
-        *axis.keys, "_from", "_to", "kind", F.expr(f"IF(_nearest IS NULL, 0, {limit}) AS _fillable")
-    )
+    fillable = F.expr(f"IF(_nearest.step IS NULL, 0, {limit}) AS _fillable")
+    outer = _outer_gaps(rows, axis, value).select(*axis.keys, "_from", "_to", "kind", fillable)
     return inner.unionByName(outer).select(
         *axis.keys,
         bin_start("_from", axis.step).alias("start_time"),
@@ -97,14 +96,20 @@ def _successive_values(rows: DataFrame, axis: Axis, value: str) -> DataFrame:
 
 def _outer_gaps(rows: DataFrame, axis: Axis, value: str) -> DataFrame:
     """The empty steps ``_from`` .. ``_to`` at either end of the grid, with the nearest value."""
+    has_value = f"FILTER (WHERE `{value}` IS NOT NULL)"
+    first, last = (
+        f"named_struct('step', {end}(_step) {has_value}, "
+        f"'value', {end}_by(`{value}`, _step) {has_value})"
+        for end in ("min", "max")
+    )
     extent = (
-        rows.withColumn("_here", _point(axis, value))
+        rows.withColumn("_step", bin_index(axis.time, axis.step))
         .groupBy(*axis.keys)
         .agg(
-            F.expr("min(_here.step) AS _start"),
-            F.expr("max(_here.step) AS _end"),
-            F.expr("min(_here) FILTER (WHERE _here.value IS NOT NULL) AS _first"),
-            F.expr("max(_here) FILTER (WHERE _here.value IS NOT NULL) AS _last"),
+            F.expr("min(_step) AS _start"),
+            F.expr("max(_step) AS _end"),
+            F.expr(f"{first} AS _first"),
+            F.expr(f"{last} AS _last"),
         )
     )
     ends = """stack(2,

@@ -32,11 +32,17 @@ def stat_columns(value: str, windows: Sequence[str]) -> list[str]:
 
 
 def trailing_stats(
-    rows: DataFrame, axis: Axis, value: str, windows: Sequence[str], bound: float = 512.0
+    rows: DataFrame,
+    axis: Axis,
+    value: str,
+    windows: Sequence[str],
+    min_rows: int = 1,
+    bound: float = 512.0,
 ) -> DataFrame:
     """Add the mean and sample standard deviation of ``value`` over ``(t - w, t]`` for each window.
 
-    Partial windows count; the deviation is null for a single row and 0 for equal values.
+    Partial windows count; the deviation is null for a single row and 0 for equal values. A row
+    with fewer than ``min_rows`` in any of its windows is dropped, but still feeds later ones.
 
     A window's sums are the difference of two running totals. In floating point that would lose
     the deviation of a nearly flat signal, so each value is split into two integers whose sums and
@@ -57,8 +63,8 @@ def trailing_stats(
         .withColumn("_scaled", F.expr(scaled))
         .selectExpr(
             "* EXCEPT (_scaled)",
-            "bigint(rint(_scaled)) AS _high",
-            f"bigint(rint((_scaled - rint(_scaled)) * {low_scale}D)) AS _low",
+            "coalesce(bigint(rint(_scaled)), 0) AS _high",
+            f"coalesce(bigint(rint((_scaled - rint(_scaled)) * {low_scale}D)), 0) AS _low",
         )
     )
     chunk = ", ".join(f"`{name}`" for name in (*axis.keys, "_chunk"))
@@ -74,31 +80,35 @@ def trailing_stats(
     stats = [
         expression
         for length in lengths
-        for expression in _mean_and_deviation(value, length, high_scale, low_scale)
+        for expression in _mean_and_deviation(value, length, 1 / high_scale, 1 / low_scale)
     ]
-    return chunks.gather(totals).selectExpr(
+    enough_rows = f"_n_0 - coalesce(_n_{min(lengths)}, 0) >= {min_rows}"
+    return chunks.gather(totals.where(enough_rows)).selectExpr(
         *(f"`{name}`" for name in rows.columns),
         *(f"{stat} AS `{name}`" for stat, name in zip(stats, stat_columns(value, windows))),
     )
 
 
 def _mean_and_deviation(
-    value: str, length: int, high_scale: float, low_scale: float
+    value: str, length: int, high_unit: float, low_unit: float
 ) -> tuple[str, str]:
-    """SQL for one window. The sums are centred on the row's own value while they are integers."""
-    n, h, lo, hh, hl, ll = (f"(_{name}_0 - coalesce(_{name}_{length}, 0))" for name in _TERMS)
+    """SQL for one window. The sums are centred on the row's own value while they are integers.
+
+    Branches and nullable terms are avoided on purpose. With them Spark shares no subexpressions,
+    and generates a method too large for the JVM to compile, which runs five times slower.
+    """
+    n, h, lo, hh, hl, ll = (
+        f"(coalesce(_{name}_0, 0) - coalesce(_{name}_{length}, 0))" for name in _TERMS
+    )
     high_sum, low_sum = f"({h} - {n} * _high)", f"({lo} - {n} * _low)"
     high_squares = f"({hh} - _high * ({h} + {high_sum}))"
     products = f"({hl} - _high * {lo} - _low * {high_sum})"
     low_squares = f"({ll} - _low * ({lo} + {low_sum}))"
 
-    total = f"({high_sum} + {low_sum} / {low_scale}D)"
-    squares = f"({high_squares} + (2D * {products} + {low_squares} / {low_scale}D) / {low_scale}D)"
-    variance = f"greatest({squares} - {total} * {total} / {n}, 0D) / ({n} - 1)"
-    return (
-        f"`{value}` + {total} / {n} / {high_scale}D",
-        f"CASE WHEN {n} > 1 THEN sqrt({variance}) / {high_scale}D END",
-    )
+    total = f"({high_sum} + {low_sum} * {low_unit}D)"
+    squares = f"({high_squares} + (2D * {products} + {low_squares} * {low_unit}D) * {low_unit}D)"
+    variance = f"try_divide(abs({squares} - {total} * ({total} / {n})), {n} - 1)"
+    return f"`{value}` + ({total} / {n}) * {high_unit}D", f"sqrt({variance}) * {high_unit}D"
 
 
 def forward_max(

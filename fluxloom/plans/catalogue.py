@@ -35,6 +35,13 @@ def rejects_of(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").drop("datetime", "class")
 
 
+def all_events(
+    report_lines: DataFrame, export_lines: DataFrame, date_mode: reports.DateMode = "day_of_year"
+) -> DataFrame:
+    """The events of both kinds of file, repeats included, each with its origin."""
+    return events_of(parse_sources(report_lines, export_lines, date_mode))
+
+
 def most_severe(events: DataFrame) -> DataFrame:
     """The most severe event at each exact ``datetime``.
 
@@ -51,7 +58,7 @@ def merged_catalogue(
     report_lines: DataFrame, export_lines: DataFrame, date_mode: reports.DateMode = "day_of_year"
 ) -> DataFrame:
     """``datetime`` and ``class`` of the most severe event at each peak time."""
-    events = events_of(parse_sources(report_lines, export_lines, date_mode))
+    events = all_events(report_lines, export_lines, date_mode)
     return most_severe(events).select("datetime", "class")
 
 

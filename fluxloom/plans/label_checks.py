@@ -19,7 +19,7 @@ def event_landings(table: DataFrame, catalogue: DataFrame) -> DataFrame:
     """For each catalogued flare, the row that it lands on, and whether it labels that row.
 
     ``status`` is ``placed``, ``overridden`` if a later event lands on the same row, or
-    ``after_end`` if no row follows. Both inputs are read more than once, so store them.
+    ``after_end`` if no row follows. The catalogue is read twice, so store it.
     """
     events = catalogue.withColumn("time", ceil_time("datetime", MERGED.step))
     minutes = materialize(events.groupBy("time").agg(F.max("datetime").alias("_latest")))

@@ -12,15 +12,14 @@ from fluxloom.workspace import materialize
 def count_stages(samples: DataFrame, report_lines: DataFrame, export_lines: DataFrame) -> DataFrame:
     """One row of ``stage`` and ``n`` per stage, zero counts included."""
     minutes = materialize(series.minute_means(samples))
-    features = training.with_features(series.fill_and_log(minutes), series.MERGED)
-    events = catalogue.events_of(catalogue.parse_sources(report_lines, export_lines))
+    clean = materialize(series.fill_and_log(minutes).select("time", "flux_log"))
+    events = catalogue.all_events(report_lines, export_lines)
     source = F.col("source")
     parts = [
         _totals(samples, sample_files=F.count_distinct("src"), samples_read=F.count("*")),
         _totals(minutes, samples_kept=F.coalesce(F.sum("n_rows"), F.lit(0))),
-        _totals(
-            features, series_rows=F.count("*"), training_rows=F.count_if(training.is_complete())
-        ),
+        _totals(clean, series_rows=F.count("*")),
+        _totals(training.with_complete_features(clean), training_rows=F.count("*")),
         _totals(
             events,
             report_events=F.count_if(source == catalogue.REPORT),

@@ -59,14 +59,19 @@ def event_severities(catalogue: DataFrame) -> DataFrame:
     )
 
 
-def with_features(series: DataFrame, axis: Axis, settings: Settings = HOUR_AHEAD) -> DataFrame:
+def with_features(
+    series: DataFrame, axis: Axis = MERGED, settings: Settings = HOUR_AHEAD, min_rows: int = 1
+) -> DataFrame:
     """Add the trailing mean and standard deviation of ``flux_log`` for each window."""
-    return trailing_stats(series.where(is_finite("flux_log")), axis, "flux_log", settings.windows)
+    usable = series.where(is_finite("flux_log"))
+    return trailing_stats(usable, axis, "flux_log", settings.windows, min_rows)
 
 
-def is_complete(settings: Settings = HOUR_AHEAD) -> Column:
-    """Whether a row has all its features: one alone in its shortest window has no deviation."""
-    return F.col(f"flux_log_std_{min(settings.windows, key=as_timedelta)}").isNotNull()
+def with_complete_features(
+    series: DataFrame, axis: Axis = MERGED, settings: Settings = HOUR_AHEAD
+) -> DataFrame:
+    """``with_features``, less the rows that are alone in a window and so have no deviation."""
+    return with_features(series, axis, settings, min_rows=2)
 
 
 def align_events(timeline: DataFrame, events: DataFrame, axis: Axis = MERGED) -> DataFrame:
@@ -109,20 +114,18 @@ def training_table(
 
     Rows without a deviation are dropped, though they still feed later windows. In ``aligned``
     mode the events are then placed on the remaining rows as by ``align_events``, and the label is
-    the greatest severity placed in ``[time, time + horizon)``.
+    the greatest severity placed in ``[time, time + horizon)``. Of several events at one time the
+    most severe counts, so the catalogue need not be deduplicated.
     """
-    series = series.select(*axis.keys, axis.time, "flux_log").na.drop(subset=[axis.time])
+    series = series.select(*axis.keys, axis.time, "flux_log")
     events = event_severities(catalogue)
-
-    def complete_rows(rows: DataFrame) -> DataFrame:
-        return with_features(rows, axis, settings).where(is_complete(settings))
-
     if settings.label_mode == "strict":
-        labelled = strict_labels(complete_rows(series), events, axis, settings.horizon)
+        features = with_complete_features(series, axis, settings)
+        labelled = strict_labels(features, events, axis, settings.horizon)
     else:
         # Which event is the latest does not depend on the dropped rows; how far it carries does.
         matched = asof_join(series, events, axis, "event_time")
-        aligned = _carry_one_row(complete_rows(matched), axis)
+        aligned = _carry_one_row(with_complete_features(matched, axis, settings), axis)
         labelled = forward_max(aligned, axis, "severity", settings.horizon, LABELS, "label")
     return labelled.select(*axis.keys, axis.time, *settings.features, "label")
 

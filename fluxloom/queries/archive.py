@@ -1,11 +1,13 @@
 """The archive tables of one folder, and the datasets that many queries derive from them."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fluxloom import schemas
-from fluxloom.plans.catalogue import merged_catalogue
+from fluxloom.concurrency import side_by_side
+from fluxloom.plans.catalogue import all_events, merged_catalogue
 from fluxloom.plans.series import clean_series
 from fluxloom.plans.training import HOUR_AHEAD, Settings, training_table
 from fluxloom.sources.tables import read_table
@@ -49,13 +51,19 @@ class Archive:
         """The clean series of all sensors together."""
         return clean_series(self.samples()).select(*schemas.CLEAN_SERIES.names)
 
+    def events(self) -> DataFrame:
+        """Time and class of all events in the reports and exports, repeats included."""
+        return all_events(self.report_lines(), self.export_lines()).select(*schemas.CATALOGUE.names)
+
     def catalogue(self) -> DataFrame:
         """The merged flare catalogue."""
         return merged_catalogue(self.report_lines(), self.export_lines())
 
-    def training_table(
-        self, settings: Settings = HOUR_AHEAD, catalogue: DataFrame | None = None
-    ) -> DataFrame:
-        """The training table, labelled from ``catalogue`` if that has been computed already."""
-        events = self.catalogue() if catalogue is None else catalogue
-        return training_table(materialize(self.series()), events, settings=settings)
+    def stored(self, *datasets: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Compute some of the datasets above side by side, for being read more than once."""
+        steps = [lambda dataset=dataset: materialize(dataset()) for dataset in datasets]
+        return side_by_side(self._spark, *steps)
+
+    def training_table(self, settings: Settings = HOUR_AHEAD) -> DataFrame:
+        """The table of features and labels."""
+        return training_table(*self.stored(self.series, self.events), settings=settings)

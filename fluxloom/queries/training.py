@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fluxloom.concurrency import side_by_side
 from fluxloom.jobs.clean_series import build_from_samples
 from fluxloom.jobs.full_run import run_all
 from fluxloom.jobs.layout import Dataset
@@ -19,8 +20,11 @@ from fluxloom.workspace import materialize, new_folder
 def training_table(spark: SparkSession, tables: str) -> DataFrame:
     """Give each minute eight trailing statistics and the strongest flare of its coming hour."""
     root = new_folder(spark, "project")
-    build_from_samples(spark, root, table_path(tables, "flux_samples"))
-    write_parquet(Archive(spark, tables).catalogue(), Dataset.CATALOGUE.under(root))
+    side_by_side(
+        spark,
+        lambda: build_from_samples(spark, root, table_path(tables, "flux_samples")),
+        lambda: write_parquet(Archive(spark, tables).catalogue(), Dataset.CATALOGUE.under(root)),
+    )
     return build_training_table(spark, root).read(spark, training.HOUR_AHEAD.schema)
 
 
@@ -33,7 +37,7 @@ def raw_to_training_table(spark: SparkSession, tables: str) -> DataFrame:
 def sensor_training_table(spark: SparkSession, tables: str) -> DataFrame:
     """Build and store features and labels for every sensor, against one shared catalogue."""
     archive, root = Archive(spark, tables), new_folder(spark, "project")
-    report = build_sensor_training_table(archive.samples(), archive.catalogue(), root)
+    report = build_sensor_training_table(archive.samples(), archive.events(), root)
     return spark.read.parquet(report.output)
 
 
@@ -58,7 +62,7 @@ def align_events(spark: SparkSession, tables: str) -> DataFrame:
 def strict_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Label each minute with the strongest flare that really peaks in its coming hour."""
     archive = Archive(spark, tables)
-    events = training.event_severities(archive.catalogue())
+    events = training.event_severities(archive.events())
     return training.strict_labels(archive.series().select("time"), events)
 
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fluxloom.operators.correlation import column_correlations
 from fluxloom.plans import feature_profiles, label_checks
-from fluxloom.plans.series import MERGED
-from fluxloom.plans.training import HOUR_AHEAD, is_complete, with_features
+from fluxloom.plans.training import HOUR_AHEAD, training_table, with_complete_features
 from fluxloom.queries.archive import Archive
 from fluxloom.workspace import materialize
 
@@ -13,15 +12,15 @@ from fluxloom.workspace import materialize
 def event_alignment_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Show for each catalogued flare which training row it lands on, or why it is lost."""
     archive = Archive(spark, tables)
-    rows = with_features(archive.series(), MERGED).where(is_complete()).select("time")
-    return label_checks.event_landings(materialize(rows), materialize(archive.catalogue()))
+    series, catalogue = archive.stored(archive.series, archive.catalogue)
+    return label_checks.event_landings(with_complete_features(series), catalogue)
 
 
 def label_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Count how often the label differs from the strongest flare that peaks in the coming hour."""
     archive = Archive(spark, tables)
-    catalogue = materialize(archive.catalogue())
-    return label_checks.compare_with_strict(archive.training_table(catalogue=catalogue), catalogue)
+    series, events = archive.stored(archive.series, archive.events)
+    return label_checks.compare_with_strict(training_table(series, events), events)
 
 
 def monthly_label_counts(spark: SparkSession, tables: str) -> DataFrame:

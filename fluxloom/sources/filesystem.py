@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path fits a glob pattern."""
+    filesystem, target = _resolve(spark, pattern)
+    return bool(filesystem.globStatus(target))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, or a folder that Spark has finished writing."""
     filesystem, target = _resolve(spark, path)
@@ -67,6 +73,6 @@ def read_note(spark: SparkSession, path: str) -> Any:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     filesystem = target.getFileSystem(spark._jsc.hadoopConfiguration())
     return filesystem, filesystem.makeQualified(target)

@@ -13,7 +13,7 @@ from fluxloom.incremental.tables import PeriodTable
 from fluxloom.models.classifier import Classifier
 from fluxloom.models.flare_forecasts import with_major_probability
 from fluxloom.plans.series import MERGED, PER_SENSOR, is_late, observed_log
-from fluxloom.plans.training import HOUR_AHEAD, is_complete, with_features
+from fluxloom.plans.training import HOUR_AHEAD, with_features
 from fluxloom.schemas import DOUBLE, LONG, TIME
 from fluxloom.streaming.job import StreamJob, append_batch, read_batches
 
@@ -105,7 +105,7 @@ class SensorForecasts(SensorFeatures):
 
     def merge(self, samples: DataFrame) -> None:
         affected = self.refresh_features(samples)
-        complete = self.features.read(affected).where(is_complete())
+        complete = self.features.read(affected).dropna()
         self.table.replace(with_major_probability(complete, self._model), affected)
 
     def read(self) -> DataFrame:
