@@ -1,8 +1,9 @@
-"""How far the sensors read from each other. Each function takes per-sensor minute means."""
+"""How far the sensors read from each other, judged by their minute means."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fluxloom.operators.joins import lookup
 from fluxloom.operators.offsets import fit_offsets
 from fluxloom.plans.sample_quality import sample_date
 from fluxloom.plans.series import above_floor
@@ -36,3 +37,9 @@ def sensor_gains(minutes: DataFrame) -> DataFrame:
     """
     offsets = fit_offsets(above_floor(minutes), "sensor_id", "time", "flux_log")
     return offsets.selectExpr("sensor_id", "n_groups AS n_minutes", "pow(10, offset) AS gain")
+
+
+def apply_gains(samples: DataFrame, gains: DataFrame) -> DataFrame:
+    """Divide each sample by its sensor's gain. Sensors without one stay as they are."""
+    with_gain = lookup(samples, gains.select("sensor_id", "gain"), ["sensor_id"])
+    return with_gain.withColumn("flux", F.expr("flux / coalesce(gain, 1)")).select(*samples.columns)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fluxloom import schemas
 from fluxloom.plans import calibration, sample_quality
-from fluxloom.plans.series import PER_SENSOR, minute_means
+from fluxloom.plans.series import PER_SENSOR, clean_series, minute_means
 from fluxloom.queries.archive import Archive
 
 
@@ -40,3 +41,10 @@ def sensor_daily_offsets(spark: SparkSession, tables: str) -> DataFrame:
 def sensor_gain_calibration(spark: SparkSession, tables: str) -> DataFrame:
     """Find the gain of each sensor that makes overlapping sensors agree best."""
     return calibration.sensor_gains(minute_means(Archive(spark, tables).samples(), PER_SENSOR))
+
+
+def calibrated_clean_series(spark: SparkSession, tables: str) -> DataFrame:
+    """Build the clean series from gain-corrected samples, so it does not step between sensors."""
+    samples = Archive(spark, tables).samples()
+    corrected = calibration.apply_gains(samples, sensor_gain_calibration(spark, tables))
+    return clean_series(corrected).select(*schemas.CLEAN_SERIES.names)

@@ -8,6 +8,7 @@ from fluxloom.jobs.full_run import run_all
 from fluxloom.jobs.layout import Dataset
 from fluxloom.jobs.training_table import build_sensor_training_table, build_training_table
 from fluxloom.plans import series, training
+from fluxloom.plans.catalogue import all_events
 from fluxloom.plans.records import flare_severities
 from fluxloom.plans.series import PER_SENSOR
 from fluxloom.plans.stage_counts import count_stages
@@ -46,6 +47,15 @@ def day_ahead_training_table(spark: SparkSession, tables: str) -> DataFrame:
     return Archive(spark, tables).training_table(training.DAY_AHEAD)
 
 
+def strict_training_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Build a training table without look-ahead: unfilled minutes, true dates, strict labels."""
+    archive = Archive(spark, tables)
+    observed = series.observed_log(series.minute_means(archive.samples()), series.MERGED)
+    events = all_events(archive.report_lines(), archive.export_lines(), date_mode="calendar")
+    settings = training.Settings(label_mode="strict")
+    return training.training_table(observed, events, settings=settings)
+
+
 def sensor_rolling_features(spark: SparkSession, tables: str) -> DataFrame:
     """Compute each sensor's trailing statistics from observed minutes, which never look ahead."""
     minutes = series.minute_means(Archive(spark, tables).samples(), PER_SENSOR)
