@@ -38,6 +38,11 @@ class Axis:
             raise ValueError(f"{duration} is not a multiple of the step {self.step}")
         return count
 
+    def window_sql(self, group: str) -> str:
+        """SQL for a window over one ``group`` of one series, in the order of ``_step``."""
+        columns = ", ".join(f"`{name}`" for name in (*self.keys, group))
+        return f"PARTITION BY {columns} ORDER BY _step"
+
 
 @dataclass(frozen=True)
 class Chunks:

@@ -3,11 +3,14 @@
 A series' grid runs from its first row to its last, even if their values are null.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluxloom.functions.times import bin_index, bin_start
-from fluxloom.operators.axis import Axis, with_neighbour
+from fluxloom.operators.axis import Axis
+
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def interpolate(rows: DataFrame, axis: Axis, value: str, limit: int) -> DataFrame:
@@ -17,40 +20,21 @@ def interpolate(rows: DataFrame, axis: Axis, value: str, limit: int) -> DataFram
     steps at each end and keeps an empty middle. Before the first value and after the last, that
     value is repeated. Returns the keys, the time, ``value`` and the flag ``filled``.
     """
-    offsets = f"""
-        CASE WHEN _distance IS NULL OR {limit} = 0 THEN array(0L)
-             WHEN _distance <= {2 * limit + 1} THEN sequence(0L, _distance - 1)
-             ELSE concat(sequence(0L, {limit}), sequence(_distance - {limit}, _distance - 1))
-        END"""
-    on_line = """
-        CASE WHEN _offset = 0 THEN _here.value
-             ELSE _here.value + (_next.value - _here.value) * _offset / _distance
-        END"""
-    inner = (
-        _successive_values(rows, axis, value)
-        .withColumn("_distance", F.expr("_next.step - _here.step"))
-        .withColumn("_offset", F.expr(f"explode({offsets})"))
-        .select(
-            *axis.keys,
-            F.expr("_here.step + _offset AS _step"),
-            F.expr(on_line).alias(value),
-            F.expr("_offset > 0 AS filled"),
-        )
-    )
-    reach = f"""sequence(greatest(_from, _nearest.step - {limit}),
-                         least(_to, _nearest.step + {limit}))"""
-    outer = (
-        _outer_gaps(rows, axis, value)
-        .where(f"_nearest.step IS NOT NULL AND {limit} > 0")
+    steps = """concat(
+        IF(_n_early > 0, sequence(_from, _from + _n_early - 1), array()),
+        IF(_n_late > 0, sequence(_to - _n_late + 1, _to), array()),
+        IF(_value IS NOT NULL, array(_step), array()))"""
+    on_line = "_before + (_value - _before) * (_at - _before_step) / (_step - _before_step)"
+    return (
+        _with_gap_before(rows, axis, value, limit)
+        .withColumn("_at", F.expr(f"explode({steps})"))
         .select(
             *axis.keys,
-            F.expr(f"explode({reach}) AS _step"),
-            F.col("_nearest.value").alias(value),
-            F.lit(True).alias("filled"),
+            bin_start("_at", axis.step).alias(axis.time),
+            F.expr(f"IF(_at <= _to, coalesce({on_line}, _before, _value), _value) AS `{value}`"),
+            F.expr("_at <= _to AS filled"),
         )
     )
-    time = bin_start("_step", axis.step).alias(axis.time)
-    return inner.unionByName(outer).select(*axis.keys, time, value, "filled")
 
 
 def find_gaps(rows: DataFrame, axis: Axis, value: str, limit: int) -> DataFrame:
@@ -59,60 +43,69 @@ def find_gaps(rows: DataFrame, axis: Axis, value: str, limit: int) -> DataFrame:
     Returns the keys, ``start_time`` and ``end_time`` (the first and last empty step), ``n_steps``,
     ``kind`` (``leading``, ``inner`` or ``trailing``) and ``n_filled``.
     """
-    inner = (
-        _successive_values(rows, axis, value)
+    kind = "IF(_before IS NULL, 'leading', IF(_value IS NULL, 'trailing', 'inner'))"
+    return (
+        _with_gap_before(rows, axis, value, limit)
+        .where("_from <= _to")
         .select(
             *axis.keys,
-            F.expr("_here.step + 1 AS _from"),
-            F.expr("_next.step - 1 AS _to"),
-            F.lit("inner").alias("kind"),
-            F.lit(2 * limit).alias("_fillable"),
+            bin_start("_from", axis.step).alias("start_time"),
+            bin_start("_to", axis.step).alias("end_time"),
+            F.expr("_to - _from + 1 AS n_steps"),
+            F.expr(f"{kind} AS kind"),
+            F.expr("_n_early + _n_late AS n_filled"),
         )
-        .where("_from <= _to")
-    )
-    fillable = F.expr(f"IF(_nearest.step IS NULL, 0, {limit}) AS _fillable")
-    outer = _outer_gaps(rows, axis, value).select(*axis.keys, "_from", "_to", "kind", fillable)
-    return inner.unionByName(outer).select(
-        *axis.keys,
-        bin_start("_from", axis.step).alias("start_time"),
-        bin_start("_to", axis.step).alias("end_time"),
-        F.expr("_to - _from + 1 AS n_steps"),
-        "kind",
-        F.expr("least(_to - _from + 1, _fillable) AS n_filled"),
     )
 
 
-def _point(axis: Axis, value: str) -> Column:
-    return F.struct(bin_index(axis.time, axis.step).alias("step"), F.col(value).alias("value"))
+def _with_gap_before(rows: DataFrame, axis: Axis, value: str, limit: int) -> DataFrame:
+    """Each ``_step`` with a ``_value``, and the last of the grid, with the gap that it closes.
 
+    The gap runs ``_from`` one step ``_to`` another and may hold none. It follows the value
+    ``_before`` at ``_before_step``. ``_n_early`` of its first steps and ``_n_late`` of its last
+    are within ``limit`` of a value.
 
-def _successive_values(rows: DataFrame, axis: Axis, value: str) -> DataFrame:
-    """Each step with a value as ``_here``, and the next such step as ``_next``."""
-    points = rows.where(F.col(value).isNotNull()).select(
-        *axis.keys, axis.time, _point(axis, value).alias("_here")
+    The value before is looked for within each chunk first. Then the first and last rows of the
+    chunks, at most four each, meet in one group per series, while all others stay in their chunk.
+    """
+    chunk, group = axis.window_sql("_chunk"), axis.window_sql("_group")
+    with_value = "IF(_value IS NULL, NULL, _step)"
+    within_chunks = (
+        rows.withColumn("_step", bin_index(axis.time, axis.step))
+        .selectExpr(
+            *axis.keys,
+            "_step",
+            f"`{value}` AS _value",
+            f"_step div {axis.steps(axis.chunk)} AS _chunk",
+        )
+        .selectExpr(
+            "*",
+            f"last(_value, true) OVER ({chunk} {_EARLIER_ROWS}) AS _near",
+            f"max({with_value}) OVER ({chunk} {_EARLIER_ROWS}) AS _near_step",
+            f"max({with_value}) OVER ({chunk} {_ALL_ROWS}) AS _last_with_value",
+            f"min(_step) OVER ({chunk} {_ALL_ROWS}) AS _first",
+            f"max(_step) OVER ({chunk} {_ALL_ROWS}) AS _last",
+        )
+        .where("_value IS NOT NULL OR _step IN (_first, _last)")
+        .selectExpr("*", "IF(_near IS NULL OR _step >= _last_with_value, NULL, _chunk) AS _group")
     )
-    return with_neighbour(points, axis, "_next", F.col("_here"), 1)
-
-
-def _outer_gaps(rows: DataFrame, axis: Axis, value: str) -> DataFrame:
-    """The empty steps ``_from`` .. ``_to`` at either end of the grid, with the nearest value."""
-    has_value = f"FILTER (WHERE `{value}` IS NOT NULL)"
-    first, last = (
-        f"named_struct('step', {end}(_step) {has_value}, "
-        f"'value', {end}_by(`{value}`, _step) {has_value})"
-        for end in ("min", "max")
+    across_chunks = within_chunks.selectExpr(
+        *axis.keys,
+        "_step",
+        "_value",
+        f"coalesce(_near, last(_value, true) OVER ({group} {_EARLIER_ROWS})) AS _before",
+        f"coalesce(_near_step, max({with_value}) OVER ({group} {_EARLIER_ROWS})) AS _before_step",
+        f"min(_step) OVER ({group} {_ALL_ROWS}) AS _first",
+        f"max(_step) OVER ({group} {_ALL_ROWS}) AS _last",
     )
-    extent = (
-        rows.withColumn("_step", bin_index(axis.time, axis.step))
-        .groupBy(*axis.keys)
-        .agg(
-            F.expr("min(_step) AS _start"),
-            F.expr("max(_step) AS _end"),
-            F.expr(f"{first} AS _first"),
-            F.expr(f"{last} AS _last"),
+    length = "_to - _from + 1"
+    return (
+        across_chunks.where("_value IS NOT NULL OR _step = _last")
+        .selectExpr(
+            "*",
+            "coalesce(_before_step + 1, _first) AS _from",
+            "IF(_value IS NULL, _step, _step - 1) AS _to",
         )
+        .selectExpr("*", f"IF(_before IS NULL, 0, least({length}, {limit})) AS _n_early")
+        .selectExpr("*", f"IF(_value IS NULL, 0, least({length} - _n_early, {limit})) AS _n_late")
     )
-    ends = """stack(2,
-        'leading', _start, coalesce(_first.step - 1, _end), _first,
-        'trailing', _last.step + 1, _end, _last) AS (kind, _from, _to, _nearest)"""
-    return extent.select(*axis.keys, F.expr(ends)).where("_from <= _to")

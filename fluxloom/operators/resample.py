@@ -25,20 +25,24 @@ def resample_mean(samples: DataFrame, axis: Axis, sample_time: str, value: str)
 def complete_grid(rows: DataFrame, axis: Axis) -> DataFrame:
     """Add a row of nulls for every absent step between a series' first and last row.
 
-    The grid is listed chunk by chunk, so a gap of years is spread over the cluster as well.
+    Each row lists the steps up to the next one. It does so chunk by chunk, so that a gap of years
+    is spread over the cluster as well.
     """
     step, width = bin_index(axis.time, axis.step), axis.steps(axis.chunk)
-    first = f"greatest(_first, _chunk * {width})"
-    last = f"least(_last, (_chunk + 1) * {width} - 1)"
-    grid = (
-        rows.groupBy(*axis.keys)
-        .agg(F.min(step).alias("_first"), F.max(step).alias("_last"))
-        .withColumn("_chunk", F.expr(f"explode(sequence(_first div {width}, _last div {width}))"))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *axis.keys, "_chunk")
-        .withColumn("_step", F.expr(f"explode(sequence({first}, {last}))"))
-        .select(*axis.keys, bin_start("_step", axis.step).alias(axis.time))
+    own_values = {
+        name: F.expr(f"IF(_at = _step, `{name}`, NULL)")
+        for name in rows.columns
+        if name not in (*axis.keys, axis.time)
+    }
+    return (
+        with_neighbour(rows.withColumn("_step", step), axis, "_next", F.col("_step"), 1)
+        .selectExpr("*", "coalesce(_next - 1, _step) AS _last")
+        .selectExpr("*", f"explode(sequence(_step, _last, {width})) AS _first")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *axis.keys, "_first")
+        .selectExpr("*", f"explode(sequence(_first, least(_first + {width - 1}, _last))) AS _at")
+        .withColumns({axis.time: bin_start("_at", axis.step), **own_values})
+        .select(*rows.columns)
     )
-    return grid.join(rows, [*axis.keys, axis.time], "left")
 
 
 def roll_up(

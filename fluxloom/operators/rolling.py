@@ -67,11 +67,10 @@ def trailing_stats(
             f"coalesce(bigint(rint((_scaled - rint(_scaled)) * {low_scale}D)), 0) AS _low",
         )
     )
-    chunk = ", ".join(f"`{name}`" for name in (*axis.keys, "_chunk"))
     totals = split.selectExpr(
         "*",
         *(
-            f"""sum({term}) OVER (PARTITION BY {chunk} ORDER BY _step
+            f"""sum({term}) OVER ({axis.window_sql("_chunk")}
                 RANGE BETWEEN UNBOUNDED PRECEDING AND {lag} PRECEDING) AS _{name}_{lag}"""
             for lag in sorted({0, *lengths})
             for name, term in _TERMS.items()

@@ -112,11 +112,14 @@ def check(rows: DataFrame, schema: T.StructType, dataset: str) -> DataFrame:
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in order: absent ones are null, others are dropped."""
-    present = set(rows.columns)
+    present = dict(rows.dtypes)
 
     def column(field: T.StructField) -> str:
-        source = f"`{field.name}`" if field.name in present else "NULL"
-        return f"CAST({source} AS {field.dataType.simpleString()}) AS `{field.name}`"
+        name, kind = f"`{field.name}`", field.dataType.simpleString()
+        # A needless cast leaves an alias behind, which keeps Spark from reusing shuffles.
+        if present.get(field.name) == kind:
+            return name
+        return f"CAST({name if field.name in present else 'NULL'} AS {kind}) AS {name}"
 
     return rows.selectExpr(*map(column, schema))
 
