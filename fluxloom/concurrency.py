@@ -1,4 +1,4 @@
-"""Running independent chains of Spark jobs at the same time, so that each fills the other's gaps."""
+"""Running independent chains of Spark jobs at once, so that each fills the other's gaps."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor

@@ -64,9 +64,9 @@ def build_catalogue(
     return Report.wrote("catalogue", output, counts | {"rows_written": n_rows})
 
 
-def quarantine_report_lines(spark: SparkSession, root: str) -> Report:
+def quarantine_report_lines(lines: DataFrame, root: str) -> Report:
     """Write the report lines that give no event, with their reasons, to the quarantine folder."""
-    rejects = catalogue.rejects_of(reports.parse_lines(read_report_lines(spark, root)))
+    rejects = catalogue.rejects_of(reports.parse_lines(lines))
     output = Dataset.REJECTED_REPORT_LINES.under(root)
     return Report.wrote("report_rejects", output, {"rows_written": write_parquet(rejects, output)})
 

@@ -11,7 +11,7 @@ from fluxloom.sources import filesystem, sensor_files
 from fluxloom.sources.netcdf import Decoder, read_classic
 from fluxloom.sources.sinks import write_parquet
 from fluxloom.sources.tables import read_parquet
-from fluxloom.workspace import materialize_and_measure, new_folder
+from fluxloom.workspace import materialize_and_measure, materialize_as_table
 
 _JOB = "clean_series"
 
@@ -23,15 +23,10 @@ def unpack_raw_files(
 
     Returns the unpacked files, as ``sensor_files.unpack`` gives them, and their number by status.
     """
-    decoded = sensor_files.unpack(
-        sensor_files.scan_folder(spark, Dataset.SENSOR_FILES.under(root)), decoder
-    )
-    # Parquet rather than a checkpoint, so that the verdicts can be read without the samples.
-    folder = new_folder(spark, "unpacked-files")
-    n_files = write_parquet(decoded, folder)
-    unpacked = spark.read.schema(decoded.schema).parquet(folder)
-
+    files = sensor_files.scan_folder(spark, Dataset.SENSOR_FILES.under(root))
+    unpacked = materialize_as_table(sensor_files.unpack(files, decoder))
     by_status = dict(unpacked.groupBy("status").count().collect())
+    n_files = sum(by_status.values())
     if n_files:
         skipped = sensor_files.skipped_files(unpacked)
         write_parquet(skipped, Dataset.SKIPPED_FILES.under(root))

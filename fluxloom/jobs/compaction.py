@@ -9,6 +9,7 @@ from fluxloom.jobs.layout import Dataset
 from fluxloom.jobs.report import Report
 from fluxloom.plans.sample_quality import sample_date
 from fluxloom.plans.series import PER_SENSOR, first_samples
+from fluxloom.session import small_file_settings, temporarily
 from fluxloom.sources.sinks import write_parquet, write_partitioned
 
 ARCHIVE = schemas.struct(
@@ -36,7 +37,8 @@ def compact_samples(samples: DataFrame, root: str) -> Report:
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """The compacted samples. A filter on ``sample_date`` reads only those days' folders."""
-    return spark.read.schema(ARCHIVE).parquet(Dataset.SAMPLE_ARCHIVE.under(root))
+    with temporarily(spark, small_file_settings(spark)):
+        return spark.read.schema(ARCHIVE).parquet(Dataset.SAMPLE_ARCHIVE.under(root))
 
 
 def list_archive(archive: DataFrame) -> DataFrame:

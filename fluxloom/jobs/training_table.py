@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fluxloom import schemas
+from fluxloom.concurrency import side_by_side
 from fluxloom.jobs.layout import Dataset
 from fluxloom.jobs.report import Report
 from fluxloom.plans.series import PER_SENSOR, clean_series
@@ -32,7 +33,10 @@ def build_sensor_training_table(
     samples: DataFrame, catalogue: DataFrame, root: str, settings: Settings = HOUR_AHEAD
 ) -> Report:
     """Build features and labels for every sensor by itself, against one shared catalogue."""
-    series = materialize(clean_series(samples, PER_SENSOR).select("sensor_id", "time", "flux_log"))
+    per_sensor = clean_series(samples, PER_SENSOR).select("sensor_id", "time", "flux_log")
+    series, events = side_by_side(
+        samples.sparkSession, lambda: materialize(per_sensor), lambda: materialize(catalogue)
+    )
     output = Dataset.SENSOR_TRAINING_TABLE.under(root)
-    n_rows = write_parquet(training_table(series, catalogue, PER_SENSOR, settings), output)
+    n_rows = write_parquet(training_table(series, events, PER_SENSOR, settings), output)
     return Report.wrote("sensor_training_table", output, {"rows_written": n_rows})

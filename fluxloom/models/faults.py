@@ -18,7 +18,7 @@ from fluxloom.models.splits import with_split
 from fluxloom.operators.axis import Chunks
 from fluxloom.operators.joins import lookup
 from fluxloom.plans.series import PER_SENSOR, first_samples
-from fluxloom.workspace import materialize
+from fluxloom.workspace import materialize_as_table
 
 FAULTS = ("spike", "stuck", "dropout")
 VERDICTS = ("quiet", "flare", *FAULTS)
@@ -48,13 +48,13 @@ _INPUTS = {
 }
 
 
-def judge_minutes(samples: DataFrame, folder: str) -> DataFrame:
+def classify_minutes(samples: DataFrame, folder: str) -> DataFrame:
     """Learn and save the fault model in ``folder``, and apply it to every minute of every sensor.
 
     Returns ``sensor_id``, ``time``, ``split``, the ``hindsight`` and ``predicted`` verdicts, and
     ``fault_probability``.
     """
-    minutes = with_split(materialize(_describe_minutes(samples)))
+    minutes = with_split(materialize_as_table(_describe_minutes(samples)))
     train = minutes.where("split = 'train'")
     # Faults are rare. Damped weights get them learned without drowning them in false alarms.
     weights = train.groupBy("hindsight").agg(F.pow(F.count("*"), -0.5).alias("weight"))
@@ -94,7 +94,9 @@ def _describe_minutes(samples: DataFrame) -> DataFrame:
         first_samples(samples, PER_SENSOR)
         .where("flux IS NOT NULL")
         .groupBy("sensor_id", bin_index("sample_time", PER_SENSOR.step).alias("minute"))
-        .agg(F.count("*").alias("n_samples"), F.min("flux").alias("min"), F.max("flux").alias("max"))
+        .agg(
+            F.count("*").alias("n_samples"), F.min("flux").alias("min"), F.max("flux").alias("max")
+        )
         .select(
             "sensor_id",
             bin_start("minute", PER_SENSOR.step).alias("time"),

@@ -1,5 +1,11 @@
-"""Pearson correlations. They are null with fewer than two pairs or with a constant side."""
+"""Many Pearson correlations at once. One is null with fewer than two pairs or a constant side.
 
+Spark's aggregate updates each correlation row by row, which for dozens of them costs more than
+everything before it. Here a task reduces its rows to centred moments with numpy, and Spark pools
+the moments of all tasks.
+"""
+
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from itertools import combinations
 
@@ -11,79 +17,84 @@ from pyspark.sql import functions as F
 from fluxloom.functions.times import as_timedelta
 from fluxloom.operators.axis import Axis, Chunks
 
-_MOMENTS = ("mean_x", "mean_y", "sxx", "syy", "sxy", "min_x", "max_x", "min_y", "max_y")
+_MOMENTS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy", "min_x", "max_x", "min_y", "max_y")
+_MOMENT_ROWS = ", ".join(["id long", *(f"{name} double" for name in _MOMENTS)])
 _STEPS_PER_CHUNK = 32768
 
 
 def column_correlations(rows: DataFrame, columns: list[str]) -> DataFrame:
     """``column_a``, ``column_b`` and ``correlation`` for every two columns, in one pass."""
     pairs = list(combinations(sorted(columns), 2))
-    moments = rows.selectExpr(
-        *(f"covar_pop(`{a}`, `{b}`) AS `{a} with {b}`" for a, b in pairs),
-        *(f"IF(min(`{a}`) < max(`{a}`), stddev_pop(`{a}`), NULL) AS `{a} alone`" for a in columns),
-    )
-    cells = ", ".join(
-        f"'{a}', '{b}', try_divide(`{a} with {b}`, `{a} alone` * `{b} alone`)" for a, b in pairs
+
+    def moments_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = {name: np.asarray(batch[name], np.float64) for name in columns}
+            yield _moments((values[a], values[b]) for a, b in pairs)
+
+    moments = rows.select(*columns).mapInArrow(moments_per_batch, _MOMENT_ROWS)
+    firsts, seconds = (F.lit(list(names))[F.col("id")] for names in zip(*pairs))
+    return _pool(moments, len(pairs)).select(
+        firsts.alias("column_a"), seconds.alias("column_b"), "correlation"
     )
-    return moments.selectExpr(f"stack({len(pairs)}, {cells}) AS (column_a, column_b, correlation)")
 
 
 def autocorrelation(rows: DataFrame, axis: Axis, value: str, max_lag: int) -> DataFrame:
     """``lag``, ``n_pairs`` and ``correlation`` of ``value`` with itself 1 to ``max_lag`` steps on.
 
-    Pairs never span two series, but those of all series are pooled. They never become rows
-    either: each chunk of time is reduced to one set of centred moments per lag.
+    Pairs never span two series, but those of all series are pooled.
     """
     chunks = Chunks(replace(axis, chunk=as_timedelta(axis.step) * _STEPS_PER_CHUNK), after=max_lag)
     width = chunks.width
 
-    def moments_per_lag(chunk: pa.Table) -> pa.Table:
+    def moments_per_chunk(chunk: pa.Table) -> pa.Table:
         dense = np.full(width + max_lag, np.nan)
         dense[chunk["_step"].to_numpy() - chunk["_chunk"][0].as_py() * width] = chunk[value]
         starts = np.flatnonzero(~np.isnan(dense[:width]))
-        earlier, lags = dense[starts], np.arange(1, max_lag + 1)
-        counts, moments = np.zeros(max_lag, np.int64), np.zeros((len(_MOMENTS), max_lag))
-        for lag in lags:
-            later = dense[starts + lag]
-            paired = ~np.isnan(later)
-            if paired.any():
-                counts[lag - 1] = paired.sum()
-                moments[:, lag - 1] = _moments(earlier[paired], later[paired])
-        return pa.table({"lag": lags, "n": counts, **dict(zip(_MOMENTS, moments))})
-
-    schema = ", ".join(["lag long", "n long", *(f"{name} double" for name in _MOMENTS)])
-    same_lag = Window.partitionBy("lag")
+        earlier = dense[starts]
+        return pa.table(_moments((earlier, dense[starts + lag]) for lag in range(1, max_lag + 1)))
+
+    moments = (
+        chunks.spread(rows)
+        .select(*axis.keys, "_chunk", "_step", value)
+        .groupBy(*axis.keys, "_chunk")
+        .applyInArrow(moments_per_chunk, _MOMENT_ROWS)
+    )
+    return _pool(moments, max_lag).selectExpr("int(id + 1) AS lag", "n_pairs", "correlation")
+
+
+def _moments(sides: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """A numbered row of moments for each two arrays, over the places where neither is NaN."""
+    rows = []
+    for x, y in sides:
+        paired = ~np.isnan(x + y)
+        x, y = x[paired], y[paired]
+        if len(x):
+            mean_x, mean_y = x.mean(), y.mean()
+            dx, dy = x - mean_x, y - mean_y
+            sums = (dx * dx).sum(), (dy * dy).sum(), (dx * dy).sum()
+            rows.append((len(x), mean_x, mean_y, *sums, x.min(), x.max(), y.min(), y.max()))
+        else:
+            rows.append(np.zeros(len(_MOMENTS)))
+    return pa.record_batch([np.arange(len(rows)), *np.transpose(rows)], ["id", *_MOMENTS])
+
+
+def _pool(moments: DataFrame, n_ids: int) -> DataFrame:
+    """``n_pairs`` and ``correlation`` for every ``id``, also for one without moments."""
+    same_id = Window.partitionBy("id")
     off_centre = {
         f"d{side}": F.col(f"mean_{side}")
-        - F.expr(f"sum(n * mean_{side})").over(same_lag) / F.sum("n").over(same_lag)
+        - F.expr(f"sum(n * mean_{side})").over(same_id) / F.sum("n").over(same_id)
         for side in "xy"
     }
+    correlation = """
+        CASE WHEN min(min_x) < max(max_x) AND min(min_y) < max(max_y) THEN try_divide(
+            sum(sxy + n * dx * dy), sqrt(sum(sxx + n * dx * dx) * sum(syy + n * dy * dy)))
+        END"""
     pooled = (
-        chunks.spread(rows)
-        .select(*axis.keys, "_chunk", "_step", value)
-        .groupBy(*axis.keys, "_chunk")
-        .applyInArrow(moments_per_lag, schema)
-        .where("n > 0")
+        moments.where("n > 0")
         .withColumns(off_centre)
-        .groupBy("lag")
-        .agg(
-            F.sum("n").alias("n_pairs"),
-            F.expr(
-                """CASE WHEN min(min_x) < max(max_x) AND min(min_y) < max(max_y) THEN try_divide(
-                       sum(sxy + n * dx * dy),
-                       sqrt(sum(sxx + n * dx * dx) * sum(syy + n * dy * dy)))
-                   END AS correlation"""
-            ),
-        )
-    )
-    every_lag = rows.sparkSession.range(1, max_lag + 1, numPartitions=1).toDF("lag")
-    return every_lag.join(pooled, "lag", "left").selectExpr(
-        "int(lag) AS lag", "coalesce(n_pairs, 0) AS n_pairs", "correlation"
+        .groupBy("id")
+        .agg(F.expr("bigint(sum(n)) AS n_pairs"), F.expr(correlation).alias("correlation"))
     )
-
-
-def _moments(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
-    mean_x, mean_y = x.mean(), y.mean()
-    dx, dy = x - mean_x, y - mean_y
-    sums = (dx * dx).sum(), (dy * dy).sum(), (dx * dy).sum()
-    return mean_x, mean_y, *sums, x.min(), x.max(), y.min(), y.max()
+    every_id = moments.sparkSession.range(n_ids, numPartitions=1)
+    return every_id.join(pooled, "id", "left").fillna({"n_pairs": 0})

@@ -93,8 +93,9 @@ def _with_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     split = with_columns_once(
         lookup(records, layouts, ["src"], "inner"), {"_fields": text.csv_fields(F.col("line"))}
     )
-    fields = {
-        name: text.null_if_missing(text.unquote(F.expr(f"get(_fields, _positions[{index}] - 1)")))
-        for index, name in enumerate(columns)
-    }
-    return with_columns_once(split, fields)
+    values = F.transform(
+        "_positions", lambda place: text.null_if_missing(text.unquote(F.get("_fields", place - 1)))
+    )
+    return with_columns_once(split, {"_values": values}).selectExpr(
+        "*", *(f"_values[{index}] AS {name}" for index, name in enumerate(columns))
+    )

@@ -21,7 +21,7 @@ EXCLUDED_WORDS = ("input-ytd", "seldads", "modified")
 
 MIN_TOKENS = 6
 _PACKED_DATE_LENGTH = 7
-_CLASS_TOKEN = r"\A[ABCMX][0-9]*+\.?[0-9]*+\z"
+_CLASS_TOKEN = r"(?<![^ ])[ABCMX][0-9]*+\.?[0-9]*+(?![^ ])"
 
 # "day_of_year" takes three digits of every packed date as a day of the year, also where they are
 # the start of MMDD. "calendar" reads eleven-digit dates as month and day, as they were meant.
@@ -120,5 +120,5 @@ def _time_of_day() -> Column:
 
 def _first_class() -> Column:
     """The first class from the fifth token on. A bare letter is one, so ``C 21`` gives ``C``."""
-    classes = F.filter("_tokens", lambda token, index: (index >= 4) & token.rlike(_CLASS_TOKEN))
-    return F.get(classes, 0)
+    rest = F.array_join(F.slice("_tokens", 5, F.size("_tokens")), " ")
+    return F.regexp_substr(rest, F.lit(_CLASS_TOKEN))

@@ -3,14 +3,14 @@
 from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fluxloom import schemas
 from fluxloom.functions.classes import LABELS, severity
 from fluxloom.functions.flux import is_finite
-from fluxloom.functions.times import Duration, as_timedelta, ceil_time, interval
+from fluxloom.functions.times import Duration, ceil_time, interval
 from fluxloom.operators.asof import asof_join, limit_carry
 from fluxloom.operators.axis import Axis
 from fluxloom.operators.rolling import forward_max, stat_columns, trailing_stats

@@ -33,7 +33,8 @@ def report_events_calendar(spark: SparkSession, tables: str) -> DataFrame:
 
 def report_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantine the report lines that give no flare, each with its reason."""
-    report = jobs.quarantine_report_lines(spark, _project_with(spark, tables, Dataset.REPORTS))
+    lines = Archive(spark, tables).report_lines()
+    report = jobs.quarantine_report_lines(lines, new_folder(spark, "project"))
     return spark.read.parquet(report.output)
 
 

@@ -1,6 +1,7 @@
 -- uses: current_flares
 WITH flares AS (
-    SELECT date_trunc('month', event_peaktime)::DATE AS month_start, fl_goescls[1] AS letter, severity
+    SELECT date_trunc('month', event_peaktime)::DATE AS month_start, fl_goescls[1] AS letter,
+        severity
     FROM current_flares
 ),
 calendar AS (

@@ -20,7 +20,7 @@ from fluxloom.streaming.coverage import LiveLabels, SensorOutages
 from fluxloom.streaming.ingest import FileIngest, FirstArrivals
 from fluxloom.streaming.job import StreamJob
 from fluxloom.streaming.series import MinuteMeans, SensorFeatures, SensorForecasts, SensorSeries
-from fluxloom.workspace import materialize, new_folder
+from fluxloom.workspace import materialize_as_table, new_folder
 
 
 def stream_file_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,7 +67,7 @@ def stream_sensor_outages(spark: SparkSession, tables: str) -> DataFrame:
 def stream_forecast_scoring(spark: SparkSession, tables: str) -> DataFrame:
     """Save a major-flare model, then give each sensor its forecast for every live minute."""
     model_path = new_folder(spark, "model")
-    table = materialize(Archive(spark, tables).training_table())
+    table = materialize_as_table(Archive(spark, tables).training_table())
     train_major_flare_model(with_split(table), model_path)
     return _stream_samples(spark, tables, partial(SensorForecasts, model_path=model_path))
 

@@ -1,5 +1,8 @@
 """A Spark session for the command line and for tests. The library works with any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -7,6 +10,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Without this a long-running stream would keep the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and model fits repeat more plans than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
@@ -20,3 +25,28 @@ def build_session(
     """Get or create a session. Master and sizing come from ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map=_SETTINGS | (settings or {})).getOrCreate()
+
+
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for reading thousands of small files.
+
+    By default Spark lists every path in a task of its own, and counts every file as 4 MB.
+    """
+    n_listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_listing_tasks),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+
+
+@contextmanager
+def temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -1,6 +1,7 @@
 """Small questions about paths, asked of the same file systems that Spark reads from."""
 
 import json
+import logging
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,14 @@ def matches_anything(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(target))
 
 
+def warn_of_hidden_files(spark: SparkSession, folder: str, pattern: str) -> None:
+    """Warn if a folder has data files that Spark will not read because of their first character."""
+    if matches_anything(spark, f"{folder}/[._]{pattern}"):
+        logging.getLogger(__name__).warning(
+            "%s has files whose names start with '.' or '_'; rename them to have them read", folder
+        )
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, or a folder that Spark has finished writing."""
     filesystem, target = _resolve(spark, path)

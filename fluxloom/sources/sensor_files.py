@@ -32,6 +32,7 @@ _BYTES_PER_TASK = 64 * 1024 * 1024
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``src`` and ``payload`` of the sensor files in a folder; none if the folder is absent."""
+    filesystem.warn_of_hidden_files(spark, folder, f"*{SUFFIX}")
     listing = _list_files(spark, folder)
     files = _files_without_bytes(spark, listing)
     n_bytes = sum(entry.size for entry in listing)

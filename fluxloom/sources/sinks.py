@@ -1,6 +1,6 @@
 """Writing whole datasets. Each sink replaces its output and returns the number of rows written."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ _CSV_OPTIONS = {
 
 def write_parquet(rows: DataFrame, path: str, order: Sequence[str] = ()) -> int:
     """Write Parquet. With an ``order``, the part files hold successive ranges of it."""
-    return _write(rows.orderBy(*order) if order else rows, path, "parquet", {})
+    arranged = rows.orderBy(*order) if order else rows
+    return _count_while(arranged, lambda counted: counted.write.parquet(path, "overwrite"))
 
 
 def write_partitioned(rows: DataFrame, path: str, partition: str, order: Sequence[str]) -> int:
@@ -25,18 +26,22 @@ def write_partitioned(rows: DataFrame, path: str, partition: str, order: Sequenc
 
     Rebalancing gives a small partition one file, and spreads a crowded one over several tasks.
     """
-    arranged = rows.hint("rebalance", partition).sortWithinPartitions(partition, *order)
-    arranged.write.parquet(path, mode="overwrite", partitionBy=partition)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).count()
+
+    def write(counted: DataFrame) -> None:
+        writer = counted.sortWithinPartitions(partition, *order).write
+        writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition)
+
+    return _count_while(rows.hint("rebalance", partition), write)
 
 
 def write_csv(rows: DataFrame, path: str) -> int:
     """Write a folder of CSV files that each have a header; one such file if there are no rows."""
-    return _write(rows, path, "csv", _CSV_OPTIONS)
+    return _count_while(
+        rows, lambda counted: counted.write.options(**_CSV_OPTIONS).csv(path, "overwrite")
+    )
 
 
-def _write(rows: DataFrame, path: str, file_format: str, options: dict) -> int:
+def _count_while(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     written = Observation()
-    counted = rows.observe(written, F.count("*").alias("n_rows"))
-    counted.write.save(path, format=file_format, mode="overwrite", **options)
+    write(rows.observe(written, F.count("*").alias("n_rows")))
     return written.get.get("n_rows", 0)

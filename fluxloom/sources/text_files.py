@@ -26,6 +26,7 @@ def read_lines(
     """
     if not filesystem.exists(spark, folder):
         return schemas.empty(spark, schemas.LINES)
+    filesystem.warn_of_hidden_files(spark, folder, "*.{txt,csv}")
     files = spark.read.text(folder, recursiveFileLookup=recursive)
     if accept:
         files = files.where(accept(_unescape(F.col("_metadata.file_name"))))

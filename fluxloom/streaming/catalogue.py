@@ -13,21 +13,37 @@ from fluxloom.streaming.job import StreamJob
 from fluxloom.workspace import materialize
 
 _ENTRY = schemas.struct({"datetime": TIME, "class": TEXT, "record_id": LONG, "n_records": LONG})
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class LiveCatalogue(StreamJob):
     """The most severe flare record per peak time, and how many records have that time.
 
     Ties go to the record archived first. Records count however late they are, so the aggregation
-    has no watermark; its state is one small row per entry of the catalogue.
+    has no watermark. Its state is one small row per entry, kept off the heap. The number of state
+    partitions, by default that of the cores, is fixed by the first run.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str, period: Period = Period.MONTH):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        period: Period = Period.MONTH,
+        n_state_partitions: int | None = None,
+    ):
         super().__init__(spark, root)
+        self._n_state_partitions = n_state_partitions or spark.sparkContext.defaultParallelism
         self.table = PeriodTable(spark, f"{root}/flare_catalogue", _ENTRY, period, "datetime")
 
+    def settings(self) -> dict[str, str]:
+        return {
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.shuffle.partitions": str(self._n_state_partitions),
+        }
+
     def transform(self, *streams: DataFrame) -> DataFrame:
         (records,) = streams
         mildness = (-severity(F.col("fl_goescls"))).alias("mildness")

@@ -1,7 +1,6 @@
 """Streams built on the minutes that each sensor has observed: its outages and its labels."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fluxloom import schemas

@@ -10,6 +10,7 @@ from fluxloom.incremental.tables import PeriodTable
 from fluxloom.jobs.report import warn_about
 from fluxloom.operators.dedup import keep_first
 from fluxloom.plans.series import timed
+from fluxloom.session import small_file_settings
 from fluxloom.sources import sensor_files
 from fluxloom.sources.netcdf import Decoder, read_classic
 from fluxloom.streaming.job import StreamJob, append_batch, read_batches
@@ -42,6 +43,9 @@ class FileIngest(StreamJob):
         self._folder, self._decoder = folder, decoder
         self._listing = listing.select("src", "sensor_id")
 
+    def settings(self) -> dict[str, str]:
+        return small_file_settings(self.spark)
+
     def transform(self, *streams: DataFrame) -> DataFrame:
         return sensor_files.watch_folder(self.spark, self._folder)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fluxloom import schemas
 from fluxloom.incremental.replay import Replay
+from fluxloom.session import temporarily
 from fluxloom.sources import filesystem
 
 
@@ -23,6 +24,10 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
+    def settings(self) -> dict[str, str]:
+        """Settings for the stream alone, which keeps those that it was started with."""
+        return {}
+
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The stream whose batches go to ``process``."""
         (stream,) = streams
@@ -44,7 +49,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .foreachBatch(self.process)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with temporarily(self.spark, self.settings()):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process whatever has arrived since the last run, and stop."""

@@ -38,6 +38,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, for wide rows that are read many times or only in part."""
+    folder = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_and_measure(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
     """``materialize``, and in the same pass evaluate a count or sum over the rows (0 if none)."""
     observation = Observation()

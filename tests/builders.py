@@ -72,10 +72,10 @@ def netcdf_file(offsets: Sequence[float], unit: str = "seconds", **flux: Sequenc
     variables = [*((name, fill, values) for name, values in flux.items()), ("time", units, offsets)]
     n_bytes = 8 * len(offsets)
 
-    def header(data_start: int) -> bytes:
+    def header(start: int) -> bytes:
         dimension = integers(0, 10, 1) + text("time") + integers(len(offsets))
         entries = [
-            text(name) + integers(1, 0, 12, 1) + note + integers(6, n_bytes, data_start + i * n_bytes)
+            text(name) + integers(1, 0, 12, 1) + note + integers(6, n_bytes, start + i * n_bytes)
             for i, (name, note, _) in enumerate(variables)
         ]
         return b"CDF\x01" + dimension + integers(0, 0, 11, len(variables)) + b"".join(entries)

@@ -104,7 +104,8 @@ def test_an_extract_compares_classes_as_text_or_by_size(spark, compare, wanted):
     last_moment = datetime(2020, 12, 31, 23, 59, 59, 999999)
     rows = [("FL", last_moment, name) for name in ["X2.0", "X10.0", "M25", "M9", "unknown", None]]
     rows += [("FL", datetime(2021, 1, 1), "X3"), ("fl", last_moment, "X4"), ("FL", None, "X5")]
-    records = frame(spark, "event_type string, event_peaktime timestamp_ntz, fl_goescls string", rows)
+    schema = "event_type string, event_peaktime timestamp_ntz, fl_goescls string"
+    records = frame(spark, schema, rows)
     extract = Extract(date(2025, 1, 1), 2019, 2020, "X2.0", compare)
     assert {row.fl_goescls for row in extract.select(records).collect()} == wanted
     counts = {row.event_year: row.n_records for row in extract.yearly_counts(records).collect()}

@@ -51,7 +51,8 @@ def test_distinct_minutes(spark, tables):
     for sensor, time in zip(samples["sensor_id"], samples["sample_time"].dt.floor("min")):
         for key in [(s, m) for s in (str(sensor), "all") for m in (f"{time:%Y-%m}", "all")]:
             exact.setdefault(key, set()).add(time)
-    estimates = {row[:2]: row[2] for row in quality.approx_observed_minutes(spark, tables).collect()}
+    rows = quality.approx_observed_minutes(spark, tables).collect()
+    estimates = {(sensor, month): n_minutes for sensor, month, n_minutes in rows}
     assert estimates == pytest.approx({k: len(v) for k, v in exact.items()}, rel=0.05, abs=3)
 
 

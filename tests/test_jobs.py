@@ -30,7 +30,7 @@ XRS_SENSORS = (1, 4)
 
 @pytest.fixture(scope="module")
 def samples() -> list[tuple]:
-    """The awkward samples as files can hold them: each once, all with a time, no position unused."""
+    """The awkward samples as files can hold them: each once, all with a time, numbered anew."""
     files = defaultdict(dict)
     for sensor, name, position, time, flux, arrival in awkward.tables()["flux_samples"]:
         if time:

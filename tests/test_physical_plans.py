@@ -24,7 +24,14 @@ def whole_plan_text(configure):
 
 
 @pytest.mark.parametrize(
-    "query", [series.sensor_clean_series, series.series_gaps, series.late_file_impact, series.minute_grid, training.strict_labels]
+    "query",
+    [
+        series.sensor_clean_series,
+        series.series_gaps,
+        series.late_file_impact,
+        series.minute_grid,
+        training.strict_labels,
+    ],
 )
 def test_the_samples_are_scanned_once_and_reduced_before_their_first_shuffle(
     spark, small_tables, query
@@ -36,7 +43,8 @@ def test_the_samples_are_scanned_once_and_reduced_before_their_first_shuffle(
 
 
 def test_the_merged_series_reads_only_the_columns_it_needs(spark, small_tables):
-    (columns,) = re.findall(r"ReadSchema: (.*)", executed_plan(Archive(spark, small_tables).series()))
+    plan = executed_plan(Archive(spark, small_tables).series())
+    (columns,) = re.findall(r"ReadSchema: (.*)", plan)
     assert columns == "struct<src:string,ord:bigint,sample_time:timestamp_ntz,flux:double>"
 
 

@@ -104,6 +104,12 @@ def test_foreign_line_ends_and_bytes_do_not_stop_a_read(spark, tmp_path):
     assert found == [("part/a.csv", 0, "one"), ("part/a.csv", 1, "tw�o")]
 
 
+def test_files_that_spark_hides_are_not_lost_in_silence(spark, tmp_path, caplog):
+    (tmp_path / "_report_2024.txt").write_text("a line")
+    assert read_lines(spark, str(tmp_path)).count() == 0
+    assert "rename them" in caplog.text
+
+
 def test_absent_and_empty_folders_hold_nothing(spark, tmp_path):
     for folder in (str(tmp_path), str(tmp_path / "absent")):
         assert read_lines(spark, folder).count() == 0
