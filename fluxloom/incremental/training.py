@@ -64,6 +64,7 @@ class TrainingStore:
         self.table.replace(training_table(series, catalogue, settings=self._settings), periods)
 
     def _last_row_per_period(self) -> dict[date, datetime]:
+        """This reads one column of the table, which has at most half a million rows a year."""
         return dict(self.table.read().groupBy(self._period.of("time")).agg(F.max("time")).collect())
 
     def _affected_by(self, change: Span, rows: Collection[datetime]) -> Span:

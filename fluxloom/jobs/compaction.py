@@ -1,5 +1,7 @@
 """Rewriting many small, overlapping sample files as one archive that is laid out by day."""
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +12,7 @@ from fluxloom.jobs.report import Report
 from fluxloom.plans.sample_quality import sample_date
 from fluxloom.plans.series import PER_SENSOR, first_samples
 from fluxloom.session import small_file_settings, temporarily
+from fluxloom.sources import filesystem
 from fluxloom.sources.sinks import write_parquet, write_partitioned
 
 ARCHIVE = schemas.struct(
@@ -26,10 +29,14 @@ ARCHIVE = schemas.struct(
 
 def compact_samples(samples: DataFrame, root: str) -> Report:
     """Archive each sensor's first sample per instant, and quarantine the rows without a time."""
+    output = Dataset.SAMPLE_ARCHIVE.under(root)
+    inside_output = urlsplit(filesystem.uri(samples.sparkSession, output)).path + "/"
+    if any(urlsplit(file).path.startswith(inside_output) for file in samples.inputFiles()):
+        raise ValueError(f"{output} would be overwritten while it is read; use another root")
+
     untimed = samples.where("sample_time IS NULL").hint("rebalance")
     n_untimed = write_parquet(untimed, Dataset.UNTIMED_SAMPLES.under(root))
     kept = first_samples(samples, PER_SENSOR).select("*", sample_date())
-    output = Dataset.SAMPLE_ARCHIVE.under(root)
     n_rows = write_partitioned(kept, output, "sample_date", order=["sensor_id", "sample_time"])
     counts = {"rows_quarantined": n_untimed, "rows_written": n_rows}
     return Report.wrote("sample_archive", output, counts)

@@ -9,7 +9,7 @@ from fluxloom.jobs.layout import Dataset
 from fluxloom.jobs.report import Report
 from fluxloom.plans import reports, selection
 from fluxloom.plans.records import Extract
-from fluxloom.sources.landing import land_lines, land_payloads
+from fluxloom.sources.landing import bare_name, land_lines, land_payloads
 from fluxloom.sources.sinks import write_csv
 
 EXPORT_NAME = "flare_events.csv"
@@ -36,7 +36,7 @@ def export_events(
     records: DataFrame, extract: Extract, root: str, name: str = EXPORT_NAME
 ) -> Report:
     """Write an extract of the flare records as a CSV export, with a header even if it is empty."""
-    output = f"{Dataset.EXPORTS.under(root)}/{name}"
+    output = f"{Dataset.EXPORTS.under(root)}/{bare_name(name)}"
     n_rows = write_csv(schemas.conform(extract.select(records), schemas.EVENT_EXPORT), output)
     years = sorted(extract.yearly_counts(records).collect())
     counts = {f"records_in_{year.event_year}": year.n_records for year in years}

@@ -5,11 +5,16 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 node's neighbours or a component in one place.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluxloom.operators.joins import Lookup, lookup
-from fluxloom.workspace import materialize_and_measure
+from fluxloom.workspace import materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,17 +22,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Edges with a null end or with equal ends are ignored. In each pass every node moves to the
     neighbour, itself included, with the lowest hash; the edges between the moved nodes form a
-    smaller graph for the next pass.
+    smaller graph for the next pass. Within one Arrow batch of edges a node sees beyond its
+    neighbours at no cost, which saves the many last passes over a graph that is nearly gone.
     """
     moves = []
-    remaining, n_edges = _simplify(edges)
-    while n_edges:
-        move = Lookup(_lowest_neighbours(remaining, seed=len(moves)))
+    remaining = _simplify(edges)
+    while not remaining.isEmpty():
+        move = Lookup(_lowest_in_reach(remaining, seed=len(moves)))
         moves.append(move.rows)
         for end in ("a", "b"):
             moved = remaining.join(move.side.toDF(end, "_moved"), end)
             remaining = moved.drop(end).withColumnRenamed("_moved", end)
-        remaining, n_edges = _simplify(remaining)
+        remaining = _simplify(remaining)
 
     if not moves:
         return remaining.toDF("node", "component")
@@ -39,15 +45,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:
+def _simplify(edges: DataFrame) -> DataFrame:
+    """Store the distinct edges as a table, which has a true size.
+
+    A checkpoint would keep the optimizer's estimate. Each pass would cube that number, and after
+    a dozen the planner would spend minutes multiplying.
+    """
     proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize_and_measure(proper.distinct(), F.count("*"))
+    return materialize_as_table(proper.distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [f"named_struct('rank', xxhash64({seed}, {end}), 'node', {end})" for end in "ab"]
+def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the node with the lowest hash that any batch of edges connects it to."""
+    kind = edges.schema["a"].dataType.simpleString()
+    ranked = edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS rank_{end}" for end in "ab"))
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ranked)}) AS _lower")
+        ranked.mapInArrow(_local_roots, f"node {kind}, rank long, root {kind}")
         .groupBy("node")
-        .agg(F.min("_lower")["node"].alias("component"))
+        .agg(F.min(F.struct("rank", "root"))["root"].alias("component"))
     )
+
+
+def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        # Number the batch's nodes by rising hash, so that the lowest number is the lowest hash.
+        ends = pa.concat_arrays([batch["a"], batch["b"]])
+        ranks = np.concatenate([batch["rank_a"], batch["rank_b"]])
+        nodes = ends.take(np.argsort(ranks)).unique()
+        links = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+
+        root = np.arange(len(nodes))
+        while (root[links[0]] != root[links[1]]).any():
+            np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        node_ranks = ranks[pc.index_in(nodes, ends).to_numpy()]
+        yield pa.record_batch({"node": nodes, "rank": node_ranks[root], "root": nodes.take(root)})

@@ -130,12 +130,16 @@ def observed_minute_counts(samples: DataFrame) -> DataFrame:
         .groupBy("sensor_id", F.trunc(sample_date(), "month").alias("month"))
         .agg(distinct_sketch(bin_index("sample_time", "1min")).alias("minutes"))
     )
+    estimates = sketches.cube("sensor_id", "month").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("minutes")).alias("n_minutes")
+    )
+    # A cube of no rows has no overall row.
+    no_minutes = samples.sparkSession.range(1).selectExpr("NULL", "NULL", "0L")
     return (
-        sketches.cube("sensor_id", "month")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("minutes")).alias("n_minutes"))
-        .selectExpr(
-            "coalesce(string(sensor_id), 'all') AS sensor",
-            "coalesce(substring(string(month), 1, 7), 'all') AS year_month",
-            "n_minutes",
+        estimates.union(no_minutes)
+        .groupBy(
+            F.expr("coalesce(string(sensor_id), 'all') AS sensor"),
+            F.expr("coalesce(substring(string(month), 1, 7), 'all') AS year_month"),
         )
+        .agg(F.max("n_minutes").alias("n_minutes"))
     )

@@ -1,9 +1,10 @@
 -- uses: training_table
-WITH cells AS (
-    UNPIVOT (SELECT * REPLACE (label::DOUBLE AS label) FROM training_table)
-    ON COLUMNS(* EXCLUDE (time)) INTO NAME name VALUE x
+WITH padded AS (SELECT * FROM training_table UNION ALL BY NAME SELECT NULL AS time),
+cells AS (
+    FROM (SELECT * REPLACE (label::DOUBLE AS label) FROM padded)
+    UNPIVOT INCLUDE NULLS (x FOR name IN (COLUMNS(* EXCLUDE (time))))
 )
 SELECT a.name AS column_a, b.name AS column_b,
     CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS correlation
-FROM cells a JOIN cells b ON a.time = b.time AND a.name < b.name
+FROM cells a JOIN cells b ON a.time IS NOT DISTINCT FROM b.time AND a.name < b.name
 GROUP BY 1, 2

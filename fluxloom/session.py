@@ -42,11 +42,14 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
 @contextmanager
 def temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

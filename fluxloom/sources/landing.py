@@ -40,6 +40,13 @@ def land_lines(lines: DataFrame, folder: str) -> int:
     return _land(by_file.select("src", "payload"), folder)
 
 
+def bare_name(name: str) -> str:
+    """The name, if it can only mean an entry of the folder that it is used in; else raises."""
+    if "/" in name or name in ("", ".", ".."):
+        raise ValueError(f"{name!r} is not a bare file name")
+    return name
+
+
 def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a URI as Spark spells it."""
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
@@ -55,13 +62,12 @@ def _land(pieces: DataFrame, folder: str) -> int:
         rows = (row for batch in batches for row in batch.to_pylist())
         n_files = 0
         for name, parts in groupby(rows, itemgetter("src")):
-            if "/" in name or name in ("", ".", ".."):
-                raise ValueError(f"{name!r} is not a bare file name")
+            finished = f"{base}/{bare_name(name)}"
             unfinished = f"{base}/.{uuid.uuid4().hex}.part"
             with store.open_output_stream(unfinished) as stream:
                 for part in parts:
                     stream.write(part["payload"])
-            store.move(unfinished, f"{base}/{name}")
+            store.move(unfinished, finished)
             n_files += 1
         yield pa.record_batch({"n_files": [n_files]})
 

@@ -42,6 +42,15 @@ def lines_frame(spark: SparkSession, files: dict[str, Sequence[str]]) -> DataFra
     return frame(spark, schemas.LINES, rows)
 
 
+def sample_file(spark: SparkSession, name: str, flux_by_minute: dict) -> DataFrame:
+    """The samples of one file of one sensor, none of them late."""
+    rows = [
+        (1, name, position, at(minute), flux, at(min(flux_by_minute)))
+        for position, (minute, flux) in enumerate(flux_by_minute.items())
+    ]
+    return frame(spark, schemas.SAMPLES, rows)
+
+
 def by_minute(rows: DataFrame, column: str) -> dict[float, object]:
     """One column of a series, keyed by the minutes since ``START``."""
     collected = rows.select("time", column).collect()

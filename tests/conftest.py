@@ -2,11 +2,12 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from fluxloom.session import build_session
+from fluxloom.session import build_session, temporarily
 from tests import awkward
 from tests.builders import write_archive
 
@@ -17,6 +18,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, for which the optimizing compiler does not pay.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
@@ -27,15 +30,8 @@ def spark() -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change a setting of the session for one test."""
-    before: dict[str, str] = {}
-
-    def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(temporarily(spark, {name: value}))
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from fluxloom import schemas
 from fluxloom.incremental.catalogue import CatalogueStore
 from fluxloom.incremental.periods import Period, Span
 from fluxloom.incremental.replay import Replay
@@ -13,16 +12,11 @@ from fluxloom.incremental.revisions import RevisionStore
 from fluxloom.incremental.series import SeriesStore
 from fluxloom.incremental.training import TrainingStore
 from fluxloom.queries.archive import Archive
-from tests.builders import DAY, at, by_minute, frame, lines_frame
+from tests.builders import DAY, at, by_minute, frame, lines_frame, sample_file
 from tests.compare import assert_same_rows, expected_result
 from tests.stops import stop_while_replacing
 
 
-def sample_file(spark, name: str, flux_by_minute: dict):
-    rows = [(1, name, n, at(m), flux, at(0)) for n, (m, flux) in enumerate(flux_by_minute.items())]
-    return frame(spark, schemas.SAMPLES, rows)
-
-
 def data_files(path: str) -> set[Path]:
     return set(Path(path).glob("*=*/*.parquet"))
 

@@ -203,6 +203,11 @@ def test_an_export_without_matches_is_just_its_header(spark, packed, tmp_path):
     assert texts == [",".join(schemas.EVENT_EXPORT.names) + "\n"]
 
 
+def test_an_export_s_name_cannot_stand_for_another_folder(spark, packed, tmp_path):
+    with pytest.raises(ValueError, match="not a bare file name"):
+        fetch.export_events(Archive(spark, packed).records(), Extract(RUN_DATE), str(tmp_path), "")
+
+
 def test_compacting_again_changes_nothing(spark, awkward_tables, tmp_path):
     once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
     samples = Archive(spark, awkward_tables).samples()
@@ -212,6 +217,8 @@ def test_compacting_again_changes_nothing(spark, awkward_tables, tmp_path):
     quarantined = spark.read.parquet(Dataset.UNTIMED_SAMPLES.under(once))
     assert_same_rows(quarantined, samples.where("sample_time IS NULL"))
     assert Path(Dataset.SAMPLE_ARCHIVE.under(once), "sample_date=2024-03-10").is_dir()
+    with pytest.raises(ValueError, match="overwritten while it is read"):
+        compaction.compact_samples(compaction.read_archive(spark, once), once)
 
 
 def test_the_command_line_runs_the_jobs_one_by_one(spark, packed, tmp_path, capsys):

@@ -6,11 +6,18 @@ import pytest
 from pyspark.sql import DataFrame
 
 from fluxloom.operators import joins
-from fluxloom.queries import records, series, training, training_checks
+from fluxloom.queries import (
+    catalogue,
+    flare_signals,
+    quality,
+    records,
+    series,
+    training,
+    training_checks,
+)
 from fluxloom.queries.archive import Archive
 from tests.builders import frame
 from tests.compare import assert_same_rows, expected_result
-from tests.test_queries import STATED
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -77,13 +84,15 @@ def test_a_lookup_is_broadcast_only_below_the_size_limit(spark, configure, monke
         assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
-@pytest.mark.parametrize("name", ["csv_events", "duplicate_conflicts", "flare_fluence"])
+@pytest.mark.parametrize(
+    "query", [catalogue.csv_events, quality.duplicate_conflicts, flare_signals.flare_fluence]
+)
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(
-    spark, awkward_tables, configure, monkeypatch, name
+    spark, awkward_tables, configure, monkeypatch, query
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    assert_same_rows(STATED[name](spark, awkward_tables), expected_result(name, awkward_tables))
+    assert_same_rows(query(spark, awkward_tables), expected_result(query.__name__, awkward_tables))
 
 
 def test_a_hot_key_of_a_large_lookup_is_split_over_tasks(spark, configure, monkeypatch):

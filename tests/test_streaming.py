@@ -12,9 +12,8 @@ from fluxloom.streaming.coverage import LiveLabels, SensorOutages
 from fluxloom.streaming.ingest import FileIngest, FirstArrivals
 from fluxloom.streaming.job import StreamJob
 from fluxloom.streaming.series import MinuteMeans, SensorFeatures, SensorSeries, TimelySamplesJob
-from tests.builders import DAY, at, frame, netcdf_file
+from tests.builders import DAY, at, frame, netcdf_file, sample_file
 from tests.compare import assert_same_rows, expected_result
-from tests.test_incremental import sample_file
 
 
 def fail_once_after(job: StreamJob, failing_batch: int) -> list[int]:

@@ -74,12 +74,12 @@ def test_running_aggregates_split_a_crowded_value(spark, configure):
 
 
 def test_components_of_a_long_chain_a_star_and_stray_edges(spark):
-    chain = [(n, n + 1) for n in range(200)]
-    star = [(1000, n) for n in range(1001, 1100)]
+    chain = [(n, n + 1) for n in range(5000)]
+    star = [(9000, n) for n in range(9001, 9100)]
     edges = frame(spark, "a int, b int", [*chain, *star, (-1, -2), (-2, -1), (-5, -5), (-7, None)])
     members = connected_components(edges).groupBy("component").agg(F.collect_list("node")).collect()
     found = sorted(sorted(nodes) for _, nodes in members)
-    assert found == [[-2, -1], list(range(201)), list(range(1000, 1100))]
+    assert found == [[-2, -1], list(range(5001)), list(range(9000, 9100))]
     assert connected_components(edges.limit(0)).count() == 0
 
 
