@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from fluxloom import queries
 from fluxloom.jobs import catalogue, clean_series, compaction, fetch, full_run, training_table
 from fluxloom.jobs.layout import Dataset
 from fluxloom.jobs.report import Report, log
@@ -18,6 +19,7 @@ from fluxloom.plans.selection import FIRST_SAMPLE_DATE
 from fluxloom.plans.training import HOUR_AHEAD, Settings
 from fluxloom.session import build_session
 from fluxloom.sources import netcdf
+from fluxloom.sources.sinks import write_parquet
 from fluxloom.sources.tables import read_table
 
 _DECODERS = {"classic": netcdf.read_classic, "xarray": netcdf.read_with_xarray}
@@ -61,6 +63,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> list[Report]:
             return [clean_series.build_from_files(spark, root, _DECODERS[options.decoder])]
         case "catalogue":
             return [catalogue.build_catalogue(spark, root, options.verbose, options.date_mode)]
+        case "query":
+            output = f"{Dataset.QUERY_RESULTS.under(root)}/{options.name}"
+            n_rows = write_parquet(queries.by_name()[options.name](spark, options.tables), output)
+            return [Report.wrote(options.name, output, {"rows_written": n_rows})]
         case _:
             settings = Settings(tuple(options.windows), options.horizon, options.label_mode)
             return [training_table.build_training_table(spark, root, settings)]
@@ -108,6 +114,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--windows", nargs="+", default=HOUR_AHEAD.windows)
     command.add_argument("--horizon", default=HOUR_AHEAD.horizon)
     command.add_argument("--label-mode", choices=["aligned", "strict"], default="aligned")
+
+    command = job("query", "run a ready-made query and store its result", True)
+    command.add_argument("name", choices=sorted(queries.by_name()))
     return parser
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluxloom.functions.times import Duration, bin_index, bin_start, timestamp
-from fluxloom.incremental.periods import Span, daily_spans
+from fluxloom.incremental.periods import Period, Span, daily_spans
 from fluxloom.incremental.tables import PeriodTable
 from fluxloom.operators.axis import Axis
 from fluxloom.operators.joins import Lookup
@@ -52,17 +52,17 @@ class EdgeIndex:
     """For a stored series, the first and last row of each period, overall and with a value.
 
     A gap may last years. These few rows tell what lies beyond it, so that no other period has to
-    be read to compute the ones that changed.
+    be read to compute the ones that changed. Every batch reads them all, so they are kept by year.
     """
 
     def __init__(self, table: PeriodTable, axis: Axis, value: str):
         self._table, self._axis, self._has_value = table, axis, F.col(value).isNotNull()
         path = f"{table.path}_edges"
-        self._edges = PeriodTable(table.spark, path, table.schema, table.period, axis.time)
+        self._edges = PeriodTable(table.spark, path, table.schema, Period.YEAR, axis.time)
 
     def context(self, periods: Collection[date]) -> DataFrame:
         """All rows of the given periods, and the edges of the others."""
-        others = self._edges.read().where(~self._edges.holds(periods))
+        others = self._edges.read().where(~self._table.holds(periods))
         return self._table.read(periods).unionByName(others)
 
     def refresh(self, changes: Changes, reach: Duration) -> list[Span]:
@@ -73,7 +73,11 @@ class EdgeIndex:
         if not changes.spans:
             return []
         periods = self._table.period.covering(changes.spans)
-        self._edges.replace(self._edges_of(self._table.read(periods)), periods)
+        fresh, unchanged = self._edges_of(self._table.read(periods)), ~self._table.holds(periods)
+        self._edges.rewrite(
+            self._edges.period.covering(changes.spans),
+            lambda stored: stored.where(unchanged).unionByName(fresh),
+        )
         beyond = daily_spans(self._nearest_values(self.context(periods), changes), "nearest")
         return [span.widened(reach, reach) for span in changes.spans + beyond]
 

@@ -3,6 +3,8 @@
 Each stage leaves a note in the progress folder once its output is complete. A restart skips the
 stages whose notes still hold, and reruns from the first that has none. A note holds only for the
 same archive and run date, and only as long as the stage before it has not run again.
+
+Nothing is removed from the raw folder, so files that are already there count as input too.
 """
 
 import uuid

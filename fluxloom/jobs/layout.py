@@ -18,6 +18,7 @@ class Dataset(Enum):
 
     TRAINING_TABLE = "processed/training_table"
     SENSOR_TRAINING_TABLE = "processed/sensor_training_table"
+    QUERY_RESULTS = "results"
 
     SKIPPED_FILES = "quarantine/sensor_files"
     REJECTED_LINES = "quarantine/catalogue_lines"

@@ -1,4 +1,4 @@
-"""How far the sensors read from each other, judged by their minute means."""
+"""How far the sensors read from each other, going by their minute means."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

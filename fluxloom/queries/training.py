@@ -48,7 +48,7 @@ def day_ahead_training_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def strict_training_table(spark: SparkSession, tables: str) -> DataFrame:
-    """Build a training table without look-ahead: unfilled minutes, true dates, strict labels."""
+    """Build a training table from unfilled minutes, calendar dates and strict labels."""
     archive = Archive(spark, tables)
     observed = series.observed_log(series.minute_means(archive.samples()), series.MERGED)
     events = all_events(archive.report_lines(), archive.export_lines(), date_mode="calendar")

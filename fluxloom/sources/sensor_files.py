@@ -46,9 +46,9 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``src`` and ``payload`` of the sensor files that arrive in a folder, as a stream."""
-    return _name_and_payload(
-        spark.readStream.load(folder, "binaryFile", _BINARY_FILE, pathGlobFilter=f"*{SUFFIX}")
-    )
+    # By default the source would ignore a late file whose modification time is over a week old.
+    options = {"pathGlobFilter": f"*{SUFFIX}", "maxFileAge": "36500d"}
+    return _name_and_payload(spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options))
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:

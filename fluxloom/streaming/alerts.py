@@ -37,19 +37,24 @@ class FluxAlerts(TimelySamplesJob):
         super().__init__(spark, root)
         self._period = period
         self._minutes = MinuteStore(spark, root, PER_SENSOR, period)
-        self._pieces = PeriodTable(spark, f"{root}/alert_pieces", _PIECES, period, "start_time")
+        pieces = f"{root}/alert_pieces"
+        self._pieces = PeriodTable(spark, pieces, _PIECES, Period.YEAR, "start_time")
         self.table = PeriodTable(spark, f"{root}/alerts", _ALERTS, period, "start_time")
 
     def merge(self, samples: DataFrame) -> None:
         spans = self._minutes.merge(samples).spans
         changed = self._period.covering(spans)
-        self._pieces.replace(self._pieces_of(self._minutes.table.read(changed)), changed)
+        fresh = self._pieces_of(self._minutes.table.read(changed))
+        self._pieces.rewrite(
+            self._pieces.period.covering(spans),
+            lambda stored: stored.where(~self.table.holds(changed)).unionByName(fresh),
+        )
 
+        pieces = self._pieces.read()
         nearby = self._period.covering(span.widened(_MINUTE, _MINUTE) for span in spans)
-        affected = nearby | self._where_runs_begin(nearby)
-        pieces = self._pieces.read(affected).where("NOT at_border").union(self._border_pieces())
-        alerts = _join_up(pieces).withColumn("level", letter_of_flux(F.col("peak_flux")))
-        self.table.replace(alerts, affected)
+        affected = nearby | self._where_runs_begin(pieces, nearby)
+        runs = _join_up(pieces.where(F.col("at_border") | self.table.holds(affected)))
+        self.table.replace(runs.withColumn("level", letter_of_flux(F.col("peak_flux"))), affected)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -68,15 +73,13 @@ class FluxAlerts(TimelySamplesJob):
                 "after": F.col("end_time") + interval(_MINUTE),
             }
         )
-        return pieces.withColumn("at_border", self._period.of("before") != self._period.of("after"))
-
-    def _border_pieces(self) -> DataFrame:
-        return self._pieces.read().where("at_border")
+        at_border = self._period.of("before") != self._period.of("after")
+        return pieces.select(*_SPELL, at_border.alias("at_border"))
 
-    def _where_runs_begin(self, periods: set[date]) -> set[date]:
+    def _where_runs_begin(self, pieces: DataFrame, periods: set[date]) -> set[date]:
         """The periods in which those runs begin that reach into ``periods`` from earlier ones."""
         first, last = self._period.of("start_time"), self._period.of("end_time")
-        days_of_runs = _join_up(self._border_pieces()).select(
+        days_of_runs = _join_up(pieces.where("at_border")).select(
             first.alias("first_period"), F.explode(F.sequence(first, last)).alias("start_time")
         )
         reaching = days_of_runs.where(self.table.holds(periods)).select("first_period")

@@ -35,7 +35,7 @@ class MinuteMeans(StreamJob):
 class TimelySamplesJob(StreamJob):
     """A job that sets late samples aside, so that its batches only ever revise the last day.
 
-    Lateness is judged from each row's own arrival time, and so does not depend on batching.
+    Lateness follows from each row's own arrival time, and so does not depend on batching.
     """
 
     @abstractmethod

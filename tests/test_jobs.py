@@ -234,3 +234,9 @@ def test_the_command_line_runs_the_jobs_one_by_one(spark, packed, tmp_path, caps
     table = spark.read.parquet(json.loads(capsys.readouterr().out.splitlines()[-1])["output"])
     assert table.columns == ["time", "flux_log", "flux_log_mean_1h", "flux_log_std_1h", "label"]
     assert {row.label for row in table.collect()} == {0, 3, 4}
+
+
+def test_the_command_line_stores_the_result_of_a_query(spark, packed, tmp_path):
+    assert main(["query", "series_gaps", "--tables", packed, "--root", str(tmp_path)], spark) == 0
+    stored = spark.read.parquet(str(tmp_path / "results" / "series_gaps"))
+    assert_same_rows(stored, expected_result("series_gaps", packed))

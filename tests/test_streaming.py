@@ -1,5 +1,7 @@
 """Streams give their batch result with daily partitions, restarts and repeated batches."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -93,9 +95,11 @@ def test_each_bad_file_is_logged_once_and_stops_nothing(spark, tmp_path):
     listing = frame(spark, "src string, sensor_id long", [("a.nc", 1), ("b.nc", 2)])
     job = FileIngest(spark, str(tmp_path), str(folder), listing)
     fail_once_after(job, failing_batch=1)
-    for files in deliveries:
+    # The second delivery keeps modification times from years before the first.
+    for files, modified in zip(deliveries, (1.7e9, 1.6e9)):
         for name, payload in files.items():
             (folder / name).write_bytes(payload)
+            os.utime(folder / name, (modified, modified))
         job.catch_up()
 
     assert sorted(job.read().collect()) == [("a.nc", 0, 1, at(0), 1), ("b.nc", 0, 2, at(0), 3)]
