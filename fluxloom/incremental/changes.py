@@ -5,13 +5,13 @@ from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluxloom.functions.times import Duration, bin_index, bin_start, timestamp
 from fluxloom.incremental.periods import Period, Span, daily_spans
 from fluxloom.incremental.tables import PeriodTable
-from fluxloom.operators.axis import Axis
+from fluxloom.operators.axis import Axis, with_neighbour
 from fluxloom.operators.joins import Lookup
 
 _HOUR = timedelta(hours=1)
@@ -93,7 +93,7 @@ class EdgeIndex:
         )
 
     def _nearest_values(self, rows: DataFrame, changes: Changes) -> DataFrame:
-        """The windows here see one row per hour of the changed periods, and two per other one."""
+        """The times of the values just before and just after each stretch of touched hours."""
         keys, time = self._axis.keys, self._axis.time
         hours = (
             rows.where(self._has_value)
@@ -105,12 +105,9 @@ class EdgeIndex:
                 F.max(time).alias("_last"),
                 F.max("_touched").alias("_touched"),
             )
+            .withColumn(time, bin_start("_hour", _HOUR))
         )
-        passed = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-        before = F.max("_last").over(passed.orderBy(F.asc("_hour")))
-        after = F.min("_first").over(passed.orderBy(F.desc("_hour")))
-        return (
-            hours.withColumn("_nearest", F.array(before, after))
-            .where("_touched")
-            .select(F.explode("_nearest").alias("nearest"))
-        )
+        by_hour = Axis(keys, time, step=_HOUR, chunk="240d")
+        paired = with_neighbour(hours, by_hour, "_next", F.struct("_first", "_touched"), 1)
+        either_side = "array(IF(_touched, _next._first, NULL), IF(_next._touched, _last, NULL))"
+        return paired.selectExpr(f"explode({either_side}) AS nearest")

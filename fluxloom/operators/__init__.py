@@ -1 +1,4 @@
-"""DataFrame operators for time series and event tables. They know nothing about flares."""
+"""DataFrame operators for time series and event tables. They know nothing about flares.
+
+Column names that start with an underscore are reserved for their intermediate results.
+"""

@@ -5,9 +5,11 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluxloom.functions.times import bin_index, ceil_time, floor_time
+from fluxloom.functions.times import as_timedelta, bin_index, bin_start, ceil_time, floor_time
 from fluxloom.operators.axis import Axis, with_neighbour
 
+_CHUNKS_PER_GROUP = 256
+
 
 def asof_join(
     timeline: DataFrame,
@@ -26,13 +28,12 @@ def asof_join(
     before the shuffle. Each chunk then starts from a seed, the nearest event in the chunks behind
     it. The times of ``timeline`` are read twice, so it should be cheap to compute or stored.
     """
-    nearest, onto_grid, in_order = {
-        "backward": (F.max, ceil_time, F.asc_nulls_first),
-        "forward": (F.min, floor_time, F.desc_nulls_first),
+    nearest, onto_grid, in_order, onward = {
+        "backward": (F.max, ceil_time, F.asc_nulls_first, 1),
+        "forward": (F.min, floor_time, F.desc_nulls_first, -1),
     }[direction]
     chunk = bin_index(axis.time, axis.chunk)
     event = F.struct(event_time, *(name for name in events.columns if name != event_time))
-    carried = F.last("_event", ignorenulls=True)
 
     rows = timeline.withColumns({"_chunk": chunk, "_is_row": F.lit(True)})
     candidates = (
@@ -41,15 +42,10 @@ def asof_join(
         .agg(nearest(event).alias("_event"))
         .withColumn("_chunk", chunk)
     )
-    # This window has no key, but it sees one row per chunk: about ninety per year of data.
-    chunks_behind = Window.orderBy(in_order("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
-    seeds = (
-        candidates.select("_chunk", "_event")
-        .unionByName(rows.select("_chunk").distinct(), allowMissingColumns=True)
-        .groupBy("_chunk")
-        .agg(nearest("_event").alias("_event"))
-        .withColumn("_event", carried.over(chunks_behind))
-    )
+    per_chunk = candidates.groupBy("_chunk").agg(nearest("_event").alias("_event"))
+    far_end = rows.agg(nearest("_chunk").alias("_chunk"))
+    seeds = _hand_on(per_chunk.unionByName(far_end, allowMissingColumns=True), axis, onward)
+
     # Nulls sort first: a seed has no time and opens its chunk, and an event precedes its row.
     so_far = (
         Window.partitionBy("_chunk")
@@ -59,12 +55,24 @@ def asof_join(
     return (
         rows.unionByName(candidates, allowMissingColumns=True)
         .unionByName(seeds, allowMissingColumns=True)
-        .withColumn("_event", carried.over(so_far))
+        .withColumn("_event", F.last("_event", ignorenulls=True).over(so_far))
         .where("_is_row")
         .select(*timeline.columns, "_event.*")
     )
 
 
+def _hand_on(per_chunk: DataFrame, axis: Axis, onward: int) -> DataFrame:
+    """Give each listed chunk's event to the chunks beyond it, as far as the next listed one."""
+    by_chunk = Axis(step=axis.chunk, chunk=_CHUNKS_PER_GROUP * as_timedelta(axis.chunk))
+    start = bin_start("_chunk", axis.chunk).alias(by_chunk.time)
+    listed = per_chunk.select(start, F.col("_chunk").alias("_own"), "_event")
+    return (
+        with_neighbour(listed, by_chunk, "_until", F.col("_own"), onward)
+        .where("_until != _own")
+        .selectExpr(f"explode(sequence(_own + {onward}, _until)) AS _chunk", "_event")
+    )
+
+
 def limit_carry(
     matched: DataFrame, axis: Axis, event_time: str, event_columns: list[str], limit: int = 1
 ) -> DataFrame:

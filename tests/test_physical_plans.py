@@ -65,9 +65,10 @@ def test_selections_reach_the_scan(spark, small_tables):
 @pytest.mark.parametrize(
     "query", [training.day_ahead_training_table, training.align_events, training_checks.label_audit]
 )
-def test_features_and_labels_need_no_python_and_no_nested_loop(spark, small_tables, query):
+def test_features_and_labels_need_no_python_loop_join_or_global_window(spark, small_tables, query):
     plan = executed_plan(query(spark, small_tables))
     assert not re.search("Python|Pandas|Arrow|NestedLoop|CartesianProduct", plan)
+    assert not re.search(r"windowspecdefinition\([^,]* (ASC|DESC) ", plan)
 
 
 def test_the_top_flares_are_cut_before_the_shuffle(spark, small_tables):

@@ -4,7 +4,7 @@ import random
 import statistics
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -22,7 +22,9 @@ SHORT_CHUNKS = Axis(chunk="7min")
 POINTS = "time timestamp_ntz, x double"
 
 some_minutes = st.sets(st.integers(-30, 90), min_size=1, max_size=40).map(sorted)
-few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
+near_or_far = st.integers(-200, 200) | st.sampled_from([-9000, -4000, 4000, 9000])
+# Every example runs Spark jobs, so shrinking a failure would take minutes.
+few_examples = settings(max_examples=6, deadline=None, derandomize=True, phases=[Phase.generate])
 
 
 def points(spark, values: dict):
@@ -150,7 +152,7 @@ def test_forward_maximum_and_trailing_median(spark, values):
 
 
 @few_examples
-@given(minutes=some_minutes, halves=st.sets(st.integers(-200, 200), min_size=1, max_size=12))
+@given(minutes=some_minutes, halves=st.sets(near_or_far, min_size=1, max_size=12))
 def test_asof_joins_in_both_directions_and_with_a_limit(spark, minutes, halves):
     times = [at(half / 2) for half in halves]
     timeline = points(spark, dict.fromkeys(minutes, 0.0))
