@@ -1,8 +1,11 @@
 """Queries on the text reports, the CSV exports and the catalogue merged from them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fluxloom import schemas
+from fluxloom.concurrency import side_by_side
 from fluxloom.jobs import catalogue as jobs
 from fluxloom.jobs.fetch import fetch_reports
 from fluxloom.jobs.layout import Dataset
@@ -79,6 +82,6 @@ def _project_with(spark: SparkSession, tables: str, *datasets: Dataset) -> str:
     """A new project whose raw folder holds all archived files of the given kinds."""
     archive, root = Archive(spark, tables), new_folder(spark, "project")
     lines = {Dataset.REPORTS: archive.report_lines, Dataset.EXPORTS: archive.export_lines}
-    for dataset in datasets:
-        land_lines(lines[dataset](), dataset.under(root))
+    landings = [partial(land_lines, lines[dataset](), dataset.under(root)) for dataset in datasets]
+    side_by_side(spark, *landings)
     return root

@@ -18,8 +18,6 @@ def spark() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny jobs, for which the optimizing compiler does not pay.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
