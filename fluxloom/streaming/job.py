@@ -25,7 +25,7 @@ class StreamJob(ABC):
         self.spark, self.root = spark, root
 
     def settings(self) -> dict[str, str]:
-        """Settings for the stream alone, which keeps those that it was started with."""
+        """Settings that apply while the stream starts or catches up. It keeps its own copy."""
         return {}
 
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -54,7 +54,9 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process whatever has arrived since the last run, and stop."""
-        self.start(*streams, availableNow=True).awaitTermination()
+        # A file source lists its files with the settings of the session, not those of the stream.
+        with temporarily(self.spark, self.settings()):
+            self.start(*streams, availableNow=True).awaitTermination()
 
     def backfill(self, replay: Replay) -> DataFrame:
         """Feed archived tables through the job, batch by batch, and return its result."""
