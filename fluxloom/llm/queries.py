@@ -7,7 +7,18 @@ files), the query reports sizes and digests of it, by which two runs can be comp
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluxloom.llm import licenses, lines, mixing, pieces, quality, token_files, warc
+from fluxloom.llm import (
+    embeddings,
+    licenses,
+    lines,
+    mixing,
+    near_duplicates,
+    pieces,
+    quality,
+    substrings,
+    token_files,
+    warc,
+)
 from fluxloom.llm.corpus import tokenizer_file, whole_text
 from fluxloom.sources.tables import table_path
 from fluxloom.workspace import new_folder
@@ -49,6 +60,11 @@ def host_quality(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def embedding_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.98 within its label, and the group that they form."""
+    return embeddings.dedup_embeddings(_table(spark, tables, "embeddings"))
+
+
 def license_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's most binding licence, and the names of all that it states."""
     scanned = licenses.scan_licenses(_table(spark, tables, "documents"))
@@ -82,6 +98,11 @@ def token_file_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's class of near copies, at five-word k-mers and a similarity of 0.8."""
+    return near_duplicates.find_near_duplicates(_table(spark, tables, "documents"))
+
+
 def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """What every document keeps once the lines found in ten or more documents are gone."""
     return lines.dedup_lines(_table(spark, tables, "documents").select("doc_id", "text")).select(
@@ -89,6 +110,19 @@ def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """What every document keeps once all strings of 400 bytes that occur twice are gone."""
+    cut = substrings.remove_repeats(_table(spark, tables, "documents").select("doc_id", "text"))
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, at: n + at.end - at.start)
+    return cut.select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        _sha256(F.col("kept")).alias("kept_sha256"),
+    )
+
+
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 
