@@ -87,6 +87,7 @@ class PieceCodec:
         self._scores = {piece.text: piece.score for piece in model.pieces if piece.kind == NORMAL}
         surfaces = [self._surface(piece) for piece in model.pieces]
         self._surfaces = np.array(surfaces, dtype=object)
+        self._is_control = np.array([piece.kind == CONTROL for piece in model.pieces])
         self._byte_ids = {
             surfaces[token][0]: token
             for token, piece in enumerate(model.pieces)
@@ -128,12 +129,13 @@ class PieceCodec:
         ids = np.asarray(ids, dtype=np.int64)
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self._texts):
             raise ValueError("an id lies outside the vocabulary")
-        content = b"".join(self._surfaces[ids].tolist())
-        pieces = (self._model.pieces[token] for token in ids)
-        first = next((piece.text for piece in pieces if piece.kind != CONTROL), "")
+        # Bytes on either side of a control id do not form a character together.
+        runs = np.split(self._surfaces[ids], np.flatnonzero(self._is_control[ids]))
+        text = "".join(b"".join(run.tolist()).decode(errors="surrogateescape") for run in runs)
+        first = next((self._texts[token] for token in ids if not self._is_control[token]), "")
         if self._model.dummy_prefix and first.startswith(SPACE):
-            content = content[1:]
-        return _BAD_BYTE.sub("�", content.decode(errors="surrogateescape"))
+            text = text[1:]
+        return _BAD_BYTE.sub("�", text)
 
     def _encode_word(self, word: str) -> bytes:
         """Packed ids. A character that is no piece becomes its bytes, and nothing merges over it."""
