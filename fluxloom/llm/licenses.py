@@ -152,22 +152,32 @@ class LicenseMatcher:
                         yield hit
 
     def _align_around(self, words: list[str], floor: int, index: int, seed: Pair) -> _Hit | None:
-        """Align where the seed puts the template, with room for as many words as it may lack."""
-        pattern, (position, offset) = self._patterns[index], seed
-        room = pattern.max_missing + 1
-        start = max(position - offset - room, floor)
-        window = words[start : position - offset + len(pattern.words) + room]
-        if sum(map(set(window).__contains__, pattern.words)) < self._n_needed[index]:
+        pattern = self._patterns[index]
+        matched = _align_window(words, floor, pattern, seed)
+        if 0 < len(matched) < len(pattern.words):
+            # A chance seed beside a statement gives a window that cuts off one of its ends.
+            centred = _align_window(words, floor, pattern, matched[len(matched) // 2])
+            matched = max(matched, centred, key=len)
+        if len(matched) < self._n_needed[index]:
             return None
-        matched = align(window, pattern.words, (position - start, offset))
-        first, last = start + matched[0][0], start + matched[-1][0]
+        first, last = matched[0][0], matched[-1][0]
         stretch = _phrase(words[first : last + 1])
-        if len(matched) < self._n_needed[index] or not all(p in stretch for p in pattern.required):
+        if not all(phrase in stretch for phrase in pattern.required):
             return None
         n_missing, n_inserted = len(pattern.words) - len(matched), last + 1 - first - len(matched)
         return _Hit(n_missing + n_inserted - len(matched), index, first, last, len(matched))
 
 
+def _align_window(words: list[str], floor: int, pattern: _Pattern, seed: Pair) -> list[Pair]:
+    """Align where the seed puts the template, with room for as many words as it may lack."""
+    (position, offset), room = seed, pattern.max_missing + 1
+    start = max(position - offset - room, floor)
+    window = words[start : position - offset + len(pattern.words) + room]
+    if len(pattern.words) - sum(map(set(window).__contains__, pattern.words)) > pattern.max_missing:
+        return []
+    return [(start + i, j) for i, j in align(window, pattern.words, (position - start, offset))]
+
+
 def _words(text: str) -> list[str]:
     return " ".join(_WORD.findall(text)).lower().split()
 
