@@ -9,9 +9,10 @@ _WORDS = r"""
 QUALITY_VERDICTS = rf"""
 WITH docs AS MATERIALIZED ({_WORDS}),
 windows AS (
-    SELECT doc, unnest(range(1, len(words) - 6)) AS start,
-           unnest([array_to_string(words[i : i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS run
-    FROM docs),
+    SELECT doc, start, string_agg(word, ' ') OVER ahead AS run
+    FROM (SELECT doc, unnest(words) AS word, unnest(range(len(words))) AS start FROM docs)
+    WINDOW ahead AS (PARTITION BY doc ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 8),
 covered AS (
     SELECT doc, unnest(range(start, start + 8)) AS position
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc, run) > 1)),
