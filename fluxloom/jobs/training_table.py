@@ -24,7 +24,8 @@ def build_training_table(spark: SparkSession, root: str, settings: Settings = HO
     series = read_parquet(spark, series_path, schemas.CLEAN_SERIES)
     catalogue = read_parquet(spark, catalogue_path, schemas.CATALOGUE)
     output = Dataset.TRAINING_TABLE.under(root)
-    table = training_table(series, catalogue, settings=settings)
+    # Sorting samples its input first, which would compute the windows twice.
+    table = materialize(training_table(series, catalogue, settings=settings))
     n_rows = write_parquet(table, output, order=["time"])
     return Report.wrote("training_table", output, {"rows_written": n_rows})
 

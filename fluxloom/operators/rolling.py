@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,7 @@ _TERMS = {
     "hl": "_high * _low",
     "ll": "_low * _low",
 }
+_ANY_LOGARITHM = 512.0
 
 
 def stat_columns(value: str, windows: Sequence[str]) -> list[str]:
@@ -37,7 +38,7 @@ def trailing_stats(
     value: str,
     windows: Sequence[str],
     min_rows: int = 1,
-    bound: float = 512.0,
+    bound: float = _ANY_LOGARITHM,
 ) -> DataFrame:
     """Add the mean and sample standard deviation of ``value`` over ``(t - w, t]`` for each window.
 
@@ -50,22 +51,31 @@ def trailing_stats(
     ``value`` may have; the default suits the logarithm of any double. A value that is null or
     out of bounds is an error.
     """
+    chunks = Chunks(axis, before=max(map(axis.steps, windows)) - 1)
+    return gather_with_stats(chunks.spread(rows), chunks, value, windows, min_rows, bound)
+
+
+def gather_with_stats(
+    spread: DataFrame,
+    chunks: Chunks,
+    value: str,
+    windows: Sequence[str],
+    min_rows: int = 1,
+    bound: float = _ANY_LOGARITHM,
+) -> DataFrame:
+    """``trailing_stats`` for rows that are already spread, so that other windows share the shuffle."""
+    axis = chunks.axis
     lengths = [axis.steps(window) for window in windows]
-    chunks = Chunks(axis, before=max(lengths) - 1)
     bits = (60 - chunks.max_rows.bit_length()) // 2
     high_scale, low_scale = 2.0 ** (bits - math.ceil(math.log2(bound))), 2.0 ** (bits + 1)
 
     scaled = f"""
         CASE WHEN abs(`{value}`) <= {bound}D THEN `{value}` * {high_scale}D
              ELSE raise_error('{value} must be a number of magnitude at most {bound}') END"""
-    split = (
-        chunks.spread(rows)
-        .withColumn("_scaled", F.expr(scaled))
-        .selectExpr(
-            "* EXCEPT (_scaled)",
-            "coalesce(bigint(rint(_scaled)), 0) AS _high",
-            f"coalesce(bigint(rint((_scaled - rint(_scaled)) * {low_scale}D)), 0) AS _low",
-        )
+    split = spread.withColumn("_scaled", F.expr(scaled)).selectExpr(
+        "* EXCEPT (_scaled)",
+        "coalesce(bigint(rint(_scaled)), 0) AS _high",
+        f"coalesce(bigint(rint((_scaled - rint(_scaled)) * {low_scale}D)), 0) AS _low",
     )
     totals = split.selectExpr(
         "*",
@@ -83,7 +93,7 @@ def trailing_stats(
     ]
     enough_rows = f"_n_0 - coalesce(_n_{min(lengths)}, 0) >= {min_rows}"
     return chunks.gather(totals.where(enough_rows)).selectExpr(
-        *(f"`{name}`" for name in rows.columns),
+        *(f"`{name}`" for name in spread.columns if name not in ("_step", "_chunk")),
         *(f"{stat} AS `{name}`" for stat, name in zip(stats, stat_columns(value, windows))),
     )
 
@@ -115,17 +125,25 @@ def forward_max(
 ) -> DataFrame:
     """Add the greatest ``value`` in ``[t, t + horizon)``, for a value that has only a few levels.
 
-    Nulls count as the lowest level. A level lies in the window exactly if its last occurrence
-    before the window's end is not before ``t``.
+    Nulls count as the lowest level.
     """
     chunks = Chunks(axis, after=axis.steps(horizon) - 1)
+    return chunks.gather(chunks.spread(rows).withColumn(name, max_ahead(chunks, value, levels)))
+
+
+def max_ahead(chunks: Chunks, value: str, levels: Sequence[int]) -> Column:
+    """``forward_max`` as a column over spread rows, with the margin after the chunks as horizon.
+
+    A level lies in the window exactly if its last occurrence before the window's end is not before
+    ``t``.
+    """
     until_end = chunks.window.rangeBetween(Window.unboundedPreceding, chunks.after)
     lowest, *higher = sorted(levels)
     greatest = F.lit(lowest)
     for level in higher:
         last_seen = F.expr(f"max(CASE WHEN `{value}` = {level} THEN _step END)").over(until_end)
         greatest = F.when(last_seen >= F.col("_step"), level).otherwise(greatest)
-    return chunks.gather(chunks.spread(rows).withColumn(name, greatest.cast("bigint")))
+    return greatest.cast("bigint")
 
 
 def trailing_median(rows: DataFrame, axis: Axis, value: str, window: Duration) -> DataFrame:

@@ -12,8 +12,14 @@ from fluxloom.functions.classes import LABELS, severity
 from fluxloom.functions.flux import is_finite
 from fluxloom.functions.times import Duration, ceil_time, interval
 from fluxloom.operators.asof import asof_join, limit_carry
-from fluxloom.operators.axis import Axis
-from fluxloom.operators.rolling import forward_max, stat_columns, trailing_stats
+from fluxloom.operators.axis import Axis, Chunks
+from fluxloom.operators.rolling import (
+    forward_max,
+    gather_with_stats,
+    max_ahead,
+    stat_columns,
+    trailing_stats,
+)
 from fluxloom.plans.series import MERGED
 
 
@@ -81,7 +87,8 @@ def align_events(timeline: DataFrame, events: DataFrame, axis: Axis = MERGED) ->
     event wins, not the strongest, and there is no limit on how old it may be. The timeline is
     read twice.
     """
-    return _carry_one_row(asof_join(timeline, events, axis, "event_time"), axis)
+    matched = asof_join(timeline, events, axis, "event_time")
+    return limit_carry(matched, axis, "event_time", ["severity"]).fillna({"severity": 0})
 
 
 def strict_labels(
@@ -110,25 +117,50 @@ def strict_labels(
 def training_table(
     series: DataFrame, catalogue: DataFrame, axis: Axis = MERGED, settings: Settings = HOUR_AHEAD
 ) -> DataFrame:
-    """The keys, ``time``, the features and ``label``. The series is read twice, so store it.
+    """The keys, ``time``, the features and ``label``. The series is reread, so store it.
 
     Rows without a deviation are dropped, though they still feed later windows. In ``aligned``
     mode the events are then placed on the remaining rows as by ``align_events``, and the label is
     the greatest severity placed in ``[time, time + horizon)``. Of several events at one time the
     most severe counts, so the catalogue need not be deduplicated.
+
+    In that mode the series is shuffled three times, and never with its features: twice as bare
+    times, to find the few rows that events land on, and once for all windows together.
     """
-    series = series.select(*axis.keys, axis.time, "flux_log")
+    series = series.select(*axis.keys, axis.time, "flux_log").where(is_finite("flux_log"))
     events = event_severities(catalogue)
     if settings.label_mode == "strict":
         features = with_complete_features(series, axis, settings)
         labelled = strict_labels(features, events, axis, settings.horizon)
     else:
-        # Which event is the latest does not depend on the dropped rows; how far it carries does.
-        matched = asof_join(series, events, axis, "event_time")
-        aligned = _carry_one_row(with_complete_features(matched, axis, settings), axis)
-        labelled = forward_max(aligned, axis, "severity", settings.horizon, LABELS, "label")
+        lengths = [axis.steps(window) for window in settings.windows]
+        marks = _marks(_not_alone(series, axis, min(lengths)), events, axis)
+        chunks = Chunks(axis, before=max(lengths) - 1, after=axis.steps(settings.horizon) - 1)
+        spread = (
+            chunks.spread(series.unionByName(marks, allowMissingColumns=True))
+            .withColumn("label", max_ahead(chunks, "severity", LABELS))
+            .where("severity IS NULL")
+        )
+        labelled = gather_with_stats(spread, chunks, "flux_log", settings.windows, min_rows=2)
     return labelled.select(*axis.keys, axis.time, *settings.features, "label")
 
 
-def _carry_one_row(matched: DataFrame, axis: Axis) -> DataFrame:
-    return limit_carry(matched, axis, "event_time", ["severity"]).fillna({"severity": 0})
+def _not_alone(series: DataFrame, axis: Axis, n_steps: int) -> DataFrame:
+    """The keys and times of the rows that follow another within a window of ``n_steps``."""
+    chunks = Chunks(axis, before=n_steps - 1)
+    pause = F.col("_step") - F.lag("_step").over(chunks.window)
+    times = chunks.spread(series.select(*axis.keys, axis.time)).withColumn("_pause", pause)
+    return chunks.gather(times.where(F.col("_pause") < n_steps)).drop("_pause")
+
+
+def _marks(timeline: DataFrame, events: DataFrame, axis: Axis) -> DataFrame:
+    """The rows to which ``align_events`` gives a ``severity``: at most two per event and series."""
+    time, peak = F.col(axis.time), F.col("event_time")
+    on_and_after = F.array(F.min(F.when(time == peak, time)), F.min(F.when(time > peak, time)))
+    return (
+        asof_join(timeline, events, axis, "event_time")
+        .where("severity > 0")
+        .groupBy(*axis.keys, "event_time", "severity")
+        .agg(F.array_compact(on_and_after).alias("_times"))
+        .select(*axis.keys, F.explode("_times").alias(axis.time), "severity")
+    )

@@ -71,6 +71,16 @@ def test_features_and_labels_need_no_python_loop_join_or_global_window(spark, sm
     assert not re.search(r"windowspecdefinition\([^,]* (ASC|DESC) ", plan)
 
 
+def test_the_series_is_shuffled_three_times_and_never_with_its_features(spark, small_tables):
+    archive = Archive(spark, small_tables)
+    plan = executed_plan(archive.training_table())
+    # The shuffles of the series are those by chunk that no aggregate has reduced first.
+    below_shuffles = re.findall(r"Exchange hashpartitioning\(_chunk#\d+L?, .*\n(.*)\n(.*)", plan)
+    of_rows = [lines for lines in map("".join, below_shuffles) if "Aggregate" not in lines]
+    assert len([lines for lines in of_rows if "_own" not in lines]) == 3
+    assert "flux_log_mean" not in plan[plan.index("Exchange") :]
+
+
 def test_the_top_flares_are_cut_before_the_shuffle(spark, small_tables):
     plan = executed_plan(records.strongest_flares_per_year(spark, small_tables))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
