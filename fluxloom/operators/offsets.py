@@ -5,7 +5,8 @@ which leaves one linear equation per member. Spark reduces the rows to those equ
 arrays whose size depends on the number of members are ever collected.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +15,12 @@ from pyspark.sql import functions as F
 
 from fluxloom.workspace import materialize
 
-# Up to this many members, their equations fit in one small matrix and are solved directly.
-MAX_DIRECT_MEMBERS = 1024
-_TOLERANCE = 1e-13
+# The equations are one dense matrix, of 128 MB for so many members.
+MAX_MEMBERS = 4096
+_GROUPS_AT_ONCE = 2048
 
-# Takes the group index and the member index of each row of a batch, and returns an array.
-_Reduction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-
-def fit_offsets(
-    rows: DataFrame, member: str, group: str, value: str, max_direct: int = MAX_DIRECT_MEMBERS
-) -> DataFrame:
+def fit_offsets(rows: DataFrame, member: str, group: str, value: str) -> DataFrame:
     """The ``offset`` of each integer ``member``, and ``n_groups`` that it shares with others.
 
     A member has at most one row per group. Among members linked by shared groups, directly or
@@ -43,73 +39,35 @@ def fit_offsets(
         .sort_by(member)
     )
     members, counts, excess = (column.to_numpy() for column in totals.columns)
-    memberships = _Memberships(groups.select(F.col("_rows")[member].alias(member)), members)
-    solve = _solve_directly if len(members) <= max_direct else _solve_iteratively
-    offsets = pa.array(solve(memberships, counts, excess), pa.float64())
-    return rows.sparkSession.createDataFrame(
-        totals.drop_columns("_excess").append_column("offset", offsets)
-    )
-
-
-class _Memberships:
-    """Which members each group has: one array of ids per row of a DataFrame."""
-
-    def __init__(self, lists: DataFrame, members: np.ndarray):
-        self._lists, self._members = lists, members
-
-    def add_up(self, reduction: _Reduction, length: int) -> np.ndarray:
-        """The sum of ``reduction`` over all batches of groups, computed on the executors."""
-        members = self._members
-
-        def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(length)
-            for (lists,) in (batch.columns for batch in batches):
-                member_index = np.searchsorted(members, lists.flatten())
-                total += reduction(lists.value_parent_indices().to_numpy(), member_index).ravel()
-            cells = np.flatnonzero(total)
-            yield pa.record_batch({"cell": cells, "part": total[cells]})
-
-        parts = self._lists.mapInArrow(reduce_partition, "cell long, part double")
-        cells, sums = parts.groupBy("cell").sum("part").toArrow().columns
-        return np.bincount(cells.to_numpy(), sums.to_numpy(), length)
-
-
-def _solve_directly(
-    memberships: _Memberships, counts: np.ndarray, excess: np.ndarray
-) -> np.ndarray:
-    size = len(counts)
-
-    def shared_weight(group: np.ndarray, member: np.ndarray) -> np.ndarray:
-        present = np.zeros((group.max() + 1, size))
-        present[group, member] = 1
-        return present.T @ (present / present.sum(axis=1, keepdims=True))
-
-    shared = memberships.add_up(shared_weight, size * size).reshape(size, size)
+    if len(members) > MAX_MEMBERS:
+        raise ValueError(f"{len(members)} members are more than the {MAX_MEMBERS} that one fit takes")
+    shared = _shared_weights(groups.select(F.col("_rows")[member]), members)
     linked = np.sign(shared)
-    for _ in range(size.bit_length()):
+    for _ in range(len(members).bit_length()):
         linked = np.sign(linked @ linked)
     # Adding the links to the equations pins the sum of each linked set to 0.
-    return np.linalg.solve(np.diag(counts) - shared + linked, excess)
-
-
-def _solve_iteratively(
-    memberships: _Memberships, counts: np.ndarray, excess: np.ndarray
-) -> np.ndarray:
-    """Conjugate gradients, one Spark job per step. Starting from 0 keeps each set's sum at 0."""
-    size = len(counts)
-
-    def multiply(vector: np.ndarray) -> np.ndarray:
-        def group_means(group: np.ndarray, member: np.ndarray) -> np.ndarray:
-            means = np.bincount(group, vector[member]) / np.bincount(group)
-            return np.bincount(member, means[group], size)
+    offsets = pa.array(np.linalg.solve(np.diag(counts) - shared + linked, excess), pa.float64())
+    return rows.sparkSession.createDataFrame(
+        totals.drop_columns("_excess").append_column("offset", offsets)
+    )
 
-        return counts * vector - memberships.add_up(group_means, size)
 
-    solution, residual, direction = np.zeros(size), excess, excess
-    while np.linalg.norm(residual) > _TOLERANCE * np.linalg.norm(counts):
-        image = multiply(direction)
-        step = (residual @ residual) / (direction @ image)
-        solution, remaining = solution + step * direction, residual - step * image
-        direction = remaining + (remaining @ remaining) / (residual @ residual) * direction
-        residual = remaining
-    return solution
+def _shared_weights(lists: DataFrame, members: np.ndarray) -> np.ndarray:
+    """For every two members, the sum of 1 / size over the groups that hold both."""
+    parts = lists.toDF("ids").mapInArrow(partial(_weigh, members=members), "cell long, part double")
+    cells, sums = parts.groupBy("cell").sum("part").toArrow().columns
+    size = len(members)
+    return np.bincount(cells.to_numpy(), sums.to_numpy(), size * size).reshape(size, size)
+
+
+def _weigh(batches: Iterator[pa.RecordBatch], members: np.ndarray) -> Iterator[pa.RecordBatch]:
+    total = np.zeros((len(members), len(members)))
+    for batch in batches:
+        for start in range(0, len(batch), _GROUPS_AT_ONCE):
+            lists = batch["ids"].slice(start, _GROUPS_AT_ONCE)
+            present = np.zeros((len(lists), len(members)))
+            group = np.repeat(np.arange(len(lists)), lists.value_lengths())
+            present[group, np.searchsorted(members, lists.flatten())] = 1
+            total += present.T @ (present / present.sum(axis=1, keepdims=True))
+    cells = np.flatnonzero(total)
+    yield pa.record_batch({"cell": cells, "part": total.ravel()[cells]})

@@ -83,8 +83,7 @@ def test_components_of_a_long_chain_a_star_and_stray_edges(spark):
     assert connected_components(edges.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("max_direct", [100, 0], ids=["direct", "iterative"])
-def test_offsets_are_the_least_squares_fit_of_each_linked_set(spark, max_direct):
+def test_offsets_are_the_least_squares_fit_of_each_linked_set(spark):
     dice = random.Random(4)
     linked_sets = [[3, 5, 8, 13, 21], [-1, 40]]
     groups = [dice.sample(linked_sets[0], dice.randint(2, 4)) for _ in range(25)] + [[-1, 40]] * 2
@@ -99,10 +98,10 @@ def test_offsets_are_the_least_squares_fit_of_each_linked_set(spark, max_direct)
 
     alone = [(99, 777, 1.0), (3, 778, 50.0)]
     table = frame(spark, "member long, group int, x double", rows + alone)
-    offsets = fit_offsets(table, "member", "group", "x", max_direct).collect()
+    offsets = fit_offsets(table, "member", "group", "x").collect()
     assert {row.member: row.offset for row in offsets} == pytest.approx(wanted, abs=1e-10)
     assert sum(row.n_groups for row in offsets) == len(rows)
-    assert fit_offsets(table.limit(0), "member", "group", "x", max_direct).count() == 0
+    assert fit_offsets(table.limit(0), "member", "group", "x").count() == 0
 
 
 def test_clipping_repeats_until_nothing_stands_out(spark):
