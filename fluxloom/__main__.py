@@ -7,6 +7,7 @@ import sys
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,7 @@ from fluxloom.jobs import catalogue, clean_series, compaction, fetch, full_run,
 from fluxloom.jobs.layout import Dataset
 from fluxloom.jobs.report import Report, log
 from fluxloom.plans.records import Extract
+from fluxloom.plans.reports import DateMode
 from fluxloom.plans.selection import FIRST_SAMPLE_DATE
 from fluxloom.plans.training import HOUR_AHEAD, Settings
 from fluxloom.session import build_session
@@ -40,7 +42,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> list[Report]:
     root = options.root
     match options.job:
         case "run":
-            return list(full_run.run_all(spark, options.tables, root, options.run_date).values())
+            chosen = _run_options(options)
+            return [*full_run.run_all(spark, options.tables, root, options.run_date, chosen).values()]
         case "fetch-files":
             files = read_table(spark, options.tables, "sensor_files")
             sensors = read_table(spark, options.tables, "sensors")
@@ -68,8 +71,25 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> list[Report]:
             n_rows = write_parquet(queries.by_name()[options.name](spark, options.tables), output)
             return [Report.wrote(options.name, output, {"rows_written": n_rows})]
         case _:
-            settings = Settings(tuple(options.windows), options.horizon, options.label_mode)
-            return [training_table.build_training_table(spark, root, settings)]
+            return [training_table.build_training_table(spark, root, _settings(options))]
+
+
+def _settings(options: argparse.Namespace) -> Settings:
+    return Settings(tuple(options.windows), options.horizon, options.label_mode)
+
+
+def _run_options(options: argparse.Namespace) -> full_run.Options:
+    return full_run.Options(
+        start_date=options.start,
+        start_year=options.start_year,
+        end_year=options.end_year,
+        min_class=options.min_class,
+        compare=options.compare,
+        verbose=options.verbose,
+        date_mode=options.date_mode,
+        settings=_settings(options),
+        decoder=_DECODERS[options.decoder],
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -83,37 +103,42 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--tables", required=True, help="the folder of archive tables")
         return command
 
-    command = job("run", "run or resume all jobs, from archive to training table", True)
-    command.add_argument("--run-date", type=date.fromisoformat, required=True)
+    run = job("run", "run or resume all jobs, from archive to training table", True)
+    run.add_argument("--run-date", type=date.fromisoformat, required=True)
 
-    command = job("fetch-files", "land the XRS sensor files of a date range", True)
-    command.add_argument("--start", type=date.fromisoformat, default=FIRST_SAMPLE_DATE)
-    command.add_argument("--end", type=date.fromisoformat, required=True)
+    files = job("fetch-files", "land the XRS sensor files of a date range", True)
+    files.add_argument("--end", type=date.fromisoformat, required=True)
+    for command in (files, run):
+        command.add_argument("--start", type=date.fromisoformat, default=FIRST_SAMPLE_DATE)
 
     job("fetch-reports", "land the yearly text reports", True)
 
-    command = job("export-events", "write flare records as a CSV export", True)
-    command.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-    command.add_argument("--start-year", type=int, default=Extract.start_year)
-    command.add_argument("--end-year", type=int)
-    command.add_argument("--min-class", default=Extract.min_class)
-    command.add_argument("--compare", choices=["text", "magnitude"], default=Extract.compare)
-    command.add_argument("--name", default=fetch.EXPORT_NAME)
+    export = job("export-events", "write flare records as a CSV export", True)
+    export.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    export.add_argument("--name", default=fetch.EXPORT_NAME)
+    for command in (export, run):
+        command.add_argument("--start-year", type=int, default=Extract.start_year)
+        command.add_argument("--end-year", type=int)
+        command.add_argument("--min-class", default=Extract.min_class)
+        command.add_argument("--compare", choices=["text", "magnitude"], default=Extract.compare)
 
     job("compact-samples", "rewrite the samples as a deduplicated archive by day", True)
 
-    command = job("clean-series", "build the clean series from the raw sensor files")
-    command.add_argument("--samples", help="read this table of samples instead of the files")
-    command.add_argument("--decoder", choices=list(_DECODERS), default="classic")
-
-    command = job("catalogue", "merge the raw reports and exports into the flare catalogue")
-    command.add_argument("--verbose", action="store_true", help="list the skipped lines")
-    command.add_argument("--date-mode", choices=["day_of_year", "calendar"], default="day_of_year")
-
-    command = job("training-table", "build features and labels from the series and the catalogue")
-    command.add_argument("--windows", nargs="+", default=HOUR_AHEAD.windows)
-    command.add_argument("--horizon", default=HOUR_AHEAD.horizon)
-    command.add_argument("--label-mode", choices=["aligned", "strict"], default="aligned")
+    series = job("clean-series", "build the clean series from the raw sensor files")
+    series.add_argument("--samples", help="read this table of samples instead of the files")
+    for command in (series, run):
+        command.add_argument("--decoder", choices=list(_DECODERS), default="classic")
+
+    merge = job("catalogue", "merge the raw reports and exports into the flare catalogue")
+    for command in (merge, run):
+        command.add_argument("--verbose", action="store_true", help="list the skipped lines")
+        command.add_argument("--date-mode", choices=get_args(DateMode), default="day_of_year")
+
+    table = job("training-table", "build features and labels from the series and the catalogue")
+    for command in (table, run):
+        command.add_argument("--windows", nargs="+", default=HOUR_AHEAD.windows)
+        command.add_argument("--horizon", default=HOUR_AHEAD.horizon)
+        command.add_argument("--label-mode", choices=["aligned", "strict"], default="aligned")
 
     command = job("query", "run a ready-made query and store its result", True)
     command.add_argument("name", choices=sorted(queries.by_name()))

@@ -3,26 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluxloom.concurrency import side_by_side
 from fluxloom.jobs.layout import Dataset
-from fluxloom.jobs.report import Report, warn_about
+from fluxloom.jobs.report import Report, log, warn_about
 from fluxloom.plans import catalogue, exports, reports
+from fluxloom.sources import filesystem
+from fluxloom.sources.manifests import Manifest, list_folder
 from fluxloom.sources.sinks import write_parquet
 from fluxloom.sources.text_files import read_lines
 from fluxloom.workspace import materialize
 
 
-def read_report_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of the accepted reports in the raw folder."""
-    return read_lines(spark, Dataset.REPORTS.under(root), accept=reports.is_accepted)
+def report_files(spark: SparkSession, root: str) -> Manifest:
+    """All files in the project's folder of reports."""
+    return list_folder(spark, Dataset.REPORTS.under(root))
 
 
-def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of all exports, be they files or folders of parts. Warns of unusable headers."""
-    lines = read_lines(spark, Dataset.EXPORTS.under(root), recursive=True)
+def export_files(spark: SparkSession, root: str) -> Manifest:
+    """All exports of the project, be they files or folders of parts."""
+    return list_folder(spark, Dataset.EXPORTS.under(root), nested=True)
+
+
+def read_report_lines(files: Manifest) -> DataFrame:
+    """The lines of the accepted reports. Other files are never opened."""
+    return read_lines(files.where(reports.is_accepted(F.col("src"))))
+
+
+def read_export_lines(files: Manifest, root: str) -> tuple[DataFrame, int]:
+    """The records of exports, and the number of files that lack a required column.
+
+    Every such file is listed in the project's quarantine, with all the columns that it lacks.
+    """
+    lines = materialize(read_lines(files, quoted=True))
     unusable = exports.check_headers(lines).where("NOT usable").drop("usable")
-    warn_about(unusable, "exports that lack a required column, with all columns they lack")
-    return lines
+    output, n_unusable = Dataset.UNUSABLE_EXPORTS.under(root), 0
+    if filesystem.exists(lines.sparkSession, files.folder):
+        n_unusable = write_parquet(unusable, output)
+    if n_unusable:
+        log.warning("%d exports lack a required column; %s lists them", n_unusable, output)
+    return lines, n_unusable
 
 
 def build_catalogue(
@@ -30,19 +48,20 @@ def build_catalogue(
     root: str,
     verbose: bool = False,
     date_mode: reports.DateMode = "day_of_year",
+    files: tuple[Manifest, Manifest] | None = None,
 ) -> Report:
     """Merge reports and exports into the flare catalogue. One of the two may be absent.
 
-    Malformed lines are skipped and counted. With ``verbose`` they are also listed: all of them in
-    the quarantine folder, and the first few in the log.
+    ``files`` are the reports and the exports, by default all in the raw folder. Malformed lines are
+    skipped and counted. With ``verbose`` they are also listed: all of them in the quarantine
+    folder, and the first few in the log.
     """
-    lines = side_by_side(
-        spark, lambda: read_report_lines(spark, root), lambda: read_export_lines(spark, root)
-    )
-    parsed = catalogue.parse_sources(*lines, date_mode)
+    in_reports, in_exports = files or (report_files(spark, root), export_files(spark, root))
+    export_lines, n_unusable = read_export_lines(in_exports, root)
+    parsed = catalogue.parse_sources(read_report_lines(in_reports), export_lines, date_mode)
     is_event, source = F.col("reason").isNull(), F.col("source")
     parsed = materialize(parsed.withColumn("line", F.when(~is_event, F.col("line"))))
-    counts = (
+    counts = {"exports_unusable": n_unusable} | (
         parsed.agg(
             F.count_if(is_event & (source == catalogue.REPORT)).alias("report_events"),
             F.count_if(is_event & (source == catalogue.CSV)).alias("csv_events"),

@@ -8,6 +8,7 @@ from fluxloom.jobs.layout import Dataset
 from fluxloom.jobs.report import Report, warn_about
 from fluxloom.plans.series import clean_series
 from fluxloom.sources import filesystem, sensor_files
+from fluxloom.sources.manifests import Manifest, list_folder
 from fluxloom.sources.netcdf import Decoder, read_classic
 from fluxloom.sources.sinks import write_parquet
 from fluxloom.sources.tables import read_parquet
@@ -17,14 +18,13 @@ _JOB = "clean_series"
 
 
 def unpack_raw_files(
-    spark: SparkSession, root: str, decoder: Decoder = read_classic
+    files: Manifest, root: str, decoder: Decoder = read_classic
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Decode the project's sensor files once, and quarantine a list of those that were skipped.
+    """Decode sensor files once, and list those that were skipped in the project's quarantine.
 
     Returns the unpacked files, as ``sensor_files.unpack`` gives them, and their number by status.
     """
-    files = sensor_files.scan_folder(spark, Dataset.SENSOR_FILES.under(root))
-    unpacked = materialize_as_table(sensor_files.unpack(files, decoder))
+    unpacked = materialize_as_table(sensor_files.unpack(sensor_files.read_payloads(files), decoder))
     by_status = dict(unpacked.groupBy("status").count().collect())
     n_files = sum(by_status.values())
     if n_files:
@@ -35,9 +35,12 @@ def unpack_raw_files(
     return unpacked, {"files_found": n_files} | counts
 
 
-def build_from_files(spark: SparkSession, root: str, decoder: Decoder = read_classic) -> Report:
-    """Build the clean series from the sensor files in the raw folder."""
-    unpacked, counts = unpack_raw_files(spark, root, decoder)
+def build_from_files(
+    spark: SparkSession, root: str, decoder: Decoder = read_classic, files: Manifest | None = None
+) -> Report:
+    """Build the clean series from sensor ``files``, by default all those in the raw folder."""
+    files = files or list_folder(spark, Dataset.SENSOR_FILES.under(root))
+    unpacked, counts = unpack_raw_files(files, root, decoder)
     return _write_series(sensor_files.sample_rows(unpacked), root, counts)
 
 

@@ -10,26 +10,34 @@ from fluxloom.jobs.report import Report
 from fluxloom.plans import reports, selection
 from fluxloom.plans.records import Extract
 from fluxloom.sources.landing import bare_name, land_lines, land_payloads
-from fluxloom.sources.sinks import write_csv
+from fluxloom.sources.manifests import Manifest
+from fluxloom.sources.sinks import write_csv, write_parquet
 
 EXPORT_NAME = "flare_events.csv"
 
 
 def fetch_sensor_files(
-    files: DataFrame, sensors: DataFrame, start: Moment, end: Moment, folder: str
+    files: DataFrame,
+    sensors: DataFrame,
+    start: Moment,
+    end: Moment,
+    folder: str,
+    manifest: str | None = None,
 ) -> Report:
-    """Land the XRS files that touch a range of time in ``folder``, unchanged."""
+    """Land the XRS files that touch a range of time in ``folder``, and list them at ``manifest``."""
     picked = selection.select_files(files, sensors, start, end)
-    counts = {"files_found": picked.count(), "files_landed": land_payloads(picked, folder)}
+    n_landed = _record(land_payloads(picked, folder), manifest)
+    counts = {"files_found": picked.count(), "files_landed": n_landed}
     return Report.wrote("sensor_files", folder, counts)
 
 
-def fetch_reports(lines: DataFrame, folder: str) -> Report:
-    """Land the files that are named like yearly reports in ``folder``."""
+def fetch_reports(lines: DataFrame, folder: str, manifest: str | None = None) -> Report:
+    """Land the files named like yearly reports in ``folder``, and list them at ``manifest``."""
     picked = lines.where(reports.is_yearly_report(F.col("src")))
     if picked.isEmpty():
         return Report.wrote_nothing("reports", "no file is named like a yearly report", {})
-    return Report.wrote("reports", folder, {"files_landed": land_lines(picked, folder)})
+    n_landed = _record(land_lines(picked, folder), manifest)
+    return Report.wrote("reports", folder, {"files_landed": n_landed})
 
 
 def export_events(
@@ -41,3 +49,7 @@ def export_events(
     years = sorted(extract.yearly_counts(records).collect())
     counts = {f"records_in_{year.event_year}": year.n_records for year in years}
     return Report.wrote("event_export", output, counts | {"rows_written": n_rows})
+
+
+def _record(landed: Manifest, path: str | None) -> int:
+    return write_parquet(landed.entries, path) if path else landed.entries.count()

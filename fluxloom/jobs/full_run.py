@@ -1,96 +1,158 @@
-"""Running every job in order, from the archive tables to the training table, with resumption.
+"""Running every job, from the archive tables to the training table, with resumption.
+
+The series and the catalogue do not depend on each other, so their stages run side by side.
 
 Each stage leaves a note in the progress folder once its output is complete. A restart skips the
-stages whose notes still hold, and reruns from the first that has none. A note holds only for the
-same archive and run date, and only as long as the stage before it has not run again.
+stages whose notes still hold. A note holds only for the same archive, run date and options, and
+only as long as no stage that it builds on has run again.
 
-Nothing is removed from the raw folder, so files that are already there count as input too.
+Nothing is removed from the raw folder. Later stages read just the files that this run has fetched,
+so what other runs have left there does not count.
 """
 
 import uuid
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fluxloom import schemas
+from fluxloom.concurrency import side_by_side
 from fluxloom.jobs import fetch
-from fluxloom.jobs.catalogue import build_catalogue
+from fluxloom.jobs.catalogue import build_catalogue, export_files
 from fluxloom.jobs.clean_series import build_from_files
 from fluxloom.jobs.layout import Dataset
 from fluxloom.jobs.report import Report, log
 from fluxloom.jobs.training_table import build_training_table
-from fluxloom.plans.records import Extract
+from fluxloom.plans.records import Comparison, Extract
+from fluxloom.plans.reports import DateMode
 from fluxloom.plans.selection import FIRST_SAMPLE_DATE
+from fluxloom.plans.training import HOUR_AHEAD, Settings
 from fluxloom.sources import filesystem
+from fluxloom.sources.manifests import ENTRY, Manifest
+from fluxloom.sources.netcdf import Decoder, read_classic
 from fluxloom.sources.tables import read_table
 
+_STAGES = ("sensor_files", "reports", "event_export", "clean_series", "catalogue", "training_table")
+
 
 @dataclass(frozen=True)
-class _Stage:
-    name: str
-    run: Callable[[], Report]
-    needs: tuple[str, ...] = ()
+class Options:
+    """What a full run passes on to its jobs. The defaults are those of the single jobs."""
+
+    start_date: date = FIRST_SAMPLE_DATE
+    start_year: int = Extract.start_year
+    end_year: int | None = None
+    min_class: str = Extract.min_class
+    compare: Comparison = Extract.compare
+    verbose: bool = False
+    date_mode: DateMode = "day_of_year"
+    settings: Settings = HOUR_AHEAD
+    decoder: Decoder = field(default=read_classic, repr=False)
+
+
+def run_all(
+    spark: SparkSession, tables: str, root: str, run_date: date, options: Options = Options()
+) -> dict[str, Report]:
+    """Run or resume all stages for the archive in ``tables``, and return their reports by name."""
+    run = _Run(spark, tables, root, run_date, options)
+    side_by_side(spark, run.build_series, run.build_catalogue)
+    run.stage("training_table", run.build_table, "clean_series", "catalogue")
+    return {name: run.report(name) for name in _STAGES}
 
 
-def run_all(spark: SparkSession, tables: str, root: str, run_date: date) -> dict[str, Report]:
-    """Run or resume all stages for the archive in ``tables``, and return their reports by name."""
-    reports: dict[str, Report] = {}
-    basis = f"{filesystem.uri(spark, tables)} up to {run_date}"
-    for stage in _stages(spark, tables, root, run_date):
-        path = f"{Dataset.PROGRESS.under(root)}/{stage.name}.json"
-        note = filesystem.read_note(spark, path)
-        if _still_holds(spark, note, basis):
-            log.info("%s: finished earlier", stage.name)
+@dataclass(frozen=True)
+class _Run:
+    spark: SparkSession
+    tables: str
+    root: str
+    run_date: date
+    options: Options
+    notes: dict[str, dict] = field(default_factory=dict)
+
+    def build_series(self) -> None:
+        folder = Dataset.SENSOR_FILES.under(self.root)
+
+        def fetch_files() -> Report:
+            archive = self._table("sensor_files"), self._table("sensors")
+            span = self.options.start_date, self.run_date
+            return fetch.fetch_sensor_files(*archive, *span, folder, self._manifest("sensor_files"))
+
+        def clean() -> Report:
+            files = self._fetched("sensor_files", folder)
+            return build_from_files(self.spark, self.root, self.options.decoder, files)
+
+        self.stage("sensor_files", fetch_files)
+        self.stage("clean_series", clean, "sensor_files")
+
+    def build_catalogue(self) -> None:
+        folder, options = Dataset.REPORTS.under(self.root), self.options
+
+        def fetch_reports() -> Report:
+            lines = self._table("report_lines")
+            return fetch.fetch_reports(lines, folder, self._manifest("reports"))
+
+        def export_events() -> Report:
+            years = options.start_year, options.end_year
+            extract = Extract(self.run_date, *years, options.min_class, options.compare)
+            return fetch.export_events(self._table("flare_events"), extract, self.root)
+
+        def merge() -> Report:
+            is_own = F.col("src").startswith(f"{fetch.EXPORT_NAME}/")
+            exports = export_files(self.spark, self.root).where(is_own)
+            files = self._fetched("reports", folder), exports
+            return build_catalogue(self.spark, self.root, options.verbose, options.date_mode, files)
+
+        side_by_side(
+            self.spark,
+            lambda: self.stage("reports", fetch_reports),
+            lambda: self.stage("event_export", export_events),
+        )
+        self.stage("catalogue", merge, "reports", "event_export")
+
+    def build_table(self) -> Report:
+        """An input that this run has not written could only be a stale one."""
+        absent = [name for name in ("clean_series", "catalogue") if not self.report(name).output]
+        if absent:
+            return Report.wrote_nothing("training_table", f"there is no {' or '.join(absent)}", {})
+        return build_training_table(self.spark, self.root, self.options.settings)
+
+    def stage(self, name: str, job: Callable[[], Report], *builds_on: str) -> None:
+        """Run a job, unless its note still holds."""
+        path = f"{Dataset.PROGRESS.under(self.root)}/{name}.json"
+        basis = [
+            f"{filesystem.uri(self.spark, self.tables)} up to {self.run_date}",
+            f"{self.options} with {getattr(self.options.decoder, '__name__', self.options.decoder)}",
+            *(self.notes[earlier]["id"] for earlier in builds_on),
+        ]
+        note = filesystem.read_note(self.spark, path)
+        if self._still_holds(note, basis):
+            log.info("%s: finished earlier", name)
         else:
             # Withdraw the old note first: from here on the output may be half written.
-            filesystem.write_note(spark, path, None)
-            report = _run_if_ready(stage, reports)
-            note = {"basis": basis, "id": uuid.uuid4().hex, "report": asdict(report)}
-            filesystem.write_note(spark, path, note)
-        reports[stage.name], basis = Report(**note["report"]), note["id"]
-    return reports
-
-
-def _stages(spark: SparkSession, tables: str, root: str, run_date: date) -> list[_Stage]:
-    table = partial(read_table, spark, tables)
-
-    def fetch_sensor_files() -> Report:
-        files, sensors = table("sensor_files"), table("sensors")
-        folder = Dataset.SENSOR_FILES.under(root)
-        return fetch.fetch_sensor_files(files, sensors, FIRST_SAMPLE_DATE, run_date, folder)
-
-    def fetch_reports() -> Report:
-        return fetch.fetch_reports(table("report_lines"), Dataset.REPORTS.under(root))
-
-    def export_events() -> Report:
-        return fetch.export_events(table("flare_events"), Extract(run_date), root)
-
-    return [
-        _Stage("sensor_files", fetch_sensor_files),
-        _Stage("reports", fetch_reports),
-        _Stage("event_export", export_events),
-        _Stage("clean_series", partial(build_from_files, spark, root), ("sensor_files",)),
-        _Stage("catalogue", partial(build_catalogue, spark, root), ("event_export",)),
-        _Stage(
-            "training_table",
-            partial(build_training_table, spark, root),
-            ("clean_series", "catalogue"),
-        ),
-    ]
-
-
-def _still_holds(spark: SparkSession, note: dict | None, basis: str) -> bool:
-    if not note or note["basis"] != basis:
-        return False
-    output = note["report"]["output"]
-    return output is None or filesystem.exists(spark, output)
-
-
-def _run_if_ready(stage: _Stage, earlier: dict[str, Report]) -> Report:
-    """Run a stage, unless an input was not written in this run and could only be a stale one."""
-    absent = [name for name in stage.needs if earlier[name].output is None]
-    if absent:
-        return Report.wrote_nothing(stage.name, f"there is no {' and no '.join(absent)}", {})
-    return stage.run()
+            filesystem.write_note(self.spark, path, None)
+            note = {"basis": basis, "id": uuid.uuid4().hex, "report": asdict(job())}
+            filesystem.write_note(self.spark, path, note)
+        self.notes[name] = note
+
+    def report(self, stage: str) -> Report:
+        return Report(**self.notes[stage]["report"])
+
+    def _still_holds(self, note: dict | None, basis: list[str]) -> bool:
+        if not note or note["basis"] != basis:
+            return False
+        output = note["report"]["output"]
+        return output is None or filesystem.exists(self.spark, output)
+
+    def _table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.tables, name)
+
+    def _manifest(self, stage: str) -> str:
+        return f"{Dataset.MANIFESTS.under(self.root)}/{stage}"
+
+    def _fetched(self, stage: str, folder: str) -> Manifest:
+        if self.report(stage).output is None:
+            return Manifest(folder, schemas.empty(self.spark, ENTRY))
+        return Manifest(folder, self.spark.read.schema(ENTRY).parquet(self._manifest(stage)))

@@ -10,6 +10,7 @@ class Dataset(Enum):
     SAMPLES = "raw/samples"
     REPORTS = "raw/reports"
     EXPORTS = "raw/exports"
+    MANIFESTS = "raw/manifests"
 
     SAMPLE_ARCHIVE = "interim/sample_archive"
     CONFORMED_EXPORTS = "interim/conformed_exports"
@@ -21,6 +22,7 @@ class Dataset(Enum):
     QUERY_RESULTS = "results"
 
     SKIPPED_FILES = "quarantine/sensor_files"
+    UNUSABLE_EXPORTS = "quarantine/exports"
     REJECTED_LINES = "quarantine/catalogue_lines"
     REJECTED_REPORT_LINES = "quarantine/report_lines"
     UNTIMED_SAMPLES = "quarantine/samples_without_time"

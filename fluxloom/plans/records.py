@@ -18,6 +18,8 @@ from fluxloom.workspace import materialize
 FLARE_TYPE = "FL"
 REVISION_ORDER = ("archived_at", "record_id")
 
+Comparison = Literal["text", "magnitude"]
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -36,7 +38,7 @@ class Extract:
     start_year: int = 2018
     end_year: int | None = None
     min_class: str = "A0.1"
-    compare: Literal["text", "magnitude"] = "text"
+    compare: Comparison = "text"
 
     @property
     def last_day(self) -> date:

@@ -1,7 +1,5 @@
 """Queries on the text reports, the CSV exports and the catalogue merged from them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fluxloom import schemas
@@ -11,7 +9,7 @@ from fluxloom.jobs.fetch import fetch_reports
 from fluxloom.jobs.layout import Dataset
 from fluxloom.plans import catalogue, exports, reports
 from fluxloom.queries.archive import Archive
-from fluxloom.sources.landing import land_lines
+from fluxloom.sources.landing import land_in_blocks
 from fluxloom.workspace import new_folder
 
 
@@ -24,8 +22,9 @@ def report_file_selection(spark: SparkSession, tables: str) -> DataFrame:
 
 def report_events(spark: SparkSession, tables: str) -> DataFrame:
     """Read the flares in a folder of text reports, taking packed dates as days of the year."""
-    lines = jobs.read_report_lines(spark, _project_with(spark, tables, Dataset.REPORTS))
-    return catalogue.events_of(reports.parse_lines(lines))
+    folder = Dataset.REPORTS.under(new_folder(spark, "project"))
+    files = land_in_blocks(Archive(spark, tables).report_lines(), folder)
+    return catalogue.events_of(reports.parse_lines(jobs.read_report_lines(files)))
 
 
 def report_events_calendar(spark: SparkSession, tables: str) -> DataFrame:
@@ -43,7 +42,9 @@ def report_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 def csv_events(spark: SparkSession, tables: str) -> DataFrame:
     """Read peak times and classes from a folder of CSV exports whose headers differ."""
-    lines = jobs.read_export_lines(spark, _project_with(spark, tables, Dataset.EXPORTS))
+    root = new_folder(spark, "project")
+    files = land_in_blocks(Archive(spark, tables).export_lines(), Dataset.EXPORTS.under(root))
+    lines, _ = jobs.read_export_lines(files, root)
     return catalogue.events_of(exports.parse_lines(lines))
 
 
@@ -60,8 +61,13 @@ def conform_event_exports(spark: SparkSession, tables: str) -> DataFrame:
 
 def merged_flare_catalogue(spark: SparkSession, tables: str) -> DataFrame:
     """Merge folders of reports and exports into a stored catalogue, one flare per peak time."""
-    root = _project_with(spark, tables, Dataset.REPORTS, Dataset.EXPORTS)
-    return jobs.build_catalogue(spark, root).read(spark, schemas.CATALOGUE)
+    archive, root = Archive(spark, tables), new_folder(spark, "project")
+    files = side_by_side(
+        spark,
+        lambda: land_in_blocks(archive.report_lines(), Dataset.REPORTS.under(root)),
+        lambda: land_in_blocks(archive.export_lines(), Dataset.EXPORTS.under(root)),
+    )
+    return jobs.build_catalogue(spark, root, files=tuple(files)).read(spark, schemas.CATALOGUE)
 
 
 def cross_catalogue_match(spark: SparkSession, tables: str) -> DataFrame:
@@ -76,12 +82,3 @@ def cross_catalogue_match(spark: SparkSession, tables: str) -> DataFrame:
 def collapse_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Fold catalogue entries that follow each other within two minutes into one flare."""
     return catalogue.collapse_near_duplicates(Archive(spark, tables).catalogue())
-
-
-def _project_with(spark: SparkSession, tables: str, *datasets: Dataset) -> str:
-    """A new project whose raw folder holds all archived files of the given kinds."""
-    archive, root = Archive(spark, tables), new_folder(spark, "project")
-    lines = {Dataset.REPORTS: archive.report_lines, Dataset.EXPORTS: archive.export_lines}
-    landings = [partial(land_lines, lines[dataset](), dataset.under(root)) for dataset in datasets]
-    side_by_side(spark, *landings)
-    return root

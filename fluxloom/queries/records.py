@@ -9,14 +9,15 @@ from fluxloom.jobs.fetch import export_events
 from fluxloom.plans import flare_statistics
 from fluxloom.plans.records import Extract, cluster_records, current_flares
 from fluxloom.queries.archive import RUN_DATE, Archive
+from fluxloom.sources.sinks import read_csv
 from fluxloom.workspace import new_folder
 
 
 def event_extract_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Export the flare records from 2018 up to the run date as CSV, and return the rows written."""
-    records, extract = Archive(spark, tables).records(), Extract(RUN_DATE)
-    export_events(records, extract, new_folder(spark, "project"))
-    return schemas.conform(extract.select(records), schemas.EVENT_EXPORT)
+    records = Archive(spark, tables).records()
+    report = export_events(records, Extract(RUN_DATE), new_folder(spark, "project"))
+    return read_csv(spark, report.output, schemas.EVENT_EXPORT)
 
 
 def yearly_event_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,24 +24,22 @@ def sample_file_selection(spark: SparkSession, tables: str) -> DataFrame:
 
 def sensor_file_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Tell for every sensor file whether it loads, why not, and what it holds."""
-    return unpack(Archive(spark, tables).sensor_files().select("src", "payload")).drop("samples")
+    files = Archive(spark, tables).sensor_files().select("src", "payload")
+    return unpack(files).drop("detail", "samples")
 
 
 def ingest_sensor_files(spark: SparkSession, tables: str) -> DataFrame:
     """Unpack a folder of all sensor files into samples, one per file and time."""
-    files = Archive(spark, tables).sensor_files()
-    unpacked, _ = clean_series.unpack_raw_files(spark, _project_with(files))
+    files, root = Archive(spark, tables).sensor_files(), new_folder(spark, "project")
+    landed = land_payloads(files, Dataset.SENSOR_FILES.under(root))
+    unpacked, _ = clean_series.unpack_raw_files(landed, root)
     samples = sample_rows(unpacked.join(files.select("src", "sensor_id"), "src", "left"))
     return samples.select("src", "ord", "sensor_id", "variable", "sample_time", "flux")
 
 
 def clean_series_from_files(spark: SparkSession, tables: str) -> DataFrame:
     """Turn a folder of all sensor files into one gap-filled series of log flux per minute."""
-    root = _project_with(Archive(spark, tables).sensor_files())
-    return clean_series.build_from_files(spark, root).read(spark, schemas.CLEAN_SERIES)
-
-
-def _project_with(files: DataFrame) -> str:
-    root = new_folder(files.sparkSession, "project")
-    land_payloads(files, Dataset.SENSOR_FILES.under(root))
-    return root
+    files, root = Archive(spark, tables).sensor_files(), new_folder(spark, "project")
+    landed = land_payloads(files, Dataset.SENSOR_FILES.under(root))
+    report = clean_series.build_from_files(spark, root, files=landed)
+    return report.read(spark, schemas.CLEAN_SERIES)

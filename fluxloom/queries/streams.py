@@ -13,7 +13,6 @@ from fluxloom.jobs.layout import Dataset
 from fluxloom.models.flare_forecasts import train_major_flare_model
 from fluxloom.models.splits import with_split
 from fluxloom.queries.archive import Archive
-from fluxloom.sources.landing import land_payloads
 from fluxloom.streaming.alerts import FluxAlerts
 from fluxloom.streaming.catalogue import LiveCatalogue
 from fluxloom.streaming.coverage import LiveLabels, SensorOutages
@@ -26,10 +25,9 @@ from fluxloom.workspace import materialize_as_table, new_folder
 def stream_file_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Watch a raw folder, and unpack each arriving sensor file exactly once."""
     files, root = Archive(spark, tables).sensor_files(), new_folder(spark, "stream")
-    folder = Dataset.SENSOR_FILES.under(root)
-    job = FileIngest(spark, root, folder, listing=files)
+    job = FileIngest(spark, root, Dataset.SENSOR_FILES.under(root), listing=files)
     for (arrived,) in Replay((files, "arrived_at")):
-        land_payloads(arrived, folder)
+        job.deliver(arrived)
         job.catch_up()
     return job.read()
 
@@ -75,16 +73,16 @@ def stream_forecast_scoring(spark: SparkSession, tables: str) -> DataFrame:
 def stream_catalogue_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the most severe flare per peak time current from the event service's feed."""
     replay = Replay((Archive(spark, tables).records(), "archived_at"))
-    return LiveCatalogue(spark, new_folder(spark, "stream"), replay.period.coarser).backfill(replay)
+    return LiveCatalogue(spark, new_folder(spark, "stream")).backfill(replay)
 
 
 def stream_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Label each observed minute from the live samples and the live flare feed."""
     archive = Archive(spark, tables)
     replay = Replay((archive.samples(), "arrived_at"), (archive.records(), "archived_at"))
-    return LiveLabels(spark, new_folder(spark, "stream"), replay.period).backfill(replay)
+    return LiveLabels(spark, new_folder(spark, "stream")).backfill(replay)
 
 
 def _stream_samples(spark: SparkSession, tables: str, job: Callable[..., StreamJob]) -> DataFrame:
     replay = Replay((Archive(spark, tables).samples(), "arrived_at"))
-    return job(spark, new_folder(spark, "stream"), period=replay.period).backfill(replay)
+    return job(spark, new_folder(spark, "stream")).backfill(replay)

@@ -1,9 +1,9 @@
 """Small questions about paths, asked of the same file systems that Spark reads from."""
 
 import json
-import logging
 from typing import Any
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -19,14 +19,6 @@ def matches_anything(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(target))
 
 
-def warn_of_hidden_files(spark: SparkSession, folder: str, pattern: str) -> None:
-    """Warn if a folder has data files that Spark will not read because of their first character."""
-    if matches_anything(spark, f"{folder}/[._]{pattern}"):
-        logging.getLogger(__name__).warning(
-            "%s has files whose names start with '.' or '_'; rename them to have them read", folder
-        )
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, or a folder that Spark has finished writing."""
     filesystem, target = _resolve(spark, path)
@@ -44,9 +36,9 @@ def uri(spark: SparkSession, path: str) -> str:
     return _resolve(spark, path)[1].toUri().toASCIIString()
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """The number of names in the full path."""
-    return _resolve(spark, path)[1].depth()
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a URI as Spark spells it. Tasks can call this."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

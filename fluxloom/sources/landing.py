@@ -2,42 +2,46 @@
 
 Spark's writers choose their own file names, so the tasks write through Arrow's file systems. A
 file is written under a hidden name and then moved into place: readers never see half of it, and a
-retried task leaves the same file.
+retried task leaves the same file. Each function returns a manifest of what it has landed.
 """
 
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fluxloom.sources import filesystem
+from fluxloom.sources.filesystem import arrow_location
+from fluxloom.sources.manifests import CONTINUATION, ENTRY, Manifest
+from fluxloom.workspace import materialize
 
-_LINES_PER_BLOCK = 2048
+_LINES_PER_BLOCK = 16_384
 
 
-def land_payloads(files: DataFrame, folder: str) -> int:
-    """Write each ``payload`` to ``folder/src``, and return the number of files."""
-    return _land(files.select("src", "payload"), folder)
+def land_payloads(files: DataFrame, folder: str) -> Manifest:
+    """Write each ``payload`` to ``folder/src``."""
+    return _land(files.selectExpr("src", "0L AS first_line", "payload"), folder)
 
 
-def land_lines(lines: DataFrame, folder: str) -> int:
-    """Write each file's lines to ``folder/src`` in ``ord`` order, and return the number of files.
+def land_lines(lines: DataFrame, folder: str) -> Manifest:
+    """Write each file's lines to ``folder/src`` in ``ord`` order.
 
     Lines are sorted and joined in blocks, spread over the cluster. The one task that owns a file
     only appends these blocks, one at a time, so a huge file neither fills it nor makes it sort.
     """
-    in_order = F.array_sort(F.collect_list(F.struct("ord", "line")))["line"]
-    text = F.concat(F.array_join(in_order, "\n"), F.lit("\n"))
-    blocks = lines.groupBy("src", F.expr(f"ord div {_LINES_PER_BLOCK} AS block")).agg(
-        text.cast("binary").alias("payload")
-    )
-    by_file = blocks.repartition("src").sortWithinPartitions("src", "block")
-    return _land(by_file.select("src", "payload"), folder)
+    by_file = _blocks(lines).repartition("src").sortWithinPartitions("src", "first_line")
+    return _land(by_file.selectExpr("src", "0L AS first_line", "payload"), folder)
+
+
+def land_in_blocks(lines: DataFrame, folder: str) -> Manifest:
+    """Like ``land_lines``, but a long file goes on in further files, which many tasks write."""
+    return _land(_blocks(lines), folder)
 
 
 def bare_name(name: str) -> str:
@@ -47,29 +51,32 @@ def bare_name(name: str) -> str:
     return name
 
 
-def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a URI as Spark spells it."""
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def _blocks(lines: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("ord", "line")))["line"]
+    text = F.concat(F.array_join(in_order, "\n"), F.lit("\n"))
+    first_line = F.expr(f"ord - ord % {_LINES_PER_BLOCK} AS first_line")
+    return lines.groupBy("src", first_line).agg(text.cast("binary").alias("payload"))
 
 
-def _land(pieces: DataFrame, folder: str) -> int:
-    """Write the files now. Successive rows with the same ``src`` are the pieces of one file."""
+def _land(pieces: DataFrame, folder: str) -> Manifest:
     filesystem.make_folder(pieces.sparkSession, folder)
-    uri = filesystem.uri(pieces.sparkSession, folder)
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = arrow_location(uri)
-        rows = (row for batch in batches for row in batch.to_pylist())
-        n_files = 0
-        for name, parts in groupby(rows, itemgetter("src")):
-            finished = f"{base}/{bare_name(name)}"
-            unfinished = f"{base}/.{uuid.uuid4().hex}.part"
-            with store.open_output_stream(unfinished) as stream:
-                for part in parts:
-                    stream.write(part["payload"])
-            store.move(unfinished, finished)
-            n_files += 1
-        yield pa.record_batch({"n_files": [n_files]})
-
-    per_task = pieces.mapInArrow(write_files, "n_files long")
-    return per_task.agg(F.sum("n_files")).first()[0] or 0
+    write = partial(_write_files, uri=filesystem.uri(pieces.sparkSession, folder))
+    return Manifest(folder, materialize(pieces.mapInArrow(write, ENTRY)))
+
+
+def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    """Successive rows with the same ``src`` and ``first_line`` are the pieces of one file."""
+    store, base = arrow_location(uri)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    entries = []
+    for (name, first_line), pieces in groupby(rows, itemgetter("src", "first_line")):
+        path = bare_name(name)
+        if first_line:
+            store.create_dir(f"{base}/{CONTINUATION}{first_line}")
+            path = f"{CONTINUATION}{first_line}/{name}"
+        unfinished = f"{base}/.{uuid.uuid4().hex}.part"
+        with store.open_output_stream(unfinished) as stream:
+            n_bytes = sum(stream.write(piece["payload"]) for piece in pieces)
+        store.move(unfinished, f"{base}/{path}")
+        entries.append({"src": name, "path": path, "first_line": first_line, "n_bytes": n_bytes})
+    yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(ENTRY))

@@ -62,10 +62,12 @@ class _Header:
     def __init__(self, payload: bytes):
         if not payload.startswith(b"CDF\x01"):
             raise ValueError("not a classic NetCDF file")
-        self._payload, self._position = payload, 8
+        self._payload, self._position = payload, 4
 
     def variables(self) -> dict[str, tuple[np.ndarray, dict[str, np.ndarray]]]:
         """The values and attributes of each variable. The values are views, not copies."""
+        if self._integer():
+            raise ValueError("records along an unlimited dimension are not supported")
         ((_, length),) = [(self._name(), self._integer()) for _ in self._entries()]
         self._attributes()
         found = {}

@@ -1,19 +1,19 @@
 """Unpacking binary sensor files into samples. A bad file gets a status and stops nothing."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fluxloom import schemas
 from fluxloom.schemas import DOUBLE, LONG, TEXT, TIME
-from fluxloom.sources import filesystem
-from fluxloom.sources.landing import arrow_location
+from fluxloom.sources.filesystem import arrow_location
+from fluxloom.sources.manifests import Manifest, spread
 from fluxloom.sources.netcdf import Decoder, read_classic
 
 SUFFIX = ".nc"
@@ -22,37 +22,24 @@ FLUX_VARIABLES = ("xrsb_flux", "xrsb", "flux")
 
 _FILES = schemas.struct({"src": TEXT, "payload": T.BinaryType()})
 _VERDICT = schemas.struct(
-    {"status": TEXT, "variable": TEXT, "n_samples": LONG, "n_repeated": LONG, "n_missing": LONG}
+    {
+        "status": TEXT,
+        "variable": TEXT,
+        "n_samples": LONG,
+        "n_repeated": LONG,
+        "n_missing": LONG,
+        "detail": TEXT,
+    }
 )
 _SAMPLE = schemas.struct({"ord": LONG, "sample_time": TIME, "flux": DOUBLE})
 _NO_SAMPLES = (np.empty(0, np.int64), np.empty(0, "datetime64[us]"), np.empty(0))
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_BYTES_PER_TASK = 64 * 1024 * 1024
-
-
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``src`` and ``payload`` of the sensor files in a folder; none if the folder is absent."""
-    listing = _list_files(spark, folder)
-    files = _files_without_bytes(spark, listing)
-    n_bytes = sum(entry.size for entry in listing)
-    if n_bytes:
-        # Spark sizes tasks as if every file had some megabytes, which these are far from.
-        n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
-        scanned = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}")
-        files = _name_and_payload(scanned).unionByName(files).coalesce(n_tasks)
-    return files
-
-
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``src`` and ``payload`` of the sensor files that arrive in a folder, as a stream."""
-    # By default the source would ignore a late file whose modification time is over a week old.
-    options = {"pathGlobFilter": f"*{SUFFIX}", "maxFileAge": "36500d"}
-    return _name_and_payload(spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options))
+_BYTES_PER_BATCH = 16 * 1024 * 1024
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The sensor files of no bytes, which Spark's file sources pass over in silence."""
-    return _files_without_bytes(spark, _list_files(spark, folder))
+def read_payloads(files: Manifest) -> DataFrame:
+    """``src`` and ``payload`` of those files that are named like sensor files, empty ones too."""
+    wanted = files.entries.where(F.col("src").endswith(SUFFIX)).select("src", "path")
+    return spread(wanted).mapInArrow(partial(_read_files, uri=files.uri), _FILES)
 
 
 def unpack(files: DataFrame, decoder: Decoder = read_classic) -> DataFrame:
@@ -61,7 +48,8 @@ def unpack(files: DataFrame, decoder: Decoder = read_classic) -> DataFrame:
     ``status`` is ``ignored`` (wrong suffix), ``unreadable``, ``no_variable``, ``empty`` or
     ``loaded``. For the last two, ``variable`` names the flux, and ``n_samples``, ``n_repeated``
     and ``n_missing`` count what the file holds. ``samples`` has the first sample of each time,
-    even if its flux is missing; a missing flux never falls back to another variable.
+    even if its flux is missing; a missing flux never falls back to another variable. ``detail``
+    says why a file is unreadable.
     """
     passed_on = [field for field in files.schema if field.name != "payload"]
     schema = T.StructType([*passed_on, *_VERDICT]).add("samples", T.ArrayType(_SAMPLE))
@@ -91,8 +79,8 @@ def sample_rows(unpacked: DataFrame) -> DataFrame:
 
 
 def skipped_files(unpacked: DataFrame) -> DataFrame:
-    """``src`` and ``reason`` of the files that gave no sample."""
-    return unpacked.where("status != 'loaded'").select("src", F.col("status").alias("reason"))
+    """``src``, ``reason`` and ``detail`` of the files that gave no sample."""
+    return unpacked.where("status != 'loaded'").selectExpr("src", "status AS reason", "detail")
 
 
 def _unpack_file(name: str, payload: bytes, decoder: Decoder) -> tuple[dict, tuple]:
@@ -103,8 +91,8 @@ def _unpack_file(name: str, payload: bytes, decoder: Decoder) -> tuple[dict, tup
     except (ImportError, MemoryError):
         # These are faults of the executor, not of the file.
         raise
-    except Exception:
-        return {"status": "unreadable"}, _NO_SAMPLES
+    except Exception as error:
+        return {"status": "unreadable", "detail": f"{type(error).__name__}: {error}"}, _NO_SAMPLES
     if measurement is None:
         return {"status": "no_variable"}, _NO_SAMPLES
 
@@ -128,20 +116,15 @@ def _sample_lists(samples: tuple[tuple, ...]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, flat)
 
 
-def _name_and_payload(binary_files: DataFrame) -> DataFrame:
-    name = F.substring_index("path", "/", -1)
-    return binary_files.select(name.alias("src"), F.col("content").alias("payload"))
-
-
-def _list_files(spark: SparkSession, folder: str) -> list[fs.FileInfo]:
-    filesystem.warn_of_hidden_files(spark, folder, f"*{SUFFIX}")
-    store, base = arrow_location(filesystem.uri(spark, folder))
-    entries = store.get_file_info(fs.FileSelector(base, allow_not_found=True))
-    return [entry for entry in entries if entry.is_file and entry.base_name.endswith(SUFFIX)]
-
-
-def _files_without_bytes(spark: SparkSession, listing: list[fs.FileInfo]) -> DataFrame:
-    names = [entry.base_name for entry in listing if not entry.size]
-    if not names:
-        return schemas.empty(spark, _FILES)
-    return spark.createDataFrame(pa.table({"src": names, "payload": [b""] * len(names)}))
+def _read_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    store, base = arrow_location(uri)
+    files, n_bytes = [], 0
+    for entry in (row for batch in batches for row in batch.to_pylist()):
+        with store.open_input_file(f"{base}/{entry['path']}") as stream:
+            files.append({"src": entry["src"], "payload": stream.read()})
+        n_bytes += len(files[-1]["payload"])
+        if n_bytes >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(files)
+            files, n_bytes = [], 0
+    if files:
+        yield pa.RecordBatch.from_pylist(files)

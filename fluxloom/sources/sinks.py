@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Standard CSV quoting, with padding and microseconds kept so that values survive a round trip.
 _CSV_OPTIONS = {
@@ -41,6 +42,13 @@ def write_csv(rows: DataFrame, path: str) -> int:
     )
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows that ``write_csv`` wrote, line breaks and empty strings included."""
+    # With the default marker, a quoted empty string would be read as null too.
+    options = _CSV_OPTIONS | {"multiLine": True, "lineSep": "\n", "nullValue": "\0null\0"}
+    return spark.read.options(**options).csv(path, schema)
+
+
 def _count_while(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     written = Observation()
     write(rows.observe(written, F.count("*").alias("n_rows")))

@@ -1,9 +1,13 @@
 """The archive tables, and Parquet datasets in general."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fluxloom import schemas
+from fluxloom.session import temporarily
+from fluxloom.workspace import materialize_as_table
 
 ARCHIVE_SCHEMAS = {
     "sensors": schemas.SENSORS,
@@ -14,10 +18,30 @@ ARCHIVE_SCHEMAS = {
     "flare_events": schemas.EVENT_RECORDS,
 }
 
+_MICROS_OF = {"timestamp": "unix_micros({0})", "bigint": "(({0} - pmod({0}, 1000)) div 1000)"}
+
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet dataset and check it against ``schema``."""
-    return schemas.check(spark.read.parquet(path), schema, path)
+    """Read a Parquet dataset and check it against ``schema``.
+
+    Times may also be stored with a zone, or in nanoseconds as pandas writes them. They become UTC
+    in whole microseconds.
+    """
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if "NANOS" not in str(error):
+            raise
+        # Spark reads nanoseconds only under this setting, so the rows are copied while it holds.
+        with temporarily(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
+            stored = materialize_as_table(spark.read.parquet(path))
+    times = {field.name for field in schema if field.dataType == schemas.TIME}
+    for name, kind in stored.dtypes:
+        if name in times and kind in _MICROS_OF:
+            micros = _MICROS_OF[kind].format(f"`{name}`")
+            since_epoch = f"make_dt_interval(0, 0, 0, {micros} * 0.000001)"
+            stored = stored.withColumn(name, F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch}"))
+    return schemas.check(stored, schema, path)
 
 
 def table_path(tables: str, name: str) -> str:

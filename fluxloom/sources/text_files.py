@@ -1,62 +1,92 @@
 """Reading text files as numbered lines, with large files still split over many tasks."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluxloom import schemas
-from fluxloom.operators.joins import lookup
-from fluxloom.sources import filesystem
-from fluxloom.workspace import materialize
+from fluxloom.sources.filesystem import arrow_location
+from fluxloom.sources.manifests import Manifest, spread
 
+_SPLIT_BYTES = 16 * 1024 * 1024
+_LINE_FEED, _RETURN, _QUOTE = b'\n\r"'
 
-def read_lines(
-    spark: SparkSession,
-    folder: str,
-    accept: Callable[[Column], Column] | None = None,
-    recursive: bool = False,
-) -> DataFrame:
-    """``src``, ``ord`` and ``line`` for the files in a folder; none if the folder is absent.
 
-    ``src`` is the path below the folder. Files whose name fails ``accept`` are never opened.
+def read_lines(files: Manifest, quoted: bool = False, split_bytes: int = _SPLIT_BYTES) -> DataFrame:
+    """``src``, ``ord`` and ``line``. With ``quoted``, a line goes on while a quote is open, as in CSV.
 
-    A text scan has no line numbers. Lines are numbered within each split of a file, and then
-    shifted by the lengths of the splits before it.
+    Where a split's lines start, and what their numbers are, depends on the splits before it. A first
+    pass counts the quotes and line ends in those; a file of one split is not read for that.
     """
-    if not filesystem.exists(spark, folder):
-        return schemas.empty(spark, schemas.LINES)
-    filesystem.warn_of_hidden_files(spark, folder, "*.{txt,csv}")
-    files = spark.read.text(folder, recursiveFileLookup=recursive)
-    if accept:
-        files = files.where(accept(_unescape(F.col("_metadata.file_name"))))
-    # Splits depend on the number of executors, so a second scan might number the lines otherwise.
-    scanned = materialize(
-        files.select(
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_id"),
-            F.make_valid_utf8("value").alias("line"),
-        )
+    splits = files.entries.where("n_bytes > 0").withColumn(
+        "offset", F.expr(f"explode(sequence(0, n_bytes - 1, {split_bytes}))")
     )
-
-    # A URI is its scheme, perhaps a host, and then the names of the path.
-    above_src = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{filesystem.depth(spark, folder)}}}/"
-    lines_so_far = F.sum("_n_lines").over(Window.partitionBy("_file").orderBy("_split"))
-    splits = (
-        scanned.groupBy("_file", "_split")
-        .agg(F.min("_id").alias("_first_id"), F.count("*").alias("_n_lines"))
+    counted = spread(splits).mapInArrow(
+        partial(_count_ends, uri=files.uri, quoted=quoted, split_bytes=split_bytes),
+        f"{splits.schema.toDDL()}, n_quotes long, n_ends array<long>, last_end array<long>",
+    )
+    before = Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    in_quotes = F.coalesce(F.sum("n_quotes").over(before) % 2, F.lit(0)).cast("int")
+    ranges = (
+        counted.withColumn("in_quotes", in_quotes)
+        .selectExpr("*", "n_ends[in_quotes] AS n_lines", "last_end[in_quotes] AS end")
         .select(
-            "_file",
-            "_split",
-            _unescape(F.regexp_replace("_file", above_src, "")).alias("src"),
-            (lines_so_far - F.col("_n_lines") - F.col("_first_id")).alias("_shift"),
+            "src",
+            "path",
+            (F.col("first_line") + F.zeroifnull(F.sum("n_lines").over(before))).alias("first_line"),
+            F.zeroifnull(F.max("end").over(before)).alias("start"),
+            "end",
         )
+        .where("start < end")
     )
-    numbered = lookup(scanned, splits, ["_file", "_split"], "inner")
-    return numbered.selectExpr("src", "_id + _shift AS ord", "line")
+    return spread(ranges).mapInArrow(partial(_read, uri=files.uri, quoted=quoted), schemas.LINES)
+
+
+def _line_ends(content: bytes, quoted: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The offset after each line end, and whether an odd number of quotes precedes it."""
+    values = np.frombuffer(content + b"\0", np.uint8)
+    is_feed = values == _LINE_FEED
+    ends = np.flatnonzero(is_feed[:-1] | ((values[:-1] == _RETURN) & ~is_feed[1:])) + 1
+    return ends, np.flatnonzero((values == _QUOTE) & quoted).searchsorted(ends) % 2
+
+
+def _count_ends(
+    batches: Iterator[pa.RecordBatch], uri: str, quoted: bool, split_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """A split's line ends if it starts outside quotes, and then if it starts inside."""
+    store, base = arrow_location(uri)
+
+    def count(path: str, offset: int, n_bytes: int) -> tuple[int, list[int], list[int]]:
+        if offset + split_bytes >= n_bytes:
+            return 0, [0, 0], [n_bytes, n_bytes]
+        with store.open_input_file(f"{base}/{path}") as stream:
+            content = stream.read_at(split_bytes + 1, offset)
+        ends, odd = _line_ends(content, quoted)
+        cases = [offset + ends[(ends <= split_bytes) & (odd == case)] for case in (0, 1)]
+        n_quotes = content.count(_QUOTE, 0, split_bytes) * quoted
+        return n_quotes, [len(case) for case in cases], [case.max(initial=0) for case in cases]
+
+    for batch in filter(len, batches):
+        counts = map(count, *(batch[name].to_pylist() for name in ("path", "offset", "n_bytes")))
+        for name, values in zip(("n_quotes", "n_ends", "last_end"), zip(*counts)):
+            batch = batch.append_column(name, pa.array(values))
+        yield batch
 
 
-def _unescape(path: Column) -> Column:
-    """Undo the percent escapes of a URI. A plus sign in a path is not a space."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+def _read(batches: Iterator[pa.RecordBatch], uri: str, quoted: bool) -> Iterator[pa.RecordBatch]:
+    store, base = arrow_location(uri)
+    for piece in (row for batch in batches for row in batch.to_pylist()):
+        with store.open_input_file(f"{base}/{piece['path']}") as stream:
+            content = stream.read_at(piece["end"] - piece["start"], piece["start"])
+        ends, odd = _line_ends(content, quoted)
+        bounds = [0, *ends[(odd == 0) & (ends < len(content))].tolist(), len(content)]
+        lines = [content[a:b].rstrip(b"\r\n").decode(errors="replace") for a, b in pairwise(bounds)]
+        if piece["first_line"] == 0:
+            lines[0] = lines[0].removeprefix("\N{BYTE ORDER MARK}")
+        numbers = piece["first_line"] + np.arange(len(lines))
+        yield pa.record_batch({"src": [piece["src"]] * len(lines), "ord": numbers, "line": lines})

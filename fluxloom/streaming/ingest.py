@@ -10,8 +10,9 @@ from fluxloom.incremental.tables import PeriodTable
 from fluxloom.jobs.report import warn_about
 from fluxloom.operators.dedup import keep_first
 from fluxloom.plans.series import timed
-from fluxloom.session import small_file_settings
-from fluxloom.sources import sensor_files
+from fluxloom.sources import filesystem, sensor_files
+from fluxloom.sources.landing import land_payloads
+from fluxloom.sources.manifests import ENTRY, Manifest, list_folder
 from fluxloom.sources.netcdf import Decoder, read_classic
 from fluxloom.streaming.job import StreamJob, append_batch, read_batches
 from fluxloom.workspace import materialize
@@ -22,12 +23,16 @@ _UNPACKED_SAMPLES = schemas.struct(
         for name in ("src", "ord", "sensor_id", "sample_time", "flux")
     }
 )
-_SKIPPED_FILES = schemas.struct({"src": schemas.TEXT, "reason": schemas.TEXT})
+_SKIPPED_FILES = schemas.struct(dict.fromkeys(("src", "reason", "detail"), schemas.TEXT))
 
 
 class FileIngest(StreamJob):
     """Unpack each sensor file that arrives in ``folder`` into the sample table, exactly once.
 
+    The stream follows a log of arrivals, so a batch does not have to list an ever larger folder.
+    ``deliver`` lands files and logs them, and ``discover`` logs those that others have put there.
+    Either may be called while the stream runs, by one caller at a time.
+
     ``listing`` gives the ``sensor_id`` of each ``src``. Bad files go to ``skipped_files``.
     """
 
@@ -42,17 +47,23 @@ class FileIngest(StreamJob):
         super().__init__(spark, root)
         self._folder, self._decoder = folder, decoder
         self._listing = listing.select("src", "sensor_id")
+        self._arrivals, self._skipped = f"{root}/arrivals", f"{root}/skipped_files"
+        filesystem.make_folder(spark, self._arrivals)
+
+    def deliver(self, files: DataFrame) -> None:
+        """Land each ``payload`` under its ``src``. A file that has come before is not read again."""
+        self._log_arrivals(land_payloads(files, self._folder))
 
-    def settings(self) -> dict[str, str]:
-        return small_file_settings(self.spark)
+    def discover(self) -> None:
+        """Look through the folder for files that have not been seen yet."""
+        self._log_arrivals(list_folder(self.spark, self._folder))
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        return sensor_files.watch_folder(self.spark, self._folder)
+        return self.spark.readStream.schema(ENTRY).parquet(self._arrivals)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        reported = read_batches(self.spark, self._skipped, _SKIPPED_FILES, before=batch_id)
-        unseen = sensor_files.empty_files(self.spark, self._folder).join(reported, "src", "anti")
-        unpacked = materialize(sensor_files.unpack(unseen.unionByName(batch), self._decoder))
+        files = sensor_files.read_payloads(Manifest(self._folder, batch))
+        unpacked = materialize(sensor_files.unpack(files, self._decoder))
 
         samples = sensor_files.sample_rows(unpacked.join(self._listing, "src", "left"))
         append_batch(samples.select(*_UNPACKED_SAMPLES.names), f"{self.root}/samples", batch_id)
@@ -64,12 +75,12 @@ class FileIngest(StreamJob):
         return read_batches(self.spark, f"{self.root}/samples", _UNPACKED_SAMPLES)
 
     def skipped_files(self) -> DataFrame:
-        """``src`` and ``reason`` of the files that gave no sample."""
+        """``src``, ``reason`` and ``detail`` of the files that gave no sample."""
         return read_batches(self.spark, self._skipped, _SKIPPED_FILES)
 
-    @property
-    def _skipped(self) -> str:
-        return f"{self.root}/skipped_files"
+    def _log_arrivals(self, files: Manifest) -> None:
+        known = self.spark.read.schema(ENTRY).parquet(self._arrivals)
+        files.entries.join(known, "src", "anti").write.parquet(self._arrivals, "append")
 
 
 class FirstArrivals(StreamJob):

@@ -35,16 +35,22 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     """The smallest of the shared archives."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _shared_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
     """A shared archive with enough rows for estimates and models."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _shared_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A small archive that is mostly edge cases."""
     return write_archive(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+def _shared_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"

@@ -16,13 +16,24 @@ from fluxloom.jobs.layout import Dataset
 from fluxloom.jobs.training_table import build_training_table
 from fluxloom.plans.records import Extract
 from fluxloom.plans.training import HOUR_AHEAD
+from fluxloom.queries import catalogue as catalogue_queries
 from fluxloom.queries import sensor_files as file_queries
 from fluxloom.queries.archive import RUN_DATE, Archive
 from fluxloom.queries.streams import stream_file_ingest
 from fluxloom.queries.training import raw_to_training_table
 from fluxloom.sources.sinks import write_parquet
 from tests import awkward
-from tests.builders import FILL_VALUE, START, at, frame, lines_frame, netcdf_file, write_archive
+from tests.builders import (
+    DAY,
+    FILL_VALUE,
+    START,
+    at,
+    by_minute,
+    frame,
+    lines_frame,
+    netcdf_file,
+    write_archive,
+)
 from tests.compare import assert_same_rows, expected_result
 
 XRS_SENSORS = (1, 4)
@@ -30,11 +41,14 @@ XRS_SENSORS = (1, 4)
 
 @pytest.fixture(scope="module")
 def samples() -> list[tuple]:
-    """The awkward samples as files can hold them: each once, all with a time, numbered anew."""
+    """The awkward samples as files can hold them: each once, all with a time, numbered anew.
+
+    The files get names that Spark's own readers would pass over or fail on.
+    """
     files = defaultdict(dict)
     for sensor, name, position, time, flux, arrival in awkward.tables()["flux_samples"]:
         if time:
-            files[sensor, name, arrival][position] = time, flux
+            files[sensor, f"{'_.:'[sensor % 3]}{name}", arrival][position] = time, flux
     return [
         (sensor, name, position, time, flux, arrival)
         for (sensor, name, arrival), content in files.items()
@@ -138,6 +152,52 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(
         full_run.run_all(spark, packed, root, date(2026, 1, 1))
 
 
+def test_what_an_earlier_run_left_behind_does_not_count(spark, tmp_path):
+    def file_of(day: int) -> tuple:
+        payload = netcdf_file([86_400 * day + 60 * n for n in range(5)], xrsb=[1e-6] * 5)
+        return f"{day}.nc", 1, at(day * DAY), at(day * DAY + 5), START, payload
+
+    # The made-up id holds what would be a record of an X flare if its line break ended the record.
+    event_id = f'a\n,{at(3)},,X9.9,"'
+    record = (1, event_id, "FL", None, at(2), None, "C1.0", None, None, None, None, START)
+    tables = write_archive(
+        tmp_path / "tables",
+        sensors=[(1, "one", "XRS")],
+        sensor_files=map(file_of, (-5, 0, 5)),
+        flare_events=[record],
+    )
+    root = tmp_path / "root"
+    full_run.run_all(spark, tables, str(root), RUN_DATE)
+    (root / Dataset.EXPORTS.value / "old.csv").write_text(f"event_peaktime,fl_goescls\n{at(3)},X1")
+
+    options = full_run.Options(start_date=START.date())
+    reports = full_run.run_all(spark, tables, str(root), START.date(), options)
+    table = reports["training_table"].read(spark, HOUR_AHEAD.schema)
+    assert by_minute(table, "label") == {1: 2, 2: 2, 3: 2, 4: 0}
+
+    command = f"run --tables {tables} --root {root} --run-date {RUN_DATE} --min-class M1"
+    assert main(command.split(), spark) == 1
+
+
+def test_reports_and_exports_are_read_under_any_name(spark, tmp_path):
+    tables = awkward.tables()
+    for name, renamed in (("report_lines", "_a:{}"), ("event_csv_lines", ".{}.gz")):
+        tables[name] = [(renamed.format(src), *rest) for src, *rest in tables[name]]
+    archive = write_archive(tmp_path, **tables)
+    merged = catalogue_queries.merged_flare_catalogue(spark, archive)
+    assert_same_rows(merged, expected_result("merged_flare_catalogue", archive))
+
+
+def test_every_unusable_export_is_quarantined(spark, tmp_path):
+    folder = tmp_path / Dataset.EXPORTS.value
+    folder.mkdir(parents=True)
+    for number in range(150):
+        (folder / f"{number}.csv").write_text("event_peaktime\n")
+    assert catalogue.build_catalogue(spark, str(tmp_path)).counts["exports_unusable"] == 150
+    listed = spark.read.parquet(Dataset.UNUSABLE_EXPORTS.under(str(tmp_path)))
+    assert {row.src for row in listed.collect()} == {path.name for path in folder.iterdir()}
+
+
 def test_the_series_is_stored_in_time_order(spark, packed, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     report = clean_series.build_from_samples(spark, str(tmp_path), f"{packed}/flux_samples.parquet")
@@ -186,6 +246,7 @@ def test_the_catalogue_needs_one_source_and_lists_what_it_skips(spark, tmp_path,
     report = catalogue.build_catalogue(spark, str(tmp_path), verbose=True)
     assert report.read(spark, schemas.CATALOGUE).collect() == [(at(150), "M1.0")]
     assert list(report.counts.items()) == [
+        ("exports_unusable", 1),
         ("report_events", 1),
         ("csv_events", 0),
         ("lines_skipped", 2),

@@ -5,13 +5,18 @@ import io
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fluxloom import schemas
 from fluxloom.sources import filesystem, sensor_files
-from fluxloom.sources.landing import land_lines, land_payloads
+from fluxloom.sources.landing import land_in_blocks, land_lines, land_payloads
+from fluxloom.sources.manifests import list_folder
 from fluxloom.sources.netcdf import Measurement, read_classic
-from fluxloom.sources.sinks import write_csv
+from fluxloom.sources.sinks import read_csv, write_csv
+from fluxloom.sources.tables import read_parquet
 from fluxloom.sources.text_files import read_lines
 from tests.builders import FILL_VALUE, at, frame, lines_frame, netcdf_file
 from tests.compare import assert_same_rows
@@ -56,6 +61,15 @@ def test_each_file_gets_a_verdict_and_its_first_sample_per_time(spark):
     assert sorted(samples) == [(0, at(0, 5), None), (2, at(0, 1), None), (3, at(0, 9), 4.0)]
 
 
+def test_an_unreadable_file_says_why(spark):
+    whole = netcdf_file([], flux=[])
+    with_records = whole[:7] + b"\3" + whole[8:]
+    files = frame(spark, FILES, [("page.nc", b"<html>"), ("records.nc", with_records)])
+    page, records = sorted(sensor_files.skipped_files(sensor_files.unpack(files)).collect())
+    assert page.reason == records.reason == "unreadable"
+    assert "not a classic" in page.detail and "unlimited dimension" in records.detail
+
+
 def test_another_decoder_can_be_plugged_in(spark):
     def read_arrays(payload, names):
         arrays = np.load(io.BytesIO(payload))
@@ -70,11 +84,13 @@ def test_another_decoder_can_be_plugged_in(spark):
 
 def test_payloads_land_unchanged_and_are_all_found_again(spark, tmp_path):
     payloads = {"a.nc": b"\x00\xff", "b c+%20.nc": b"x" * 70_000, "empty.nc": b"", "d.nc.gz": b"1"}
+    payloads |= {"_a.nc": b"2", ".a.nc": b"3", "a:b.nc": b"4", "[a]*.nc": b"5"}
     folder, files = tmp_path / "raw files", frame(spark, FILES, payloads.items())
     for _ in range(2):
-        assert land_payloads(files, str(folder)) == len(payloads)
+        landed = land_payloads(files, str(folder))
         assert {path.name: path.read_bytes() for path in folder.iterdir()} == payloads
-    assert_same_rows(sensor_files.scan_folder(spark, str(folder)), files.where("src LIKE '%.nc'"))
+    assert_same_rows(list_folder(spark, str(folder)).entries, landed.entries)
+    assert_same_rows(sensor_files.read_payloads(landed), files.where("src LIKE '%.nc'"))
 
 
 def test_a_name_cannot_lead_out_of_the_folder(spark, tmp_path):
@@ -83,37 +99,37 @@ def test_a_name_cannot_lead_out_of_the_folder(spark, tmp_path):
     assert not (tmp_path / "a.nc").exists()
 
 
-def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, configure):
+@pytest.mark.parametrize("land, n_files", [(land_lines, 5), (land_in_blocks, 7)])
+def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, land, n_files):
     files = {
-        "long.txt": [f"line {n} é" * (n % 3) for n in range(5000)],
-        "odd name+%41 é.txt": ["", " \xa0", "a b\x85", ""],
+        "long.txt": [f"line {n} é" * (n % 3) for n in range(40_000)],
+        "odd name+%41 é.txt": ["", " \xa0", "a\u2028b\x85", ""],
+        "_hidden.txt": ["x" * 10_000, "y"],
+        ".a:b.txt": ['"'],
+        "plain.csv.gz": ["z"],
     }
     lines, folder = lines_frame(spark, files), str(tmp_path / "raw files")
-    assert land_lines(lines.repartition(5), folder) == 2
-    configure("spark.sql.files.maxPartitionBytes", 4096)
-    assert_same_rows(read_lines(spark, folder), lines)
-
-    only_odd = read_lines(spark, folder, accept=lambda name: name.contains(" name+%41"))
-    assert only_odd.count() == 4
+    landed = land(lines.repartition(5), folder)
+    assert landed.entries.count() == n_files
+    assert_same_rows(list_folder(spark, folder).entries, landed.entries)
+    assert_same_rows(read_lines(landed, split_bytes=4096), lines)
+    assert read_lines(landed.where(F.col("src").contains(" name+%41"))).count() == 4
 
 
-def test_foreign_line_ends_and_bytes_do_not_stop_a_read(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [1, 4, 1000])
+def test_foreign_line_ends_and_bytes_and_quoted_breaks(spark, tmp_path, split_bytes):
     (tmp_path / "part").mkdir()
-    (tmp_path / "part" / "a.csv").write_bytes(b"one\r\ntw\xffo")
-    found = sorted(read_lines(spark, str(tmp_path), recursive=True).collect())
-    assert found == [("part/a.csv", 0, "one"), ("part/a.csv", 1, "tw�o")]
-
-
-def test_files_that_spark_hides_are_not_lost_in_silence(spark, tmp_path, caplog):
-    (tmp_path / "_report_2024.txt").write_text("a line")
-    assert read_lines(spark, str(tmp_path)).count() == 0
-    assert "rename them" in caplog.text
+    (tmp_path / "part" / "_SUCCESS").write_bytes(b"a marker")
+    (tmp_path / "part" / "a.csv").write_bytes(b'\xef\xbb\xbfone\r\n"a\n""b""\n",c\rtw\xffo')
+    found = read_lines(list_folder(spark, str(tmp_path), nested=True), True, split_bytes)
+    lines = ["one", '"a\n""b""\n",c', "tw�o"]
+    assert sorted(found.collect()) == [("part/a.csv", *line) for line in enumerate(lines)]
 
 
 def test_absent_and_empty_folders_hold_nothing(spark, tmp_path):
     for folder in (str(tmp_path), str(tmp_path / "absent")):
-        assert read_lines(spark, folder).count() == 0
-        assert sensor_files.scan_folder(spark, folder).count() == 0
+        assert read_lines(list_folder(spark, folder)).count() == 0
+        assert sensor_files.read_payloads(list_folder(spark, folder)).count() == 0
 
 
 def test_csv_keeps_every_value_and_always_has_a_header(spark, tmp_path):
@@ -130,6 +146,23 @@ def test_csv_keeps_every_value_and_always_has_a_header(spark, tmp_path):
     assert read_back(tmp_path / "none") == wanted[:1]
 
 
+def test_csv_reads_back_as_it_was_written(spark, tmp_path):
+    notes = [None, "", " ", "NA", 'a "b",\nc\\ ', "x\r\ny", "x\ry", "#", '"', "\\", "é\t"]
+    values = [None, float("nan"), float("-inf"), -0.0, 1e-300, *range(6)]
+    times = [None, datetime.min, datetime.max, *(at(150, n * 1e-6) for n in range(8))]
+    rows = frame(spark, "time timestamp_ntz, note string, x double", zip(times, notes, values))
+    write_csv(rows, str(tmp_path))
+    assert_same_rows(read_csv(spark, str(tmp_path), rows.schema), rows)
+
+
+@pytest.mark.parametrize("kind", [pa.timestamp("ns"), pa.timestamp("us", "UTC")], ids=str)
+def test_times_stored_by_other_writers_become_utc_microseconds(spark, tmp_path, kind):
+    times = [datetime(1969, 12, 31, 23, 59, 59, 5), at(150, 1e-6), None]
+    pq.write_table(pa.table({"time": pa.array(times, kind), "flux_log": [1.0] * 3}), tmp_path / "s")
+    rows = read_parquet(spark, str(tmp_path / "s"), schemas.CLEAN_SERIES)
+    assert [row.time for row in rows.collect()] == times
+
+
 def test_a_note_that_was_cut_short_counts_as_absent(spark, tmp_path):
     filesystem.write_note(spark, str(tmp_path / "whole"), {"a": [1]})
     (tmp_path / "cut").write_text('{"a": [')
