@@ -1,22 +1,18 @@
 """Which stretches of a series a batch touches, and how far across gaps its effects reach."""
 
-import operator
 from collections.abc import Collection, Sequence
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluxloom.functions.times import Duration, bin_index, bin_start, timestamp
-from fluxloom.incremental.periods import Period, Span, daily_spans
+from fluxloom.functions.times import Duration, bin_index, bin_start
+from fluxloom.incremental.periods import Period, Span, daily_spans, join_overlapping
 from fluxloom.incremental.tables import PeriodTable
 from fluxloom.operators.axis import Axis, with_neighbour
 from fluxloom.operators.joins import Lookup
 
 _HOUR = timedelta(hours=1)
-# A backfill touches more days than this, but then it also needs nearly all of their rows.
-_MAX_PUSHED_RANGES = 32
 
 
 class Changes:
@@ -40,10 +36,13 @@ class Changes:
     def stored_rows(self, table: PeriodTable, time: str) -> DataFrame:
         """The rows of ``table`` that lie in the touched hours."""
         rows = table.read(table.period.covering(self.spans))
-        if 0 < len(self.spans) <= _MAX_PUSHED_RANGES:
-            # The files are sorted by time, so this lets the scan skip the other hours.
-            ranges = (F.col(time).between(*map(timestamp, span)) for span in self.spans)
-            rows = rows.where(reduce(operator.or_, ranges))
+        # The files are sorted by time, so this lets the scan skip the other hours.
+        stretches = join_overlapping(span.widened(after=timedelta.resolution) for span in self.spans)
+        ranges = [
+            f"`{time}` >= TIMESTAMP_NTZ '{first}' AND `{time}` <= TIMESTAMP_NTZ '{last}'"
+            for first, last in stretches
+        ]
+        rows = rows.where(" OR ".join(ranges) or "false")
         numbered = rows.withColumn("_hour", bin_index(time, _HOUR))
         return numbered.join(self._touched.side, [*self._keys, "_hour"], "left_semi").drop("_hour")
 

@@ -8,10 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluxloom.functions.times import timestamp
-from fluxloom.incremental.periods import Period
-
-# From about this many rows a day, a day is worth a partition of its own.
-_DAILY_PARTITION_ROWS = 1_000_000
 
 
 class Replay:
@@ -20,7 +16,7 @@ class Replay:
     Rows that arrived together stay together, so files are never split.
 
     Attributes:
-        period: A partition length that suits the number of rows arriving per day.
+        cuts: The last moment of each batch.
     """
 
     def __init__(self, *feeds: tuple[DataFrame, str], n_batches: int = 3):
@@ -28,21 +24,18 @@ class Replay:
         self._feeds = feeds
         arrivals = reduce(DataFrame.union, (rows.select(time) for rows, time in feeds)).toDF("time")
         fractions = [batch / n_batches for batch in range(1, n_batches + 1)]
-        cuts, first, last, n_rows = (
-            arrivals.groupBy("time")
-            .count()
-            .agg(
-                F.percentile_approx("time", fractions), F.min("time"), F.max("time"), F.sum("count")
-            )
-            .first()
+        cuts, last = (
+            arrivals.distinct().agg(F.percentile_approx("time", fractions), F.max("time")).first()
         )
-        self._cuts: list[datetime] = sorted({*cuts[:-1], last}) if n_rows else []
-        is_dense = n_rows and n_rows / ((last - first).days + 1) >= _DAILY_PARTITION_ROWS
-        self.period = Period.DAY if is_dense else Period.MONTH
+        self.cuts: list[datetime] = sorted({*cuts[:-1], last}) if last else []
 
     def __iter__(self) -> Iterator[list[DataFrame]]:
         """Each batch, as that batch's rows of every table."""
-        for previous, cut in zip([None, *self._cuts], self._cuts):
+        return self.cut_at(self.cuts)
+
+    def cut_at(self, cuts: list[datetime]) -> Iterator[list[DataFrame]]:
+        """The batches that end at other moments."""
+        for previous, cut in zip([None, *cuts], cuts):
             yield [_arrived_between(rows, time, previous, cut) for rows, time in self._feeds]
 
 

@@ -1,16 +1,23 @@
 """The stored table of the current version of each event."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fluxloom.incremental.periods import Period, daily_spans
 from fluxloom.incremental.tables import PartitionedTable, PeriodTable
-from fluxloom.plans.records import latest_revisions
+from fluxloom.operators.joins import lookup
+from fluxloom.plans.records import REVISION_ORDER, latest_revisions
 from fluxloom.schemas import EVENT_RECORDS
+from fluxloom.workspace import materialize
 
 
 class RevisionStore:
     """The newest record per event id. Records without an id go to ``quarantine``.
 
+    Revisions fall anywhere among the ids, so rewriting in place would touch every file for every
+    batch. A merge only appends the records that win, ``read`` passes over those that they replace,
+    and ``compact`` clears these out when it suits.
+
     A revision may move an event in time, so the table is partitioned by a hash of the id.
     ``n_buckets`` must stay the same for the life of the table.
     """
@@ -27,13 +34,32 @@ class RevisionStore:
 
     def merge(self, records: DataFrame) -> None:
         """Upsert records that arrive in any order; an older one never replaces a newer one."""
+        self.table.finish_rewrite()
         records = records.select(*EVENT_RECORDS.names)
-        identified = records.where("event_id IS NOT NULL")
-        buckets = [row[0] for row in identified.selectExpr(self._bucket).distinct().collect()]
-        self.table.rewrite(buckets, lambda stored: latest_revisions(stored.union(identified)))
+        self.table.append(self._winners(records.where("event_id IS NOT NULL")))
 
         nameless = records.where("event_id IS NULL")
         years = self.quarantine.period.covering(daily_spans(nameless, "archived_at"))
         if years:
             known = self.quarantine.read(years)
             self.quarantine.append(nameless.join(known, "record_id", "left_anti"))
+
+    def read(self) -> DataFrame:
+        """The current version of each event."""
+        self.table.finish_rewrite()
+        return latest_revisions(self.table.read())
+
+    def compact(self) -> None:
+        """Rewrite the table without the records that newer ones have replaced."""
+        self.table.finish_rewrite()
+        self.table.rewrite(self.table.partitions(), latest_revisions)
+
+    def _winners(self, records: DataFrame) -> DataFrame:
+        """The newest of the records for each event, unless the table has one as new."""
+        challengers = materialize(latest_revisions(records))
+        buckets = [row[0] for row in challengers.selectExpr(self._bucket).distinct().collect()]
+        version = F.struct(*REVISION_ORDER)
+        offered = challengers.select("event_id", version.alias("_offered"))
+        rivals = lookup(self.table.read(buckets), offered, ["event_id"], "inner")
+        unbeaten = rivals.where(version >= F.col("_offered")).select("event_id")
+        return challengers.join(unbeaten, "event_id", "left_anti")

@@ -76,11 +76,11 @@ class PartitionedTable:
         Overwriting a folder is not atomic, and a stop in the middle would lose rows that exist
         nowhere else. So the new rows are staged first, and the next call finishes the job.
         """
-        self._publish_staged()
+        self.finish_rewrite()
         if partitions:
             change(self.read(partitions)).write.parquet(f"{self.path}/_staged/rows", "overwrite")
             filesystem.write_note(self.spark, self._pending, sorted(map(str, partitions)))
-            self._publish_staged()
+            self.finish_rewrite()
 
     def upsert(self, rows: DataFrame, key: Sequence[str], partitions: Collection) -> None:
         """Insert rows, which lie in the given partitions, in place of those with the same key."""
@@ -92,17 +92,18 @@ class PartitionedTable:
 
         self.rewrite(partitions, merged)
 
-    @property
-    def _pending(self) -> str:
-        return f"{self.path}/_staged/pending.json"
-
-    def _publish_staged(self) -> None:
+    def finish_rewrite(self) -> None:
+        """Publish the rows that a ``rewrite`` has staged, if any are still waiting."""
         partitions = filesystem.read_note(self.spark, self._pending)
         if partitions:
             staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/_staged/rows")
             self.replace(staged, partitions)
             filesystem.write_note(self.spark, self._pending, [])
 
+    @property
+    def _pending(self) -> str:
+        return f"{self.path}/_staged/pending.json"
+
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self._column}={value}"
 

@@ -14,6 +14,7 @@ from fluxloom.incremental.periods import Period, Span
 from fluxloom.incremental.series import SeriesStore
 from fluxloom.incremental.tables import PeriodTable
 from fluxloom.plans.training import HOUR_AHEAD, Settings, training_table
+from fluxloom.sources import filesystem
 
 
 class TrainingStore:
@@ -35,6 +36,7 @@ class TrainingStore:
         self.series = SeriesStore(spark, root, period=period)
         self.catalogue = CatalogueStore(spark, root, period.coarser)
         self.table = PeriodTable(spark, f"{root}/training_table", settings.schema, period, "time")
+        self._index = f"{root}/training_table_last_rows.json"
 
     def merge_new_files(
         self, samples: DataFrame, report_lines: DataFrame, export_lines: DataFrame
@@ -50,22 +52,34 @@ class TrainingStore:
             self._refresh(in_series + in_catalogue)
 
     def _refresh(self, changed: list[Span]) -> None:
-        last_rows = self._last_row_per_period()
-        affected = [self._affected_by(span, last_rows.values()) for span in changed]
+        last_rows = self._last_rows()
+        affected = [self._affected_by(span, last_rows) for span in changed]
         periods = self.series.table.periods_within(affected)
         if not periods:
             return
-        unchanged_rows = [last for period, last in last_rows.items() if period not in periods]
+        unchanged_rows = [last for last in last_rows if self._start_of(last) not in periods]
         needed = [self._needed_for(period, unchanged_rows) for period in periods]
         series, catalogue = (
             store.table.read(store.table.periods_within(needed))
             for store in (self.series, self.catalogue)
         )
         self.table.replace(training_table(series, catalogue, settings=self._settings), periods)
+        last_rows = unchanged_rows + self._find_last_rows(self.table.read(periods))
+        filesystem.write_note(self.table.spark, self._index, sorted(map(str, last_rows)))
 
-    def _last_row_per_period(self) -> dict[date, datetime]:
-        """This reads one column of the table, which has at most half a million rows a year."""
-        return dict(self.table.read().groupBy(self._period.of("time")).agg(F.max("time")).collect())
+    def _last_rows(self) -> list[datetime]:
+        """The time of each period's last row. The table is read only if the index is lost."""
+        noted = filesystem.read_note(self.table.spark, self._index)
+        if noted is None:
+            return self._find_last_rows(self.table.read())
+        return [datetime.fromisoformat(time) for time in noted]
+
+    def _find_last_rows(self, rows: DataFrame) -> list[datetime]:
+        per_period = rows.groupBy(self._period.of("time")).agg(F.max("time"))
+        return [last for _, last in per_period.collect()]
+
+    def _start_of(self, time: datetime) -> date:
+        return self._period.span(time.date()).first.date()
 
     def _affected_by(self, change: Span, rows: Collection[datetime]) -> Span:
         """The rows that a change can reach, up to one later row, on which an event may land."""

@@ -15,7 +15,7 @@ from fluxloom.workspace import new_folder
 def incremental_clean_series(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the clean series current as new, late and reissued sample files arrive."""
     replay = _by_arrival(Archive(spark, tables).samples())
-    store = SeriesStore(spark, new_folder(spark, "store"), period=replay.period)
+    store = SeriesStore(spark, new_folder(spark, "store"))
     for batch in replay:
         store.merge_new_files(*batch)
     return store.table.read().select(*schemas.CLEAN_SERIES.names)
@@ -25,7 +25,7 @@ def incremental_catalogue_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Upsert arriving reports and exports into the catalogue, with the origin of each entry."""
     archive = Archive(spark, tables)
     replay = _by_arrival(archive.report_lines(), archive.export_lines())
-    store = CatalogueStore(spark, new_folder(spark, "store"), replay.period.coarser)
+    store = CatalogueStore(spark, new_folder(spark, "store"))
     for batch in replay:
         store.merge_new_files(*batch)
     return store.table.read()
@@ -35,7 +35,7 @@ def incremental_training_table(spark: SparkSession, tables: str) -> DataFrame:
     """Refresh only the features and labels that arriving samples and flare accounts change."""
     archive = Archive(spark, tables)
     replay = _by_arrival(archive.samples(), archive.report_lines(), archive.export_lines())
-    store = TrainingStore(spark, new_folder(spark, "store"), replay.period)
+    store = TrainingStore(spark, new_folder(spark, "store"))
     for batch in replay:
         store.merge_new_files(*batch)
     return store.table.read()
@@ -47,7 +47,7 @@ def event_revision_upsert(spark: SparkSession, tables: str) -> DataFrame:
     for batch in Replay((Archive(spark, tables).records(), "archived_at")):
         store.merge(*batch)
     times = ["event_starttime", "event_peaktime", "event_endtime"]
-    return store.table.read().select(
+    return store.read().select(
         "event_id", "record_id", "event_type", *times, "fl_goescls", "ar_noaanum", "archived_at"
     )
 

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fluxloom.incremental.catalogue import CatalogueStore
 from fluxloom.incremental.periods import Period, Span
@@ -72,7 +73,11 @@ def test_a_late_event_lowers_a_label_across_a_long_gap(spark, tmp_path):
     assert by_minute(store.table.read(), "label")[first_after_gap] == 4
 
     files = data_files(store.table.path)
+    # The oldest file is corrupted on purpose for a while, to show that the batch does not read it.
+    content = min(files).read_bytes()
+    min(files).write_bytes(b"corrupt")
     store.merge_new_files(sample_file(spark, "b", {}), no_lines, export("c", -30, "C1"))
+    min(files).write_bytes(content)
     assert by_minute(store.table.read(), "label")[first_after_gap] == 2
     assert rewritten_days(files, store.table.path) == {18}
 
@@ -112,17 +117,32 @@ def test_an_older_revision_never_replaces_a_newer_one(spark, awkward_tables, tmp
     records = Archive(spark, awkward_tables).records()
     store = RevisionStore(spark, str(tmp_path), n_buckets=3)
     (old,), (middle,), (new,) = Replay((records, "archived_at"))
-    store.merge(new)
+    store.merge(middle)
     with stop_while_replacing("current_events"):
-        store.merge(old)
-    for batch in (old, middle, middle):
+        store.compact()
+    for batch in (new, old, middle):
         store.merge(batch)
 
     wanted = expected_result("event_revision_upsert", awkward_tables)
+    assert_same_rows(store.read().select(*wanted.schema.names), wanted)
+    store.compact()
     assert_same_rows(store.table.read().select(*wanted.schema.names), wanted)
     assert_same_rows(store.quarantine.read(), records.where("event_id IS NULL"))
 
 
+def test_an_upsert_writes_only_the_records_that_win(spark, medium_tables, tmp_path):
+    records, store = Archive(spark, medium_tables).records(), RevisionStore(spark, str(tmp_path))
+    newest = records.orderBy(F.desc("archived_at"), "record_id").limit(100)
+    store.merge(records.join(newest, "record_id", "anti"))
+    files, n_rows = data_files(store.table.path), store.table.read().count()
+
+    store.merge(newest)
+    assert files < (files := data_files(store.table.path))
+    assert n_rows < store.table.read().count() <= n_rows + 100
+    store.merge(records)
+    assert data_files(store.table.path) == files
+
+
 def test_a_store_cannot_be_reopened_with_another_period(spark, tmp_path):
     (tmp_path / "samples" / "day=2024-03-10").mkdir(parents=True)
     with pytest.raises(ValueError, match="not partitioned by month"):
