@@ -3,7 +3,8 @@
 Nobody has labelled the faults, but in hindsight they are plain: a spike is gone a minute later
 while a flare lasts, a stuck sensor goes on repeating itself, and one in the Earth's shadow reads
 nothing. Rules that see both sides of a minute label the history. A decision tree then learns to
-give the same verdict from that minute and the ones before it alone.
+give the same verdict from that minute and the ones before it alone. The stored scores say how
+often it does so on held-out time, not how often the rules themselves are right.
 """
 
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -79,11 +80,13 @@ def classify_minutes(samples: DataFrame, folder: str) -> DataFrame:
     return verdicts
 
 
-def mask_faults(samples: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Drop a sensor's samples in the minutes predicted faulty, so that others can stand in."""
-    faulty = verdicts.where(F.col("predicted").isin(*FAULTS)).select(
-        "sensor_id", bin_index("time", PER_SENSOR.step).alias("_step")
-    )
+def mask_faults(samples: DataFrame) -> DataFrame:
+    """Drop a sensor's samples in its faulty minutes, so that others can stand in.
+
+    Stored samples can be judged in hindsight, which is surer than the model's live verdict.
+    """
+    faulty = _describe_minutes(samples).where(F.col("hindsight").isin(*FAULTS))
+    faulty = faulty.select("sensor_id", bin_index("time", PER_SENSOR.step).alias("_step"))
     numbered = samples.withColumn("_step", bin_index("sample_time", PER_SENSOR.step))
     return lookup(numbered, faulty, ["sensor_id", "_step"], "anti").select(*samples.columns)
 

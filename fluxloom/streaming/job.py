@@ -1,6 +1,8 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -25,7 +27,7 @@ class StreamJob(ABC):
         self.spark, self.root = spark, root
 
     def settings(self) -> dict[str, str]:
-        """Settings that apply while the stream starts or catches up. It keeps its own copy."""
+        """Settings that apply while the stream starts. It keeps its own copy."""
         return {}
 
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -54,21 +56,43 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process whatever has arrived since the last run, and stop."""
-        # A file source lists its files with the settings of the session, not those of the stream.
-        with temporarily(self.spark, self.settings()):
-            self.start(*streams, availableNow=True).awaitTermination()
+        self.start(*streams, availableNow=True).awaitTermination()
 
     def backfill(self, replay: Replay) -> DataFrame:
-        """Feed archived tables through the job, batch by batch, and return its result."""
+        """Feed archived tables through the job, batch by batch, and return its result.
+
+        After a stop, calling this again carries on. The cuts between the batches are saved and each
+        batch has a folder of its own, so no row is delivered twice, even if the archive has grown.
+        """
         inboxes = [f"{self.root}/inbox/{number}" for number in range(len(replay.tables))]
-        for batch in replay:
-            streams = []
-            for rows, inbox in zip(batch, inboxes):
-                rows.write.parquet(inbox, "append")
-                streams.append(self.spark.readStream.schema(rows.schema).parquet(inbox))
-            self.catch_up(*streams)
+
+        def streams() -> Iterator[DataFrame]:
+            for rows, inbox in zip(replay.tables, inboxes):
+                reader = self.spark.readStream.schema(rows.schema)
+                yield reader.parquet(inbox, recursiveFileLookup=True)
+
+        cuts = self._settle_cuts(replay.cuts)
+        for number, batch in enumerate(replay.cut_at(cuts), 1):
+            folders = {f"{inbox}/{number}": rows for inbox, rows in zip(inboxes, batch)}
+            missing = [each for each in folders if not filesystem.is_complete(self.spark, each)]
+            for folder in missing:
+                folders[folder].write.parquet(folder, "overwrite")
+            # The stream must not run before a half-written later batch has been written anew.
+            if missing or number == len(cuts):
+                self.catch_up(*streams())
         return self.read()
 
+    def _settle_cuts(self, proposed: list[datetime]) -> list[datetime]:
+        """The cuts that earlier calls have saved, and then the proposed ones that are later."""
+        cuts: list[datetime] = []
+        while saved := filesystem.read_note(self.spark, f"{self.root}/cuts/{len(cuts)}.json"):
+            cuts.append(datetime.fromisoformat(saved))
+        for cut in proposed:
+            if not cuts or cut > cuts[-1]:
+                filesystem.write_note(self.spark, f"{self.root}/cuts/{len(cuts)}.json", str(cut))
+                cuts.append(cut)
+        return cuts
+
 
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     """Add a batch's rows to a table, in a folder that a repeat of the batch overwrites."""

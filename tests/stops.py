@@ -1,13 +1,16 @@
 """Stopping a merge part of the way through, as a lost cluster would."""
 
 import shutil
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from fluxloom.incremental.replay import Replay
 from fluxloom.incremental.tables import PartitionedTable
+from fluxloom.streaming.job import StreamJob
 
 
 @contextmanager
@@ -26,3 +29,28 @@ def stop_while_replacing(table_name: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="for the test"):
         patch.setattr(PartitionedTable, "replace", lose_partitions)
         yield
+
+
+def backfill_with_a_stop(new_job: Callable[[], StreamJob], replay: Replay) -> StreamJob:
+    """Let a job die between writing its second batch and committing it, and start a new one."""
+    processed = []
+
+    def watched_job() -> StreamJob:
+        job = new_job()
+        process = job.process
+
+        def process_and_fail(batch, batch_id):
+            process(batch, batch_id)
+            processed.append(batch_id)
+            if processed == [0, 1]:
+                raise RuntimeError("stopped for the test")
+
+        job.process = process_and_fail
+        return job
+
+    with pytest.raises(StreamingQueryException, match="for the test"):
+        watched_job().backfill(replay)
+    for _ in range(2):
+        (job := watched_job()).backfill(replay)
+    assert processed == [0, 1, *range(1, len(replay.cuts))]
+    return job

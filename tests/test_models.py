@@ -8,10 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fluxloom.incremental.periods import Period
 from fluxloom.incremental.replay import Replay
 from fluxloom.models import flare_forecasts
 from fluxloom.models.classifier import Classifier
+from fluxloom.models.faults import FAULTS
 from fluxloom.models.metrics import binary_scores
 from fluxloom.models.regimes import find_regimes
 from fluxloom.models.search import Candidate, search_models
@@ -23,6 +23,7 @@ from fluxloom.streaming.series import SensorForecasts
 from fluxloom.workspace import materialize
 from tests.builders import at, by_minute, frame, minute_of, write_archive
 from tests.compare import assert_same_rows, expected_result
+from tests.stops import backfill_with_a_stop
 
 
 @pytest.fixture(scope="module")
@@ -182,8 +183,9 @@ def test_every_distinct_point_gets_a_regime_when_one_point_dominates(spark, tmp_
 def test_a_stream_scores_like_the_saved_model(spark, table, awkward_tables, tmp_path):
     path = str(tmp_path / "model")
     flare_forecasts.train_major_flare_model(with_split(table), path)
-    job = SensorForecasts(spark, str(tmp_path / "stream"), path, Period.MONTH)
-    streamed = job.backfill(Replay((Archive(spark, awkward_tables).samples(), "arrived_at")))
+    replay = Replay((Archive(spark, awkward_tables).samples(), "arrived_at"))
+    job = backfill_with_a_stop(lambda: SensorForecasts(spark, f"{tmp_path}/stream", path), replay)
+    streamed = job.read()
 
     complete = expected_result("stream_rolling_features", awkward_tables).drop_null()
     features = spark.createDataFrame(complete, job.features.schema)
@@ -220,6 +222,42 @@ def test_planted_faults_are_found_on_held_out_time_and_flares_are_not_taken_for_
     assert {verdict for minute, verdict in verdicts.items() if minute % 100 == 20} == {"flare"}
 
 
+def random_sensor(sensor: int, seconds: int, noise: float) -> tuple[list[tuple], dict[int, str]]:
+    """Made-up samples with sharp flares, and with faults of random size, length and place."""
+    dice = np.random.default_rng(sensor)
+    minutes = np.arange(0, 4000, seconds / 60)
+    level = dice.uniform(-7.5, -6) + dice.normal(0, noise, len(minutes))
+    for peak in dice.uniform(0, 4000, 40):
+        pace = np.where(minutes < peak, dice.uniform(1.5, 6), dice.uniform(5, 20))
+        level += dice.uniform(0.4, 2) * np.exp(-abs(minutes - peak) / pace)
+    flux, planted = 10**level, {}
+    for start in np.arange(20, 3980, 30) + dice.integers(0, 15, 132):
+        fault = str(dice.choice(FAULTS))
+        length = 1 if fault == "spike" else dice.integers(3, 11)
+        (hit,) = np.nonzero((minutes >= start) & (minutes < start + length))
+        if fault == "spike":
+            flux[dice.choice(hit)] *= 10 ** dice.uniform(1, 3)
+        else:
+            flux[hit] = flux[hit[0]] if fault == "stuck" else dice.normal(0, 2e-11, len(hit))
+        planted |= dict.fromkeys(range(start, start + length), fault)
+    rows = [(sensor, "a.nc", n, at(0, n * seconds), value, at(0)) for n, value in enumerate(flux)]
+    return rows, planted
+
+
+def test_random_faults_of_unlike_sensors_are_found_with_few_false_alarms(spark, tmp_path):
+    kinds = {1: (15, 0.01), 2: (30, 0.05), 3: (60, 0.02), 4: (15, 0.08)}
+    sensors = {sensor: random_sensor(sensor, *kind) for sensor, kind in kinds.items()}
+    samples = [row for rows, _ in sensors.values() for row in rows]
+    verdicts = forecasts.sensor_fault_detection(spark, write_archive(tmp_path, flux_samples=samples))
+
+    held_out = verdicts.where("split != 'train'").collect()
+    truth = np.array([sensors[row.sensor_id][1].get(minute_of(row.time), "") for row in held_out])
+    predicted = np.array([row.predicted for row in held_out])
+    for fault in FAULTS:
+        assert (truth == fault).sum() > 30 and (predicted[truth == fault] == fault).mean() > 0.9
+    assert np.isin(predicted[truth == ""], FAULTS).mean() < 0.01
+
+
 def test_the_screened_series_keeps_flares_and_loses_faults(spark, faulty_sensor):
     series = by_minute(forecasts.screened_clean_series(spark, faulty_sensor[0]), "flux_log")
     assert sorted(series) == list(range(3000))

@@ -16,6 +16,7 @@ from fluxloom.streaming.job import StreamJob
 from fluxloom.streaming.series import MinuteMeans, SensorFeatures, SensorSeries, TimelySamplesJob
 from tests.builders import DAY, at, frame, netcdf_file, sample_file
 from tests.compare import assert_same_rows, expected_result
+from tests.stops import backfill_with_a_stop
 
 
 def fail_once_after(job: StreamJob, failing_batch: int) -> list[int]:
@@ -61,16 +62,23 @@ def test_nothing_is_lost_or_repeated(spark, awkward_tables, tmp_path, job_type,
         "samples": (archive.samples(), "arrived_at"),
         "records": (archive.records(), "archived_at"),
     }
-    job = job_type(spark, str(tmp_path))
-    processed = fail_once_after(job, failing_batch=2)
-    rows = job.backfill(Replay(*map(sources.get, feeds), n_batches=4))
+    replay = Replay(*map(sources.get, feeds), n_batches=4)
+    job = backfill_with_a_stop(lambda: job_type(spark, str(tmp_path)), replay)
 
-    assert processed == [0, 1, 2, 2, 3]
-    assert_same_rows(rows, expected_result(result, awkward_tables))
+    assert len(replay.cuts) == 4
+    assert_same_rows(job.read(), expected_result(result, awkward_tables))
     if isinstance(job, TimelySamplesJob):
         assert_same_rows(job.late_samples(), archive.samples().where(is_late()))
 
 
+def test_a_backfill_carries_on_when_the_archive_has_grown(spark, awkward_tables, tmp_path):
+    whole = Replay((Archive(spark, awkward_tables).records(), "archived_at"))
+    (early,) = next(iter(Replay((whole.tables[0], "archived_at"), n_batches=2)))
+    LiveCatalogue(spark, str(tmp_path)).backfill(Replay((early, "archived_at"), n_batches=1))
+    rows = LiveCatalogue(spark, str(tmp_path)).backfill(whole)
+    assert_same_rows(rows, expected_result("stream_catalogue_merge", awkward_tables))
+
+
 def test_an_alert_of_several_days_grows_and_is_cut_at_a_midnight(spark, tmp_path):
     def alerts():
         return sorted((row.start_time, row.end_time, row.level) for row in job.read().collect())
@@ -100,8 +108,9 @@ def test_each_bad_file_is_logged_once_and_stops_nothing(spark, tmp_path):
         for name, payload in files.items():
             (folder / name).write_bytes(payload)
             os.utime(folder / name, (modified, modified))
+        job.discover()
         job.catch_up()
 
     assert sorted(job.read().collect()) == [("a.nc", 0, 1, at(0), 1), ("b.nc", 0, 2, at(0), 3)]
-    skipped = sorted(job.skipped_files().collect())
+    skipped = sorted(job.skipped_files().select("src", "reason").collect())
     assert skipped == [("no_bytes.nc", "unreadable"), ("page.nc", "unreadable")]
