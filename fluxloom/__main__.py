@@ -43,7 +43,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> list[Report]:
     match options.job:
         case "run":
             chosen = _run_options(options)
-            return [*full_run.run_all(spark, options.tables, root, options.run_date, chosen).values()]
+            reports = full_run.run_all(spark, options.tables, root, options.run_date, chosen)
+            return list(reports.values())
         case "fetch-files":
             files = read_table(spark, options.tables, "sensor_files")
             sensors = read_table(spark, options.tables, "sensors")

@@ -37,10 +37,10 @@ class Changes:
         """The rows of ``table`` that lie in the touched hours."""
         rows = table.read(table.period.covering(self.spans))
         # The files are sorted by time, so this lets the scan skip the other hours.
-        stretches = join_overlapping(span.widened(after=timedelta.resolution) for span in self.spans)
+        touching = (span.widened(after=timedelta.resolution) for span in self.spans)
         ranges = [
             f"`{time}` >= TIMESTAMP_NTZ '{first}' AND `{time}` <= TIMESTAMP_NTZ '{last}'"
-            for first, last in stretches
+            for first, last in join_overlapping(touching)
         ]
         rows = rows.where(" OR ".join(ranges) or "false")
         numbered = rows.withColumn("_hour", bin_index(time, _HOUR))

@@ -24,7 +24,7 @@ def fetch_sensor_files(
     folder: str,
     manifest: str | None = None,
 ) -> Report:
-    """Land the XRS files that touch a range of time in ``folder``, and list them at ``manifest``."""
+    """Land the XRS files that touch a range of time in ``folder``; list them at ``manifest``."""
     picked = selection.select_files(files, sensors, start, end)
     n_landed = _record(land_payloads(picked, folder), manifest)
     counts = {"files_found": picked.count(), "files_landed": n_landed}

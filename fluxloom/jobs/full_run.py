@@ -124,7 +124,8 @@ class _Run:
         path = f"{Dataset.PROGRESS.under(self.root)}/{name}.json"
         basis = [
             f"{filesystem.uri(self.spark, self.tables)} up to {self.run_date}",
-            f"{self.options} with {getattr(self.options.decoder, '__name__', self.options.decoder)}",
+            repr(self.options),
+            getattr(self.options.decoder, "__name__", repr(self.options.decoder)),
             *(self.notes[earlier]["id"] for earlier in builds_on),
         ]
         note = filesystem.read_note(self.spark, path)

@@ -40,7 +40,7 @@ def fit_offsets(rows: DataFrame, member: str, group: str, value: str) -> DataFra
     )
     members, counts, excess = (column.to_numpy() for column in totals.columns)
     if len(members) > MAX_MEMBERS:
-        raise ValueError(f"{len(members)} members are more than the {MAX_MEMBERS} that one fit takes")
+        raise ValueError(f"one fit takes {MAX_MEMBERS} members at most, not {len(members)}")
     shared = _shared_weights(groups.select(F.col("_rows")[member]), members)
     linked = np.sign(shared)
     for _ in range(len(members).bit_length()):

@@ -63,7 +63,7 @@ def gather_with_stats(
     min_rows: int = 1,
     bound: float = _ANY_LOGARITHM,
 ) -> DataFrame:
-    """``trailing_stats`` for rows that are already spread, so that other windows share the shuffle."""
+    """``trailing_stats`` for rows that are already spread, to share a shuffle with others."""
     axis = chunks.axis
     lengths = [axis.steps(window) for window in windows]
     bits = (60 - chunks.max_rows.bit_length()) // 2

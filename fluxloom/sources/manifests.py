@@ -19,7 +19,7 @@ from fluxloom import schemas
 from fluxloom.schemas import LONG, TEXT
 from fluxloom.sources import filesystem
 
-# A row stands for the bytes at ``path``. They are the file ``src``, from its line ``first_line`` on.
+# The bytes at ``path`` are the file ``src``, from its line ``first_line`` on.
 ENTRY = schemas.struct({"src": TEXT, "path": TEXT, "first_line": LONG, "n_bytes": LONG})
 # A long text file may go on in folders of this name, followed by a line number.
 CONTINUATION = "from-line-"
@@ -56,8 +56,8 @@ def list_folder(spark: SparkSession, folder: str, nested: bool = False) -> Manif
 
 
 def spread(entries: DataFrame) -> DataFrame:
-    """Deal rows that stand for much reading over all cores, however small they are themselves."""
-    return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism)
+    """Deal rows that stand for much reading over many tasks, however small they are themselves."""
+    return entries.repartition(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _list(batches: Iterator[pa.RecordBatch], uri: str, nested: bool) -> Iterator[pa.RecordBatch]:

@@ -18,10 +18,10 @@ _LINE_FEED, _RETURN, _QUOTE = b'\n\r"'
 
 
 def read_lines(files: Manifest, quoted: bool = False, split_bytes: int = _SPLIT_BYTES) -> DataFrame:
-    """``src``, ``ord`` and ``line``. With ``quoted``, a line goes on while a quote is open, as in CSV.
+    """``src``, ``ord`` and ``line``. With ``quoted``, a line goes on while a CSV quote is open.
 
-    Where a split's lines start, and what their numbers are, depends on the splits before it. A first
-    pass counts the quotes and line ends in those; a file of one split is not read for that.
+    Where a split's lines start, and what their numbers are, depends on the splits before it. A
+    first pass counts the quotes and line ends in those; a file of one split is not read for that.
     """
     splits = files.entries.where("n_bytes > 0").withColumn(
         "offset", F.expr(f"explode(sequence(0, n_bytes - 1, {split_bytes}))")

@@ -51,7 +51,7 @@ class FileIngest(StreamJob):
         filesystem.make_folder(spark, self._arrivals)
 
     def deliver(self, files: DataFrame) -> None:
-        """Land each ``payload`` under its ``src``. A file that has come before is not read again."""
+        """Land each ``payload`` under its ``src``. A file that came before is not read again."""
         self._log_arrivals(land_payloads(files, self._folder))
 
     def discover(self) -> None:

@@ -248,9 +248,9 @@ def test_random_faults_of_unlike_sensors_are_found_with_few_false_alarms(spark,
     kinds = {1: (15, 0.01), 2: (30, 0.05), 3: (60, 0.02), 4: (15, 0.08)}
     sensors = {sensor: random_sensor(sensor, *kind) for sensor, kind in kinds.items()}
     samples = [row for rows, _ in sensors.values() for row in rows]
-    verdicts = forecasts.sensor_fault_detection(spark, write_archive(tmp_path, flux_samples=samples))
+    tables = write_archive(tmp_path, flux_samples=samples)
 
-    held_out = verdicts.where("split != 'train'").collect()
+    held_out = forecasts.sensor_fault_detection(spark, tables).where("split != 'train'").collect()
     truth = np.array([sensors[row.sensor_id][1].get(minute_of(row.time), "") for row in held_out])
     predicted = np.array([row.predicted for row in held_out])
     for fault in FAULTS:
