@@ -35,8 +35,8 @@ def dedup_embeddings(
 
     Vectors of the same label and length are linked from ``min_cosine`` on. ``n_links`` counts a
     row's direct links, ``component_id`` is the smallest id that links lead to, and the row with
-    that id is ``kept``. ``cell_rows`` is the size aimed at for a cell and a block. A ``reach`` below
-    1 visits only the nearer borders, which is cheaper and may miss links.
+    that id is ``kept``. ``cell_rows`` is the size aimed at for a cell and a block. A ``reach``
+    below 1 visits only the nearer borders, which is cheaper and may miss links.
 
     A row with a null label, or whose vector is null, empty, zero or has a null or non-finite
     component, links with nothing. Repeated rows link with each other, and are all kept if their id
@@ -85,7 +85,7 @@ def _has_direction(vector: str) -> Column:
 
 
 def _link(nodes: DataFrame, min_cosine: float, cell_rows: int, reach: float) -> DataFrame:
-    """For each linked ``node`` of each tile: the rows that it links with there, and its ``root``."""
+    """For each linked ``node`` of each tile: the rows it links with there, and its ``root``."""
     spark = nodes.sparkSession
     largest = nodes.groupBy("label", "n_dims").count().orderBy(F.desc("count"), "n_dims").first()
     if largest is None:
@@ -102,9 +102,8 @@ def _link(nodes: DataFrame, min_cosine: float, cell_rows: int, reach: float) ->
         ),
         vectors.selectExpr("*", "0L AS cell", "true AS leads").schema,
     )
-    members = placed.selectExpr(
-        "struct(label, n_dims, cell) AS group", "node", "1 AS weight", "leads", "copies", "embedding"
-    )
+    cell = F.struct("label", "n_dims", "cell").alias("group")
+    members = placed.select(cell, F.lit(1).alias("weight"), "node", "leads", "copies", "embedding")
     compare = partial(_compare, min_cosine=min_cosine)
     return materialize_as_table(map_tiles(deal_tiles(members, cell_rows), compare, _LINKED))
 
@@ -115,7 +114,7 @@ def _place(
     """A row for each vector's home, where it ``leads``, and for each cell that it visits.
 
     A partner in another cell lies beyond the plane halfway between the two centroids, so that plane
-    is within ``radius``. Visits go only to cells with a higher number; the other side need not come.
+    is within ``radius``. One of the two must visit, so visits go only to cells of higher number.
     Cutting or padding a vector to the centroids' length brings no two vectors further apart.
     """
     centres = centroids.value

@@ -21,7 +21,8 @@ measured AS (
     SELECT doc_id, source, len(words) AS n_words,
            length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
            len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
-           [l FOR l IN string_split(text, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines,
+           [l FOR l IN string_split(text, chr(10))
+            IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
            coalesce(n, 0) AS n_repeat_words,
            [n_words < 20, 100 * n_repeat_words > 30 * n_words,
@@ -35,7 +36,7 @@ priors AS (
     SELECT rule, avg(rate) AS typical,
            (var_samp(rate) / nullif(typical * (1 - typical), 0) - avg(1 / n))
                / nullif(1 - avg(1 / n), 0) AS spread,
-           CASE WHEN spread > 0 THEN greatest(10, least(1 / spread - 1, 1000)) ELSE 1000 END AS weight
+           if(spread > 0, greatest(10, least(1 / spread - 1, 1000)), 1000) AS weight
     FROM rates GROUP BY rule),
 blocked AS (
     SELECT source FROM rates JOIN priors USING (rule)

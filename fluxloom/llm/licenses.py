@@ -64,8 +64,8 @@ def scan_licenses(
             yield pa.record_batch([batch["doc_id"], matches], _SCANNED)
 
     texts = docs.select(document_id(), whole_text().alias("text"))
-    first_of = [F.array_position(F.col("matches.terms"), terms) - 1 for terms in reversed(TERMS)]
-    binding = F.coalesce(*(F.get("matches", at.cast("int")) for at in first_of), F.get("matches", 0))
+    first_of = [F.array_position("matches.terms", terms).cast("int") - 1 for terms in TERMS]
+    binding = F.coalesce(*(F.get("matches", index) for index in (*reversed(first_of), 0)))
     return texts.mapInArrow(scan, from_arrow_schema(_SCANNED)).select(
         "doc_id",
         binding["license"].alias("license"),

@@ -30,7 +30,7 @@ _FIRST, _LATER, _UNDECIDED = range(3)
 def dedup_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
     """``docs`` with the common lines cut from ``text``, and with ``n_lines`` and ``n_dropped``.
 
-    Lines end at ``\\n`` and are compared without surrounding ASCII white space and with A-Z in lower
+    Lines end at ``\\n`` and are compared without outer ASCII white space and with A-Z in lower
     case. A line in ``min_documents`` or more documents goes everywhere; with ``keep_first``, its
     first place in the document with the lowest id (null first) stays. Blank lines always stay.
 
@@ -151,7 +151,7 @@ def _with_state(rows: pa.RecordBatch, state: np.ndarray) -> pa.RecordBatch:
 
 
 def _decide_range_ends(streamed: DataFrame, min_documents: int) -> DataFrame:
-    """A line has at most ``min_documents`` undecided rows from each range, so these windows are small."""
+    """A line has at most ``min_documents`` undecided rows per range: these windows are small."""
     of_line = Window.partitionBy("line")
     is_first = F.row_number().over(of_line.orderBy("key")) == 1
     return (

@@ -138,7 +138,7 @@ class PieceCodec:
         return _BAD_BYTE.sub("�", text)
 
     def _encode_word(self, word: str) -> bytes:
-        """Packed ids. A character that is no piece becomes its bytes, and nothing merges over it."""
+        """Packed ids. A character that is no piece becomes its bytes; nothing merges over it."""
         longest = [_NO_TOKEN] * len(word)
         for end, token in self._automaton.iter(word[::-1]):
             if longest[~end] == _NO_TOKEN:

@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 
 from fluxloom.llm import bwt
 from fluxloom.llm.corpus import attach, document_key, let, unpack, whole_text
-from fluxloom.llm.tasks import offsets_of, slices, sorted_groups, starts_run
+from fluxloom.llm.tasks import slices, sorted_groups, starts_run
 from fluxloom.operators.joins import lookup
 from fluxloom.workspace import materialize_as_table
 

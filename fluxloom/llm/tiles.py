@@ -19,7 +19,7 @@ from fluxloom.operators.joins import lookup
 
 
 class Tile(NamedTuple):
-    """Some ``rows``, and as a matrix over ``left`` and ``right``, the pairs that are ``due`` here."""
+    """Some ``rows``, and a matrix over ``left`` and ``right`` of the pairs ``due`` here."""
 
     rows: pa.RecordBatch
     left: np.ndarray
@@ -69,7 +69,8 @@ def map_tiles(
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tile]:
         for rows in sorted_groups(batches, "tile"):
-            on_left, on_right, leads = (np.asarray(rows[n]) for n in ("on_left", "on_right", "leads"))
+            flags = rows.select(["on_left", "on_right", "leads"]).columns
+            on_left, on_right, leads = map(np.asarray, flags)
             left, right = np.flatnonzero(on_left), np.flatnonzero(on_right)
             due = leads[left, None] | leads[right]
             yield Tile(rows, left, right, np.triu(due, 1) if on_left[0] and on_right[0] else due)

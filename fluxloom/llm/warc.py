@@ -67,7 +67,7 @@ def write_archives(
     """
     uri = empty_folder(pages.sparkSession, folder)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    page = F.struct(F.col("page_id").cast("long").alias("id"), F.col("url").cast("string").alias("url"))
+    page = F.expr("struct(bigint(page_id) AS id, string(url) AS url)")
     rows = pages.select(page.alias("page"), payload.alias("payload")).withColumns(
         {"sha1": F.sha1("payload"), "n_bytes": F.octet_length("payload")}
     )

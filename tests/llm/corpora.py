@@ -19,7 +19,8 @@ CLASHING = ("key", "row", "keep", "size", "draw", "doc", "node", "host", "id", "
 def prose(seed: int, n_words: int) -> str:
     """Invented words, the same for the same seed."""
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices("aeioustnrlé", k=rng.randint(2, 7))) for _ in range(n_words))
+    words = ("".join(rng.choices("aeioustnrlé", k=rng.randint(2, 7))) for _ in range(n_words))
+    return " ".join(words)
 
 
 def edited(text: str, positions: Iterable[int], mark: str = "x") -> str:

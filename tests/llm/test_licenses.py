@@ -69,7 +69,8 @@ def test_notices_back_to_back_and_near_misses():
 def test_the_most_binding_licence_is_reported_and_odd_rows_have_none(spark):
     both = "Released under the MIT License.\nLicensed under CC BY-NC 4.0."
     rows = [*ODD_ROWS, (20, f"{prose(1, 30_000)}\n{both}", None)]
-    found = tally(scan_licenses(documents(spark, rows)), "doc_id", "license", "coverage", "n_matches")
+    scanned = scan_licenses(documents(spark, rows))
+    found = tally(scanned, "doc_id", "license", "coverage", "n_matches")
     clean = [(doc_id, None, 0, 0) for doc_id, _, _ in ODD_ROWS]
     assert found == Counter([*clean, (20, "CC-BY-NC-4.0", 1, 2)])
     assert scan_licenses(documents(spark, [])).collect() == []

@@ -38,12 +38,13 @@ def by_hand(pages, min_bytes=0):
         last = max(n for n, _, other in pages if (other or "") == (html or "") and n is not None)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         is_revisit = page_id != last and len(payload) >= min_bytes
-        yield page_id, len(payload), digest, *(("revisit", last) if is_revisit else ("response", None))
+        verdict = ("revisit", last) if is_revisit else ("response", None)
+        yield page_id, len(payload), digest, *verdict
 
 
 def read_in_ranges(content, size):
-    archive = ArchiveFile(pa.BufferReader(content))
-    return [r for start in range(0, len(content), size) for r in archive.records(start, start + size)]
+    archive, starts = ArchiveFile(pa.BufferReader(content)), range(0, len(content), size)
+    return [found for start in starts for found in archive.records(start, start + size)]
 
 
 def record(block, level=6):
