@@ -1,18 +1,20 @@
 """Edit distance within a band of diagonals, with a column of the band in one integer."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 
 # The diagonals on each side that are tried first. Most near copies never drift further.
 _NARROW_MARGIN = 14
+_CELLS_AT_ONCE = 1 << 22
 
 
 def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and replacements turn ``a`` into ``b``.
 
-    An alignment in a narrow band is proof if it is good enough. If not, the band widens until it
-    holds every alignment that could be.
+    Symbols are integers from 0. An alignment in a narrow band is proof if it is good enough. If
+    not, the band widens until it holds every alignment that could be.
     """
     longer, shorter = (a, b) if len(a) >= len(b) else (b, a)
     widest = (limit - (len(longer) - len(shorter))) // 2
@@ -22,16 +24,15 @@ def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
         n_equal = np.append(longer[: len(shorter)] == shorter, False).argmin()
         longer, shorter = longer[n_equal:][::-1], shorter[n_equal:][::-1]
 
-    rows, columns = longer.tolist(), shorter.tolist()
     margin = min(_NARROW_MARGIN, widest)
-    while banded_distance(rows, columns, margin, limit) > limit:
+    while banded_distance(longer, shorter, margin, limit) > limit:
         if margin == widest:
             return False
         margin = min(16 * margin, widest)
     return True
 
 
-def banded_distance(longer: Sequence[int], shorter: Sequence[int], margin: int, limit: int) -> int:
+def banded_distance(longer: np.ndarray, shorter: np.ndarray, margin: int, limit: int) -> int:
     """The cost of an alignment no worse than the best that strays ``margin`` diagonals at most.
 
     It stops early with ``limit + 1``. This is Myers' bit-vector recurrence on a band that slides
@@ -39,29 +40,29 @@ def banded_distance(longer: Sequence[int], shorter: Sequence[int], margin: int,
     above and one below the cell over them, and the cost is read off the diagonal of the last cell.
     """
     cost = len(longer) - len(shorter)
-    lookahead = cost + margin
-    goal, newest = 1 << lookahead, 1 << (lookahead + margin)
-    band = 2 * newest - 1
+    goal, band = 1 << (cost + margin), (2 << (cost + 2 * margin)) - 1
     rises, falls = band >> margin << margin, 0
-    # For each symbol: the rows of the band that hold it, as of some column.
-    places: dict[int, tuple[int, int]] = {}
-    nowhere = (0, -lookahead)
-
-    for column in range(-lookahead, len(shorter)):
-        if column + lookahead < len(longer):
-            entering = longer[column + lookahead]
-            rows, as_of = places.get(entering, nowhere)
-            places[entering] = rows >> (column - as_of) | newest, column
-        if column < 0:
-            continue
-        rows, as_of = places.get(shorter[column], nowhere)
-        equal = rows >> (column - as_of)
+    for equal in _matches_in_band(longer, shorter, margin):
         free = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
         if not free & goal:
             cost += 1
             if cost > limit:
                 break
-        grows, shrinks = falls | ~(free | rises), free & rises
+        grows, shrinks = falls | band ^ (free | rises), free & rises
         free >>= 1
-        rises, falls = shrinks | ~(free | grows), free & grows
+        rises, falls = shrinks | band ^ (free | grows), free & grows
     return cost
+
+
+def _matches_in_band(longer: np.ndarray, shorter: np.ndarray, margin: int) -> Iterator[int]:
+    """For each symbol of ``shorter``, a bit for each cell of its column that has the same."""
+    width = len(longer) - len(shorter) + 2 * margin + 1
+    padded = np.full(len(longer) + 2 * margin + 1, -1)
+    padded[margin : margin + len(longer)] = longer
+    bands = np.ndarray((len(shorter), width), padded.dtype, padded, strides=padded.strides * 2)
+    step = max(_CELLS_AT_ONCE // width, 1)
+    for start in range(0, len(shorter), step):
+        is_equal = bands[start : start + step] == shorter[start : start + step, None]
+        packed = np.packbits(is_equal, axis=1, bitorder="little")
+        columns = np.frombuffer(packed.tobytes(), f"V{packed.shape[1]}").tolist()
+        yield from map(int.from_bytes, columns, repeat("little"))

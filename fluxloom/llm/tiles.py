@@ -33,8 +33,10 @@ def deal_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     Two rows of a group meet in exactly one tile if one of them ``leads``, and otherwise in none.
     So a group costs its leading rows times all its rows, and a group without any costs nothing.
     """
-    n_lead = F.ceil(F.sum(F.when(F.col("leads"), F.col("weight"))) / block_weight)
-    n_other = F.ceil(F.sum(F.when(F.col("leads"), 0).otherwise(F.col("weight"))) / block_weight)
+    # A row cannot be cut, so it needs one block at most.
+    weight = F.least("weight", F.lit(block_weight))
+    n_lead = F.ceil(F.sum(F.when(F.col("leads"), weight)) / block_weight)
+    n_other = F.ceil(F.sum(F.when(F.col("leads"), 0).otherwise(weight)) / block_weight)
     layouts = (
         members.groupBy("group")
         .agg(
