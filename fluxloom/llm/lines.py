@@ -51,9 +51,12 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fa
         raise ValueError("min_documents must be at least 1")
     texts = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("text"))
     # Range bounds come from a pass of their own, which should not hash the texts again.
-    occurrences = materialize_as_table(texts.mapInArrow(_hash_lines, _OCCURRENCES))
+    occurrences = materialize_as_table(
+        texts.mapInArrow(_hash_lines, _OCCURRENCES).withColumn("salt", F.spark_partition_id())
+    )
     streamed = materialize_as_table(
-        occurrences.repartitionByRange("line", "key")
+        occurrences.repartitionByRange("line", "key", "salt")
+        .drop("salt")
         .sortWithinPartitions("line", "key", "positions")
         .mapInArrow(partial(_stream, min_documents=min_documents), f"{_OCCURRENCES}, state byte")
     )
@@ -156,6 +159,7 @@ def _decide_range_ends(streamed: DataFrame, min_documents: int) -> DataFrame:
     is_first = F.row_number().over(of_line.orderBy("key")) == 1
     return (
         streamed.where(F.col("state") == _UNDECIDED)
+        .distinct()
         .withColumn("state", F.when(is_first, _FIRST).otherwise(_LATER).cast("byte"))
         .withColumn("n_documents", F.count("*").over(of_line))
         .where(F.col("n_documents") >= min_documents)

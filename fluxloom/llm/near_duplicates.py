@@ -50,9 +50,8 @@ def find_near_duplicates(
     A null id names a class only if the class has no other. Other columns are ignored, and no rows
     give no rows.
     """
-    classes = _classes(docs, similarity, block_words)
-    return classes.withColumn("repeat", F.expr("explode(sequence(1, n_rows))")).selectExpr(
-        "key.doc_id", "class_id", "class_size", "stays AND repeat = 1 AS kept"
+    return _classes(docs, similarity, block_words).selectExpr(
+        "rank.key.doc_id", "head.key.doc_id AS class_id", "class_size", "rank = head AS kept"
     )
 
 
@@ -61,24 +60,26 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns."""
     copies = _classes(docs, similarity, block_words).where("class_size > 1")
-    marked = attach(docs, document_key(), copies.select("key", "stays"))
+    verdicts = copies.selectExpr("rank.key", "rank.key = head.key AS stays").distinct()
+    marked = attach(docs, document_key(), verdicts)
     representatives = marked.where("stays").dropDuplicates(["key"])
     return unpack(marked.where("stays IS NULL").unionByName(representatives))
 
 
 def _classes(docs: DataFrame, similarity: Similarity, block_words: int) -> DataFrame:
-    """For each document ``key``: its ``n_rows``, its class, and whether it ``stays``."""
+    """For each row: its ``rank``, the lowest rank in its class as ``head``, and ``class_size``."""
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
+    rank = "struct(isnull(key.doc_id) AS no_id, key, monotonically_increasing_id() AS row) AS rank"
     sketched = materialize_as_table(
         texts.mapInArrow(
             partial(_sketch, similarity=similarity),
             f"key {DOCUMENT_KEY}, digest binary, n_words long, sketch array<long>",
-        )
+        ).selectExpr(rank, "digest", "n_words", "sketch")
     )
     nodes = materialize_as_table(
         sketched.groupBy("digest", "n_words")
         .agg(
-            F.min(F.struct(F.isnull("key.doc_id").alias("no_id"), "key")).alias("first"),
+            F.min("rank").alias("first"),
             F.count("*").alias("n_rows"),
             F.first("sketch").alias("sketch"),
         )
@@ -97,16 +98,12 @@ def _classes(docs: DataFrame, similarity: Similarity, block_words: int) -> DataF
     settled = materialize_as_table(with_components(joined, "component", late_links))
 
     summaries = settled.groupBy("component").agg(
-        F.min("first")["key"].alias("head"), F.sum("n_rows").alias("class_size")
+        F.min("first").alias("head"), F.sum("n_rows").alias("class_size")
     )
     in_classes = lookup(settled, summaries.where("class_size > 1"), ["component"], "inner")
-    keys = sketched.groupBy("key", "digest").agg(F.count("*").alias("n_rows"))
-    return lookup(keys, in_classes.select("digest", "head", "class_size"), ["digest"]).selectExpr(
-        "key",
-        "n_rows",
-        "coalesce(head, key).doc_id AS class_id",
-        "coalesce(class_size, 1) AS class_size",
-        "coalesce(head, key) = key AS stays",
+    found = lookup(sketched, in_classes.select("digest", "head", "class_size"), ["digest"])
+    return found.selectExpr(
+        "rank", "coalesce(head, rank) AS head", "coalesce(class_size, 1) AS class_size"
     )
 
 

@@ -101,7 +101,11 @@ def _repeated_windows(
         )
     )
     shared = cuts.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1").select("core")
-    places = materialize_as_table(lookup(cuts, shared, ["core"], "left_semi"))
+    places = materialize_as_table(
+        lookup(cuts, shared, ["core"], "left_semi")
+        .groupBy("id", "start", "length", "core", "body")
+        .agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
+    )
     # A core of a whole window has only one piece, however long.
     pieces = _fetch_pieces(texts, places, max_core_bytes if max_windows > 1 else width)
 
@@ -122,7 +126,8 @@ def _fetch_pieces(texts: DataFrame, places: DataFrame, max_core_bytes: int) -> D
     """Each distinct piece with its ``text``, its ``copies``, and if its core is ``crowded``."""
     distinct = materialize_as_table(
         places.groupBy("core", "body", "length").agg(
-            F.sum("copies").alias("copies"), F.min(F.struct("id", "start")).alias("place")
+            F.sum("copies").alias("copies"),
+            F.min(F.struct("n_rows", "id", "start")).alias("place"),
         )
     )
     crowded = (
@@ -130,7 +135,7 @@ def _fetch_pieces(texts: DataFrame, places: DataFrame, max_core_bytes: int) -> D
         .agg((F.sum("length") > max_core_bytes).alias("crowded"))
         .where("crowded")
     )
-    piece = F.struct("core", "body", "copies", "crowded", "place.start", "length")
+    piece = F.struct("core", "body", "copies", "crowded", "place.n_rows", "place.start", "length")
     wanted = (
         lookup(distinct, crowded, ["core"])
         .groupBy("place.id")
@@ -141,15 +146,13 @@ def _fetch_pieces(texts: DataFrame, places: DataFrame, max_core_bytes: int) -> D
     with_text = F.transform(
         "pieces", lambda at: at.withField("text", F.substring("text", at.start + 1, at.length))
     )
-    return materialize_as_table(
-        found.select(F.inline(with_text)).select(
-            F.struct("core", "body").alias("id"),
-            "text",
-            "length",
-            "copies",
-            F.isnotnull("crowded").alias("crowded"),
-        )
+    fetched = materialize_as_table(
+        found.select(F.inline(with_text))
+        .withColumns({"id": F.struct("core", "body"), "crowded": F.isnotnull("crowded")})
+        .drop("core", "body", "start")
     )
+    # Each of several equal rows has yielded the pieces that they hold.
+    return fetched.where("n_rows = 1").union(fetched.where("n_rows > 1").distinct())
 
 
 def _merge_buckets(pieces: DataFrame, n_bytes: int, width: int) -> DataFrame:

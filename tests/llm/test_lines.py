@@ -53,6 +53,12 @@ def test_runs_that_span_batches_and_ranges(spark, configure, min_documents, keep
     assert tally(found, "doc_id", "text") == brute_force(rows, min_documents, keep_first)
 
 
+def test_a_row_repeated_over_many_ranges_is_one_document(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = documents(spark, [(1, "x", None)] * 60 + [(2, "x", None)]).repartition(12)
+    assert tally(dedup_lines(docs, min_documents=3), "n_dropped") == Counter({(0,): 61})
+
+
 def test_a_bitmap_lists_the_runs_of_kept_lines(spark):
     docs = documents(spark, numbered(["x\na\nb\nx\nx\nc", "x", "d"]))
     found = keep_bitmaps(docs, min_documents=2).select("key.doc_id", "keep").collect()
