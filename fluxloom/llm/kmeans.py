@@ -13,17 +13,21 @@ from pyspark.sql import functions as F
 # The centroids are collected and broadcast, so they hold at most so many numbers: 8 MB.
 MAX_CENTROID_VALUES = 1 << 20
 _PRODUCTS_AT_ONCE = 1 << 21
+_SPARE_SEEDS = 64
 
 
 def fit_centroids(vectors: DataFrame, n_cells: int, n_dims: int, n_passes: int) -> np.ndarray:
-    """Unit centroids for the column ``embedding``; fewer if they would be too many numbers.
+    """Unit centroids for the distinct vectors in ``embedding``; fewer if they would be too large.
 
     The first centroids are the rows with the lowest hashes. In each pass the tasks sum the unit
     vectors nearest to each centroid, and only these sums are shuffled. An empty cell stays put.
     """
     vectors = vectors.select("embedding")
     n_cells = max(min(n_cells, MAX_CENTROID_VALUES // n_dims), 1)
-    seeds = vectors.orderBy(F.xxhash64("embedding")).limit(n_cells).toArrow()
+    # Without the filter, every task would send its own lowest rows to one place.
+    draw = F.pmod(F.xxhash64("embedding"), F.lit(vectors.count()))
+    likely = vectors.where(draw < 2 * n_cells + _SPARE_SEEDS)
+    seeds = likely.orderBy(draw, "embedding").limit(n_cells).toArrow()
     centroids = unit_vectors(seeds["embedding"].combine_chunks(), n_dims)
     for _ in range(n_passes if len(centroids) > 1 else 0):
         shared = vectors.sparkSession.sparkContext.broadcast(centroids)
