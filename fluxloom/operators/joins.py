@@ -28,7 +28,8 @@ class Lookup:
     @property
     def side(self) -> DataFrame:
         """The table, as the right side of a join."""
-        return F.broadcast(self.rows) if self.n_bytes <= BROADCAST_LIMIT_BYTES else self.rows
+        # Without a hint, a low estimate could still get a large table broadcast.
+        return self.rows.hint("broadcast" if self.n_bytes <= BROADCAST_LIMIT_BYTES else "merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:

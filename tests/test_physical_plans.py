@@ -86,8 +86,7 @@ def test_the_top_flares_are_cut_before_the_shuffle(spark, small_tables):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_a_lookup_is_broadcast_only_below_the_size_limit(spark, configure, monkeypatch):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_a_lookup_is_broadcast_only_below_the_size_limit(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
     for note, is_broadcast in [("short", True), ("long" * 250, False)]:
         table = frame(spark, "id long, note string", [(1, note)])
