@@ -89,10 +89,9 @@ def warc_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_file_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Write every document's token ids as Huffman-coded files, and report those read back."""
-    folder = new_folder(spark, "tokens")
+    folder, tokenizer = new_folder(spark, "tokens"), tokenizer_file(WORD_TOKENIZER)
     docs = _table(spark, tables, "documents")
-    tokens = token_files.tokenize(docs, tokenizer_file(WORD_TOKENIZER), END_ID, by_word=True)
-    token_files.write_token_files(tokens, folder)
+    token_files.write_token_files(docs, folder, tokenizer, END_ID, by_word=True)
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )

@@ -17,7 +17,6 @@ Numbers are little-endian. Any frame, and any block in it, can be decoded withou
 
 import struct
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain, pairwise
@@ -29,11 +28,12 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fluxloom.llm.corpus import document_id, empty_folder, whole_text
 from fluxloom.llm.huffman import LONGEST_CODE, HuffmanCode, code_lengths
-from fluxloom.llm.tasks import Memo, new_file, offsets_of, open_file, per_worker, slices
+from fluxloom.llm.tasks import new_file, offsets_of, open_file, per_worker, slices
+from fluxloom.llm.word_encoder import TextEncoder, WordEncoder
 from fluxloom.operators.joins import lookup
 from fluxloom.sources import filesystem
 from fluxloom.workspace import materialize_as_table
@@ -45,54 +45,55 @@ _SIGNATURE = b"HUFFIDS1"
 _FRAME_HEADER = "<III"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("n_ids", "<u4"), ("n_bytes", "<u4")])
 _CHECKPOINT = np.dtype("<u4")
-# Outside the files, a document's ids are one binary value of these.
+# The reader returns a document's ids as one binary value of these.
 ID = np.dtype("<u4")
 
+_TOKENIZED = pa.schema({"doc_id": pa.int64(), "ids": pa.binary(), "counts": pa.list_(pa.int64())})
 _CODED = "doc_id long, n_ids long, checkpoints binary, bits binary"
 _FRAMES = "part int, file string, offset long, length long, start long, n_ids long"
 _FRAMES_PER_TASK = 64
-_REMEMBERED_WORDS = 1_300_000
-
-
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool = False) -> DataFrame:
-    """``doc_id`` and the packed ``ids`` of each row, ending with ``end_id``.
-
-    ``by_word`` encodes each distinct word once in each worker, which is several times faster. It
-    gives the same ids only for tokenizers that split at white space and drop it.
-
-    A null or empty text has the end id alone, and texts of any length are encoded whole. Null ids
-    and repeated rows pass through, other columns are ignored, and no rows give no rows.
-    """
-    build = partial(_text_encoder, by_word=by_word)
-    encoder = per_worker(docs.sparkSession, build, Path(tokenizer_path).read_bytes())
-    end = np.array([end_id], ID).tobytes()
-
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            ids = [encoder()(text) + end for text in batch["text"].to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
-
-    texts = docs.select(document_id(), F.make_valid_utf8(whole_text()).cast("binary").alias("text"))
-    return texts.mapInArrow(encode_batches, "doc_id long, ids binary")
+_IDS_AT_ONCE = 1 << 16
 
 
 def write_token_files(
-    tokens: DataFrame, folder: str, max_bits: int = 18, block_size: int = 256
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int,
+    by_word: bool = False,
+    max_bits: int = 18,
+    block_size: int = 256,
 ) -> None:
-    """Write the rows of ``tokenize`` into a new or empty folder.
+    """Encode each document, append ``end_id``, and write the ids into a new or empty folder.
 
-    Null ids come first, and rows with the same id are ordered by their content, so reruns agree.
-    Every row needs at least one id. No rows give a folder that reads as empty.
+    ``by_word`` gives the same ids several times faster, for tokenizers that suit ``WordEncoder``.
+
+    A null or empty text has the end id alone, and texts of any length are encoded whole. Null ids
+    come first. Rows with the same id all stay, ordered by their content so that reruns agree.
+    Other columns are ignored. No rows give a folder that reads as empty.
     """
-    uri = empty_folder(tokens.sparkSession, folder)
-    stored = materialize_as_table(tokens.select("doc_id", "ids"), compression="zstd")
-    lengths = code_lengths(_count_ids(stored), max_bits)
+    spark, definition = docs.sparkSession, Path(tokenizer_path).read_bytes()
+    vocabulary = TextEncoder(definition)
+    if not 0 <= end_id < vocabulary.n_ids <= 1 << LONGEST_CODE:
+        raise ValueError("the end id is not in the vocabulary, or that is too large")
+    uri, id_type = empty_folder(spark, folder), vocabulary.id_type
+
+    encoder = per_worker(spark, WordEncoder if by_word else TextEncoder, definition)
+    texts = docs.select(document_id(), whole_text().cast("binary").alias("text"))
+    tokenized = materialize_as_table(
+        texts.mapInArrow(
+            partial(_tokenize, encoder=encoder, end_id=end_id), from_arrow_schema(_TOKENIZED)
+        ),
+        compression="zstd",
+    )
+    lengths = code_lengths(_total_counts(tokenized, vocabulary.n_ids), max_bits)
     with new_file(uri, "code.bin") as stream:
         stream.write(struct.pack(_CODE_HEADER, _SIGNATURE, block_size) + lengths.tobytes())
 
     # Range bounds come from a pass of their own, which should not code the documents again.
-    code = _shared_code(tokens.sparkSession, uri)
-    coded = materialize_as_table(stored.mapInArrow(partial(_encode, code=code), _CODED))
+    encode = partial(_encode, code=_shared_code(spark, uri), id_type=id_type)
+    tokens = tokenized.where("ids IS NOT NULL").drop("counts")
+    coded = materialize_as_table(tokens.mapInArrow(encode, _CODED))
     frames = materialize_as_table(
         coded.withColumn("tiebreak", F.crc32("bits"))
         .repartitionByRange("doc_id", "tiebreak")
@@ -121,35 +122,24 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _text_encoder(definition: bytes, by_word: bool) -> Callable[[bytes], bytes]:
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: bytes) -> bytes:
-        return array("I", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
-
-    word_ids = Memo(encode, _REMEMBERED_WORDS).__getitem__
-    return (lambda text: b"".join(map(word_ids, text.split()))) if by_word else encode
-
-
-def _count_ids(tokens: DataFrame) -> np.ndarray:
-    """How often each id occurs. Tasks send, and the caller gets, one count for each id at most."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(0, np.int64)
-        for batch in slices(batches, "ids"):
-            ids, sizes = _unpack_ids(batch["ids"])
-            if not sizes.all() or ids.max() >> LONGEST_CODE:
-                raise ValueError(f"each row needs ids, all of them below {1 << LONGEST_CODE}")
-            counts = np.bincount(ids, minlength=len(totals))
-            counts[: len(totals)] += totals
-            totals = counts
-        yield pa.record_batch({"id": np.flatnonzero(totals), "n": totals[totals > 0]})
-
-    partial_counts = tokens.select("ids").mapInArrow(count, "id long, n long")
-    found = partial_counts.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(found["id"].to_numpy().max(initial=-1) + 1, np.int64)
+def _tokenize(
+    batches: Iterator[pa.RecordBatch], encoder: Callable[[], TextEncoder], end_id: int
+) -> Iterator[pa.RecordBatch]:
+    """A row with the packed ``ids`` of each document, and a last one with the task's ``counts``."""
+    encode = encoder()
+    end, counts = np.array([end_id], encode.id_type).tobytes(), np.zeros(encode.n_ids, np.int64)
+    for batch in slices(batches, "text"):
+        ids = [encode(text) + end for text in batch["text"].to_pylist()]
+        counts += np.bincount(np.frombuffer(b"".join(ids), encode.id_type), minlength=len(counts))
+        yield pa.record_batch([batch["doc_id"], ids, [None] * len(ids)], _TOKENIZED)
+    yield pa.record_batch([[None], [None], [counts]], _TOKENIZED)
+
+
+def _total_counts(tokenized: DataFrame, n_ids: int) -> np.ndarray:
+    """How often each id occurs in the corpus. One number for each id is collected."""
+    per_task = tokenized.select(F.posexplode("counts").alias("id", "n")).where("n > 0")
+    found = per_task.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(n_ids, np.int64)
     counts[found["id"].to_numpy()] = found["n"].to_numpy()
     return counts
 
@@ -164,22 +154,16 @@ def _shared_code(spark: SparkSession, uri: str) -> Callable[[], HuffmanCode]:
     return per_worker(spark, partial(HuffmanCode, block_size=block_size), lengths)
 
 
-def _unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    packed = packed.fill_null(b"")
-    sizes = pc.binary_length(packed).to_numpy() // ID.itemsize
-    return np.frombuffer(b"".join(packed.to_pylist()), ID), sizes
-
-
 def _split_bytes(values: np.ndarray, sizes: np.ndarray) -> list[bytes]:
     return [values[start:end].tobytes() for start, end in pairwise(offsets_of(sizes))]
 
 
 def _encode(
-    batches: Iterator[pa.RecordBatch], code: Callable[[], HuffmanCode]
+    batches: Iterator[pa.RecordBatch], code: Callable[[], HuffmanCode], id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "ids"):
-        ids, sizes = _unpack_ids(batch["ids"])
-        coded = code().encode(ids, sizes)
+    for batch in slices(batches, "ids", _IDS_AT_ONCE * id_type.itemsize):
+        sizes = pc.binary_length(batch["ids"]).to_numpy() // id_type.itemsize
+        coded = code().encode(np.frombuffer(b"".join(batch["ids"].to_pylist()), id_type), sizes)
         if coded.checkpoints.max() > np.iinfo(_CHECKPOINT).max:
             raise ValueError("a document is too long for the offsets of this format")
         yield pa.record_batch(

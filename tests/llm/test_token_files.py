@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 from itertools import accumulate, product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,7 +15,8 @@ from tokenizers import Tokenizer
 from fluxloom.llm import queries
 from fluxloom.llm.corpus import tokenizer_file
 from fluxloom.llm.huffman import HuffmanCode, code_lengths
-from fluxloom.llm.token_files import ID, read_token_files, tokenize, write_token_files
+from fluxloom.llm.token_files import ID, read_token_files, write_token_files
+from fluxloom.llm.word_encoder import TextEncoder, WordEncoder
 from tests.llm.corpora import ODD_ROWS, documents, numbered, prose, tally
 
 
@@ -62,6 +64,24 @@ def test_sequences_survive_coding(sequences, block_size, max_bits):
     assert code.lengths.max() == max_bits and decoded.tolist() == symbols.tolist()
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    definition = Path(tokenizer_file(queries.WORD_TOKENIZER)).read_bytes()
+    return WordEncoder(definition), TextEncoder(definition)
+
+
+@settings(deadline=None, max_examples=600)
+@given(text=st.text() | st.text(st.characters(max_codepoint=255)) | st.text("aSsÉß'., \n1\u0301Σ"))
+def test_words_one_by_one_get_the_ids_of_the_whole_text(encoders, text):
+    by_word, whole = encoders
+    assert by_word(text.encode()) == whole(text.encode())
+
+
+def test_a_tokenizer_that_keeps_spaces_cannot_go_by_word():
+    with pytest.raises(ValueError, match="word by word"):
+        WordEncoder(Path(tokenizer_file("byte_bpe_50k.json")).read_bytes())
+
+
 def test_the_query_reads_back_the_library_s_ids(spark, tables):
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
     docs = spark.read.parquet(f"{tables}/documents.parquet").collect()
@@ -76,8 +96,8 @@ def test_many_files_with_a_tokenizer_that_keeps_spaces(spark, configure, tmp_pat
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer, rows = Tokenizer.from_file(path), ODD_ROWS + numbered(prose(n, n) for n in range(50))
-    tokens = tokenize(documents(spark, rows[::-1]), path, queries.END_ID)
-    write_token_files(tokens, str(tmp_path), max_bits=12, block_size=16)
+    docs = documents(spark, rows[::-1])
+    write_token_files(docs, str(tmp_path), path, queries.END_ID, max_bits=12, block_size=16)
 
     found = read_token_files(spark, str(tmp_path))
     wanted = Counter((doc_id, packed_ids(tokenizer, text)) for doc_id, text, _ in rows)
@@ -94,6 +114,6 @@ def test_many_files_with_a_tokenizer_that_keeps_spaces(spark, configure, tmp_pat
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_no_rows_and_a_single_symbol(spark, tmp_path, rows):
-    tokens = tokenize(documents(spark, rows), tokenizer_file(queries.WORD_TOKENIZER), 2)
-    write_token_files(tokens, str(tmp_path))
+    path = tokenizer_file(queries.WORD_TOKENIZER)
+    write_token_files(documents(spark, rows), str(tmp_path), path, end_id=2)
     assert read_token_files(spark, str(tmp_path)).collect() == [(1, 0, 1, b"\2\0\0\0")] * len(rows)
