@@ -9,31 +9,31 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    filesystem, target = _resolve(spark, path)
+    filesystem, target = resolve(spark, path)
     return filesystem.exists(target)
 
 
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
     """Whether any path fits a glob pattern."""
-    filesystem, target = _resolve(spark, pattern)
+    filesystem, target = resolve(spark, pattern)
     return bool(filesystem.globStatus(target))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, or a folder that Spark has finished writing."""
-    filesystem, target = _resolve(spark, path)
+    filesystem, target = resolve(spark, path)
     return filesystem.isFile(target) or exists(spark, f"{path}/_SUCCESS")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    filesystem, target = _resolve(spark, path)
+    filesystem, target = resolve(spark, path)
     filesystem.mkdirs(target)
 
 
 def uri(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, which means the same on every machine."""
-    return _resolve(spark, path)[1].toUri().toASCIIString()
+    return resolve(spark, path)[1].toUri().toASCIIString()
 
 
 def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
@@ -43,7 +43,7 @@ def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder is absent."""
-    filesystem, target = _resolve(spark, folder)
+    filesystem, target = resolve(spark, folder)
     if not filesystem.exists(target):
         return []
     return [entry.getPath().getName() for entry in filesystem.listStatus(target)]
@@ -51,7 +51,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_note(spark: SparkSession, path: str, note: Any) -> None:
     """Save a small JSON value, such as a record of progress."""
-    filesystem, target = _resolve(spark, path)
+    filesystem, target = resolve(spark, path)
     stream = filesystem.create(target, True)
     try:
         stream.write(bytearray(json.dumps(note).encode()))
@@ -61,7 +61,7 @@ def write_note(spark: SparkSession, path: str, note: Any) -> None:
 
 def read_note(spark: SparkSession, path: str) -> Any:
     """The value saved by ``write_note``; None if there is none or its writing was cut short."""
-    filesystem, target = _resolve(spark, path)
+    filesystem, target = resolve(spark, path)
     if not filesystem.exists(target):
         return None
     stream = filesystem.open(target)
@@ -73,7 +73,8 @@ def read_note(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system for ``path``, and the full path in it."""
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     filesystem = target.getFileSystem(spark._jsc.hadoopConfiguration())
     return filesystem, filesystem.makeQualified(target)

@@ -5,10 +5,17 @@ Everything here goes to ``spark.checkpoint.dir``, so it outlives the executor th
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from fluxloom.sources import filesystem
+
 _FOLDER_SETTING = "spark.checkpoint.dir"
+# The tables that the innermost ``scratch_tables`` block has written so far.
+_scratch: ContextVar[list[str]] = ContextVar("scratch")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,9 +49,27 @@ def materialize_as_table(rows: DataFrame, compression: str | None = None) -> Dat
     """``materialize`` as Parquet, for wide rows that are read many times or only in part."""
     folder = new_folder(rows.sparkSession, "table")
     rows.write.parquet(folder, compression=compression)
+    _scratch.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a ``with`` block, the tables that ``materialize_as_table`` made in it.
+
+    Whatever is to outlast the block must be written elsewhere before it ends.
+    """
+    made: list[str] = []
+    outer = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for folder in made:
+            store, path = filesystem.resolve(spark, folder)
+            store.delete(path, True)
+
+
 def materialize_and_measure(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
     """``materialize``, and in the same pass evaluate a count or sum over the rows (0 if none)."""
     observation = Observation()

@@ -18,6 +18,7 @@ from fluxloom.sources.netcdf import Measurement, read_classic
 from fluxloom.sources.sinks import read_csv, write_csv
 from fluxloom.sources.tables import read_parquet
 from fluxloom.sources.text_files import read_lines
+from fluxloom.workspace import materialize_as_table, scratch_tables
 from tests.builders import FILL_VALUE, at, frame, lines_frame, netcdf_file
 from tests.compare import assert_same_rows
 
@@ -163,6 +164,14 @@ def test_times_stored_by_other_writers_become_utc_microseconds(spark, tmp_path,
     assert [row.time for row in rows.collect()] == times
 
 
+def test_a_scratch_block_removes_just_the_tables_made_in_it(spark):
+    earlier = materialize_as_table(spark.range(3))
+    with scratch_tables(spark):
+        files = materialize_as_table(earlier).inputFiles()
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert earlier.count() == 3
+
+
 def test_a_note_that_was_cut_short_counts_as_absent(spark, tmp_path):
     filesystem.write_note(spark, str(tmp_path / "whole"), {"a": [1]})
     (tmp_path / "cut").write_text('{"a": [')
