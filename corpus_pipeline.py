@@ -11,7 +11,7 @@ from fluxloom.llm import lines, mixing, near_duplicates, pieces, quality
 from fluxloom.llm.corpus import tokenizer_file
 from fluxloom.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, piece_digests
 from fluxloom.sources.tables import table_path
-from fluxloom.workspace import materialize_as_table
+from fluxloom.workspace import new_folder, scratch_tables
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +59,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each is written as Parquet and read again."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = new_folder(spark, name)
+        with scratch_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs
