@@ -21,7 +21,7 @@ from fluxloom.llm import (
 )
 from fluxloom.llm.corpus import tokenizer_file, whole_text
 from fluxloom.sources.tables import table_path
-from fluxloom.workspace import new_folder
+from fluxloom.workspace import new_folder, scratch_tables
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -91,7 +91,8 @@ def token_file_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Write every document's token ids as Huffman-coded files, and report those read back."""
     folder, tokenizer = new_folder(spark, "tokens"), tokenizer_file(WORD_TOKENIZER)
     docs = _table(spark, tables, "documents")
-    token_files.write_token_files(docs, folder, tokenizer, END_ID, by_word=True)
+    with scratch_tables(spark):
+        token_files.write_token_files(docs, folder, tokenizer, END_ID, by_word=True)
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
@@ -99,7 +100,8 @@ def token_file_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's class of near copies, at five-word k-mers and a similarity of 0.8."""
-    return near_duplicates.find_near_duplicates(_table(spark, tables, "documents"))
+    classes = near_duplicates.find_near_duplicates(_table(spark, tables, "documents"))
+    return classes.select("doc_id", "class_id", "kept")
 
 
 def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
