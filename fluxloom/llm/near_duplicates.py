@@ -4,11 +4,13 @@ Texts that share a signature are in a bucket, and any two in a bucket are candid
 are those that verifying every candidate would give, but the pairs of a bucket are never listed:
 
 1. Equal texts become one node.
-2. Each node is aligned with one other, the best-connected that it shares a bucket with. That
-   joins most of a group of copies, however large, at one alignment for each member.
-3. Only buckets that still hold several components are looked at again. There, the nodes outside
-   the largest component meet all others in tiles, where bounds computed in bulk rule out most
-   pairs and no pair is aligned that is already connected.
+2. A bucket's *hub* is its best-connected node. Near copies share most of their buckets, so the
+   buckets of one hub are handled together, as its *neighbourhood*.
+3. Each node is aligned with the best of its hubs. That joins most of a group of copies, however
+   large, at one alignment for each member.
+4. Only neighbourhoods that still hold several components are looked at again. There, the nodes
+   outside the largest component meet all others in tiles, where bounds computed in bulk rule out
+   most pairs and no pair is aligned that is already connected.
 
 Buckets and links carry numbers only. Words are fetched, as hashes, for the nodes in buckets alone.
 """
@@ -85,16 +87,15 @@ def _classes(docs: DataFrame, similarity: Similarity, block_words: int) -> DataF
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = _bucket_members(nodes)
+    members = _neighbourhoods(nodes)
     words = _fetch_words(texts, nodes, members)
 
     named = nodes.select("node", "digest", "first", "n_rows")
     joined = materialize_as_table(
-        with_components(named, "node", _link_to_hubs(members, words, similarity))
+        with_components(named, "node", _link_to_hubs(members, words.drop("sketch"), similarity))
     )
     placed = lookup(members, joined.select("node", "component"), ["node"])
-    sketches = nodes.select("node", "sketch")
-    late_links = _link_the_rest(placed, words, sketches, similarity, block_words)
+    late_links = _link_the_rest(placed, words, similarity, block_words)
     settled = materialize_as_table(with_components(joined, "component", late_links))
 
     summaries = settled.groupBy("component").agg(
@@ -107,50 +108,54 @@ def _classes(docs: DataFrame, similarity: Similarity, block_words: int) -> DataF
     )
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The nodes of each bucket that has several. ``reach`` sums the sizes of a node's buckets."""
+def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with each ``hub`` of its buckets, of those buckets that hold several nodes.
+
+    A hub is the node whose buckets are largest in sum, its ``reach``. It is in every bucket of its
+    neighbourhood, so a neighbourhood has no more buckets than a sketch has signatures.
+    """
     entries = nodes.select("node", "n_words", F.explode("sketch").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    reach = F.sum("size").over(Window.partitionBy("node"))
+    members = materialize_as_table(
+        lookup(entries, sizes, ["bucket"], "inner").withColumn("reach", reach)
+    )
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("hub"))
     return materialize_as_table(
-        lookup(entries, sizes, ["bucket"], "inner")
-        .withColumn("reach", F.sum("size").over(Window.partitionBy("node")))
-        .drop("size")
+        lookup(members, hubs, ["bucket"]).select("hub", "node", "n_words").distinct()
     )
 
 
 def _fetch_words(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     wanted = nodes.select("node", "first.key").join(members, "node", "left_semi")
     found = lookup(texts, wanted, ["key"], "inner").select("node", "text")
-    hashed = found.mapInArrow(_hash_words, "node long, words binary")
-    return materialize_as_table(hashed.dropDuplicates(["node"]))
+    hashed = found.mapInArrow(_hash_words, "node long, words binary").dropDuplicates(["node"])
+    return materialize_as_table(hashed.join(nodes.select("node", "sketch"), "node"))
 
 
 def _link_to_hubs(members: DataFrame, words: DataFrame, similarity: Similarity) -> DataFrame:
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("hub"))
-    pairs = materialize_as_table(
-        lookup(members, hubs, ["bucket"])
-        .groupBy(F.col("node").alias("a"))
-        .agg(F.max("hub")["node"].alias("b"))
-        .where("a != b")
-    )
+    best_hubs = members.groupBy(F.col("node").alias("a")).agg(F.max("hub")["node"].alias("b"))
     # A hub's words are joined first, while the rows that crowd at a large hub are still narrow.
-    loaded = pairs.join(words.toDF("b", "b_words"), "b").join(words.toDF("a", "a_words"), "a")
+    loaded = (
+        best_hubs.where("a != b")
+        .join(words.toDF("b", "b_words"), "b")
+        .join(words.toDF("a", "a_words"), "a")
+    )
     return loaded.mapInArrow(partial(_verify_pairs, similarity=similarity), _LINKS)
 
 
 def _link_the_rest(
-    members: DataFrame,
-    words: DataFrame,
-    sketches: DataFrame,
-    similarity: Similarity,
-    block_words: int,
+    members: DataFrame, words: DataFrame, similarity: Similarity, block_words: int
 ) -> DataFrame:
     """The links between components that share a bucket."""
-    members = materialize_as_table(members.withColumn("weight", F.col("n_words") + _TEXT_WEIGHT))
+    weight = f"n_words + {_TEXT_WEIGHT} AS weight"
+    members = materialize_as_table(
+        members.selectExpr("hub.node AS group", "node", "component", weight)
+    )
     contested = (
-        members.groupBy("bucket", "component")
+        members.groupBy("group", "component")
         .agg(F.sum("weight").alias("weight"))
-        .groupBy("bucket")
+        .groupBy("group")
         .agg(
             F.max_by("component", "weight").alias("largest"),
             (F.sum("weight") > block_words).alias("crowded"),
@@ -158,16 +163,13 @@ def _link_the_rest(
         )
         .where("n_components > 1")
     )
-    rivals = materialize_as_table(lookup(members, contested, ["bucket"], "inner"))
-    loners = _loners(words.join(rivals.where("crowded"), "node", "left_semi"), similarity)
-    hopeful = lookup(rivals, loners.withColumn("crowded", F.lit(True)), ["node", "crowded"], "anti")
-    dealt = deal_tiles(
-        hopeful.selectExpr(
-            "bucket AS group", "node", "weight", "component != largest AS leads", "component"
-        ),
-        block_words,
+    rivals = materialize_as_table(lookup(members, contested, ["group"], "inner"))
+    in_crowds = words.drop("sketch").join(rivals.where("crowded"), "node", "left_semi")
+    loners = _loners(in_crowds, similarity).withColumn("crowded", F.lit(True))
+    hopeful = lookup(rivals, loners, ["node", "crowded"], "left_anti").selectExpr(
+        "group", "node", "weight", "component != largest AS leads", "component"
     )
-    loaded = dealt.join(words, "node").join(sketches, "node")
+    loaded = deal_tiles(hopeful, block_words).join(words, "node")
     return map_tiles(loaded, partial(_verify_tiles, similarity=similarity), _LINKS)
 
 
@@ -248,10 +250,8 @@ def _verify_tiles(tiles: Iterator[Tile], similarity: Similarity) -> Iterator[pa.
     for rows, left, right, due in tiles:
         before = rows["component"].to_numpy()
         due &= before[left, None] != before[right]
-        # A pair that shares several signatures is due only in the bucket of the first.
         sketches = rows["sketch"].flatten().to_numpy().reshape(len(rows), -1)
-        earlier = sketches[:, : (sketches[0] == rows["tile"][0]["group"].as_py()).argmax()]
-        due &= (earlier[left, None] != earlier[right]).all(axis=2)
+        due &= (sketches[left, None] == sketches[right]).any(axis=2)
         if not due.any():
             continue
 
