@@ -6,7 +6,7 @@ over the end of a string.
 
 The merge follows Holt and McMillan (2014), with the block boundaries that Egidi and Manzini (2017)
 use to derive common prefixes. It sees only the transforms, never the strings. Rows start out
-interleaved by their first symbol; each pass splits the blocks of rows that are still tied, and
+interleaved by their first symbols; each pass splits the blocks of rows that are still tied, and
 leaves settled rows and each shard's own order alone. The papers gain one symbol in a pass. Here the
 transforms' successor maps are composed with themselves, so each pass doubles the depth.
 """
@@ -20,6 +20,7 @@ from fluxloom.llm.tasks import offsets_of
 
 _TERMINATOR = 0
 _N_SYMBOLS = 257
+_FIRST_DEPTH = 4
 
 
 class Transforms(NamedTuple):
@@ -39,7 +40,7 @@ class Merged(NamedTuple):
     """Shards in one order. Rows are numbered through all shards.
 
     ``interleave`` lists the rows in that order. ``common`` has the prefix that each shares with
-    the one before it, rounded down to a depth at which a pass ended. ``successor`` maps a row to
+    the one before it, rounded down to 0 or the depth of some pass. ``successor`` maps a row to
     that of the next shorter suffix, and ``first_rows`` maps a string to its row.
     """
 
@@ -58,8 +59,8 @@ def transform(strings: Sequence[bytes], n_strings: np.ndarray) -> Transforms:
     symbols = _symbols(content, bounds[1:] - 1)
 
     following = np.arange(1, len(content) + 1)
-    longest = int(np.diff(bounds).max())
-    suffixes, _ = _refine(_by_shard(symbols, n_rows), symbols == _TERMINATOR, following, longest)
+    beyond_longest = 1 << int(np.diff(bounds).max()).bit_length()
+    suffixes, _ = _refine(symbols, following, beyond_longest, _shard_of_rows(n_rows))
     row_of = np.empty_like(suffixes)
     row_of[suffixes] = following - 1
     first_rows = row_of[bounds[:-1]] - np.repeat(shard_bounds[:-1], n_strings)
@@ -71,9 +72,8 @@ def merge(shards: Transforms, depth: int) -> Merged:
     first_rows = shards.first_rows + np.repeat(offsets_of(shards.n_rows)[:-1], shards.n_strings)
     preceding = _symbols(shards.content, first_rows)
     # In a shard, the n-th row that starts with a symbol leads to the n-th row that follows it.
-    successor, _ = _stable_order(_by_shard(preceding, shards.n_rows))
-    leading = preceding[successor]
-    interleave, common = _refine(leading, leading == _TERMINATOR, successor, depth)
+    successor, _ = _stable_order(_shard_of_rows(shards.n_rows) * _N_SYMBOLS + preceding)
+    interleave, common = _refine(preceding[successor], successor, depth)
     return Merged(interleave, common, successor, first_rows)
 
 
@@ -100,19 +100,26 @@ def repeated_windows(
 
 
 def _refine(
-    leading: np.ndarray, is_end: np.ndarray, successor: np.ndarray, depth: int
+    leading: np.ndarray, successor: np.ndarray, depth: int, group: np.ndarray | int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Order rows by their first ``depth`` symbols, and give the common prefixes of neighbours."""
+    """Order rows by ``group`` and their first ``depth`` symbols, and give the common prefixes."""
     n_rows = len(leading)
-    interleave, keys = _stable_order(leading)
-    starts_block = _changes(keys) | is_end[interleave]
-    common = (~starts_block).astype(np.int32)
-    # The tied rows and their slots in the interleave. A block is named by its first slot.
-    rows, slots = interleave, np.arange(n_rows)
-    block, last_compared = np.empty(n_rows, np.intp), np.arange(n_rows)
+    n_passes = ((depth - 1) // _FIRST_DEPTH).bit_length()
+    reached = -(-depth >> n_passes)
+    # A row that has come to its terminator stays there, and is never tied with another.
+    slots = np.arange(n_rows)
+    successor = np.where(leading == _TERMINATOR, slots, successor)
+    keys, last_compared = group * _N_SYMBOLS + leading, slots.copy()
+    for _ in range(1, reached):
+        last_compared = successor[last_compared]
+        keys = keys * _N_SYMBOLS + leading[last_compared]
+    interleave, keys = _stable_order(keys)
+    starts_block = _changes(keys) | (leading[last_compared] == _TERMINATOR)[interleave]
+    common = ~starts_block * np.int32(reached)
 
-    reached = 1
-    for halvings in reversed(range((depth - 1).bit_length())):
+    # The tied rows and their slots in the interleave. A block is named by its first slot.
+    rows, block = interleave, np.empty(n_rows, np.intp)
+    for halvings in reversed(range(n_passes)):
         own_block = np.maximum.accumulate(slots * starts_block)
         block[rows] = own_block
         tied = np.flatnonzero(~starts_block | np.append(~starts_block[1:], False))
@@ -155,5 +162,5 @@ def _symbols(content: np.ndarray, terminators: np.ndarray) -> np.ndarray:
     return symbols
 
 
-def _by_shard(symbols: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
-    return np.repeat(np.arange(len(n_rows)) * _N_SYMBOLS, n_rows) + symbols
+def _shard_of_rows(n_rows: np.ndarray) -> np.ndarray:
+    return np.repeat(np.arange(len(n_rows)), n_rows)

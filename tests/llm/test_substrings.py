@@ -59,7 +59,7 @@ def test_a_merge_interleaves_shards_as_one_sort_would(shards):
 
     suffixes = sorted(string[at:] for string in strings for at in range(len(string) + 1))
     for common, pair in zip(merged.common[1:], pairwise(suffixes), strict=True):
-        assert common <= len(commonprefix(pair)) < max(2 * common, 1)
+        assert common == max(n for n in (0, 4, 8, 16, 32) if n <= len(commonprefix(pair)))
 
 
 @given(FEW_BYTES, st.integers(1, 12), st.integers(1, 12))
