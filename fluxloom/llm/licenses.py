@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fluxloom.llm.corpus import document_id, whole_text
 from fluxloom.llm.license_templates import TEMPLATES, Template
 from fluxloom.llm.patience import Pair, align
-from fluxloom.llm.tasks import per_worker, slices
+from fluxloom.llm.tasks import per_worker, slices, strings_of
 
 # From the least to the most binding.
 TERMS = ("permissive", "copyleft", "restricted")
@@ -60,7 +60,7 @@ def scan_licenses(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            matches = [matcher().find(text) for text in batch["text"].to_pylist()]
+            matches = [matcher().find(text) for text in strings_of(batch["text"])]
             yield pa.record_batch([batch["doc_id"], matches], _SCANNED)
 
     texts = docs.select(document_id(), whole_text().alias("text"))

@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 from fluxloom.llm.banded import within_edits
 from fluxloom.llm.corpus import DOCUMENT_KEY, attach, document_key, unpack, whole_text
 from fluxloom.llm.order_minhash import Similarity, count_shared, label_occurrences, word_hashes
-from fluxloom.llm.tasks import offsets_of, slices
+from fluxloom.llm.tasks import offsets_of, slices, strings_of
 from fluxloom.llm.tiles import Tile, deal_tiles, map_tiles, with_components
 from fluxloom.operators.joins import lookup
 from fluxloom.workspace import materialize_as_table
@@ -195,7 +195,7 @@ def _loners(words: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        texts = [word_hashes(text) for text in batch["text"].to_pylist()]
+        texts = [word_hashes(text) for text in strings_of(batch["text"])]
         signatures = np.concatenate([similarity.sketch(words) for words in texts])
         bounds = offsets_of([similarity.n_signatures] * len(texts))
         yield pa.record_batch(
@@ -210,7 +210,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
 
 def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        packed = [word_hashes(text).tobytes() for text in batch["text"].to_pylist()]
+        packed = [word_hashes(text).tobytes() for text in strings_of(batch["text"])]
         yield pa.record_batch({"node": batch["node"], "words": packed})
 
 

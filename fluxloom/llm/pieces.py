@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from fluxloom.llm.corpus import document_id, whole_text
 from fluxloom.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, Piece, PieceModel, parse_model
-from fluxloom.llm.tasks import Memo, offsets_of, per_worker, slices
+from fluxloom.llm.tasks import Memo, offsets_of, per_worker, slices, strings_of
 
 SPACE = "▁"
 
@@ -46,7 +46,7 @@ def encode_documents(docs: DataFrame, model_path: str, decode: bool = False) ->
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            encoded = [codec().encode(text) for text in batch["text"].to_pylist()]
+            encoded = [codec().encode(text) for text in strings_of(batch["text"])]
             offsets = offsets_of([len(ids) for ids in encoded])
             columns = {
                 "doc_id": batch["doc_id"],

@@ -1,9 +1,9 @@
 """Removing long repeated substrings, by merging Burrows-Wheeler transforms of shards.
 
 One merged index of a whole corpus would not fit in a task, and need not: only equal windows must
-meet. Texts are therefore cut into overlapping *pieces* by their content. All windows of a piece
-have the same minimiser, and so share a *core* of bytes from there on; equal windows have equal
-cores. The core decides the bucket. Map tasks transform their pieces, a shard for each bucket, and
+meet. Texts are therefore cut into overlapping *pieces* by their content. A window's *core* is some
+bytes from its minimiser on, so equal windows have equal cores. The windows of a piece share their
+core, which decides the bucket. Map tasks transform their pieces, a shard for each bucket, and
 shuffle the transforms. Each bucket's shards are then merged, which yields the repeated intervals.
 
 Three things keep this small without losing a repeat. A core that occurs once is left out. Equal
@@ -13,7 +13,6 @@ these are cut again with longer cores, down to single windows if need be.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -173,20 +172,13 @@ def _cut_texts(
     batches: Iterator[pa.RecordBatch], width: int, max_windows: int
 ) -> Iterator[pa.RecordBatch]:
     """A row for each piece: its place, and hashes of its ``core`` and of its whole ``body``."""
-    core_length = width - max_windows + 1
     for batch in slices(batches, "text"):
         found = [
-            (
-                owner,
-                xxh3_64_intdigest(text[core : core + core_length]),
-                xxh3_64_intdigest(text[start:end], seed=1),
-                start,
-                end - start,
-            )
+            (owner, xxh3_64_intdigest(core), xxh3_64_intdigest(text[start:end], 1), start, end)
             for owner, text in enumerate(batch["text"].to_pylist())
             for start, end, core in cut_text(text, width, max_windows)
         ]
-        owners, cores, bodies, starts, lengths = np.array(found, np.uint64).reshape(-1, 5).T
+        owners, cores, bodies, starts, ends = np.array(found, np.uint64).reshape(-1, 5).T
         yield pa.record_batch(
             {
                 "id": batch["id"].take(owners),
@@ -194,13 +186,30 @@ def _cut_texts(
                 "core": cores.astype(np.int64),
                 "body": bodies.astype(np.int64),
                 "start": starts.astype(np.int32),
-                "length": lengths.astype(np.int32),
+                "length": (ends - starts).astype(np.int32),
             }
         )
 
 
-def cut_text(text: bytes, width: int, max_windows: int) -> Iterator[tuple[int, int, int]]:
-    """The start, the end and the minimiser of each piece. Every window lies in exactly one.
+def cut_text(text: bytes, width: int, max_windows: int) -> Iterator[tuple[int, int, bytes]]:
+    """The start, the end and the core of each piece. Every window lies in exactly one.
+
+    In periodic text the minimiser moves on while the core stays the same. Such runs are joined,
+    all but the first, so that a core that repeats still has more than one piece.
+    """
+    start, end, core, core_before = 0, 0, b"", b""
+    for first, after, at in _minimiser_runs(text, width, max_windows):
+        next_core = text[at : at + width - max_windows + 1]
+        if core and not (core_before == core == next_core and after - start <= max_windows):
+            yield start, end, core
+            start, core_before = first, core
+        end, core = after - 1 + width, next_core
+    if core:
+        yield start, end, core
+
+
+def _minimiser_runs(text: bytes, width: int, max_windows: int) -> Iterator[tuple[int, int, int]]:
+    """The first window of each run with one minimiser, the window after it, and that minimiser.
 
     A window's minimiser is that of its first ``max_windows`` positions at which the next bytes
     have the lowest hash; the leftmost among equals. It depends on nothing outside the window.
@@ -219,8 +228,8 @@ def cut_text(text: bytes, width: int, max_windows: int) -> Iterator[tuple[int, i
             lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
         firsts = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
         minimisers = (lowest[firsts] & 0xFFFFFFFF).tolist()
-        for (first, after), core in zip(pairwise([*(base + firsts).tolist(), stop]), minimisers):
-            yield first, after - 1 + width, core
+        bounds = [*(base + firsts).tolist(), stop]
+        yield from zip(bounds, bounds[1:], minimisers)
 
 
 def _transform_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,6 +29,11 @@ def slices(
             yield batch.slice(start, end - start)
 
 
+def strings_of(texts: pa.Array) -> list[str]:
+    """Texts that are not null as strings. Spark lets bytes through that are not UTF-8."""
+    return [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
+
+
 def starts_run(values: pa.Array) -> np.ndarray:
     """Whether each value differs from the one before it. Nulls equal each other."""
     if pa.types.is_struct(values.type):

@@ -36,6 +36,14 @@ def test_no_link_is_lost_at_borders_or_between_tiles(spark, n_dims, cell_rows):
     assert tally(found, "*") == brute_force(rows)
 
 
+def test_a_shorter_reach_misses_links_but_invents_none(spark):
+    vectors = np.random.default_rng(3).normal(size=(300, 3))
+    rows = [(n, vector.tolist(), 1) for n, vector in enumerate(vectors)]
+    found = dedup_embeddings(frame(spark, SCHEMA, rows), cell_rows=15, reach=0).collect()
+    all_links = {vec_id: n_links for vec_id, n_links, *_ in brute_force(rows)}
+    assert {np.sign(all_links[row.vec_id] - row.n_links) for row in found} == {0, 1}
+
+
 def test_the_query_equals_brute_force(spark, small_tables):
     rows = spark.read.parquet(f"{small_tables}/embeddings.parquet").collect()
     assert tally(queries.embedding_dedup(spark, small_tables), "*") == brute_force(rows)

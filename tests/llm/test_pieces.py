@@ -78,6 +78,11 @@ def test_odd_rows_survive_separate_jobs(spark, model_path):
     assert tally(decoded, "*") == wanted
 
 
+def test_a_byte_that_is_not_utf_8_reads_as_in_the_library(spark, model_path, library):
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert encode_documents(docs, model_path).first().ids == library.encode(b"a\xffb")
+
+
 def test_null_ids_and_no_rows(spark, model_path):
     rows = frame(spark, "doc_id long, ids array<int>", [(1, None), (2, [None, 272])])
     assert tally(decode_documents(rows, model_path), "*") == Counter([(1, ""), (2, "the")])

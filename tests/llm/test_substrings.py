@@ -62,16 +62,24 @@ def test_a_merge_interleaves_shards_as_one_sort_would(shards):
         assert common == max(n for n in (0, 4, 8, 16, 32) if n <= len(commonprefix(pair)))
 
 
+@settings(max_examples=1000, deadline=None)
 @given(FEW_BYTES, st.integers(1, 12), st.integers(1, 12))
 def test_pieces_hold_each_window_once_and_equal_windows_have_equal_cores(text, width, max_windows):
     max_windows, starts, cores = min(max_windows, width), [], {}
-    for start, end, at in cut_text(text, width, max_windows):
-        core = text[at : at + width - max_windows + 1]
+    for start, end, core in cut_text(text, width, max_windows):
         for window in range(start, end - width + 1):
             starts.append(window)
             assert cores.setdefault(text[window : window + width], core) == core
     assert starts == list(range(len(text) - width + 1))
 
+    n_pieces = Counter(core for _, _, core in cut_text(text, width, max_windows))
+    for window, count in Counter(text[at : at + width] for at in starts).items():
+        assert count == 1 or n_pieces[cores[window]] > 1
+
+
+def test_periodic_text_is_cut_into_few_pieces():
+    assert len(list(cut_text(b"z" * 200_000, 400, 256))) < 800
+
 
 @pytest.mark.parametrize("width, max_core_bytes", [(1, 10**6), (7, 10**6), (40, 10**6), (40, 200)])
 def test_spans_equal_brute_force_also_when_cores_are_crowded(spark, width, max_core_bytes):
