@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever these are called.
+
+Every stage handles texts of any length whole, accepts null ids, and turns no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,11 @@ from fluxloom.workspace import new_folder, scratch_tables
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, empty and repetitive documents, and all those of blocked sources."""
+    """Drop short, empty and repetitive documents, and all those of blocked sources.
+
+    A null text is empty and a null source is never blocked. A document exactly on a limit stays,
+    and repeated rows stay or go together.
+    """
     return quality.keep_good_documents(docs)
 
 
@@ -23,6 +29,7 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Cut the lines that ten or more documents share, and count ``n_chars`` anew.
 
     Every row stays. Those that lose all their lines are copies of each other for the next stage.
+    A null text stays null, and rows equal in id and text count as one document.
     """
     packed = docs.select("doc_id", "text", F.struct("*").alias("original"))
     cut = F.col("original").withField("text", F.col("text"))
@@ -32,17 +39,27 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of exact and near copies."""
+    """Keep the document with the smallest id of each class of exact and near copies.
+
+    Null and empty texts form one class. Of repeated rows one stays, and a null id loses to any.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document comes out from zero to three times."""
+    """Bring the sources to their weights: a document comes out from zero to three times.
+
+    A null source is a source of its own, and a null or empty text has no weight in the budget.
+    Repeated rows are taken equally often.
+    """
     return mixing.plan_mix(docs, mixing.cycled_weights(SOURCE_WEIGHTS)).select(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ``ids`` of each row, with digests of them and of what they decode to."""
+    """The SentencePiece ``ids`` of each row, with digests of them and of what they decode to.
+
+    A null or empty text has no ids, each repeat of a row is encoded, and other columns are dropped.
+    """
     encoded = pieces.encode_documents(docs, tokenizer_file(PIECE_MODEL), decode=True)
     return piece_digests(encoded, "ids")
 
