@@ -13,6 +13,8 @@ from fluxloom.sources import filesystem
 WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENT_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def document_id() -> Column:
     """``doc_id`` as a long."""
@@ -32,6 +34,17 @@ def document_key() -> Column:
     return F.struct(document_id(), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def texts_by(docs: DataFrame, *columns: Column) -> DataFrame:
+    """``columns`` and the whole ``text`` as bytes, ready to be passed to Python.
+
+    Arrow's default batches of 10,000 rows are tens of megabytes of text, held twice in the JVM and
+    twice in the worker. So unless the session has chosen a limit in bytes, this sets a small one.
+    """
+    if docs.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        docs.sparkSession.conf.set(_BATCH_LIMIT, "4m")
+    return docs.select(*columns, whole_text().cast("binary").alias("text"))
+
+
 def attach(rows: DataFrame, key: Column, table: DataFrame, how: str = "left") -> DataFrame:
     """Join ``rows``, packed in the struct ``row``, to a ``table`` with one row per ``key``.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fluxloom.llm.corpus import document_id, whole_text
+from fluxloom.llm.corpus import document_id, texts_by
 from fluxloom.llm.license_templates import TEMPLATES, Template
 from fluxloom.llm.patience import Pair, align
 from fluxloom.llm.tasks import per_worker, slices, strings_of
@@ -63,7 +63,7 @@ def scan_licenses(
             matches = [matcher().find(text) for text in strings_of(batch["text"])]
             yield pa.record_batch([batch["doc_id"], matches], _SCANNED)
 
-    texts = docs.select(document_id(), whole_text().alias("text"))
+    texts = texts_by(docs, document_id())
     first_of = [F.array_position("matches.terms", terms).cast("int") - 1 for terms in TERMS]
     binding = F.coalesce(*(F.get("matches", index) for index in (*reversed(first_of), 0)))
     return texts.mapInArrow(scan, from_arrow_schema(_SCANNED)).select(

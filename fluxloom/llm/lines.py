@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluxloom.llm.corpus import DOCUMENT_KEY, attach, document_key, let, unpack, whole_text
+from fluxloom.llm.corpus import DOCUMENT_KEY, attach, document_key, let, texts_by, unpack
 from fluxloom.llm.tasks import slices, starts_run
 from fluxloom.workspace import materialize_as_table
 
@@ -49,7 +49,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fa
     """
     if min_documents < 1:
         raise ValueError("min_documents must be at least 1")
-    texts = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("text"))
+    texts = texts_by(docs, document_key().alias("key"))
     # Range bounds come from a pass of their own, which should not hash the texts again.
     occurrences = materialize_as_table(
         texts.mapInArrow(_hash_lines, _OCCURRENCES).withColumn("salt", F.spark_partition_id())

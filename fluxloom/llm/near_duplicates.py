@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fluxloom.llm.banded import within_edits
-from fluxloom.llm.corpus import DOCUMENT_KEY, attach, document_key, unpack, whole_text
+from fluxloom.llm.corpus import DOCUMENT_KEY, attach, document_key, texts_by, unpack
 from fluxloom.llm.order_minhash import Similarity, count_shared, label_occurrences, word_hashes
 from fluxloom.llm.tasks import offsets_of, slices, strings_of
 from fluxloom.llm.tiles import Tile, deal_tiles, map_tiles, with_components
@@ -70,7 +70,7 @@ def drop_near_duplicates(
 
 def _classes(docs: DataFrame, similarity: Similarity, block_words: int) -> DataFrame:
     """For each row: its ``rank``, the lowest rank in its class as ``head``, and ``class_size``."""
-    texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
+    texts = texts_by(docs, document_key().alias("key"))
     rank = "struct(isnull(key.doc_id) AS no_id, key, monotonically_increasing_id() AS row) AS rank"
     sketched = materialize_as_table(
         texts.mapInArrow(

@@ -20,14 +20,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fluxloom.llm.corpus import document_id, whole_text
+from fluxloom.llm.corpus import document_id, texts_by
 from fluxloom.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, Piece, PieceModel, parse_model
 from fluxloom.llm.tasks import Memo, offsets_of, per_worker, slices, strings_of
 
 SPACE = "▁"
 
-_REMEMBERED_WORDS = 650_000
+_REMEMBERED_WORDS = 500_000
 _REMEMBERED_PAIRS = 600_000
+_MARKS = rb"\n.,"
 _NO_TOKEN = -1
 _NO_MERGE = float("-inf")
 # Python reads each byte that is not UTF-8 as one of these; SentencePiece reads it as U+FFFD.
@@ -57,7 +58,7 @@ def encode_documents(docs: DataFrame, model_path: str, decode: bool = False) ->
             yield pa.record_batch(columns)
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if decode else "")
-    return docs.select(document_id(), whole_text().alias("text")).mapInArrow(encode_batches, schema)
+    return texts_by(docs, document_id()).mapInArrow(encode_batches, schema)
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -111,18 +112,20 @@ class PieceCodec:
                 self._shorter[token] = reachable.get(text[:length], self._shorter[token])
         self._automaton.make_automaton()
 
-        # Where no piece reaches over the start of a word, words can be encoded one by one.
-        spans_words = any(SPACE in text.lstrip(SPACE) for text in self._scores)
-        self._word = re.compile("(?s).+" if spans_words else f"{SPACE}*[^{SPACE}]*")
+        self._word = _word_pattern([text.replace(SPACE, " ").encode() for text in self._scores])
+        self._id_type = np.min_scalar_type(len(model.pieces))
         self._word_ids = Memo(self._encode_word, _REMEMBERED_WORDS)
-        self._compatible = Memo(self._stay_apart, _REMEMBERED_PAIRS)
+        # For each token, whether the tokens tried so far may follow it.
+        self._may_follow: list[dict[int, bool]] = [{} for _ in model.pieces]
+        self._n_pairs = 0
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
         if text and self._model.dummy_prefix:
-            text = SPACE + text
-        words = self._word.findall(text.replace(" ", SPACE))
-        return np.frombuffer(b"".join(map(self._word_ids.__getitem__, words)), np.int32)
+            text = " " + text
+        words = self._word.findall(text.replace(SPACE, " ").encode())
+        packed = b"".join(map(self._word_ids.__getitem__, words))
+        return np.frombuffer(packed, self._id_type).astype(np.int32)
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of some ids. Control ids read as nothing, and bytes that are not UTF-8 as �."""
@@ -137,15 +140,16 @@ class PieceCodec:
             text = text[1:]
         return _BAD_BYTE.sub("�", text)
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_word(self, spelled: bytes) -> bytes:
         """Packed ids. A character that is no piece becomes its bytes; nothing merges over it."""
+        word = spelled.decode().replace(" ", SPACE)
         longest = [_NO_TOKEN] * len(word)
         for end, token in self._automaton.iter(word[::-1]):
             if longest[~end] == _NO_TOKEN:
                 longest[~end] = token
         longest.append(_NO_TOKEN)
 
-        ids, start = array("i"), 0
+        ids, start = array(self._id_type.char), 0
         while start < len(word):
             end = longest.index(_NO_TOKEN, start)
             ids.extend(self._backtrack(longest[start : end + 1]))
@@ -156,7 +160,7 @@ class PieceCodec:
 
     def _backtrack(self, longest: list[int]) -> list[int]:
         """The tokens of a stretch, given the longest token at each position and none at its end."""
-        lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
+        lengths, shorter, may_follow = self._lengths, self._shorter, self._may_follow
         goal = len(longest) - 1
         failed = bytearray(goal // 8 + 1)
         tokens, position, token = [], 0, longest[0]
@@ -167,16 +171,25 @@ class PieceCodec:
                 position, token = position - lengths[previous], shorter[previous]
                 continue
             end = position + lengths[token]
-            if failed[end >> 3] >> (end & 7) & 1 or (tokens and not compatible[tokens[-1], token]):
-                token = shorter[token]
-            else:
+            fits = not failed[end >> 3] >> (end & 7) & 1
+            if fits and tokens and (fits := may_follow[tokens[-1]].get(token)) is None:
+                fits = self._stay_apart(tokens[-1], token)
+            if fits:
                 tokens.append(token)
                 position, token = end, longest[end]
+            else:
+                token = shorter[token]
         return tokens
 
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
-        left, right = self._texts[pair[0]], self._texts[pair[1]]
-        return self._merge(left + right) == [left, right]
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether two tokens come out unchanged when merged again. The answer is remembered."""
+        self._n_pairs += 1
+        if self._n_pairs % _REMEMBERED_PAIRS == 0:
+            for known in self._may_follow:
+                known.clear()
+        pair = [self._texts[left], self._texts[right]]
+        self._may_follow[left][right] = apart = self._merge("".join(pair)) == pair
+        return apart
 
     def _merge(self, text: str) -> list[str]:
         """Merge a short text from its characters: best score first, leftmost among equals."""
@@ -197,6 +210,17 @@ class PieceCodec:
         return b"" if piece.kind == CONTROL else piece.text.replace(SPACE, " ").encode()
 
 
+def _word_pattern(pieces: list[bytes]) -> re.Pattern[bytes]:
+    """Cuts a text before spaces and marks where no piece reaches over, so parts encode alone."""
+    if any(b" " in piece.lstrip(b" ") for piece in pieces):
+        return re.compile(rb"(?s).+")
+    before_mark = re.compile(rb"(?s).(?=[%b])" % _MARKS)
+    joining = {b" ", *(byte for piece in pieces for byte in before_mark.findall(piece))}
+    plain = rb"[^ %b]*+" % _MARKS
+    joined_mark = rb"(?<=[%b])[%b]" % (re.escape(b"".join(sorted(joining))), _MARKS)
+    return re.compile(rb"(?: ++|[^ ])%b(?:%b%b)*" % (plain, joined_mark, plain))
+
+
 def _shared_codec(rows: DataFrame, model_path: str) -> Callable[[], PieceCodec]:
     content = Path(model_path).read_bytes()
     # A model that cannot be used should fail here, not in every task.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from fluxloom.llm import bwt
-from fluxloom.llm.corpus import attach, document_key, let, unpack, whole_text
+from fluxloom.llm.corpus import attach, document_key, let, texts_by, unpack
 from fluxloom.llm.tasks import slices, sorted_groups, starts_run
 from fluxloom.operators.joins import lookup
 from fluxloom.workspace import materialize_as_table
@@ -72,11 +72,7 @@ def repeated_spans(
     """``key`` and ``spans`` of the documents that have any. See ``remove_repeats``."""
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    texts = docs.select(
-        document_key().alias("id"),
-        whole_text().cast("binary").alias("text"),
-        F.lit(1).cast("long").alias("copies"),
-    )
+    texts = texts_by(docs, document_key().alias("id"), F.expr("1L AS copies"))
     # Longer pieces overlap less, but have shorter cores, which more texts share by chance.
     max_windows = max(min_bytes * 16 // 25, 1)
     windows = _repeated_windows(texts, min_bytes, max_windows, max_core_bytes)

@@ -30,8 +30,8 @@ def slices(
 
 
 def strings_of(texts: pa.Array) -> list[str]:
-    """Texts that are not null as strings. Spark lets bytes through that are not UTF-8."""
-    return [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
+    """Texts as strings. Spark lets bytes through that are not UTF-8; they become U+FFFD."""
+    return [text.decode(errors="replace") for text in texts.to_pylist()]
 
 
 def starts_run(values: pa.Array) -> np.ndarray:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fluxloom.llm.corpus import document_id, empty_folder, whole_text
+from fluxloom.llm.corpus import document_id, empty_folder, texts_by
 from fluxloom.llm.huffman import LONGEST_CODE, HuffmanCode, code_lengths
 from fluxloom.llm.tasks import new_file, offsets_of, open_file, per_worker, slices
 from fluxloom.llm.word_encoder import TextEncoder, WordEncoder
@@ -79,7 +79,7 @@ def write_token_files(
     uri, id_type = empty_folder(spark, folder), vocabulary.id_type
 
     encoder = per_worker(spark, WordEncoder if by_word else TextEncoder, definition)
-    texts = docs.select(document_id(), whole_text().cast("binary").alias("text"))
+    texts = texts_by(docs, document_id())
     tokenized = materialize_as_table(
         texts.mapInArrow(
             partial(_tokenize, encoder=encoder, end_id=end_id), from_arrow_schema(_TOKENIZED)

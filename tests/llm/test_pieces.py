@@ -33,7 +33,7 @@ def codec(model_path):
 
 
 @settings(max_examples=400, deadline=None)
-@given(text=st.text() | st.text(" ▁\n\tabehint=-.é漢😀", max_size=80))
+@given(text=st.text() | st.text(" ▁\n\tabehint=-.,)”é漢😀", max_size=80))
 def test_any_text_gets_the_library_s_ids(codec, library, text):
     assert codec.encode(text).tolist() == library.encode(text)
 
