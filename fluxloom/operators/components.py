@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluxloom.operators.joins import Lookup, lookup
-from fluxloom.workspace import materialize_as_table
+from fluxloom.workspace import materialize_narrow
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def _simplify(edges: DataFrame) -> DataFrame:
     a dozen the planner would spend minutes multiplying.
     """
     proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize_as_table(proper.distinct())
+    return materialize_narrow(proper.distinct())
 
 
 def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from fluxloom.functions.times import bin_index
 from fluxloom.operators.axis import Axis
-from fluxloom.workspace import materialize_and_measure
+from fluxloom.workspace import in_few_files, materialize_and_measure
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
@@ -23,7 +23,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         row_bytes = _bytes(F.struct(*table.columns), table.schema)
-        self.rows, self.n_bytes = materialize_and_measure(table, F.sum(row_bytes))
+        self.rows, self.n_bytes = materialize_and_measure(in_few_files(table), F.sum(row_bytes))
 
     @property
     def side(self) -> DataFrame:

@@ -53,6 +53,20 @@ def materialize_as_table(rows: DataFrame, compression: str | None = None) -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """One partition for each core at most, for storing rows that are light to compute.
+
+    Shuffle partitions are sized for the largest table of a job. Keys, counts and links would
+    otherwise be stored as a tiny file for each of them.
+    """
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """``materialize_as_table`` in few files."""
+    return materialize_as_table(in_few_files(rows))
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[None]:
     """Remove, at the end of a ``with`` block, the tables that ``materialize_as_table`` made in it.
