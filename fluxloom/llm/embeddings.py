@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fluxloom.llm.kmeans import fit_centroids, scored_batches, unit_vectors
 from fluxloom.llm.tiles import Tile, deal_tiles, map_tiles, with_components
 from fluxloom.operators.joins import lookup
-from fluxloom.workspace import materialize_as_table
+from fluxloom.workspace import materialize_as_table, materialize_narrow
 
 _KMEANS_PASSES = 3
 _ROUNDING = 1e-7
@@ -65,7 +65,7 @@ def dedup_embeddings(
     counts = linked.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
     counted = lookup(nodes.select("node", "key", "copies", "first_id"), counts, ["node"])
     grouped = with_components(counted, "node", linked.selectExpr("node AS a", "root AS b"))
-    in_groups = materialize_as_table(grouped.where("copies > 1 OR n_linked > 0"))
+    in_groups = materialize_narrow(grouped.where("copies > 1 OR n_linked > 0"))
     names = in_groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
     verdicts = lookup(in_groups, names, ["component"]).selectExpr(
         "key", "copies - 1 + coalesce(n_linked, 0) AS n_links", "component_id"

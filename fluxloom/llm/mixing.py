@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fluxloom.llm.corpus import WORD, attach, document_id, document_key, unpack, whole_text
 from fluxloom.operators.joins import lookup
 from fluxloom.operators.ordering import with_position
-from fluxloom.workspace import materialize_as_table
+from fluxloom.workspace import materialize_as_table, materialize_narrow
 
 # Adds ``weight`` to a table with one row for each ``source``.
 Weights = Callable[[DataFrame], DataFrame]
@@ -109,7 +109,7 @@ def plan_mix(
         )
     )
     totals = sizes.groupBy("key.source").agg(F.sum("size").alias("source_size"))
-    sources = materialize_as_table(
+    sources = materialize_narrow(
         weights(totals).select(
             _source_key().alias("key"), "source_size", F.col("weight").cast("double")
         )
@@ -161,7 +161,7 @@ def _find_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     searches = targets.where("wanted > 0").selectExpr("key", "budget", "wanted", "0L AS boundary")
     finished = []
     for shift in range(_HASH_BITS - _BITS_PER_PASS, -1, -_BITS_PER_PASS):
-        boundaries = materialize_as_table(_refine(sizes, searches, shift))
+        boundaries = materialize_narrow(_refine(sizes, searches, shift))
         finished.append(boundaries.where("lowest = highest"))
         searches = boundaries.where("lowest < highest").select(searches.columns)
         if searches.isEmpty():

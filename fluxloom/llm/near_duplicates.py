@@ -30,7 +30,7 @@ from fluxloom.llm.order_minhash import Similarity, count_shared, label_occurrenc
 from fluxloom.llm.tasks import offsets_of, slices, strings_of
 from fluxloom.llm.tiles import Tile, deal_tiles, map_tiles, with_components
 from fluxloom.operators.joins import lookup
-from fluxloom.workspace import materialize_as_table
+from fluxloom.workspace import materialize_as_table, materialize_narrow
 
 _BLOCK_WORDS = 1 << 16
 # What a text weighs in a block besides its words. This bounds the number of short texts in one.
@@ -78,7 +78,7 @@ def _classes(docs: DataFrame, similarity: Similarity, block_words: int) -> DataF
             f"key {DOCUMENT_KEY}, digest binary, n_words long, sketch array<long>",
         ).selectExpr(rank, "digest", "n_words", "sketch")
     )
-    nodes = materialize_as_table(
+    nodes = materialize_narrow(
         sketched.groupBy("digest", "n_words")
         .agg(
             F.min("rank").alias("first"),
@@ -91,12 +91,12 @@ def _classes(docs: DataFrame, similarity: Similarity, block_words: int) -> DataF
     words = _fetch_words(texts, nodes, members)
 
     named = nodes.select("node", "digest", "first", "n_rows")
-    joined = materialize_as_table(
+    joined = materialize_narrow(
         with_components(named, "node", _link_to_hubs(members, words.drop("sketch"), similarity))
     )
     placed = lookup(members, joined.select("node", "component"), ["node"])
     late_links = _link_the_rest(placed, words, similarity, block_words)
-    settled = materialize_as_table(with_components(joined, "component", late_links))
+    settled = materialize_narrow(with_components(joined, "component", late_links))
 
     summaries = settled.groupBy("component").agg(
         F.min("first").alias("head"), F.sum("n_rows").alias("class_size")
@@ -117,11 +117,11 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", "n_words", F.explode("sketch").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     reach = F.sum("size").over(Window.partitionBy("node"))
-    members = materialize_as_table(
+    members = materialize_narrow(
         lookup(entries, sizes, ["bucket"], "inner").withColumn("reach", reach)
     )
     hubs = members.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("hub"))
-    return materialize_as_table(
+    return materialize_narrow(
         lookup(members, hubs, ["bucket"]).select("hub", "node", "n_words").distinct()
     )
 
@@ -130,7 +130,7 @@ def _fetch_words(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> Data
     wanted = nodes.select("node", "first.key").join(members, "node", "left_semi")
     found = lookup(texts, wanted, ["key"], "inner").select("node", "text")
     hashed = found.mapInArrow(_hash_words, "node long, words binary").dropDuplicates(["node"])
-    return materialize_as_table(hashed.join(nodes.select("node", "sketch"), "node"))
+    return materialize_narrow(hashed.join(nodes.select("node", "sketch"), "node"))
 
 
 def _link_to_hubs(members: DataFrame, words: DataFrame, similarity: Similarity) -> DataFrame:
@@ -149,7 +149,7 @@ def _link_the_rest(
 ) -> DataFrame:
     """The links between components that share a bucket."""
     weight = f"n_words + {_TEXT_WEIGHT} AS weight"
-    members = materialize_as_table(
+    members = materialize_narrow(
         members.selectExpr("hub.node AS group", "node", "component", weight)
     )
     contested = (
@@ -163,7 +163,7 @@ def _link_the_rest(
         )
         .where("n_components > 1")
     )
-    rivals = materialize_as_table(lookup(members, contested, ["group"], "inner"))
+    rivals = materialize_narrow(lookup(members, contested, ["group"], "inner"))
     in_crowds = words.drop("sketch").join(rivals.where("crowded"), "node", "left_semi")
     loners = _loners(in_crowds, similarity).withColumn("crowded", F.lit(True))
     hopeful = lookup(rivals, loners, ["node", "crowded"], "left_anti").selectExpr(

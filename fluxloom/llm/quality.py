@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fluxloom.llm.corpus import WORD, attach, document_key, let, unpack, whole_text
 from fluxloom.operators.joins import lookup
-from fluxloom.workspace import materialize_as_table
+from fluxloom.workspace import materialize_as_table, materialize_narrow
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
@@ -113,7 +113,7 @@ def host_rates(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     Both rates must be over the limit, so that bad company alone never blocks a host.
     """
     failures = rules.failures()
-    counts = materialize_as_table(
+    counts = materialize_narrow(
         measured.where("host IS NOT NULL")
         .groupBy("host")
         .agg(

@@ -25,7 +25,7 @@ from fluxloom.llm import bwt
 from fluxloom.llm.corpus import attach, document_key, let, texts_by, unpack
 from fluxloom.llm.tasks import slices, sorted_groups, starts_run
 from fluxloom.operators.joins import lookup
-from fluxloom.workspace import materialize_as_table
+from fluxloom.workspace import materialize_as_table, materialize_narrow
 
 # Buckets this small are merged within the processor's cache.
 _BUCKET_BYTES = 48 << 10
@@ -96,7 +96,7 @@ def _repeated_windows(
         )
     )
     shared = cuts.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1").select("core")
-    places = materialize_as_table(
+    places = materialize_narrow(
         lookup(cuts, shared, ["core"], "left_semi")
         .groupBy("id", "start", "length", "core", "body")
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
@@ -111,7 +111,7 @@ def _repeated_windows(
         fewer = -(-max_windows // _RECUT_FACTOR)
         runs = runs.unionByName(_repeated_windows(crowded, width, fewer, max_core_bytes))
 
-    of_pieces = runs.select("id.*", "first", "last")
+    of_pieces = materialize_as_table(runs.select("id.*", "first", "last"))
     return lookup(places, of_pieces, ["core", "body"], "inner").selectExpr(
         "id", "start + first AS first", "start + last AS last"
     )
@@ -119,7 +119,7 @@ def _repeated_windows(
 
 def _fetch_pieces(texts: DataFrame, places: DataFrame, max_core_bytes: int) -> DataFrame:
     """Each distinct piece with its ``text``, its ``copies``, and if its core is ``crowded``."""
-    distinct = materialize_as_table(
+    distinct = materialize_narrow(
         places.groupBy("core", "body", "length").agg(
             F.sum("copies").alias("copies"),
             F.min(F.struct("n_rows", "id", "start")).alias("place"),
