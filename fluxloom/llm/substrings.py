@@ -136,7 +136,8 @@ def _fetch_pieces(texts: DataFrame, places: DataFrame, max_core_bytes: int) -> D
         .groupBy("place.id")
         .agg(F.collect_list(piece).alias("pieces"))
     )
-    found = lookup(texts.select("id", "text"), wanted, ["id"], "inner")
+    # The wanted pieces outgrow a broadcast on all but the smallest corpora.
+    found = texts.select("id", "text").join(wanted.hint("merge"), "id")
     # Cut first and explode then, or each piece would copy the whole text.
     with_text = F.transform(
         "pieces", lambda at: at.withField("text", F.substring("text", at.start + 1, at.length))
