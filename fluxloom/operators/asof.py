@@ -1,12 +1,23 @@
 """As-of joins, built from a union and a running window rather than a range condition."""
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluxloom.functions.times import as_timedelta, bin_index, bin_start, ceil_time, floor_time
+from fluxloom.functions.times import (
+    Duration,
+    as_timedelta,
+    bin_index,
+    bin_start,
+    ceil_time,
+    floor_time,
+    interval,
+    next_bin_index,
+)
 from fluxloom.operators.axis import Axis, with_neighbour
+from fluxloom.operators.dedup import keep_first
 
 _CHUNKS_PER_GROUP = 256
 
@@ -87,3 +98,23 @@ def limit_carry(
     fresh = F.expr(f"_earlier IS NULL OR _earlier <= `{event_time}`")
     kept = {name: F.when(fresh, F.col(name)) for name in (event_time, *event_columns)}
     return looked_back.withColumns(kept).drop("_earlier")
+
+
+def nearest_per_step(
+    events: DataFrame, axis: Axis, event_time: str, tolerance: Duration, ties: Sequence[str] = ()
+) -> DataFrame:
+    """Each time on the grid with an event within ``tolerance``, and the nearest event's columns.
+
+    Of equally near events the earlier wins, and then the lowest in the ``ties`` columns. There is
+    one row per time, so a join to it forms no pairs of events.
+    """
+    time, reach = F.col(event_time), interval(tolerance)
+    first, last = next_bin_index("_earliest", axis.step), bin_index("_latest", axis.step)
+    in_reach = (
+        events.withColumns({"_earliest": time - reach, "_latest": time + reach})
+        .where(first <= last)
+        .withColumn("_step", F.explode(F.sequence(first, last)))
+        .select(bin_start("_step", axis.step).alias(axis.time), *events.columns)
+        .withColumn("_distance", F.abs(time - F.col(axis.time)))
+    )
+    return keep_first(in_reach, [axis.time], ["_distance", event_time, *ties]).drop("_distance")

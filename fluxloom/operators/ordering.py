@@ -1,10 +1,12 @@
 """Running aggregates over a whole table in a total order, for rows that lie on no grid.
 
-The rows are cut into blocks by range partitioning, which follows the data: a crowded day or a
-single crowded instant is split like any other stretch of the order.
+The rows are cut into blocks by range partitioning, which follows the data: a crowded key, day or
+single instant is split like any other stretch of the order.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,35 +16,48 @@ from fluxloom.workspace import materialize
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows from 0 in the given order."""
-    counted = _aggregate_earlier_rows(rows, order, {name: F.lit(1).cast("bigint")}, F.sum)
-    return counted.withColumn(name, F.coalesce(name, F.lit(0)))
+    return with_earlier_sum(rows, order, {name: F.lit(1).cast("bigint")})
 
 
-def with_earlier_max(rows: DataFrame, order: Sequence[str], values: dict[str, Column]) -> DataFrame:
-    """Add, for each named expression, its greatest value over all earlier rows; else null."""
-    return _aggregate_earlier_rows(rows, order, values, F.max)
+def with_earlier_max(
+    rows: DataFrame, order: Sequence[str], values: dict[str, Column], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add the greatest value of each expression in earlier rows of equal ``keys``; else null."""
+    return _aggregate_earlier_rows(rows, keys, order, values, F.max)
+
+
+def with_earlier_sum(
+    rows: DataFrame, order: Sequence[str], values: dict[str, Column], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of each expression over the earlier rows of equal ``keys``; else 0."""
+    summed = _aggregate_earlier_rows(rows, keys, order, values, F.sum)
+    return summed.withColumns({name: F.coalesce(name, F.lit(0)) for name in values})
 
 
 def _aggregate_earlier_rows(
     rows: DataFrame,
+    keys: Sequence[str],
     order: Sequence[str],
     values: dict[str, Column],
     aggregate: Callable[[str], Column],
 ) -> DataFrame:
     # Range bounds come from a sample, so the blocks are stored before they are read twice.
     blocks = materialize(
-        rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())
+        rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
     ).withColumns(values)
 
-    # This window has no key, but it sees one row per partition.
-    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # Even without keys, a group of this window has one row per partition at most.
+    earlier_blocks = (
+        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    )
     seeds = (
-        blocks.groupBy("_block")
+        blocks.groupBy("_block", *keys)
         .agg(*(aggregate(name).alias(name) for name in values))
         .withColumns({name: aggregate(name).over(earlier_blocks) for name in values})
+        .where(reduce(or_, map(F.isnotnull, values)))
     )
     earlier_rows = (
-        Window.partitionBy("_block")
+        Window.partitionBy("_block", *keys)
         .orderBy(F.asc_nulls_first("_is_row"), *order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )

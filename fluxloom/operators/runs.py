@@ -45,3 +45,10 @@ def merge_runs(spans: DataFrame, axis: Axis, max_gap: Duration, combine: Combine
     )
     regrouped = local.withColumn("_group", F.when(finished, F.col("_group")))
     return merge_per_group(regrouped).drop("_group")
+
+
+def consecutive_runs(rows: DataFrame, axis: Axis) -> DataFrame:
+    """The keys, ``start_time`` and ``end_time`` of each longest run of rows one step apart."""
+    time = F.col(axis.time)
+    steps = rows.select(*axis.keys, time.alias("start_time"), time.alias("end_time"))
+    return merge_runs(steps, axis, axis.step, {})

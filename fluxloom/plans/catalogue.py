@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluxloom.functions.classes import class_letter, severity
-from fluxloom.functions.times import Duration, bin_index, bin_start, interval, next_bin_index
+from fluxloom.functions.times import Duration, bin_index
+from fluxloom.operators.asof import nearest_per_step
 from fluxloom.operators.axis import Axis
 from fluxloom.operators.dedup import keep_first
 from fluxloom.operators.joins import lookup
@@ -70,19 +71,9 @@ def match_reports(
     Ties go to the earlier time, then the lowest file name and line number. Reports give whole
     minutes, so the best match is worked out once per minute and no pairs of events are formed.
     """
-    peak, reach = F.col("csv_datetime"), interval(tolerance)
-    in_reach = (
-        export_events.withColumnsRenamed({"datetime": "csv_datetime", "class": "csv_class"})
-        .withColumns({"_earliest": peak - reach, "_latest": peak + reach})
-        .withColumns(
-            {"_first": next_bin_index("_earliest", "1min"), "_last": bin_index("_latest", "1min")}
-        )
-        .where("_first <= _last")
-        .withColumn("_minute", F.explode(F.sequence("_first", "_last")))
-        .select(bin_start("_minute", "1min").alias("datetime"), peak, "src", "ord", "csv_class")
-        .withColumn("_distance", F.abs(peak - F.col("datetime")))
-    )
-    nearest = keep_first(in_reach, ["datetime"], ["_distance", "csv_datetime", "src", "ord"])
+    peak = "csv_datetime"
+    exported = export_events.selectExpr(f"datetime AS {peak}", "class AS csv_class", "src", "ord")
+    nearest = nearest_per_step(exported, Axis(time="datetime"), peak, tolerance, ["src", "ord"])
     matched = lookup(report_events, nearest.select("datetime", peak, "csv_class"), ["datetime"])
     same_letter = class_letter(F.col("class")) == class_letter(F.col("csv_class"))
     return matched.select(
