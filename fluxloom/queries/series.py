@@ -7,6 +7,7 @@ from fluxloom.functions.flux import finite_or_null
 from fluxloom.jobs import compaction
 from fluxloom.jobs.clean_series import build_from_samples
 from fluxloom.plans import background, selection, series
+from fluxloom.plans.fill_errors import fill_errors
 from fluxloom.plans.series import PER_SENSOR
 from fluxloom.queries.archive import RUN_DATE, Archive
 from fluxloom.sources.tables import table_path
@@ -44,6 +45,11 @@ def series_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return series.gaps(series.minute_means(Archive(spark, tables).samples()))
 
 
+def gap_fill_error(spark: SparkSession, tables: str) -> DataFrame:
+    """Hide observed minutes and fill them again, to see how far into a gap filling is sound."""
+    return fill_errors(series.minute_means(Archive(spark, tables).samples()))
+
+
 def flux_rollups(spark: SparkSession, tables: str) -> DataFrame:
     """Summarize each sensor by five minutes, hour and day, for browsing long spans."""
     return series.rollups(Archive(spark, tables).samples())
