@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fluxloom.operators.correlation import column_correlations
-from fluxloom.plans import feature_profiles, label_checks
+from fluxloom.plans import feature_profiles, label_checks, label_history
 from fluxloom.plans.training import HOUR_AHEAD, training_table, with_complete_features
 from fluxloom.queries.archive import Archive
 from fluxloom.workspace import materialize
@@ -23,6 +23,12 @@ def label_audit(spark: SparkSession, tables: str) -> DataFrame:
     return label_checks.compare_with_strict(training_table(series, events), events)
 
 
+def label_settling(spark: SparkSession, tables: str) -> DataFrame:
+    """Replay late records and revisions, to show when each minute's label stopped changing."""
+    archive = Archive(spark, tables)
+    return label_history.label_settling(archive.series().select("time"), archive.records())
+
+
 def monthly_label_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Show the balance of labels month by month."""
     return label_checks.monthly_balance(Archive(spark, tables).training_table())
