@@ -19,9 +19,11 @@ class Dataset(Enum):
 
     TRAINING_TABLE = "processed/training_table"
     SENSOR_TRAINING_TABLE = "processed/sensor_training_table"
+    MEASURED_FLARES = "processed/measured_flares"
     QUERY_RESULTS = "results"
 
     SKIPPED_FILES = "quarantine/sensor_files"
+    UNREADABLE_FILES = "quarantine/unreadable_files"
     UNUSABLE_EXPORTS = "quarantine/exports"
     REJECTED_LINES = "quarantine/catalogue_lines"
     REJECTED_REPORT_LINES = "quarantine/report_lines"

@@ -21,13 +21,9 @@ MAX_DECAY = "180min"
 SECONDS_PER_MINUTE = 60
 
 
-def detect_flares(minutes: DataFrame, axis: Axis = PER_SENSOR) -> DataFrame:
-    """Find flares in minute means: runs of consecutive minutes that rise strictly and enough.
-
-    A flare ends at the first later minute at or below half way between its start and its peak;
-    ``end_time`` is null if there is none within ``MAX_DECAY``.
-    """
-    means = materialize(above_floor(minutes).select(*axis.keys, axis.time, "flux"))
+def find_rises(minutes: DataFrame, axis: Axis = PER_SENSOR) -> DataFrame:
+    """The time and flux at the start and the peak of each rise that is long and steep enough."""
+    means = above_floor(minutes).select(*axis.keys, axis.time, "flux")
     one_step = interval(axis.step)
     chunks = Chunks(axis, before=1)
     just_before = F.max("flux").over(chunks.window.rangeBetween(-1, -1))
@@ -37,13 +33,23 @@ def detect_flares(minutes: DataFrame, axis: Axis = PER_SENSOR) -> DataFrame:
         .withColumns({"start_time": F.col(axis.time), "end_time": F.col(axis.time)})
         .withColumnRenamed("flux", "peak_flux")
     )
-    rises = materialize(
+    return (
         merge_runs(rising_minutes, axis, axis.step, {"start_flux": F.min, "peak_flux": F.max})
         .withColumn("start_time", F.col("start_time") - one_step)
         .withColumnRenamed("end_time", "peak_time")
         .where(F.col("peak_time") >= F.col("start_time") + one_step * (MIN_RISE_MINUTES - 1))
         .where(F.col("peak_flux") >= MIN_RISE_FACTOR * F.col("start_flux"))
     )
+
+
+def detect_flares(minutes: DataFrame, axis: Axis = PER_SENSOR) -> DataFrame:
+    """Find flares in minute means: runs of consecutive minutes that rise strictly and enough.
+
+    A flare ends at the first later minute at or below half way between its start and its peak;
+    ``end_time`` is null if there is none within ``MAX_DECAY``.
+    """
+    means = materialize(above_floor(minutes).select(*axis.keys, axis.time, "flux"))
+    rises = materialize(find_rises(means, axis))
     ends = (
         join_nearby(rises, means, axis, "peak_time", range(1, axis.steps(MAX_DECAY) + 1))
         .where("flux <= (start_flux + peak_flux) / 2")

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fluxloom.jobs.audits import list_measured_flares
 from fluxloom.plans import flare_signals
 from fluxloom.plans.series import PER_SENSOR, minute_means
 from fluxloom.queries.archive import Archive
+from fluxloom.workspace import new_folder
 
 
 def detect_flares(spark: SparkSession, tables: str) -> DataFrame:
@@ -12,6 +14,13 @@ def detect_flares(spark: SparkSession, tables: str) -> DataFrame:
     return flare_signals.detect_flares(minute_means(Archive(spark, tables).samples(), PER_SENSOR))
 
 
+def catalogue_completeness(spark: SparkSession, tables: str) -> DataFrame:
+    """Unite the detections of all sensors, and show which of these flares the catalogue misses."""
+    archive, root = Archive(spark, tables), new_folder(spark, "project")
+    report = list_measured_flares(archive.samples(), archive.catalogue(), root)
+    return spark.read.parquet(report.output)
+
+
 def flare_peak_check(spark: SparkSession, tables: str) -> DataFrame:
     """Check each flare record's class against the flux measured around its peak."""
     archive = Archive(spark, tables)

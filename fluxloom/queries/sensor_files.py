@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxloom import schemas
-from fluxloom.jobs import clean_series, fetch
+from fluxloom.jobs import audits, clean_series, fetch
 from fluxloom.jobs.layout import Dataset
 from fluxloom.plans.selection import FIRST_SAMPLE_DATE, select_files
 from fluxloom.queries.archive import RUN_DATE, Archive
@@ -28,6 +28,12 @@ def sensor_file_audit(spark: SparkSession, tables: str) -> DataFrame:
     return unpack(files).drop("detail", "samples")
 
 
+def sensor_file_refetch_list(spark: SparkSession, tables: str) -> DataFrame:
+    """List the unreadable files, what is wrong with each, and the minutes that no other has."""
+    files, root = Archive(spark, tables).sensor_files(), new_folder(spark, "project")
+    return spark.read.parquet(audits.list_unreadable_files(files, root).output)
+
+
 def ingest_sensor_files(spark: SparkSession, tables: str) -> DataFrame:
     """Unpack a folder of all sensor files into samples, one per file and time."""
     files, root = Archive(spark, tables).sensor_files(), new_folder(spark, "project")

@@ -7,6 +7,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+# The first bytes of a classic file, and of the 64-bit offset, 64-bit data and NetCDF-4 formats.
+CLASSIC_MAGIC = b"CDF\x01"
+OTHER_MAGICS = (b"CDF\x02", b"CDF\x05", b"\x89HDF")
+
 # The value types of the classic format, by their code.
 _TYPES = {1: ">i1", 2: "S1", 3: ">i2", 4: ">i4", 5: ">f4", 6: ">f8"}
 _MICROS_PER_UNIT = {"seconds": 1_000_000, "milliseconds": 1_000}
@@ -60,7 +64,7 @@ class _Header:
     """A cursor over the header of a classic file. Reading past the end of the bytes raises."""
 
     def __init__(self, payload: bytes):
-        if not payload.startswith(b"CDF\x01"):
+        if not payload.startswith(CLASSIC_MAGIC):
             raise ValueError("not a classic NetCDF file")
         self._payload, self._position = payload, 4
 
