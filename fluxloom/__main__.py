@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from fluxloom import queries
 from fluxloom.jobs import catalogue, clean_series, compaction, fetch, full_run, training_table
+from fluxloom.jobs.importing import import_table
 from fluxloom.jobs.layout import Dataset
 from fluxloom.jobs.report import Report, log
 from fluxloom.plans.records import Extract
@@ -67,6 +68,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> list[Report]:
             return [clean_series.build_from_files(spark, root, _DECODERS[options.decoder])]
         case "catalogue":
             return [catalogue.build_catalogue(spark, root, options.verbose, options.date_mode)]
+        case "import-table":
+            return [import_table(spark, options.path, root)]
         case "query":
             output = f"{Dataset.QUERY_RESULTS.under(root)}/{options.name}"
             n_rows = write_parquet(queries.by_name()[options.name](spark, options.tables), output)
@@ -135,6 +138,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--verbose", action="store_true", help="list the skipped lines")
         command.add_argument("--date-mode", choices=get_args(DateMode), default="day_of_year")
 
+    imported = job("import-table", "take over a clean series or a catalogue from another tool")
+    imported.add_argument("path", help="a Parquet file or folder")
+
     table = job("training-table", "build features and labels from the series and the catalogue")
     for command in (table, run):
         command.add_argument("--windows", nargs="+", default=HOUR_AHEAD.windows)

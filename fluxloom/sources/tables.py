@@ -18,6 +18,9 @@ ARCHIVE_SCHEMAS = {
     "flare_events": schemas.EVENT_RECORDS,
 }
 
+# Spark reads nanoseconds only under this setting, so such rows must be copied while it holds.
+NANOS_AS_LONGS = {"spark.sql.legacy.parquet.nanosAsLong": "true"}
+
 _MICROS_OF = {"timestamp": "unix_micros({0})", "bigint": "(({0} - pmod({0}, 1000)) div 1000)"}
 
 
@@ -32,16 +35,20 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     except AnalysisException as error:
         if "NANOS" not in str(error):
             raise
-        # Spark reads nanoseconds only under this setting, so the rows are copied while it holds.
-        with temporarily(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
+        with temporarily(spark, NANOS_AS_LONGS):
             stored = materialize_as_table(spark.read.parquet(path))
+    return schemas.check(with_micro_times(stored, schema), schema, path)
+
+
+def with_micro_times(stored: DataFrame, schema: T.StructType) -> DataFrame:
+    """Turn the times of ``schema`` that have a zone or are nanoseconds into zoneless UTC."""
     times = {field.name for field in schema if field.dataType == schemas.TIME}
     for name, kind in stored.dtypes:
         if name in times and kind in _MICROS_OF:
             micros = _MICROS_OF[kind].format(f"`{name}`")
             since_epoch = f"make_dt_interval(0, 0, 0, {micros} * 0.000001)"
             stored = stored.withColumn(name, F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch}"))
-    return schemas.check(stored, schema, path)
+    return stored
 
 
 def table_path(tables: str, name: str) -> str:
