@@ -16,7 +16,7 @@ from fluxloom.functions.times import (
     interval,
     next_bin_index,
 )
-from fluxloom.operators.axis import Axis, with_neighbour
+from fluxloom.operators.axis import Axis, union_in_lanes, with_neighbour
 from fluxloom.operators.dedup import keep_first
 
 _CHUNKS_PER_GROUP = 256
@@ -56,17 +56,17 @@ def asof_join(
     per_chunk = candidates.groupBy("_chunk").agg(nearest("_event").alias("_event"))
     far_end = rows.agg(nearest("_chunk").alias("_chunk"))
     seeds = _hand_on(per_chunk.unionByName(far_end, allowMissingColumns=True), axis, onward)
+    shared = candidates.unionByName(seeds, allowMissingColumns=True)
+    together, lanes = union_in_lanes(rows, shared, axis)
 
     # Nulls sort first: a seed has no time and opens its chunk, and an event precedes its row.
     so_far = (
-        Window.partitionBy("_chunk")
+        Window.partitionBy(*lanes.keys, "_chunk")
         .orderBy(in_order(axis.time), F.asc_nulls_first("_is_row"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        rows.unionByName(candidates, allowMissingColumns=True)
-        .unionByName(seeds, allowMissingColumns=True)
-        .withColumn("_event", F.last("_event", ignorenulls=True).over(so_far))
+        together.withColumn("_event", F.last("_event", ignorenulls=True).over(so_far))
         .where("_is_row")
         .select(*timeline.columns, "_event.*")
     )

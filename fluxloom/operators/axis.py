@@ -4,7 +4,7 @@ A series has at most one row per step, so a chunk's size is bounded by the calen
 samples lie behind it and however they are spread over the keys.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from fluxloom.functions.times import Duration, bin_index, micros
 
 # A chunk is at least this many times as long as its margins, which caps the copied rows at 25%.
 _MIN_CHUNK_TO_MARGIN = 4
+# More lanes make smaller windows, but more copies of the rows that all series share.
+_N_LANES = 8
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,20 @@ class Chunks:
         return rows.where(f"_chunk = _step div {self.width}").drop("_step", "_chunk")
 
 
+def union_in_lanes(rows: DataFrame, shared: DataFrame, axis: Axis) -> tuple[DataFrame, Axis]:
+    """Unite the rows of all series with ``shared`` rows that each of them must see.
+
+    The series are dealt into a few lanes, each with its own copy of the shared rows. So these are
+    not copied per series, nor do all series meet in one window. The returned axis has the lane as
+    its key; a single series needs none.
+    """
+    if axis.keys:
+        rows = rows.withColumn("_lane", F.pmod(F.xxhash64(*axis.keys), F.lit(_N_LANES)))
+        shared = shared.withColumn("_lane", F.expr(f"explode(sequence(0L, {_N_LANES - 1}L))"))
+        axis = replace(axis, keys=("_lane",))
+    return rows.unionByName(shared, allowMissingColumns=True), axis
+
+
 def with_neighbour(rows: DataFrame, axis: Axis, name: str, value: Column, offset: int) -> DataFrame:
     """Add ``value`` as it is ``offset`` rows later in the series (earlier if negative).
 

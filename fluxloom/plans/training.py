@@ -1,6 +1,6 @@
 """The training table: trailing statistics of the log flux, labelled with the flares to come."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from fluxloom.functions.classes import LABELS, severity
 from fluxloom.functions.flux import is_finite
 from fluxloom.functions.times import Duration, ceil_time, interval
 from fluxloom.operators.asof import asof_join, limit_carry
-from fluxloom.operators.axis import Axis, Chunks
+from fluxloom.operators.axis import Axis, Chunks, union_in_lanes
 from fluxloom.operators.rolling import (
     forward_max,
     gather_with_stats,
@@ -108,10 +108,9 @@ def strict_labels(
         .groupBy(last_step_before.alias(axis.time))
         .agg(F.max("severity").alias("_severity"))
     )
-    # All series share the events, so they share the chunks as well.
-    together = rows.unionByName(per_step, allowMissingColumns=True)
-    labelled = forward_max(together, replace(axis, keys=()), "_severity", horizon, LABELS, name)
-    return labelled.where("_severity IS NULL").drop("_severity")
+    together, lanes = union_in_lanes(rows, per_step, axis)
+    labelled = forward_max(together, lanes, "_severity", horizon, LABELS, name)
+    return labelled.where("_severity IS NULL").drop("_severity", *lanes.keys)
 
 
 def training_table(
