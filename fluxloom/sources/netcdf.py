@@ -65,7 +65,8 @@ class _Header:
 
     def __init__(self, payload: bytes):
         if not payload.startswith(CLASSIC_MAGIC):
-            raise ValueError("not a classic NetCDF file")
+            found = f"starts with {payload[:4]!r}" if payload else "has no bytes"
+            raise ValueError(f"not a classic NetCDF file: it {found}")
         self._payload, self._position = payload, 4
 
     def variables(self) -> dict[str, tuple[np.ndarray, dict[str, np.ndarray]]]:
@@ -98,10 +99,16 @@ class _Header:
 
     def _values(self, kind: str) -> np.ndarray:
         count = self._integer()
-        values = np.frombuffer(self._payload, kind, count, self._position)
-        self._position += values.nbytes + -values.nbytes % 4
-        return values
+        start = self._advance(count * np.dtype(kind).itemsize)
+        return np.frombuffer(self._payload, kind, count, start)
 
     def _integer(self) -> int:
-        self._position += 4
-        return struct.unpack_from(">I", self._payload, self._position - 4)[0]
+        return struct.unpack_from(">I", self._payload, self._advance(4))[0]
+
+    def _advance(self, n_bytes: int) -> int:
+        """Move past some bytes and their padding, and return where they start."""
+        start = self._position
+        if start + n_bytes > len(self._payload):
+            raise ValueError(f"the file ends within its header, after {len(self._payload)} bytes")
+        self._position += n_bytes + -n_bytes % 4
+        return start

@@ -26,6 +26,7 @@ def test_unreadable_files_have_a_cause_and_their_lost_minutes(spark, tmp_path):
         ("ignored.NC", at(0), at(9), netcdf_file([120], flux=[1e-6])),
         ("nothing.nc", at(0, 59), at(4, 1), b""),
         ("cut.nc", at(1), at(1), good[:-1]),
+        ("head.nc", at(1), at(2), good[:30]),
         ("hdf.nc", datetime.min, datetime.max, b"\x89HDF\r\n"),
         ("wide.nc", at(0, 2), at(0, 1), b"CDF\x02"),
         ("page.nc", None, at(5), b"<html>"),
@@ -33,10 +34,12 @@ def test_unreadable_files_have_a_cause_and_their_lost_minutes(spark, tmp_path):
     ]
     all_time = (datetime.max - datetime.min) // timedelta(minutes=1) + 1
     listed = unreadable_files(spark, tmp_path, files)
-    assert all(row.detail for row in listed)
+    details = {row.src: row.detail for row in listed}
+    assert all(details.values()) and "ends within its header" in details["head.nc"]
     assert {row.src: (row.n_bytes, row.cause, row.n_listed, row.n_uncovered) for row in listed} == {
         "nothing.nc": (0, "no_bytes", 5, 3),
         "cut.nc": (len(good) - 1, "cut_short", 1, 1),
+        "head.nc": (30, "cut_short", 2, 2),
         "hdf.nc": (6, "unsupported_format", all_time, all_time - 2),
         "wide.nc": (4, "unsupported_format", None, None),
         "page.nc": (6, "not_netcdf", None, None),
