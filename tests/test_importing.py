@@ -14,7 +14,11 @@ from fluxloom.plans.training import HOUR_AHEAD
 from tests.builders import at, by_minute
 
 # Before 1970, in the hour that the session's zone skips, and near the end of nanosecond times.
-TIMES = [datetime(1678, 1, 1, 0, 0, 0, 1), at(150, 0.25), datetime(2261, 12, 31, 23, 59, 59, 999999)]
+TIMES = [
+    datetime(1678, 1, 1, 0, 0, 0, 1),
+    at(150, 0.25),
+    datetime(2261, 12, 31, 23, 59, 59, 999999),
+]
 CLASSES = [" m1.0 ", "X2", ""]
 
 
