@@ -53,6 +53,7 @@ _CODED = "doc_id long, n_ids long, checkpoints binary, bits binary"
 _FRAMES = "part int, file string, offset long, length long, start long, n_ids long"
 _FRAMES_PER_TASK = 64
 _IDS_AT_ONCE = 1 << 16
+_TEXT_BYTES_AT_ONCE = 8 << 20
 
 
 def write_token_files(
@@ -128,8 +129,8 @@ def _tokenize(
     """A row with the packed ``ids`` of each document, and a last one with the task's ``counts``."""
     encode = encoder()
     end, counts = np.array([end_id], encode.id_type).tobytes(), np.zeros(encode.n_ids, np.int64)
-    for batch in slices(batches, "text"):
-        ids = [encode(text) + end for text in batch["text"].to_pylist()]
+    for batch in slices(batches, "text", _TEXT_BYTES_AT_ONCE):
+        ids = [packed + end for packed in encode.encode_all(batch["text"])]
         counts += np.bincount(np.frombuffer(b"".join(ids), encode.id_type), minlength=len(counts))
         yield pa.record_batch([batch["doc_id"], ids, [None] * len(ids)], _TOKENIZED)
     yield pa.record_batch([[None], [None], [counts]], _TOKENIZED)

@@ -1,18 +1,21 @@
-"""Encoding texts with a ``tokenizers`` vocabulary, at one lookup for most words."""
+"""Encoding texts with a ``tokenizers`` vocabulary, which sees most words only once."""
 
 import re
 from array import array
-from string import ascii_lowercase
+from collections.abc import Callable
+from string import ascii_letters, punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fluxloom.llm.tasks import Memo
-
-_REMEMBERED_WORDS = 1_350_000
-_LETTERS = ascii_lowercase + "".join(filter(str.isalpha, map(chr, range(ord("ß"), ord("ÿ") + 1))))
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-_PROBE = f"Is it   a\tTest?\n{_LETTERS}, or {_LETTERS.title()}...".encode()
+_REMEMBERED_BYTES = 48 << 20
+_MAX_CHUNKS = 64
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(ord("À"), ord("ÿ") + 1))))
+_PLAIN_WORD = f"^[{_LETTERS}]+[{re.escape(punctuation)}]*$"
+_STEM = f"^[{_LETTERS.lower()}]+$"
+_PROBE = f"Is it   a\tTest?\n{_LETTERS}, or {_LETTERS.title()}{punctuation}".encode()
 
 
 class TextEncoder:
@@ -26,6 +29,13 @@ class TextEncoder:
         self.id_type = np.min_scalar_type(self.n_ids - 1)
 
     def __call__(self, text: bytes) -> bytes:
+        return self.encode_all(pa.array([text], pa.binary()))[0]
+
+    def encode_all(self, texts: pa.BinaryArray) -> list[bytes]:
+        """The packed ids of each text."""
+        return [self._encode_whole(text) for text in texts.to_pylist()]
+
+    def _encode_whole(self, text: bytes) -> bytes:
         ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
         return array(self.id_type.char, ids).tobytes()
 
@@ -33,26 +43,75 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """The same ids, for a tokenizer that ignores case and white space and splits off punctuation.
 
-    Words are remembered. Of the time that the library takes for a new one, most goes to normalising
-    and splitting it. A word of Latin letters needs neither, and goes straight to its model.
+    Arrow splits a whole batch into words, and each distinct word of Latin letters into a lower-case
+    stem and its closing marks. Python sees only the parts that are not remembered. A stem needs no
+    normalising or splitting, which is most of the library's work, and goes straight to its model.
     """
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, remembered_bytes: int = _REMEMBERED_BYTES):
         super().__init__(definition)
-        self._word_ids = Memo(self._encode_word, _REMEMBERED_WORDS)
+        self._ids_of = _ArrayMemo(self._encode_parts, remembered_bytes)
         splitter, self._model = self._tokenizer.pre_tokenizer, self._tokenizer.model
         self._spelling = {ord(each): splitter.pre_tokenize_str(each)[0][0] for each in _LETTERS}
-        if self(_PROBE) != super().__call__(_PROBE):
+        if self(_PROBE) != self._encode_whole(_PROBE):
             raise ValueError("this tokenizer cannot encode word by word")
 
-    def __call__(self, text: bytes) -> bytes:
-        return b"".join(map(self._word_ids.__getitem__, text.split()))
-
-    def _encode_word(self, word: bytes) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace"))):
-            return super().__call__(word)
-        letters, marks = plain.groups()
-        if marks or not letters.islower():
-            return self._word_ids[letters.lower().encode()] + self._word_ids[marks.encode()]
-        tokens = self._model.tokenize(letters.translate(self._spelling))
-        return array(self.id_type.char, [token.id for token in tokens]).tobytes()
+    def encode_all(self, texts: pa.BinaryArray) -> list[bytes]:
+        """The packed ids of each text. Batches of a few megabytes are the fastest."""
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
+        words = split.flatten().dictionary_encode()
+        is_plain = pc.match_substring_regex(words.dictionary, _PLAIN_WORD)
+        plain = pc.if_else(is_plain, words.dictionary, "")
+        stems = pc.utf8_lower(pc.ascii_rtrim(plain, punctuation))
+        heads, marks = pc.if_else(is_plain, stems, words.dictionary), pc.utf8_ltrim(plain, _LETTERS)
+
+        ids = self._ids_of(pa.concat_arrays([heads, marks]))
+        of_words = pc.binary_join_element_wise(ids[: len(heads)], ids[len(heads) :], b"")
+        of_texts = pa.ListArray.from_arrays(split.offsets, of_words.take(words.indices))
+        return pc.binary_join(of_texts, b"").to_pylist()
+
+    def _encode_parts(self, parts: pa.StringArray) -> list[bytes]:
+        are_stems = pc.match_substring_regex(parts, _STEM).to_numpy(zero_copy_only=False)
+        contents = parts.view(pa.binary()).to_numpy(zero_copy_only=False)
+        return [
+            self._encode_stem(part) if is_stem else self._encode_whole(part)
+            for part, is_stem in zip(contents, are_stems)
+        ]
+
+    def _encode_stem(self, stem: bytes) -> bytes:
+        spelled = stem.decode() if stem.isascii() else stem.decode().translate(self._spelling)
+        ids = [token.id for token in self._model.tokenize(spelled)]
+        return array(self.id_type.char, ids).tobytes()
+
+
+class _ArrayMemo:
+    """A function's results for strings, all forgotten once they fill ``max_bytes``.
+
+    What is known is scanned once per call against the call's few distinct strings. That reads
+    memory in order, whereas nearly every lookup in a large dictionary misses the cache.
+    """
+
+    def __init__(self, compute: Callable[[pa.StringArray], list[bytes]], max_bytes: int):
+        self._compute, self._max_bytes = compute, max_bytes
+        self._known = pa.schema({"argument": pa.string(), "result": pa.binary()}).empty_table()
+
+    def __call__(self, arguments: pa.StringArray) -> pa.BinaryArray:
+        coded = arguments.dictionary_encode()
+        places = pc.index_in(self._known["argument"], coded.dictionary)
+        old, old_results = places.drop_null(), self._known["result"].filter(places.is_valid())
+        slots = np.full(len(coded.dictionary), -1)
+        slots[old.to_numpy()] = np.arange(len(old))
+
+        new = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(old) + np.arange(len(new))
+        new_results = pa.array(self._compute(new), pa.binary())
+        self._remember(pa.table([new, new_results], schema=self._known.schema))
+        results = pa.concat_arrays([*old_results.chunks, new_results])
+        return results.take(slots[coded.indices.to_numpy()])
+
+    def _remember(self, rows: pa.Table) -> None:
+        self._known = pa.concat_tables([self._known, rows])
+        if self._known.nbytes > self._max_bytes:
+            self._known = rows.schema.empty_table()
+        elif self._known["argument"].num_chunks > _MAX_CHUNKS:
+            self._known = self._known.combine_chunks()

@@ -6,6 +6,7 @@ from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -77,6 +78,18 @@ def test_words_one_by_one_get_the_ids_of_the_whole_text(encoders, text):
     assert by_word(text.encode()) == whole(text.encode())
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 300, 1 << 20])
+def test_batches_get_the_ids_of_whole_texts_whatever_is_remembered(encoders, remembered_bytes):
+    definition = Path(tokenizer_file(queries.WORD_TOKENIZER)).read_bytes()
+    by_word, (_, whole) = WordEncoder(definition, remembered_bytes), encoders
+    written = ["", " \n", " Ça va,## DOG's dogs' ", "a<|endoftext|> <|ENDOFTEXT|>", "J\u030c İ 12"]
+    # The last text is made up for the test, and is not UTF-8.
+    texts = pa.array([*(text.encode() for text in written), b"Dog\xc3 \xff\xfe dog\x1c!"] * 2)
+    for start in range(len(texts)):
+        batch = texts[start : start + 3]
+        assert by_word.encode_all(batch) == whole.encode_all(batch)
+
+
 def test_a_tokenizer_that_keeps_spaces_cannot_go_by_word():
     with pytest.raises(ValueError, match="word by word"):
         WordEncoder(Path(tokenizer_file("byte_bpe_50k.json")).read_bytes())
