@@ -12,6 +12,8 @@ are those that verifying every candidate would give, but the pairs of a bucket a
    outside the largest component meet all others in tiles, where bounds computed in bulk rule out
    most pairs and no pair is aligned that is already connected.
 
+Every bound follows from the edit similarity, so none rules out a pair that would align.
+
 Buckets and links carry numbers only. Words are fetched, as hashes, for the nodes in buckets alone.
 """
 
@@ -26,7 +28,13 @@ from xxhash import xxh3_128_digest
 
 from fluxloom.llm.banded import within_edits
 from fluxloom.llm.corpus import DOCUMENT_KEY, attach, document_key, texts_by, unpack
-from fluxloom.llm.order_minhash import Similarity, count_shared, label_occurrences, word_hashes
+from fluxloom.llm.order_minhash import (
+    Similarity,
+    count_shared,
+    label_occurrences,
+    labelled_kmers,
+    word_hashes,
+)
 from fluxloom.llm.tasks import offsets_of, slices, strings_of
 from fluxloom.llm.tiles import Tile, deal_tiles, map_tiles, with_components
 from fluxloom.operators.joins import lookup
@@ -174,21 +182,23 @@ def _link_the_rest(
 
 
 def _loners(words: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes with too many k-mers of their own to overlap enough with any of the others.
+    """The nodes with too many word pairs of their own to align with any of the others.
+
+    An edit breaks two pairs of adjacent words at most. So a text of ``n`` words shares at least
+    ``(2 * min_similarity - 1) * n - 1`` labelled pairs with a near copy, longer or shorter.
 
-    A passage that many texts quote fills buckets with such nodes. Leaving them out loses no link
-    and spares those buckets a quadratic comparison.
+    A passage that many texts quote fills buckets with nodes that fall short of this. Leaving them
+    out loses no link and spares them a quadratic comparison.
     """
-    kmers = words.mapInArrow(
-        partial(_list_kmers, similarity=similarity), "kmer long, node long, n_kmers long"
-    )
+    pairs = words.mapInArrow(_list_word_pairs, "pair long, node long, n_pairs long")
+    n_needed = F.floor((2 * similarity.min_similarity - 1) * (F.col("n_pairs") + 1)) - 1
     return (
-        kmers.groupBy("kmer")
-        .agg(F.count("*").alias("n_nodes"), *(F.max(n).alias(n) for n in ("node", "n_kmers")))
+        pairs.groupBy("pair")
+        .agg(F.count("*").alias("n_nodes"), *(F.max(n).alias(n) for n in ("node", "n_pairs")))
         .where("n_nodes = 1")
-        .groupBy("node", "n_kmers")
-        .agg((F.col("n_kmers") - F.count("*")).alias("n_shared"))
-        .where(F.col("n_shared") < F.floor(similarity.min_overlap * F.col("n_kmers")))
+        .groupBy("node", "n_pairs")
+        .agg((F.col("n_pairs") - F.count("*")).alias("n_shared"))
+        .where(F.col("n_shared") < n_needed)
         .select("node")
     )
 
@@ -218,17 +228,15 @@ def _unpack_words(packed: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(words, np.uint32) for words in packed.to_pylist()]
 
 
-def _list_kmers(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity
-) -> Iterator[pa.RecordBatch]:
+def _list_word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "words"):
-        kmers = [similarity.kmers(words) for words in _unpack_words(batch["words"])]
-        counts = [len(each) for each in kmers]
+        pairs = [labelled_kmers(words, 2) for words in _unpack_words(batch["words"])]
+        counts = [len(each) for each in pairs]
         yield pa.record_batch(
             {
-                "kmer": np.concatenate(kmers).view(np.int64),
+                "pair": np.concatenate(pairs).view(np.int64),
                 "node": np.repeat(batch["node"], counts),
-                "n_kmers": np.repeat(counts, counts),
+                "n_pairs": np.repeat(counts, counts),
             }
         )
 
@@ -237,9 +245,10 @@ def _verify_pairs(
     batches: Iterator[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
     def is_near(a: np.ndarray, b: np.ndarray) -> bool:
-        kmers = np.sort(np.concatenate([similarity.kmers(a), similarity.kmers(b)]))
-        n_shared = np.count_nonzero(kmers[1:] == kmers[:-1])
-        return bool(similarity.overlaps(n_shared, len(kmers))) and _aligns(a, b, similarity)
+        labelled = np.sort(np.concatenate([label_occurrences(a), label_occurrences(b)]))
+        n_shared = np.count_nonzero(labelled[1:] == labelled[:-1])
+        n_needed = similarity.min_shared_words(max(len(a), len(b)))
+        return bool(n_shared >= n_needed) and _aligns(a, b, similarity)
 
     for batch in slices(batches, "a_words"):
         verdicts = map(is_near, _unpack_words(batch["a_words"]), _unpack_words(batch["b_words"]))
@@ -266,25 +275,15 @@ def _verify_tiles(tiles: Iterator[Tile], similarity: Similarity) -> Iterator[pa.
 def _promising_pairs(
     words: list[np.ndarray], tile: Tile, similarity: Similarity
 ) -> Iterator[tuple[int, int]]:
-    """The due pairs with enough k-mers in common, and enough words to be alignable."""
-
-    def enough_kmers(n_shared: np.ndarray, n_left: np.ndarray, n_right: np.ndarray) -> np.ndarray:
-        return similarity.overlaps(n_shared, n_left + n_right)
-
-    def enough_words(n_shared: np.ndarray, n_left: np.ndarray, n_right: np.ndarray) -> np.ndarray:
-        longer = np.maximum(n_left, n_right)
-        return longer - n_shared <= similarity.max_edits(longer)
-
+    """The due pairs with enough words in common to be alignable. Some pair must be due."""
     _, left, right, due = tile
-    for as_set, enough in ((similarity.kmers, enough_kmers), (label_occurrences, enough_words)):
-        in_left, in_right = due.any(axis=1), due.any(axis=0)
-        left, right, due = left[in_left], right[in_right], due[in_left][:, in_right]
-        if due.size:
-            sets = {row: as_set(words[row]) for row in {*left, *right}}
-            sides = [sets[row] for row in left], [sets[row] for row in right]
-            n_left, n_right = (np.array([len(each) for each in side]) for side in sides)
-            due &= enough(count_shared(*sides), n_left[:, None], n_right)
-    at_left, at_right = np.nonzero(due)
+    in_left, in_right = due.any(axis=1), due.any(axis=0)
+    left, right, due = left[in_left], right[in_right], due[in_left][:, in_right]
+    sets = {row: label_occurrences(words[row]) for row in {*left, *right}}
+    sides = [sets[row] for row in left], [sets[row] for row in right]
+    n_left, n_right = (np.array([len(each) for each in side]) for side in sides)
+    n_needed = similarity.min_shared_words(np.maximum(n_left[:, None], n_right))
+    at_left, at_right = np.nonzero(due & (count_shared(*sides) >= n_needed))
     return zip(left[at_left].tolist(), right[at_right].tolist())
 
 

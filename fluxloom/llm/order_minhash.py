@@ -24,29 +24,21 @@ class Similarity:
     """When two texts are near copies, and how such texts are found.
 
     Edit similarity is 1 less the edit distance in words over the longer length. Near copies have
-    ``min_similarity`` of it, and also ``min_overlap`` of their labelled k-mers in common (Jaccard).
-    Without that floor no k-mer sketch could find them: a fifth of the words, evenly spread, touch
-    every k-mer. With the defaults, texts in the same order share a signature with a chance of
-    99.5% at the floor, and of all but 1 in 10 ** 7 from an overlap of 0.7.
+    ``min_similarity`` of it. The other fields only shape the sketch that proposes the pairs.
+
+    The sketch can miss a pair. With the defaults, texts in the same order share a signature with a
+    chance of about 99.5% if half of their k-mers are common to both (Jaccard), and of 67% at 0.3.
+    A fifth of the words, evenly spread, touch every k-mer and leave no chance.
     """
 
     kmer_words: int = 5
     min_similarity: float = 0.8
-    min_overlap: float = 0.5
     kmers_per_signature: int = 3
     n_signatures: int = 40
 
-    def kmers(self, words: np.ndarray) -> np.ndarray:
-        """Hashes of the labelled k-mers in text order. A shorter text is one k-mer."""
-        n_kmers = max(len(words) - self.kmer_words + 1, 1)
-        hashes = np.ones(n_kmers, np.uint64)
-        for offset in range(min(self.kmer_words, len(words))):
-            hashes = (hashes + words[offset : offset + n_kmers]) * _MIX
-        return label_occurrences(hashes)
-
     def sketch(self, words: np.ndarray) -> np.ndarray:
         """The signatures of a text, each from a permutation of its own."""
-        kmers = self.kmers(words)
+        kmers = labelled_kmers(words, self.kmer_words)
         n_chosen = min(self.kmers_per_signature, len(kmers))
         step = max(_HASHES_AT_ONCE // len(kmers), 1)
         positions = np.empty((self.n_signatures, n_chosen), np.intp)
@@ -62,9 +54,9 @@ class Similarity:
         """The edits that a pair may differ by, given the length of its longer text."""
         return np.floor((1 - self.min_similarity) * n_words + _SLACK).astype(np.int64)
 
-    def overlaps(self, n_shared: np.ndarray | int, n_together: np.ndarray | int) -> np.ndarray:
-        """Whether a pair shares enough k-mers, given the sum of their two numbers of k-mers."""
-        return n_shared + _SLACK >= self.min_overlap * (n_together - n_shared)
+    def min_shared_words(self, n_words: np.ndarray | int) -> np.ndarray:
+        """The labelled words that near copies have in common, given the longer one's length."""
+        return n_words - self.max_edits(n_words)
 
     @cached_property
     def _multipliers(self) -> np.ndarray:
@@ -77,6 +69,15 @@ def word_hashes(text: str) -> np.ndarray:
     return np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words))
 
 
+def labelled_kmers(words: np.ndarray, k: int) -> np.ndarray:
+    """Hashes of the labelled runs of ``k`` words in text order. A shorter text is one run."""
+    n_kmers = max(len(words) - k + 1, 1)
+    hashes = np.ones(n_kmers, np.uint64)
+    for offset in range(min(k, len(words))):
+        hashes = (hashes + words[offset : offset + n_kmers]) * _MIX
+    return label_occurrences(hashes)
+
+
 def label_occurrences(hashes: np.ndarray) -> np.ndarray:
     """Hash each value together with the number of times that it occurred before."""
     hashes = hashes.astype(np.uint64)

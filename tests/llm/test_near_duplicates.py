@@ -36,16 +36,14 @@ def edit_distance(a, b):
 
 def brute_force(rows):
     words = {doc_id: text.lower().split() for doc_id, text, *_ in rows}
-    kmers = {
-        doc_id: Counter(tuple(each[at : at + 5]) for at in range(max(len(each) - 4, 1)))
-        for doc_id, each in words.items()
-    }
+    counts = {doc_id: Counter(each) for doc_id, each in words.items()}
     classes = {doc_id: doc_id for doc_id in words}
     for a, b in combinations(words, 2):
-        if classes[a] == classes[b] or kmers[a].keys().isdisjoint(kmers[b]):
+        longer = max(len(words[a]), len(words[b]))
+        # Each word of the longer text that the other lacks costs an edit.
+        if classes[a] == classes[b] or 5 * (longer - (counts[a] & counts[b]).total()) > longer:
             continue
-        overlaps = 2 * (kmers[a] & kmers[b]).total() >= (kmers[a] | kmers[b]).total()
-        if overlaps and 5 * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b])):
+        if 5 * edit_distance(words[a], words[b]) <= longer:
             low, high = sorted((classes[a], classes[b]))
             classes = {doc_id: low if old == high else old for doc_id, old in classes.items()}
     return classes
@@ -91,6 +89,28 @@ def test_classes_equal_those_from_all_pairs(spark, block_words):
     assert dict(found.select("doc_id", "class_id").collect()) == brute_force(rows)
 
 
+def test_scattered_edits_are_judged_by_alignment_alone(spark):
+    # Four edits in 60 words leave a similarity of 0.93, but under half of the k-mers in common.
+    texts = [prose(n, 60) for n in range(5)]
+    rows = numbered(texts + [edited(text, [10, 22, 34, 46]) for text in texts])
+    assert tally(drop_near_duplicates(documents(spark, rows)), "doc_id") == Counter(
+        zip(range(100, 105))
+    )
+
+
+@pytest.mark.parametrize("block_words", [1 << 16, 700])
+def test_copies_on_the_limit_are_found_among_texts_that_quote_a_passage(spark, block_words):
+    quoting = [f"{prose(1, 100)} {prose(n, 100)}" for n in range(10, 30)]
+    # Forty edits in 200 words, each of which breaks two word pairs, and then one edit more.
+    on_limit = [edited(text, range(110, 190, 2), f"a{n}x") for n, text in enumerate(quoting[:6])]
+    beyond = [edited(text, range(110, 192, 2), f"b{n}x") for n, text in enumerate(quoting[6:9])]
+    rows = numbered(quoting + on_limit + beyond)
+
+    found = find_near_duplicates(documents(spark, rows), block_words=block_words)
+    copies = tally(found.where("NOT kept"), "doc_id", "class_id")
+    assert copies == Counter(zip(range(120, 126), range(100, 106)))
+
+
 def test_the_query_equals_brute_force(spark, small_tables):
     rows = spark.read.parquet(f"{small_tables}/documents.parquet").collect()
     found = queries.near_duplicate_classes(spark, small_tables)
