@@ -66,6 +66,38 @@ def test_notices_back_to_back_and_near_misses():
     assert names("Licensed under the GNU General Public License, version 7.") == []
 
 
+@pytest.mark.parametrize(
+    ("notice", "name"),
+    [
+        ("Licensed under the terms and conditions of the MIT License", "MIT"),
+        ("Released under the terms (see e.g. sec. 2 of the guide) of the ISC License", "ISC"),
+        ("Available under the terms of the licence known as CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("All rights not granted here are expressly reserved", "All-Rights-Reserved"),
+    ],
+)
+def test_a_notice_with_an_inserted_phrase_is_found(notice, name):
+    text = f"{prose(1, 40)} {notice} {prose(2, 40)}"
+    ((found, _, coverage, start, end),) = MATCHER.find(text)
+    assert (found, coverage, text[start:end]) == (name, 1, notice)
+    assert names(f"{notice}. " * 3) == names(f"{notice} " * 3) == [name] * 3
+
+
+@pytest.mark.parametrize("n_inserted", [5, 17, 100, 5000])
+def test_an_insertion_within_a_sentence_may_have_any_length(n_inserted):
+    assert names(f"Licensed under the {prose(3, n_inserted)} MIT License.") == ["MIT"]
+
+
+def test_a_grant_is_followed_across_an_inserted_sentence():
+    grant = next(t.text for t in TEMPLATES if "hereby granted, free" in t.text).split()
+    text = " ".join([*grant[:25], f"{prose(1, 4)}. {prose(2, 16)}.", *grant[25:]])
+    assert MATCHER.find(text) == [("MIT", "permissive", 1, 0, len(text))]
+
+
+def test_scattered_words_make_no_notice():
+    assert names("We respect all rights. The front seats are reserved.") == []
+    assert names("A license. Rooms are available under the care of the staff at MIT.") == []
+
+
 def test_the_most_binding_licence_is_reported_and_odd_rows_have_none(spark):
     both = "Released under the MIT License.\nLicensed under CC BY-NC 4.0."
     rows = [*ODD_ROWS, (20, f"{prose(1, 30_000)}\n{both}", None)]
