@@ -5,27 +5,32 @@ and unpack whatever ends in ``.gz``. Raw files may have any name, so they are re
 file systems instead. A manifest also says which files of a folder count, without listing it.
 """
 
-import re
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fluxloom import schemas
 from fluxloom.schemas import LONG, TEXT
 from fluxloom.sources import filesystem
+from fluxloom.workspace import materialize_and_measure
 
 # The bytes at ``path`` are the file ``src``, from its line ``first_line`` on.
 ENTRY = schemas.struct({"src": TEXT, "path": TEXT, "first_line": LONG, "n_bytes": LONG})
 # A long text file may go on in folders of this name, followed by a line number.
 CONTINUATION = "from-line-"
 
-_CONTINUED = re.compile(rf"{CONTINUATION}([0-9]+)/([^/]+)")
-_UNFINISHED = re.compile(r"\.[0-9a-f]{32}\.part")
+_CONTINUED = rf"\A{CONTINUATION}([0-9]+)/([^/]+)\z"
+_UNFINISHED = r"(\A|/)\.[0-9a-f]{32}\.part\z"
+_CHILD = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "n_bytes": pa.int64()})
+_CHILDREN_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -46,31 +51,74 @@ class Manifest:
 
 
 def list_folder(spark: SparkSession, folder: str, nested: bool = False) -> Manifest:
-    """The files in a folder, listed by a task; none if the folder is absent.
+    """The files that a folder holds now; none if the folder is absent.
 
     With ``nested``, so are the files in its subfolders, less the markers that Spark leaves there.
     Their ``src`` is their path below the folder.
-    """
-    listing = partial(_list, uri=filesystem.uri(spark, folder), nested=nested)
-    return Manifest(folder, spark.range(0, 1, 1, 1).mapInArrow(listing, ENTRY))
-
 
-def spread(entries: DataFrame) -> DataFrame:
-    """Deal rows that stand for much reading over many tasks, however small they are themselves."""
-    return entries.repartition(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    The tree is listed level by level, and the folders of a level are dealt over many tasks. Each
+    level is stored, so no path comes to the driver and a retried reader sees the same files. A
+    folder whose files would not count is never opened.
+    """
+    path = F.col("path")
+    is_visible = F.lit(nested) & ~path.rlike("/[._]")
+    is_continued = path.rlike(_CONTINUED)
+    to_open = F.col("is_folder") & (is_visible | path.rlike(rf"\A{CONTINUATION}[0-9]+\z"))
+    counts = (is_visible | is_continued | ~path.contains("/")) & ~path.rlike(_UNFINISHED)
+
+    listing = partial(list_children, uri=filesystem.uri(spark, folder))
+    folders, levels = spark.range(0, 1, 1, 1).select(F.lit("").alias("path")), []
+    while True:
+        children, n_folders = materialize_and_measure(
+            folders.mapInArrow(listing, from_arrow_schema(_CHILD)), F.count_if(to_open)
+        )
+        levels.append(children)
+        if not n_folders:
+            break
+        folders = spread(children.where(to_open).select("path"), n_folders)
+
+    first_line, name = (F.regexp_extract(path, _CONTINUED, group) for group in (1, 2))
+    files = reduce(DataFrame.union, levels).where(~F.col("is_folder") & counts)
+    entries = files.select(
+        F.when(is_continued, name).otherwise(path).alias("src"),
+        "path",
+        F.when(is_continued, first_line.cast("long")).otherwise(0).alias("first_line"),
+        "n_bytes",
+    )
+    return Manifest(folder, entries)
+
+
+def spread(entries: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Deal rows that stand for much reading over many tasks, however small they are themselves.
+
+    If their number is known, there are no more tasks than that.
+    """
+    n_tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return entries.repartition(min(n_tasks, n_rows or n_tasks))
 
 
-def _list(batches: Iterator[pa.RecordBatch], uri: str, nested: bool) -> Iterator[pa.RecordBatch]:
+def list_children(
+    batches: Iterator[pa.RecordBatch], uri: str, batch_rows: int = _CHILDREN_PER_BATCH
+) -> Iterator[pa.RecordBatch]:
+    """What lies directly in the folders at each ``path`` below ``uri``, in bounded batches."""
     store, base = filesystem.arrow_location(uri)
-    for _ in batches:
-        entries = []
-        for file in store.get_file_info(fs.FileSelector(base, True, recursive=True)):
-            path = file.path.removeprefix(base).lstrip("/")
-            if not file.is_file or _UNFINISHED.fullmatch(file.base_name):
-                continue
-            entry = {"src": path, "path": path, "first_line": 0, "n_bytes": file.size}
-            if continued := _CONTINUED.fullmatch(path):
-                entries.append(entry | {"src": continued[2], "first_line": int(continued[1])})
-            elif "/" not in path or (nested and not re.search("/[._]", path)):
-                entries.append(entry)
-        yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(ENTRY))
+    children = (
+        (f"{folder}/{name}" if folder else name, is_folder, n_bytes)
+        for batch in batches
+        for folder in batch["path"].to_pylist()
+        for name, is_folder, n_bytes in _scan(store, f"{base}/{folder}" if folder else base)
+    )
+    while rows := list(islice(children, batch_rows)):
+        yield pa.record_batch(list(zip(*rows)), _CHILD)
+
+
+def _scan(store: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int | None]]:
+    """Arrow hands over all of a folder's names at once. A mounted folder can be streamed."""
+    if not isinstance(store, fs.LocalFileSystem):
+        for child in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            yield child.base_name, child.type == fs.FileType.Directory, child.size
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as names:
+            for child in (store.get_file_info(name.path) for name in names):
+                if child.type in (fs.FileType.File, fs.FileType.Directory):
+                    yield child.base_name, not child.is_file, child.size
