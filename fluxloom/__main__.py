@@ -68,6 +68,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> list[Report]:
             return [clean_series.build_from_files(spark, root, _DECODERS[options.decoder])]
         case "catalogue":
             return [catalogue.build_catalogue(spark, root, options.verbose, options.date_mode)]
+        case "recover-exports":
+            return [catalogue.recover_exports(spark, root)]
         case "import-table":
             return [import_table(spark, options.path, root)]
         case "query":
@@ -138,6 +140,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--verbose", action="store_true", help="list the skipped lines")
         command.add_argument("--date-mode", choices=get_args(DateMode), default="day_of_year")
 
+    job("recover-exports", "store the sound records of the raw exports, and list the damaged ones")
+
     imported = job("import-table", "take over a clean series or a catalogue from another tool")
     imported.add_argument("path", help="a Parquet file or folder")
 

@@ -4,6 +4,8 @@ Spark's casts accept more than the file formats allow (padding, ``NaN``, bare da
 each value must match a pattern before it is cast.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ MISSING_MARKERS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
 _TOKEN = r"\P{IsWhite_Space}+"
 _COMMA_AND_FIELD = r',("(?:[^"]++|"")*+"?|[^,]*+)'
+_CLOSED_FIELDS = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!")[^,]*+),)*+'
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _COUNT = r"\A([0-9]+)(?:\.0)?\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -31,15 +34,20 @@ def csv_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
 
 
+def before_damage(line: Column) -> Column:
+    """The start of a damaged CSV line, up to the comma before the first field with bad quotes."""
+    return F.regexp_extract(line, _CLOSED_FIELDS, 0)
+
+
 def unquote(field: Column) -> Column:
     """A CSV field without its enclosing quotes, and with doubled quotes made single."""
     inner = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def null_if_missing(text: Column) -> Column:
-    """The text, unless it is one of ``MISSING_MARKERS``."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+def null_if_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+    """The text, unless it is one of the ``markers``."""
+    return F.when(~text.isin(*markers), text)
 
 
 def parse_integer(text: Column) -> Column:

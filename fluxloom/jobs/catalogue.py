@@ -1,16 +1,22 @@
 """Jobs that read the text reports and CSV exports in the raw folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from fluxloom import schemas
+from fluxloom.functions.text import MISSING_MARKERS
 from fluxloom.jobs.layout import Dataset
 from fluxloom.jobs.report import Report, log, warn_about
 from fluxloom.plans import catalogue, exports, reports
 from fluxloom.sources import filesystem
+from fluxloom.sources.csv_records import read_records
 from fluxloom.sources.manifests import Manifest, list_folder
 from fluxloom.sources.sinks import write_parquet
 from fluxloom.sources.text_files import read_lines
-from fluxloom.workspace import materialize
+from fluxloom.workspace import materialize, materialize_and_measure
 
 
 def report_files(spark: SparkSession, root: str) -> Manifest:
@@ -28,19 +34,43 @@ def read_report_lines(files: Manifest) -> DataFrame:
     return read_lines(files.where(reports.is_accepted(F.col("src"))))
 
 
-def read_export_lines(files: Manifest, root: str) -> tuple[DataFrame, int]:
-    """The records of exports, and the number of files that lack a required column.
+def read_export_lines(files: Manifest, root: str) -> tuple[DataFrame, dict[str, int]]:
+    """The sound records of exports, and how many files and records could not be used.
 
-    Every such file is listed in the project's quarantine, with all the columns that it lacks.
+    The project's quarantine lists every file that lacks a required column, with all the columns
+    that it lacks, and every damaged record.
     """
-    lines = materialize(read_lines(files, quoted=True))
+    records, n_damaged = _read_export_records(files, root)
+    lines = exports.sound_lines(records)
     unusable = exports.check_headers(lines).where("NOT usable").drop("usable")
     output, n_unusable = Dataset.UNUSABLE_EXPORTS.under(root), 0
     if filesystem.exists(lines.sparkSession, files.folder):
         n_unusable = write_parquet(unusable, output)
     if n_unusable:
         log.warning("%d exports lack a required column; %s lists them", n_unusable, output)
-    return lines, n_unusable
+    return lines, {"exports_unusable": n_unusable, "records_damaged": n_damaged}
+
+
+def recover_exports(
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType = schemas.EVENT_EXPORT,
+    key: Sequence[str] = ("event_starttime", "event_peaktime", "event_id"),
+    missing: Sequence[str] = MISSING_MARKERS,
+) -> Report:
+    """Store every record of the raw exports, typed and marked as read or damaged.
+
+    See ``exports.recover_records``. The damaged ones are also quarantined, with their first lines.
+    """
+    files = export_files(spark, root)
+    if files.entries.isEmpty():
+        return Report.wrote_nothing("recovered_exports", f"{files.folder} holds no file", {})
+    records, n_damaged = _read_export_records(files, root)
+    output = Dataset.RECOVERED_EXPORTS.under(root)
+    write_parquet(exports.recover_records(records, schema, key, missing), output)
+    n_read = spark.read.parquet(output).where("status = 'read'").count()
+    counts = {"records_read": n_read, "records_damaged": n_damaged}
+    return Report.wrote("recovered_exports", output, counts)
 
 
 def build_catalogue(
@@ -57,11 +87,11 @@ def build_catalogue(
     folder, and the first few in the log.
     """
     in_reports, in_exports = files or (report_files(spark, root), export_files(spark, root))
-    export_lines, n_unusable = read_export_lines(in_exports, root)
+    export_lines, unused = read_export_lines(in_exports, root)
     parsed = catalogue.parse_sources(read_report_lines(in_reports), export_lines, date_mode)
     is_event, source = F.col("reason").isNull(), F.col("source")
     parsed = materialize(parsed.withColumn("line", F.when(~is_event, F.col("line"))))
-    counts = {"exports_unusable": n_unusable} | (
+    counts = unused | (
         parsed.agg(
             F.count_if(is_event & (source == catalogue.REPORT)).alias("report_events"),
             F.count_if(is_event & (source == catalogue.CSV)).alias("csv_events"),
@@ -96,3 +126,14 @@ def conform_exports(lines: DataFrame, root: str) -> Report:
     output = Dataset.CONFORMED_EXPORTS.under(root)
     n_rows = write_parquet(records, output)
     return Report.wrote("conformed_exports", output, {"rows_written": n_rows})
+
+
+def _read_export_records(files: Manifest, root: str) -> tuple[DataFrame, int]:
+    """All records, and the number of damaged ones. These replace those in the quarantine."""
+    records, n_damaged = materialize_and_measure(read_records(files), F.count("damage"))
+    output = Dataset.DAMAGED_RECORDS.under(root)
+    if n_damaged or filesystem.exists(records.sparkSession, output):
+        write_parquet(exports.damaged_records(records), output)
+    if n_damaged:
+        log.warning("%d export records are damaged; %s lists them", n_damaged, output)
+    return records, n_damaged

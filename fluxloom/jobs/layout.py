@@ -14,6 +14,7 @@ class Dataset(Enum):
 
     SAMPLE_ARCHIVE = "interim/sample_archive"
     CONFORMED_EXPORTS = "interim/conformed_exports"
+    RECOVERED_EXPORTS = "interim/recovered_exports"
     CLEAN_SERIES = "interim/clean_series"
     CATALOGUE = "interim/flare_catalogue"
 
@@ -25,6 +26,7 @@ class Dataset(Enum):
     SKIPPED_FILES = "quarantine/sensor_files"
     UNREADABLE_FILES = "quarantine/unreadable_files"
     UNUSABLE_EXPORTS = "quarantine/exports"
+    DAMAGED_RECORDS = "quarantine/damaged_records"
     REJECTED_LINES = "quarantine/catalogue_lines"
     REJECTED_REPORT_LINES = "quarantine/report_lines"
     UNTIMED_SAMPLES = "quarantine/samples_without_time"

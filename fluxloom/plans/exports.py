@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fluxloom import schemas
 from fluxloom.functions import text
@@ -78,6 +79,53 @@ def conform_records(lines: DataFrame) -> DataFrame:
     return records.select("src", "ord", *typed)
 
 
+def sound_lines(records: DataFrame) -> DataFrame:
+    """The undamaged ones among ``csv_records.RECORDS``, as lines.
+
+    A damaged header stays, with the names that precede the damage.
+    """
+    return _cut_at_damage(records).where("damage IS NULL OR ord = 0").select(*schemas.LINES.names)
+
+
+def damaged_records(records: DataFrame) -> DataFrame:
+    """Where each damaged record lies, its ``first_line``, and the ``reason``."""
+    return records.where("damage IS NOT NULL").selectExpr(
+        "src", "ord", "line_number", "line AS first_line", "damage AS reason"
+    )
+
+
+def recover_records(
+    records: DataFrame,
+    schema: T.StructType,
+    key: Sequence[str] = (),
+    missing: Sequence[str] = text.MISSING_MARKERS,
+) -> DataFrame:
+    """``src``, ``ord``, ``status`` and the typed columns of ``schema`` for every record.
+
+    The status is ``read`` or ``damaged``. A damaged record keeps only those ``key`` columns that
+    precede the damage, so that it can be asked for again. Fields that are ``missing`` or do not fit
+    their type are null. Blank lines and repeated headers are no records.
+    """
+    is_sound = F.isnull("damage")
+    fields = _with_fields(_cut_at_damage(records), schema.names, missing, ["damage"])
+
+    def typed(field: T.StructField) -> Column:
+        value = _PARSERS[field.dataType](F.col(field.name))
+        if field.dataType == schemas.LONG:
+            value = F.coalesce(value, text.parse_integer(F.col(field.name)))
+        return (value if field.name in key else F.when(is_sound, value)).alias(field.name)
+
+    status = F.when(is_sound, "read").otherwise("damaged").alias("status")
+    is_record = ~is_sound | (F.col("line") != F.col("_header"))
+    return fields.where(is_record).select("src", "ord", status, *map(typed, schema))
+
+
+def _cut_at_damage(records: DataFrame) -> DataFrame:
+    """The damaged field becomes an empty one, and ends the line."""
+    cut = F.concat(text.before_damage(F.col("line")), F.lit('""'))
+    return records.withColumn("line", F.when(F.isnull("damage"), F.col("line")).otherwise(cut))
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     names = F.transform(text.csv_fields(F.col("line")), text.unquote)
     return lines.where("ord = 0").select(
@@ -85,16 +133,22 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _with_fields(
+    lines: DataFrame,
+    columns: Sequence[str],
+    missing: Sequence[str] = text.MISSING_MARKERS,
+    passed_on: Sequence[str] = (),
+) -> DataFrame:
     """The non-empty lines below a header, with the text of each named column, null if missing."""
     positions = F.array(*(F.array_position("_names", name).cast("int") for name in columns))
     layouts = _headers(lines).select("src", "_header", positions.alias("_positions"))
-    records = lines.where("ord > 0 AND line != ''").select("src", "ord", "line")
+    records = lines.where("ord > 0 AND line != ''").select("src", "ord", "line", *passed_on)
     split = with_columns_once(
         lookup(records, layouts, ["src"], "inner"), {"_fields": text.csv_fields(F.col("line"))}
     )
     values = F.transform(
-        "_positions", lambda place: text.null_if_missing(text.unquote(F.get("_fields", place - 1)))
+        "_positions",
+        lambda place: text.null_if_missing(text.unquote(F.get("_fields", place - 1)), missing),
     )
     return with_columns_once(split, {"_values": values}).selectExpr(
         "*", *(f"_values[{index}] AS {name}" for index, name in enumerate(columns))

@@ -1,92 +1,136 @@
-"""Reading text files as numbered lines, with large files still split over many tasks."""
+"""Reading text files as numbered lines, with large files still split over many tasks.
 
+A split is a range of bytes. It owns the lines that start in it, and reads on to the end of the last
+one. A line ends with a line feed, a carriage return or both.
+"""
+
+import codecs
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fluxloom import schemas
 from fluxloom.sources.filesystem import arrow_location
 from fluxloom.sources.manifests import Manifest, spread
 
-_SPLIT_BYTES = 16 * 1024 * 1024
-_LINE_FEED, _RETURN, _QUOTE = b'\n\r"'
+SPLIT_BYTES = 16 * 1024 * 1024
+
+_LINE_FEED, _RETURN = b"\n\r"
+_FIRST_OVERSHOOT = 4096
 
 
-def read_lines(files: Manifest, quoted: bool = False, split_bytes: int = _SPLIT_BYTES) -> DataFrame:
-    """``src``, ``ord`` and ``line``. With ``quoted``, a line goes on while a CSV quote is open.
+def read_lines(files: Manifest, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """``src``, ``ord`` and ``line``.
 
-    Where a split's lines start, and what their numbers are, depends on the splits before it. A
-    first pass counts the quotes and line ends in those; a file of one split is not read for that.
+    The numbers of a split's lines depend on the splits before it, so a first pass counts those. A
+    file of one split is not read for that.
     """
-    splits = files.entries.where("n_bytes > 0").withColumn(
-        "offset", F.expr(f"explode(sequence(0, n_bytes - 1, {split_bytes}))")
-    )
-    counted = spread(splits).mapInArrow(
-        partial(_count_ends, uri=files.uri, quoted=quoted, split_bytes=split_bytes),
-        f"{splits.schema.toDDL()}, n_quotes long, n_ends array<long>, last_end array<long>",
+    whole, parts = cut_into_splits(files, split_bytes)
+    counted = spread(parts).mapInArrow(
+        partial(_count_lines, uri=files.uri), f"{parts.schema.toDDL()}, n_lines long"
     )
-    before = Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    in_quotes = F.coalesce(F.sum("n_quotes").over(before) % 2, F.lit(0)).cast("int")
-    ranges = (
-        counted.withColumn("in_quotes", in_quotes)
-        .selectExpr("*", "n_ends[in_quotes] AS n_lines", "last_end[in_quotes] AS end")
-        .select(
-            "src",
-            "path",
-            (F.col("first_line") + F.zeroifnull(F.sum("n_lines").over(before))).alias("first_line"),
-            F.zeroifnull(F.max("end").over(before)).alias("start"),
-            "end",
-        )
-        .where("start < end")
+    first_line = F.col("first_line") + F.zeroifnull(F.sum("n_lines").over(earlier_splits()))
+    splits = whole.unionByName(counted.withColumn("first_line", first_line).drop("n_lines"))
+    return spread(splits).mapInArrow(partial(_read_lines, uri=files.uri), schemas.LINES)
+
+
+def cut_into_splits(files: Manifest, split_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The entries with a ``start`` and an ``end``: of whole files, and of parts of larger ones."""
+    splits = (
+        files.entries.where("n_bytes > 0")
+        .withColumn("start", F.expr(f"explode(sequence(0, n_bytes - 1, {split_bytes}))"))
+        .withColumn("end", F.least(F.col("start") + split_bytes, "n_bytes"))
     )
-    return spread(ranges).mapInArrow(partial(_read, uri=files.uri, quoted=quoted), schemas.LINES)
+    is_whole = F.col("n_bytes") <= split_bytes
+    return splits.where(is_whole), splits.where(~is_whole)
 
 
-def _line_ends(content: bytes, quoted: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The offset after each line end, and whether an odd number of quotes precedes it."""
-    values = np.frombuffer(content + b"\0", np.uint8)
-    is_feed = values == _LINE_FEED
-    ends = np.flatnonzero(is_feed[:-1] | ((values[:-1] == _RETURN) & ~is_feed[1:])) + 1
-    return ends, np.flatnonzero((values == _QUOTE) & quoted).searchsorted(ends) % 2
+def earlier_splits() -> WindowSpec:
+    """The splits before each one in its file. A file of a terabyte has 65,536 such rows."""
+    return Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _count_ends(
-    batches: Iterator[pa.RecordBatch], uri: str, quoted: bool, split_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    """A split's line ends if it starts outside quotes, and then if it starts inside."""
+def open_splits(
+    batches: Iterator[pa.RecordBatch], uri: str
+) -> Iterator[tuple[dict, pa.NativeFile]]:
+    """Each split with its open file."""
     store, base = arrow_location(uri)
+    for split in (row for batch in batches for row in batch.to_pylist()):
+        with store.open_input_file(f"{base}/{split['path']}") as stream:
+            yield split, stream
 
-    def count(path: str, offset: int, n_bytes: int) -> tuple[int, list[int], list[int]]:
-        if offset + split_bytes >= n_bytes:
-            return 0, [0, 0], [n_bytes, n_bytes]
-        with store.open_input_file(f"{base}/{path}") as stream:
-            content = stream.read_at(split_bytes + 1, offset)
-        ends, odd = _line_ends(content, quoted)
-        cases = [offset + ends[(ends <= split_bytes) & (odd == case)] for case in (0, 1)]
-        n_quotes = content.count(_QUOTE, 0, split_bytes) * quoted
-        return n_quotes, [len(case) for case in cases], [case.max(initial=0) for case in cases]
 
-    for batch in filter(len, batches):
-        counts = map(count, *(batch[name].to_pylist() for name in ("path", "offset", "n_bytes")))
-        for name, values in zip(("n_quotes", "n_ends", "last_end"), zip(*counts)):
-            batch = batch.append_column(name, pa.array(values))
-        yield batch
+class SplitLines:
+    """The lines that start in a split. Line ``i`` is ``content[bounds[i]:bounds[i + 1]]``.
 
+    ``content`` starts at ``offset`` in the file. A byte order mark belongs to no line.
+    """
 
-def _read(batches: Iterator[pa.RecordBatch], uri: str, quoted: bool) -> Iterator[pa.RecordBatch]:
-    store, base = arrow_location(uri)
-    for piece in (row for batch in batches for row in batch.to_pylist()):
-        with store.open_input_file(f"{base}/{piece['path']}") as stream:
-            content = stream.read_at(piece["end"] - piece["start"], piece["start"])
-        ends, odd = _line_ends(content, quoted)
-        bounds = [0, *ends[(odd == 0) & (ends < len(content))].tolist(), len(content)]
-        lines = [content[a:b].rstrip(b"\r\n").decode(errors="replace") for a, b in pairwise(bounds)]
-        if piece["first_line"] == 0:
-            lines[0] = lines[0].removeprefix("\N{BYTE ORDER MARK}")
-        numbers = piece["first_line"] + np.arange(len(lines))
-        yield pa.record_batch({"src": [piece["src"]] * len(lines), "ord": numbers, "line": lines})
+    def __init__(self, split: dict, stream: pa.NativeFile):
+        # Whether a line starts at a byte depends on that byte and on the one before it.
+        self.offset = max(split["start"] - 1, 0)
+        self.content = stream.read_at(split["end"] - self.offset, self.offset)
+        starts = _line_starts(self.content)
+        if split["start"] == 0:
+            has_mark = split["first_line"] == 0 and stream.read_at(3, 0) == codecs.BOM_UTF8
+            starts = np.append(3 * has_mark, starts)
+        if len(starts) and split["end"] < split["n_bytes"]:
+            self._finish_last_line(stream, split["n_bytes"])
+        self.bounds = np.append(starts, len(self.content))
+
+    def __len__(self) -> int:
+        return len(self.bounds) - 1
+
+    def _finish_last_line(self, stream: pa.NativeFile, n_bytes: int) -> None:
+        size, position = _FIRST_OVERSHOOT, self.offset + len(self.content)
+        while more := stream.read_at(min(size, n_bytes - position), position):
+            if len(later := _line_starts(self.content[-1:] + more)):
+                self.content += more[: later[0] - 1]
+                return
+            self.content += more
+            size, position = 2 * size, position + len(more)
+
+
+def byte_ranges(content: bytes, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The stretches between successive bounds, without a copy."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def as_text(lines: pa.LargeBinaryArray) -> pa.StringArray:
+    """The lines without their ends. Bytes that are not UTF-8 become U+FFFD."""
+    try:
+        text = lines.cast(pa.string())
+    except pa.ArrowInvalid:
+        text = pa.array([line.decode(errors="replace") for line in lines.to_pylist()], pa.string())
+    return pc.ascii_rtrim(text, "\r\n")
+
+
+def _line_starts(content: bytes) -> np.ndarray:
+    """The offsets, other than the first, of the bytes that follow a line end."""
+    values = np.frombuffer(content, np.uint8)
+    is_feed = values == _LINE_FEED
+    return np.flatnonzero(is_feed[:-1] | ((values[:-1] == _RETURN) & ~is_feed[1:])) + 1
+
+
+def _count_lines(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    for split, stream in open_splits(batches, uri):
+        n_lines = len(SplitLines(split, stream)) if split["end"] < split["n_bytes"] else 0
+        yield pa.RecordBatch.from_pylist([split | {"n_lines": n_lines}])
+
+
+def _read_lines(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    for split, stream in open_splits(batches, uri):
+        if lines := SplitLines(split, stream):
+            yield pa.record_batch(
+                {
+                    "src": pa.repeat(split["src"], len(lines)),
+                    "ord": split["first_line"] + np.arange(len(lines)),
+                    "line": as_text(byte_ranges(lines.content, lines.bounds)),
+                }
+            )

@@ -247,6 +247,7 @@ def test_the_catalogue_needs_one_source_and_lists_what_it_skips(spark, tmp_path,
     assert report.read(spark, schemas.CATALOGUE).collect() == [(at(150), "M1.0")]
     assert list(report.counts.items()) == [
         ("exports_unusable", 1),
+        ("records_damaged", 0),
         ("report_events", 1),
         ("csv_events", 0),
         ("lines_skipped", 2),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fluxloom import schemas
 from fluxloom.sources import filesystem, sensor_files
+from fluxloom.sources.csv_records import read_records
 from fluxloom.sources.landing import land_in_blocks, land_lines, land_payloads
 from fluxloom.sources.manifests import list_folder
 from fluxloom.sources.netcdf import Measurement, read_classic
@@ -122,7 +123,10 @@ def test_foreign_line_ends_and_bytes_and_quoted_breaks(spark, tmp_path, split_by
     (tmp_path / "part").mkdir()
     (tmp_path / "part" / "_SUCCESS").write_bytes(b"a marker")
     (tmp_path / "part" / "a.csv").write_bytes(b'\xef\xbb\xbfone\r\n"a\n""b""\n",c\rtw\xffo')
-    found = read_lines(list_folder(spark, str(tmp_path), nested=True), True, split_bytes)
+    files = list_folder(spark, str(tmp_path), nested=True)
+    plain = ["one", '"a', '""b""', '",c', "tw�o"]
+    assert sorted(read_lines(files, split_bytes).drop("src").collect()) == list(enumerate(plain))
+    found = read_records(files, split_bytes).select("src", "ord", "line")
     lines = ["one", '"a\n""b""\n",c', "tw�o"]
     assert sorted(found.collect()) == [("part/a.csv", *line) for line in enumerate(lines)]
 
