@@ -24,7 +24,7 @@ def unpack_raw_files(
 
     Returns the unpacked files, as ``sensor_files.unpack`` gives them, and their number by status.
     """
-    unpacked = materialize_as_table(sensor_files.unpack(sensor_files.read_payloads(files), decoder))
+    unpacked = materialize_as_table(sensor_files.read_unpacked(files, decoder))
     by_status = dict(unpacked.groupBy("status").count().collect())
     n_files = sum(by_status.values())
     if n_files:

@@ -38,8 +38,15 @@ _BYTES_PER_BATCH = 16 * 1024 * 1024
 
 def read_payloads(files: Manifest) -> DataFrame:
     """``src`` and ``payload`` of those files that are named like sensor files, empty ones too."""
-    wanted = files.entries.where(F.col("src").endswith(SUFFIX)).select("src", "path")
-    return spread(wanted).mapInArrow(partial(_read_files, uri=files.uri), _FILES)
+    return _sensor_entries(files).mapInArrow(partial(_read_files, uri=files.uri), _FILES)
+
+
+def read_unpacked(files: Manifest, decoder: Decoder = read_classic) -> DataFrame:
+    """``unpack`` of ``read_payloads`` in one step, so that no payload passes through the JVM."""
+    read = partial(_read_files, uri=files.uri)
+    return _sensor_entries(files).mapInArrow(
+        lambda entries: _unpack_batches(read(entries), decoder), _unpacked_schema(_FILES)
+    )
 
 
 def unpack(files: DataFrame, decoder: Decoder = read_classic) -> DataFrame:
@@ -51,26 +58,8 @@ def unpack(files: DataFrame, decoder: Decoder = read_classic) -> DataFrame:
     even if its flux is missing; a missing flux never falls back to another variable. ``detail``
     says why a file is unreadable.
     """
-    passed_on = [field for field in files.schema if field.name != "payload"]
-    schema = T.StructType([*passed_on, *_VERDICT]).add("samples", T.ArrayType(_SAMPLE))
-    names, verdict_schema = schema.fieldNames(), to_arrow_schema(_VERDICT)
-
-    def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            verdicts, samples = zip(
-                *(
-                    _unpack_file(name.as_py(), payload.as_py(), decoder)
-                    for name, payload in zip(batch["src"], batch["payload"])
-                )
-            )
-            columns = [
-                *batch.drop_columns("payload").columns,
-                *pa.RecordBatch.from_pylist(list(verdicts), verdict_schema).columns,
-                _sample_lists(samples),
-            ]
-            yield pa.record_batch(columns, names)
-
-    return files.mapInArrow(unpack_batches, schema)
+    unpack_batches = partial(_unpack_batches, decoder=decoder)
+    return files.mapInArrow(unpack_batches, _unpacked_schema(files.schema))
 
 
 def sample_rows(unpacked: DataFrame) -> DataFrame:
@@ -83,6 +72,33 @@ def skipped_files(unpacked: DataFrame) -> DataFrame:
     return unpacked.where("status != 'loaded'").selectExpr("src", "status AS reason", "detail")
 
 
+def _sensor_entries(files: Manifest) -> DataFrame:
+    return spread(files.entries.where(F.col("src").endswith(SUFFIX)).select("src", "path"))
+
+
+def _unpacked_schema(files: T.StructType) -> T.StructType:
+    passed_on = [field for field in files if field.name != "payload"]
+    return T.StructType([*passed_on, *_VERDICT]).add("samples", T.ArrayType(_SAMPLE))
+
+
+def _unpack_batches(
+    batches: Iterator[pa.RecordBatch], decoder: Decoder
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        verdicts, samples = zip(
+            *(
+                _unpack_file(name.as_py(), payload.as_py(), decoder)
+                for name, payload in zip(batch["src"], batch["payload"])
+            )
+        )
+        passed_on = batch.drop_columns("payload")
+        judged = pa.RecordBatch.from_pylist(list(verdicts), to_arrow_schema(_VERDICT))
+        yield pa.record_batch(
+            [*passed_on.columns, *judged.columns, _sample_lists(samples)],
+            [*passed_on.column_names, *judged.column_names, "samples"],
+        )
+
+
 def _unpack_file(name: str, payload: bytes, decoder: Decoder) -> tuple[dict, tuple]:
     if not name.endswith(SUFFIX):
         return {"status": "ignored"}, _NO_SAMPLES

@@ -62,8 +62,8 @@ class FileIngest(StreamJob):
         return self.spark.readStream.schema(ENTRY).parquet(self._arrivals)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        files = sensor_files.read_payloads(Manifest(self._folder, batch))
-        unpacked = materialize(sensor_files.unpack(files, self._decoder))
+        files = Manifest(self._folder, batch)
+        unpacked = materialize(sensor_files.read_unpacked(files, self._decoder))
 
         samples = sensor_files.sample_rows(unpacked.join(self._listing, "src", "left"))
         append_batch(samples.select(*_UNPACKED_SAMPLES.names), f"{self.root}/samples", batch_id)
