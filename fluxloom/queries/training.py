@@ -9,6 +9,7 @@ from fluxloom.jobs.layout import Dataset
 from fluxloom.jobs.training_table import build_sensor_training_table, build_training_table
 from fluxloom.plans import series, training
 from fluxloom.plans.catalogue import all_events
+from fluxloom.plans.flare_history import with_flare_history
 from fluxloom.plans.records import flare_severities
 from fluxloom.plans.series import PER_SENSOR
 from fluxloom.plans.stage_counts import count_stages
@@ -76,6 +77,12 @@ def strict_labels(spark: SparkSession, tables: str) -> DataFrame:
     return training.strict_labels(archive.series().select("time"), events)
 
 
+def flare_history_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Give each minute the recent flare activity as it was known then, without later revisions."""
+    archive = Archive(spark, tables)
+    return with_flare_history(materialize(archive.series().select("time")), archive.records())
+
+
 def stage_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Count the files, samples, events and rows that pass each stage."""
     archive = Archive(spark, tables)
