@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fluxloom.models.drift import monthly_drift
+from fluxloom.models.splits import with_split
 from fluxloom.operators.correlation import column_correlations
 from fluxloom.plans import feature_profiles, label_checks, label_history
 from fluxloom.plans.training import HOUR_AHEAD, training_table, with_complete_features
@@ -56,3 +58,9 @@ def feature_correlations(spark: SparkSession, tables: str) -> DataFrame:
     """Correlate the features with each other and with the label."""
     table = Archive(spark, tables).training_table()
     return column_correlations(table, [*HOUR_AHEAD.features, "label"])
+
+
+def feature_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Measure month by month how far each feature lies from the train rows, to time retraining."""
+    table = materialize(Archive(spark, tables).training_table())
+    return monthly_drift(with_split(table), HOUR_AHEAD.features)
