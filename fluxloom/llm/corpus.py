@@ -34,6 +34,15 @@ def document_key() -> Column:
     return F.struct(document_id(), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def seeded_draws(seed: int, n_draws: int) -> list[Column]:
+    """Up to eight numbers of 32 bits for each row, from the SHA-256 of ``seed:doc_id``.
+
+    A null id counts as no digits.
+    """
+    digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), document_id().cast("string")), 256)
+    return [F.conv(F.substring(digest, 8 * n + 1, 8), 16, 10).cast("long") for n in range(n_draws)]
+
+
 def texts_by(docs: DataFrame, *columns: Column) -> DataFrame:
     """``columns`` and the whole ``text`` as bytes, ready to be passed to Python.
 

@@ -64,3 +64,36 @@ SELECT doc_id, count(*) AS n_lines, count(common.key) AS n_dropped,
                            FILTER (common.key IS NULL), '')) AS kept_sha256
 FROM keyed LEFT JOIN common ON keyed.key = common.key
 GROUP BY doc, doc_id"""
+
+TOP_INNER_PRODUCTS = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS v
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(q.v, c.v)]), 0)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % 100 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score
+FROM scores QUALIFY rank <= 10"""
+
+INFILLED_TEXTS = """
+WITH cut AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+           [('0x' || sha256(concat('1:', doc_id))[8 * i + 1 : 8 * i + 8])::BIGINT
+            FOR i IN range(4)] AS h,
+           least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM documents),
+parts AS (
+    SELECT *, '<P>' || substr(whole, 1, low) AS p, '<S>' || substr(whole, high + 1) AS s,
+           '<M>' || substr(whole, low + 1, high - low) AS m
+    FROM cut)
+SELECT doc_id, n, form, if(form = 'plain', NULL, low) AS prefix_chars,
+       if(form = 'plain', NULL, high - low) AS middle_chars,
+       sha256(CASE form WHEN 'plain' THEN whole WHEN 'psm' THEN p || s || m ELSE s || p || m END)
+           AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM parts"""

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from fluxloom.llm import (
     embeddings,
+    infilling,
     licenses,
     lines,
     mixing,
     near_duplicates,
     pieces,
     quality,
+    resampling,
+    search,
     substrings,
     token_files,
     warc,
@@ -27,6 +30,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
+QUERY_EVERY = 100
 
 
 def piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
@@ -124,6 +128,33 @@ def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def top_inner_products(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best of all other vectors, by exact inner product, for every hundredth id."""
+    vectors = _table(spark, tables, "embeddings")
+    return search.search_top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+
+
+def infill_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Rearrange every document for filling in the middle, and put it back; digests of both."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    return infilling.fill_in_middle(docs).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        _sha256(F.col("text")).alias("output_sha256"),
+        _sha256(infilling.restored_text()).alias("restored_sha256"),
+    )
+
+
+def importance_sample(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if it is among the 5% drawn."""
+    docs, target = _table(spark, tables, "documents"), _table(spark, tables, "benchmark")
+    ranked = resampling.rank_documents(docs, target)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 

@@ -69,8 +69,8 @@ def assert_extras_untouched(rows: DataFrame) -> None:
     assert set(found) == {tuple(f"own {name}" for name in CLASHING)}
 
 
-def run_sql(statement: str, docs: DataFrame) -> pa.Table:
-    """What DuckDB returns for a statement over the table ``documents``."""
+def run_sql(statement: str, rows: DataFrame, table: str = "documents") -> pa.Table:
+    """What DuckDB returns for a statement over one table."""
     with duckdb.connect() as connection:
-        connection.register("documents", docs.toArrow())
+        connection.register(table, rows.toArrow())
         return pa.table(connection.sql(statement))
