@@ -1,18 +1,8 @@
 """Classes of near-duplicate documents, by Order MinHash and banded alignment.
 
-Texts that share a signature are in a bucket, and any two in a bucket are candidates. The classes
-are those that verifying every candidate would give, but the pairs of a bucket are never listed:
-
-1. Equal texts become one node.
-2. A bucket's *hub* is its best-connected node. Near copies share most of their buckets, so the
-   buckets of one hub are handled together, as its *neighbourhood*.
-3. Each node is aligned with the best of its hubs. That joins most of a group of copies, however
-   large, at one alignment for each member.
-4. Only neighbourhoods that still hold several components are looked at again. There, the nodes
-   outside the largest component meet all others in tiles, where bounds computed in bulk rule out
-   most pairs and no pair is aligned that is already connected.
-
-Every bound follows from the edit similarity, so none rules out a pair that would align.
+Equal texts become one *node*. Nodes that share a signature are in a bucket, and any two in a bucket
+are candidates. The classes are those that aligning every candidate would give; ``near_links`` finds
+them without listing the pairs of a bucket.
 
 Buckets and links carry numbers only. Words are fetched, as hashes, for the nodes in buckets alone.
 """
@@ -22,28 +12,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from fluxloom.llm.banded import within_edits
 from fluxloom.llm.corpus import DOCUMENT_KEY, attach, document_key, texts_by, unpack
-from fluxloom.llm.order_minhash import (
-    Similarity,
-    count_shared,
-    label_occurrences,
-    labelled_kmers,
-    word_hashes,
-)
+from fluxloom.llm.near_links import link_components, link_to_hubs, neighbourhoods
+from fluxloom.llm.order_minhash import Similarity, word_hashes
 from fluxloom.llm.tasks import offsets_of, slices, strings_of
-from fluxloom.llm.tiles import Tile, deal_tiles, map_tiles, with_components
+from fluxloom.llm.tiles import with_components
+from fluxloom.llm.word_bags import bag_print
 from fluxloom.operators.joins import lookup
-from fluxloom.workspace import materialize_as_table, materialize_narrow
+from fluxloom.workspace import materialize_as_table
 
-_BLOCK_WORDS = 1 << 16
-# What a text weighs in a block besides its words. This bounds the number of short texts in one.
-_TEXT_WEIGHT = 128
-_LINKS = "a long, b long"
+# The prints of a block take about a megabyte.
+_BLOCK_WORDS = 1 << 21
 
 
 def find_near_duplicates(
@@ -86,25 +69,27 @@ def _classes(docs: DataFrame, similarity: Similarity, block_words: int) -> DataF
             f"key {DOCUMENT_KEY}, digest binary, n_words long, sketch array<long>",
         ).selectExpr(rank, "digest", "n_words", "sketch")
     )
-    nodes = materialize_narrow(
-        sketched.groupBy("digest", "n_words")
-        .agg(
-            F.min("rank").alias("first"),
-            F.count("*").alias("n_rows"),
-            F.first("sketch").alias("sketch"),
+    # A node takes its number, and its sketch, from its first row.
+    nodes = materialize_as_table(
+        sketched.groupBy("digest", "n_words").agg(
+            F.min("rank").alias("first"), F.count("*").alias("n_rows")
         )
-        .withColumn("node", F.monotonically_increasing_id())
+    ).withColumn("node", F.col("first.row"))
+    firsts = nodes.where("n_rows > 1").select("digest", "node")
+    members = neighbourhoods(
+        lookup(sketched, firsts, ["digest"])
+        .where("node IS NULL OR node = rank.row")
+        .selectExpr("rank.row AS node", "sketch")
     )
-    members = _neighbourhoods(nodes)
     words = _fetch_words(texts, nodes, members)
 
-    named = nodes.select("node", "digest", "first", "n_rows")
-    joined = materialize_narrow(
-        with_components(named, "node", _link_to_hubs(members, words.drop("sketch"), similarity))
+    early_links = link_to_hubs(members, words, similarity)
+    joined = materialize_as_table(with_components(nodes, "node", early_links))
+    placed = members.selectExpr("hub.node AS group", "node").join(
+        joined.select("node", "component", "n_words"), "node"
     )
-    placed = lookup(members, joined.select("node", "component"), ["node"])
-    late_links = _link_the_rest(placed, words, similarity, block_words)
-    settled = materialize_narrow(with_components(joined, "component", late_links))
+    late_links = link_components(placed, words, similarity, block_words)
+    settled = materialize_as_table(with_components(joined, "component", late_links))
 
     summaries = settled.groupBy("component").agg(
         F.min("first").alias("head"), F.sum("n_rows").alias("class_size")
@@ -116,98 +101,18 @@ def _classes(docs: DataFrame, similarity: Similarity, block_words: int) -> DataF
     )
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` with each ``hub`` of its buckets, of those buckets that hold several nodes.
-
-    A hub is the node whose buckets are largest in sum, its ``reach``. It is in every bucket of its
-    neighbourhood, so a neighbourhood has no more buckets than a sketch has signatures.
-    """
-    entries = nodes.select("node", "n_words", F.explode("sketch").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    reach = F.sum("size").over(Window.partitionBy("node"))
-    members = materialize_narrow(
-        lookup(entries, sizes, ["bucket"], "inner").withColumn("reach", reach)
-    )
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("hub"))
-    return materialize_narrow(
-        lookup(members, hubs, ["bucket"]).select("hub", "node", "n_words").distinct()
-    )
-
-
 def _fetch_words(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     wanted = nodes.select("node", "first.key").join(members, "node", "left_semi")
     found = lookup(texts, wanted, ["key"], "inner").select("node", "text")
-    hashed = found.mapInArrow(_hash_words, "node long, words binary").dropDuplicates(["node"])
-    return materialize_narrow(hashed.join(nodes.select("node", "sketch"), "node"))
-
-
-def _link_to_hubs(members: DataFrame, words: DataFrame, similarity: Similarity) -> DataFrame:
-    best_hubs = members.groupBy(F.col("node").alias("a")).agg(F.max("hub")["node"].alias("b"))
-    # A hub's words are joined first, while the rows that crowd at a large hub are still narrow.
-    loaded = (
-        best_hubs.where("a != b")
-        .join(words.toDF("b", "b_words"), "b")
-        .join(words.toDF("a", "a_words"), "a")
-    )
-    return loaded.mapInArrow(partial(_verify_pairs, similarity=similarity), _LINKS)
-
-
-def _link_the_rest(
-    members: DataFrame, words: DataFrame, similarity: Similarity, block_words: int
-) -> DataFrame:
-    """The links between components that share a bucket."""
-    weight = f"n_words + {_TEXT_WEIGHT} AS weight"
-    members = materialize_narrow(
-        members.selectExpr("hub.node AS group", "node", "component", weight)
-    )
-    contested = (
-        members.groupBy("group", "component")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("group")
-        .agg(
-            F.max_by("component", "weight").alias("largest"),
-            (F.sum("weight") > block_words).alias("crowded"),
-            F.count("*").alias("n_components"),
-        )
-        .where("n_components > 1")
-    )
-    rivals = materialize_narrow(lookup(members, contested, ["group"], "inner"))
-    in_crowds = words.drop("sketch").join(rivals.where("crowded"), "node", "left_semi")
-    loners = _loners(in_crowds, similarity).withColumn("crowded", F.lit(True))
-    hopeful = lookup(rivals, loners, ["node", "crowded"], "left_anti").selectExpr(
-        "group", "node", "weight", "component != largest AS leads", "component"
-    )
-    loaded = deal_tiles(hopeful, block_words).join(words, "node")
-    return map_tiles(loaded, partial(_verify_tiles, similarity=similarity), _LINKS)
-
-
-def _loners(words: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes with too many word pairs of their own to align with any of the others.
-
-    An edit breaks two pairs of adjacent words at most. So a text of ``n`` words shares at least
-    ``(2 * min_similarity - 1) * n - 1`` labelled pairs with a near copy, longer or shorter.
-
-    A passage that many texts quote fills buckets with nodes that fall short of this. Leaving them
-    out loses no link and spares them a quadratic comparison.
-    """
-    pairs = words.mapInArrow(_list_word_pairs, "pair long, node long, n_pairs long")
-    n_needed = F.floor((2 * similarity.min_similarity - 1) * (F.col("n_pairs") + 1)) - 1
-    return (
-        pairs.groupBy("pair")
-        .agg(F.count("*").alias("n_nodes"), *(F.max(n).alias(n) for n in ("node", "n_pairs")))
-        .where("n_nodes = 1")
-        .groupBy("node", "n_pairs")
-        .agg((F.col("n_pairs") - F.count("*")).alias("n_shared"))
-        .where(F.col("n_shared") < n_needed)
-        .select("node")
-    )
+    hashed = found.mapInArrow(_hash_words, "node long, words binary, print binary")
+    return materialize_as_table(hashed.dropDuplicates(["node"]))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         texts = [word_hashes(text) for text in strings_of(batch["text"])]
         signatures = np.concatenate([similarity.sketch(words) for words in texts])
-        bounds = offsets_of([similarity.n_signatures] * len(texts))
+        bounds = offsets_of([similarity.sketch_size] * len(texts))
         yield pa.record_batch(
             {
                 "key": batch["key"],
@@ -220,72 +125,11 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
 
 def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        packed = [word_hashes(text).tobytes() for text in strings_of(batch["text"])]
-        yield pa.record_batch({"node": batch["node"], "words": packed})
-
-
-def _unpack_words(packed: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(words, np.uint32) for words in packed.to_pylist()]
-
-
-def _list_word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "words"):
-        pairs = [labelled_kmers(words, 2) for words in _unpack_words(batch["words"])]
-        counts = [len(each) for each in pairs]
+        texts = [word_hashes(text) for text in strings_of(batch["text"])]
         yield pa.record_batch(
             {
-                "pair": np.concatenate(pairs).view(np.int64),
-                "node": np.repeat(batch["node"], counts),
-                "n_pairs": np.repeat(counts, counts),
+                "node": batch["node"],
+                "words": [words.tobytes() for words in texts],
+                "print": [bag_print(words) for words in texts],
             }
         )
-
-
-def _verify_pairs(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity
-) -> Iterator[pa.RecordBatch]:
-    def is_near(a: np.ndarray, b: np.ndarray) -> bool:
-        labelled = np.sort(np.concatenate([label_occurrences(a), label_occurrences(b)]))
-        n_shared = np.count_nonzero(labelled[1:] == labelled[:-1])
-        n_needed = similarity.min_shared_words(max(len(a), len(b)))
-        return bool(n_shared >= n_needed) and _aligns(a, b, similarity)
-
-    for batch in slices(batches, "a_words"):
-        verdicts = map(is_near, _unpack_words(batch["a_words"]), _unpack_words(batch["b_words"]))
-        yield batch.select(["a", "b"]).filter(list(verdicts))
-
-
-def _verify_tiles(tiles: Iterator[Tile], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for rows, left, right, due in tiles:
-        before = rows["component"].to_numpy()
-        due &= before[left, None] != before[right]
-        sketches = rows["sketch"].flatten().to_numpy().reshape(len(rows), -1)
-        due &= (sketches[left, None] == sketches[right]).any(axis=2)
-        if not due.any():
-            continue
-
-        words, after = _unpack_words(rows["words"]), before.copy()
-        for a, b in _promising_pairs(words, Tile(rows, left, right, due), similarity):
-            if after[a] != after[b] and _aligns(words[a], words[b], similarity):
-                after[after == after[b]] = after[a]
-        if (moved := before != after).any():
-            yield pa.record_batch({"a": before[moved], "b": after[moved]})
-
-
-def _promising_pairs(
-    words: list[np.ndarray], tile: Tile, similarity: Similarity
-) -> Iterator[tuple[int, int]]:
-    """The due pairs with enough words in common to be alignable. Some pair must be due."""
-    _, left, right, due = tile
-    in_left, in_right = due.any(axis=1), due.any(axis=0)
-    left, right, due = left[in_left], right[in_right], due[in_left][:, in_right]
-    sets = {row: label_occurrences(words[row]) for row in {*left, *right}}
-    sides = [sets[row] for row in left], [sets[row] for row in right]
-    n_left, n_right = (np.array([len(each) for each in side]) for side in sides)
-    n_needed = similarity.min_shared_words(np.maximum(n_left[:, None], n_right))
-    at_left, at_right = np.nonzero(due & (count_shared(*sides) >= n_needed))
-    return zip(left[at_left].tolist(), right[at_right].tolist())
-
-
-def _aligns(a: np.ndarray, b: np.ndarray, similarity: Similarity) -> bool:
-    return within_edits(a, b, int(similarity.max_edits(max(len(a), len(b)))))

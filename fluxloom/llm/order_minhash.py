@@ -5,16 +5,15 @@ and a signature holds several lowest k-mers in the order in which the text has t
 share their k-mers, but not as often or not in the same order, thus seldom share a signature.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from math import ceil, log1p
 
 import numpy as np
 from xxhash import xxh32_intdigest
 
 _SLACK = 1e-9
 _HASHES_AT_ONCE = 1 << 20
-_COLUMNS_AT_ONCE = 4096
 # An odd multiplier with well-mixed bits: 2 ** 64 over the golden ratio.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -26,27 +25,43 @@ class Similarity:
     Edit similarity is 1 less the edit distance in words over the longer length. Near copies have
     ``min_similarity`` of it. The other fields only shape the sketch that proposes the pairs.
 
-    The sketch can miss a pair. With the defaults, texts in the same order share a signature with a
-    chance of about 99.5% if half of their k-mers are common to both (Jaccard), and of 67% at 0.3.
-    A fifth of the words, evenly spread, touch every k-mer and leave no chance.
+    The sketch can miss a pair. Unless ``n_signatures`` is given, it has as many as it takes to
+    propose a pair exactly on the limit with the chance ``recall``, if the edits fall at random.
+    Closer pairs are all but certain. Edits that are spread evenly can touch every k-mer, and then
+    leave no chance.
     """
 
     kmer_words: int = 5
     min_similarity: float = 0.8
-    kmers_per_signature: int = 3
-    n_signatures: int = 40
+    kmers_per_signature: int = 2
+    n_signatures: int | None = None
+    recall: float = 0.96
+
+    def __post_init__(self) -> None:
+        if not (0 < self.min_similarity <= 1 and 0 < self.recall < 1):
+            raise ValueError("min_similarity and recall must lie between 0 and 1")
+
+    @cached_property
+    def sketch_size(self) -> int:
+        """The number of signatures."""
+        intact = self.min_similarity**self.kmer_words
+        agreement = (intact / (2 - intact)) ** self.kmers_per_signature
+        n_needed = ceil(log1p(-self.recall) / log1p(-agreement)) if agreement < 1 else 1
+        return self.n_signatures or n_needed
 
     def sketch(self, words: np.ndarray) -> np.ndarray:
         """The signatures of a text, each from a permutation of its own."""
         kmers = labelled_kmers(words, self.kmer_words)
-        n_chosen = min(self.kmers_per_signature, len(kmers))
         step = max(_HASHES_AT_ONCE // len(kmers), 1)
-        positions = np.empty((self.n_signatures, n_chosen), np.intp)
-        for start in range(0, self.n_signatures, step):
-            permuted = self._multipliers[start : start + step, None] * kmers
-            positions[start : start + step] = permuted.argpartition(n_chosen - 1)[:, :n_chosen]
+        positions = np.empty((min(self.kmers_per_signature, len(kmers)), self.sketch_size), np.intp)
+        for start in range(0, self.sketch_size, step):
+            multipliers = self._multipliers[start : start + step, None]
+            permuted = multipliers.astype(np.uint32) * kmers.astype(np.uint32)
+            for lowest in positions[:, start : start + step]:
+                lowest[:] = permuted.argmin(axis=1)
+                permuted[np.arange(len(permuted)), lowest] = 0xFFFFFFFF
         signatures = self._multipliers
-        for chosen in kmers[np.sort(positions)].T:
+        for chosen in kmers[np.sort(positions, axis=0)]:
             signatures = (signatures ^ chosen) * _MIX
         return signatures.view(np.int64)
 
@@ -60,7 +75,7 @@ class Similarity:
 
     @cached_property
     def _multipliers(self) -> np.ndarray:
-        return _scramble(np.arange(1, self.n_signatures + 1, dtype=np.uint64) * _MIX) | 1
+        return _scramble(np.arange(1, self.sketch_size + 1, dtype=np.uint64) * _MIX) | 1
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -89,38 +104,6 @@ def label_occurrences(hashes: np.ndarray) -> np.ndarray:
     return _scramble(hashes)
 
 
-def count_shared(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
-    """The size of the intersection of each set in ``left`` with each in ``right``.
-
-    This is a product of incidence matrices over the values that occur on both sides.
-    """
-    sides = [_by_value(left), _by_value(right)]
-    shared = np.intersect1d(*(values for values, _ in sides))
-    counts = np.zeros((len(left), len(right)))
-    for start in range(0, len(shared), _COLUMNS_AT_ONCE):
-        columns = shared[start : start + _COLUMNS_AT_ONCE]
-        a, b = (_incidence(*side, n_sets, columns) for side, n_sets in zip(sides, counts.shape))
-        counts += a @ b.T
-    return counts
-
-
-def _by_value(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    values = np.concatenate(sets)
-    order = np.argsort(values)
-    return values[order], np.repeat(np.arange(len(sets)), [len(each) for each in sets])[order]
-
-
-def _incidence(
-    values: np.ndarray, owners: np.ndarray, n_sets: int, columns: np.ndarray
-) -> np.ndarray:
-    within = slice(values.searchsorted(columns[0]), values.searchsorted(columns[-1], "right"))
-    column = columns.searchsorted(values[within])
-    found = columns[column] == values[within]
-    matrix = np.zeros((n_sets, len(columns)), np.float32)
-    matrix[owners[within][found], column[found]] = 1
-    return matrix
-
-
 def _scramble(hashes: np.ndarray) -> np.ndarray:
     hashes = (hashes ^ hashes >> 32) * _MIX
     return hashes ^ hashes >> 29

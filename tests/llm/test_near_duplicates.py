@@ -9,10 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fluxloom.llm import queries
+from fluxloom.llm import near_links, queries
 from fluxloom.llm.banded import within_edits
 from fluxloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from fluxloom.llm.order_minhash import Similarity, word_hashes
+from fluxloom.llm.word_bags import Prints, bag_print, count_shared, prefix
 from tests.llm.corpora import (
     ODD_ROWS,
     assert_extras_untouched,
@@ -50,7 +51,7 @@ def brute_force(rows):
 
 
 def shared_signatures(a, b):
-    sketch = Similarity(n_signatures=400).sketch
+    sketch = Similarity(kmers_per_signature=3, n_signatures=400).sketch
     return (sketch(word_hashes(a)) == sketch(word_hashes(b))).mean()
 
 
@@ -74,7 +75,7 @@ def test_signatures_notice_order_and_repetition():
     assert shared_signatures(text, " ".join(parts * 3)) < 0.1
 
 
-@pytest.mark.parametrize("block_words", [1 << 16, 700])
+@pytest.mark.parametrize("block_words", [1 << 16, 700, 100])
 def test_classes_equal_those_from_all_pairs(spark, block_words):
     rng, base, passage = random.Random(1), prose(1, 100), prose(2, 60)
     crowd = [edited(base, rng.sample(range(100), rng.randint(0, 9)), f"c{n}") for n in range(60)]
@@ -98,7 +99,7 @@ def test_scattered_edits_are_judged_by_alignment_alone(spark):
     )
 
 
-@pytest.mark.parametrize("block_words", [1 << 16, 700])
+@pytest.mark.parametrize("block_words", [1 << 16, 700, 100])
 def test_copies_on_the_limit_are_found_among_texts_that_quote_a_passage(spark, block_words):
     quoting = [f"{prose(1, 100)} {prose(n, 100)}" for n in range(10, 30)]
     # Forty edits in 200 words, each of which breaks two word pairs, and then one edit more.
@@ -111,6 +112,85 @@ def test_copies_on_the_limit_are_found_among_texts_that_quote_a_passage(spark, b
     assert copies == Counter(zip(range(120, 126), range(100, 106)))
 
 
+def randomly_edited(rng, words, n_edits, kinds):
+    changed = [[word] for word in words]
+    for position in rng.sample(range(len(words)), n_edits):
+        new = rng.getrandbits(32)
+        edits = {"replace": [new], "delete": [], "insert": [new, words[position]]}
+        changed[position] = edits[rng.choice(kinds)]
+    return np.array([word for part in changed for word in part], np.uint32)
+
+
+@pytest.mark.parametrize("kinds", [["replace"], ["replace", "delete", "insert"]])
+@pytest.mark.parametrize("n_edits", [15, 30, 39, 45, 60])
+def test_nine_in_ten_pairs_are_proposed_at_every_similarity_down_to_the_limit(n_edits, kinds):
+    rng, sketch = random.Random(n_edits), Similarity().sketch
+    texts = np.random.default_rng(n_edits).integers(1 << 32, size=(1000, 300), dtype=np.uint32)
+    agree = [sketch(text) == sketch(randomly_edited(rng, text, n_edits, kinds)) for text in texts]
+    assert np.any(agree, axis=1).mean() >= 0.9
+
+
+def test_a_lower_limit_gets_a_larger_sketch():
+    sizes = [Similarity(min_similarity=limit).sketch_size for limit in (1, 0.9, 0.8, 0.7)]
+    assert sizes == sorted(set(sizes)) and sizes[0] == 1
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.integers(0, 10**6), st.integers(1, 150), st.sampled_from([2, 30, 10**6]))
+def test_neither_prints_nor_prefixes_rule_out_a_near_copy(seed, n_words, n_distinct):
+    rng, similarity = random.Random(seed), Similarity()
+    a = np.array(rng.choices(range(n_distinct), k=n_words), np.uint32)
+    kinds = rng.sample(["replace", "delete", "insert"], rng.randint(1, 3))
+    b = randomly_edited(rng, a, n_words // (4 if kinds == ["insert"] else 5), kinds)
+    assert count_shared(a, b) == (Counter(a) & Counter(b)).total()
+
+    prints = Prints([bag_print(a), bag_print(b)], np.array([len(a), len(b)]), similarity)
+    assert all(len(prints.plausible(text, np.array([1 - text]))) for text in (0, 1))
+    counts = np.array(rng.choices(range(3), k=16))
+    assert set(prefix(a, counts, similarity)) & set(prefix(b, counts, similarity))
+
+
+@pytest.fixture
+def rows_made(monkeypatch):
+    """The number of rows that tiles and prefixes have been listed in."""
+    totals = Counter()
+
+    def counted(step):
+        def run(*arguments):
+            rows = step(*arguments)
+            totals[step.__name__] += rows.count()
+            return rows
+
+        return run
+
+    for name in ("deal_tiles", "list_prefixes"):
+        monkeypatch.setattr(near_links, name, counted(getattr(near_links, name)))
+    return totals
+
+
+def test_a_stray_text_does_not_expand_a_large_group_into_words(spark, rows_made):
+    base = prose(1, 200)
+    texts = [edited(base, [n % 200], f"c{n}x") for n in range(2000)]
+    docs = documents(spark, numbered([*texts, edited(base, range(140, 200))]))
+    found = find_near_duplicates(docs, block_words=20_000)
+    assert tally(found, "class_id") == {(100,): 2000, (2100,): 1}
+    assert rows_made["list_prefixes"] == 0 and 0 < rows_made["deal_tiles"] < 2 * len(texts)
+
+
+def test_doubling_a_crowd_that_quotes_a_passage_about_doubles_the_rows(spark, rows_made):
+    passage, totals = prose(1, 140), []
+    for n_texts in (400, 800):
+        texts = [edited(f"{passage}{' _' * 60}", range(140, 200), f"t{n}x") for n in range(n_texts)]
+        # This copy is on the limit, and shares no k-mer with its original outside the passage.
+        texts.append(edited(texts[0], [at for at in range(140, 200) if at % 3]))
+        rows_made.clear()
+        found = find_near_duplicates(documents(spark, numbered(texts)), block_words=600)
+        assert tally(found.where("NOT kept"), "doc_id", "class_id") == {(100 + n_texts, 100): 1}
+        assert rows_made["list_prefixes"] > 0
+        totals.append(rows_made.total())
+    assert totals[1] < 2.3 * totals[0]
+
+
 def test_the_query_equals_brute_force(spark, small_tables):
     rows = spark.read.parquet(f"{small_tables}/documents.parquet").collect()
     found = queries.near_duplicate_classes(spark, small_tables)
