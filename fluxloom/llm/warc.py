@@ -22,7 +22,7 @@ from fluxloom.llm.corpus import empty_folder
 from fluxloom.llm.tasks import new_file, open_file, slices
 from fluxloom.llm.warc_records import ArchiveFile, Record, digest, pack_record
 from fluxloom.operators.joins import lookup
-from fluxloom.sources import filesystem
+from fluxloom.sources.manifests import list_folder
 from fluxloom.workspace import materialize_as_table
 
 _RECORDS = pa.schema(
@@ -98,14 +98,15 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = _SPLIT_BY
 
     ``payload_digest`` is computed from the ``payload``, except that a revisit has no payload and
     states its digest. ``page_id`` is null in archives from other writers. A damaged or cut-off
-    stretch gives one row of the type ``damaged``, and reading goes on at the next record.
+    stretch gives one row of the type ``damaged``, and reading goes on at the next record. A name
+    may start with anything, ``_`` and ``.`` included. An absent folder has no records.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz").where("length > 0")
-    ranges = files.select(
-        F.substring_index("path", "/", -1).alias("file"),
-        F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start"),
+    files = list_folder(spark, folder).where(F.col("path").endswith(".warc.gz"))
+    ranges = files.entries.where("n_bytes > 0").select(
+        F.col("path").alias("file"),
+        F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(split_bytes))).alias("start"),
     )
-    read = partial(_read_ranges, uri=filesystem.uri(spark, folder), split_bytes=split_bytes)
+    read = partial(_read_ranges, uri=files.uri, split_bytes=split_bytes)
     return ranges.repartition(ranges.count() or 1).mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
@@ -117,14 +118,21 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     sized = materialize_as_table(
         records.withColumn("payload_bytes", F.octet_length("payload").cast("long")).drop("payload")
     )
+    refers = F.isnotnull("refers_to_record")
+    wanted = sized.where(refers).selectExpr("refers_to_record AS record_id").distinct()
     responses = (
         sized.where("record_type = 'response'")
-        .groupBy(F.col("record_id").alias("refers_to_record"))
+        .groupBy("record_id")
         .agg(F.max("page_id").alias("refers_to"), F.max("payload_bytes").alias("original_bytes"))
+        .join(wanted, "record_id")
+        .withColumnRenamed("record_id", "refers_to_record")
     )
-    resolved = lookup(sized, responses, ["refers_to_record"])
-    size = F.coalesce("payload_bytes", "original_bytes")
-    return resolved.withColumn("payload_bytes", size).drop("original_bytes")
+    revisits = (
+        lookup(sized.where(refers), responses, ["refers_to_record"])
+        .withColumn("payload_bytes", F.coalesce("payload_bytes", "original_bytes"))
+        .drop("original_bytes")
+    )
+    return sized.where(~refers).unionByName(revisits, allowMissingColumns=True)
 
 
 def _record_id(page: str) -> Column:

@@ -88,6 +88,13 @@ def test_damage_is_reported_once_and_costs_no_other_record(size):
     assert [each.block for each in found] == [*blocks[:40], b"", *blocks[41:-1], b""]
 
 
+def test_archives_are_read_under_any_name(spark, tmp_path):
+    names = ["a.warc.gz", "_a.warc.gz", ".a.warc.gz", "a:b %20.warc.gz"]
+    for name in [*names, "a.warc.gz.bak"]:
+        (tmp_path / name).write_bytes(record(b"one") + record(b"two"))
+    assert tally(read_archives(spark, str(tmp_path)), "file") == Counter(zip(names * 2))
+
+
 def test_no_pages_and_a_folder_in_use(spark, tmp_path):
     nothing = frame(spark, SCHEMA, [])
     assert write_archives(nothing, str(tmp_path)) == 0
