@@ -20,8 +20,6 @@ from fluxloom.workspace import materialize_as_table, materialize_narrow
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 _SYMBOL = "[#*$%&|<>]"
-# The prior counts for at least and at most so many documents of a host.
-_PRIOR_WEIGHTS = (10.0, 1000.0)
 
 
 @dataclass(frozen=True)
@@ -30,6 +28,10 @@ class Rules:
 
     The base rules, ``short`` and ``repetitive``, reject a document wherever it comes from. Symbols
     and repeated lines are normal in code and verse, so those two only count against the host.
+
+    The fitted prior counts for at least ``min_prior_docs`` and at most ``max_prior_docs`` documents
+    of a host. Without the first, a few extreme hosts would let one bad page block another. Without
+    the second, hosts that differ only by chance would give a prior that no evidence can move.
     """
 
     min_words: int = 20
@@ -38,6 +40,8 @@ class Rules:
     max_symbols_per_100_words: int = 10
     max_dup_line_percent: int = 30
     max_host_rate: float = 0.5
+    min_prior_docs: float = 10.0
+    max_prior_docs: float = 1000.0
 
     def failures(self) -> dict[str, Column]:
         """For each rule, whether a row of ``MEASURES`` fails it."""
@@ -75,7 +79,7 @@ def judge_documents(
     measured = materialize_as_table(
         docs.select(
             document_key().alias("key"),
-            (F.col(host) if isinstance(host, str) else host).cast("string").alias("host"),
+            _host_name(host),
             measure_text(whole_text(), rules.window_words).alias("measures"),
         ).select("key", "host", F.inline(F.array("measures")))
     )
@@ -103,8 +107,10 @@ def keep_good_documents(
     docs: DataFrame, host: str | Column = "source", rules: Rules = Rules()
 ) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns."""
-    rejected = judge_documents(docs, host, rules).where("NOT kept").select("key").distinct()
-    return unpack(attach(docs, document_key(), rejected, "left_anti"))
+    judged = judge_documents(docs, host, rules)
+    rejected = judged.where("NOT kept").select(F.struct("key", "host").alias("key")).distinct()
+    key = F.struct(document_key().alias("key"), _host_name(host))
+    return unpack(attach(docs, key, rejected, "left_anti"))
 
 
 def host_rates(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -125,7 +131,7 @@ def host_rates(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     )
     # There is one prior for each rule.
     return (
-        counts.join(F.broadcast(_beta_priors(counts)), "rule")
+        counts.join(F.broadcast(_beta_priors(counts, rules)), "rule")
         .withColumn("shrunk_rate", F.expr("(n_failed + alpha) / (n_docs + alpha + beta)"))
         .withColumn("blocks", F.least("rate", "shrunk_rate") > rules.max_host_rate)
     )
@@ -154,13 +160,17 @@ def measure_text(text: Column, window_words: int) -> Column:
     return let(all_words, lambda words: let(all_lines, lambda lines: measures(words, lines)))
 
 
-def _beta_priors(counts: DataFrame) -> DataFrame:
+def _host_name(host: str | Column) -> Column:
+    return (F.col(host) if isinstance(host, str) else host).cast("string").alias("host")
+
+
+def _beta_priors(counts: DataFrame, rules: Rules) -> DataFrame:
     """``alpha`` and ``beta`` for each rule, by the moments of the hosts' rates.
 
     A rate from n documents has the variance m(1 - m)(1/n + (1 - 1/n) / (alpha + beta + 1)), of
     which the first term is chance. Each host counts once, so the largest does not set the norm.
     """
-    lightest, heaviest = _PRIOR_WEIGHTS
+    lightest, heaviest = rules.min_prior_docs, rules.max_prior_docs
     mean, chance = F.avg("rate"), F.avg(1 / F.col("n_docs"))
     spread = F.try_divide(F.try_divide(F.var_samp("rate"), mean * (1 - mean)) - chance, 1 - chance)
     fitted = F.when(spread > 0, F.try_divide(F.lit(1), spread) - 1).otherwise(heaviest)

@@ -1,14 +1,71 @@
 """Quality measures equal their SQL, and hosts are judged by shrunk rates."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from statistics import fmean, variance
+
+import pytest
 
 from fluxloom.llm import expected, queries
-from fluxloom.llm.quality import judge_documents, keep_good_documents, url_domain
+from fluxloom.llm.quality import MEASURES, Rules, judge_documents, keep_good_documents, url_domain
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, assert_extras_untouched, documents, prose, run_sql, tally
 
 
+def measure_by_hand(text):
+    words = text.encode().split()
+    lines = [line for line in text.encode().split(b"\n") if line.split()]
+    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
+    counts = Counter(windows)
+    repeated = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(8)}
+    n_chars, n_symbols = len(b"".join(words).decode()), sum(map(text.count, "#*$%&|<>"))
+    return len(words), n_chars, n_symbols, len(lines), len(lines) - len(set(lines)), len(repeated)
+
+
+def judge_by_hand(rows, lightest, heaviest):
+    """Each row's id, host, measures and verdicts, and each host's highest shrunk rate."""
+    measures = [measure_by_hand(text or "") for _, text, _ in rows]
+    failures = [
+        (words < 20, 10 * repeated > 3 * words, 10 * symbols > words, 10 * dup_lines > 3 * lines)
+        for words, _, symbols, lines, dup_lines, repeated in measures
+    ]
+    of_host, highest, blocked = defaultdict(list), defaultdict(float), set()
+    for (_, _, host), failed in zip(rows, failures):
+        of_host[host].append(failed)
+    of_host.pop(None, None)
+    for rule in range(4):
+        rates = {host: fmean(failed[rule] for failed in some) for host, some in of_host.items()}
+        typical, chance = fmean(rates.values()), fmean(1 / len(some) for some in of_host.values())
+        spread = typical and (variance(rates.values()) / typical / (1 - typical) - chance)
+        weight = max(lightest, min((1 - chance) / spread - 1, heaviest)) if spread > 0 else heaviest
+        for host, rate in rates.items():
+            shrunk = fmean([rate, typical], [len(of_host[host]), weight])
+            highest[host] = max(highest[host], shrunk)
+            blocked |= {host} if min(rate, shrunk) > 0.5 else set()
+    verdicts = Counter(
+        (doc_id, host, *measured, any(failed[:2]), not any(failed[:2]) and host not in blocked)
+        for (doc_id, _, host), measured, failed in zip(rows, measures, failures)
+    )
+    return verdicts, highest
+
+
+@pytest.mark.parametrize("lightest, heaviest", [(10, 1000), (200, 300)])
+def test_measures_priors_and_verdicts_equal_brute_force(spark, tables, lightest, heaviest):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "source")
+    judged = judge_documents(docs, rules=Rules(min_prior_docs=lightest, max_prior_docs=heaviest))
+    verdicts, rates = judge_by_hand(docs.collect(), lightest, heaviest)
+    assert tally(judged, "doc_id", "host", *MEASURES, "base_failed", "kept") == verdicts
+    found = judged.where("host IS NOT NULL").select("host", "host_rate")
+    assert dict(found.collect()) == pytest.approx(rates)
+
+
+def test_a_row_stays_although_its_twin_lies_under_a_blocked_host(spark, odd_tables):
+    rows = spark.read.parquet(f"{odd_tables}/documents.parquet").collect()
+    twins = [(999, prose(999, 30), host) for host in ("junk", "host1", None)]
+    kept = keep_good_documents(documents(spark, rows + twins)).where("doc_id = 999")
+    assert tally(kept, "source") == Counter([("host1",), (None,)])
+
+
 def test_the_query_equals_its_sql(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     assert_same_rows(queries.host_quality(spark, tables), run_sql(expected.QUALITY_VERDICTS, docs))
