@@ -38,6 +38,23 @@ _NAMES = (
     ("CC-BY-NC-ND-4.0", "restricted", "CC BY-NC-ND 4.0"),
 )
 
+# How the GNU licences are abbreviated, and how the elements of Creative Commons are spelled out.
+_GNU_SHORT_NAMES = ("{} v{}", "{}v{}", "{} version {}")
+_CC_ELEMENTS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
+
+# Words that notices are often padded with, besides those of the templates themselves.
+FILLER_WORDS = frozenset(
+    """
+    accompanying according also attached called clause contained described expressly found full here
+    herein included known named open other provisions said sec section see stated worldwide
+    """.split()
+)
+
 # The standard wording of the grants and file headers.
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -77,9 +94,25 @@ or (at your option) any later version.
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
 
-def _notice(license_id: str, terms: str, opening: str, name: str) -> Template:
-    title, _, version = name.removeprefix("the ").partition(" License")
-    return Template(license_id, terms, f"{opening} {name}", (title, *version.split()[-1:]))
+def _all_names(license_id: str, name: str) -> list[tuple[str, tuple[str, ...]]]:
+    """The names of a licence, each with the phrases in it that must be intact."""
+    title, word, version = name.removeprefix("the ").partition(" License")
+    names = [(name, (title + word, *version.split()[-1:]))]
+    family, *elements = license_id.split("-")
+    if family.endswith("GPL"):
+        short_names = [form.format(family, elements[0][0]) for form in _GNU_SHORT_NAMES]
+        names += [(f"the GNU {short}", (short,)) for short in short_names]
+    elif family == "CC":
+        spelled = " ".join(_CC_ELEMENTS.get(element, element) for element in elements)
+        names += [(f"a Creative Commons {spelled} International License", (f"Commons {spelled}",))]
+    elif family in ("Apache", "MPL"):
+        names += [(f"the {license_id} License", (license_id,))]
+    return names
+
+
+def _spdx_tag(license_id: str, terms: str) -> Template:
+    tag = f"SPDX-License-Identifier: {license_id}"
+    return Template(license_id, terms, tag, (tag,))
 
 
 def _gnu_header(license_id: str, kind: str, version: int) -> Template:
@@ -89,10 +122,13 @@ def _gnu_header(license_id: str, kind: str, version: int) -> Template:
 
 TEMPLATES = (
     *(
-        _notice(license_id, terms, opening, name)
-        for license_id, terms, name in _NAMES
+        Template(license_id, terms, f"{opening} {name}", required)
+        for license_id, terms, usual_name in _NAMES
+        for name, required in _all_names(license_id, usual_name)
         for opening in _OPENINGS
     ),
+    *(_spdx_tag(license_id, terms) for license_id, terms, _ in _NAMES),
+    _spdx_tag("Unlicense", "permissive"),
     Template("MIT", "permissive", _MIT),
     Template("ISC", "permissive", _ISC),
     Template("BSD-2-Clause", "permissive", _BSD_2),

@@ -1,21 +1,13 @@
 """Finding licence statements in documents, also where they are reworded or filled in.
 
 A stretch of a document matches a template if patience alignment covers enough of the template's
-words. Alignment runs on a window around each pair of words that the two share, rather than on the
-whole document, since a word that is unique near a notice rarely is so in a long text. While words
-of the template are missing, the window widens to reach past inserted ones.
+words, after what was inserted among them has been taken off (see ``license_matcher``).
 
 The scan is one pass with no shuffle. Only the templates are broadcast.
 """
 
-import re
-from bisect import bisect_right
-from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import accumulate, pairwise
-from math import ceil
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,16 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fluxloom.llm.corpus import document_id, texts_by
+from fluxloom.llm.license_matcher import LicenseMatcher
 from fluxloom.llm.license_templates import TEMPLATES, Template
-from fluxloom.llm.patience import Pair, align
 from fluxloom.llm.tasks import per_worker, slices, strings_of
 
 # From the least to the most binding.
 TERMS = ("permissive", "copyleft", "restricted")
 
-_WORD = re.compile(r"\w+")
-# A blank line, or a stop that neither follows a single letter ("e.g.") nor precedes a number.
-_SENTENCE_END = re.compile(r"""\n\s*\n|(?<!\b[^\W\d])[.!?]["')]*\s(?!\d)""")
 _MATCH = pa.struct(
     {
         "license": pa.string(),
@@ -55,9 +44,8 @@ def scan_licenses(
     matches that overlap, that with the most matched words less missing and inserted ones stays;
     on a tie, that of the earlier template. Among equally binding matches the first is reported.
 
-    Any number of words may be inserted within a sentence. An insertion that crosses the end of one
-    may be as long as the part of the statement that is matched on one side of it. Without that,
-    words scattered over a document would add up to a statement.
+    Inserted words and sentence ends count against ``min_coverage``, so words scattered over
+    plain prose do not add up to a statement. The wording customary in notices counts least.
 
     A null or empty text has no matches, a null license and the coverage 0. Texts of any length are
     scanned whole. Rows are independent, so null ids and repeated rows pass through; other columns
@@ -82,168 +70,3 @@ def scan_licenses(
         F.size("matches").cast("long").alias("n_matches"),
         "matches",
     )
-
-
-class _Pattern(NamedTuple):
-    license: str
-    terms: str
-    words: list[str]
-    required: list[str]
-    max_missing: int
-
-
-class _Hit(NamedTuple):
-    """A match by the positions of words. The best sorts first."""
-
-    cost: int
-    pattern: int
-    first: int
-    last: int
-    n_matched: int
-
-
-class LicenseMatcher:
-    """Finds the templates in single texts. The scan keeps one in each worker."""
-
-    def __init__(self, templates: Sequence[Template], min_coverage: float):
-        self._patterns: list[_Pattern] = []
-        self._uses: dict[str, list[int]] = defaultdict(list)
-        self._seeds: dict[tuple[str, str], list[Pair]] = defaultdict(list)
-        for index, (license_id, terms, text, required) in enumerate(templates):
-            words = _words(text)
-            if len(words) < 2:
-                raise ValueError(f"a template of {license_id} has fewer than two words")
-            phrases = [_phrase(_words(phrase)) for phrase in required]
-            max_missing = len(words) - ceil(min_coverage * len(words) - 1e-9)
-            self._patterns.append(_Pattern(license_id, terms, words, phrases, max_missing))
-            for word in words:
-                self._uses[word].append(index)
-            for position, seed in enumerate(pairwise(words)):
-                self._seeds[seed].append((index, position))
-        self._vocabulary = frozenset(self._uses)
-        self._n_needed = [len(pattern.words) - pattern.max_missing for pattern in self._patterns]
-
-    def find(self, text: str) -> list[tuple[str, str, float, int, int]]:
-        """The licence, terms, coverage, start and end of each match, in text order."""
-        words = _words(text)
-        # A template cannot match a text that lacks too many of its words altogether.
-        present = Counter(
-            index for word in self._vocabulary.intersection(words) for index in self._uses[word]
-        )
-        possible = {index for index, count in present.items() if count >= self._n_needed[index]}
-        if not possible:
-            return []
-
-        taken, chosen = bytearray(len(words)), []
-        sentences = [0, *accumulate(len(_words(part)) for part in _SENTENCE_END.split(text))]
-        for hit in sorted(self._hits(words, sentences, possible)):
-            if not any(taken[hit.first : hit.last + 1]):
-                taken[hit.first : hit.last + 1] = b"\1" * (hit.last + 1 - hit.first)
-                chosen.append(hit)
-        ends = {position for hit in chosen for position in (hit.first, hit.last)}
-        spans = {at: word.span() for at, word in enumerate(_WORD.finditer(text)) if at in ends}
-        matches = []
-        for hit in sorted(chosen, key=lambda hit: hit.first):
-            pattern = self._patterns[hit.pattern]
-            coverage = hit.n_matched / len(pattern.words)
-            place = spans[hit.first][0], spans[hit.last][1]
-            matches.append((pattern.license, pattern.terms, coverage, *place))
-        return matches
-
-    def _hits(self, words: list[str], sentences: list[int], possible: set[int]) -> Iterator[_Hit]:
-        matched_up_to = dict.fromkeys(possible, -1)
-        widened: dict[int, set[Pair]] = defaultdict(set)
-        for position, pair in enumerate(pairwise(words)):
-            for index, offset in self._seeds.get(pair, ()):
-                if index not in possible or position <= matched_up_to[index]:
-                    continue
-                pattern, seed = self._patterns[index], (position, offset)
-                floor = matched_up_to[index] + 1
-                matched = _align_around(words, floor, pattern, seed)
-                if hit := self._as_hit(words, index, matched):
-                    matched_up_to[index] = hit.last
-                    yield hit
-                if len(matched) == len(pattern.words) or seed in widened[index]:
-                    continue
-                # Wide matches only compete, so that none hides a closer one that lies within it.
-                for wider in _widen(words, sentences, floor, pattern, seed):
-                    widened[index].update(_run_around(wider, seed))
-                    if hit := self._as_hit(words, index, _without_strays(wider, pattern)):
-                        yield hit
-
-    def _as_hit(self, words: list[str], index: int, matched: list[Pair]) -> _Hit | None:
-        pattern = self._patterns[index]
-        if len(matched) < self._n_needed[index]:
-            return None
-        first, last = matched[0][0], matched[-1][0]
-        stretch = _phrase(words[first : last + 1])
-        if not all(phrase in stretch for phrase in pattern.required):
-            return None
-        n_missing, n_inserted = len(pattern.words) - len(matched), last + 1 - first - len(matched)
-        return _Hit(n_missing + n_inserted - len(matched), index, first, last, len(matched))
-
-
-def _align_around(words: list[str], floor: int, pattern: _Pattern, seed: Pair) -> list[Pair]:
-    matched = _align_window(words, floor, pattern, seed)
-    if 0 < len(matched) < len(pattern.words):
-        # A chance seed beside a statement gives a window that cuts off one of its ends.
-        centred = _align_window(words, floor, pattern, matched[len(matched) // 2])
-        matched = max(matched, centred, key=len)
-    return matched
-
-
-def _align_window(words: list[str], floor: int, pattern: _Pattern, seed: Pair) -> list[Pair]:
-    """Align where the seed puts the template, with room for as many words as it may lack."""
-    (position, offset), room = seed, pattern.max_missing + 1
-    start = max(position - offset - room, floor)
-    window = words[start : position - offset + len(pattern.words) + room]
-    if len(pattern.words) - sum(map(set(window).__contains__, pattern.words)) > pattern.max_missing:
-        return []
-    return [(start + i, j) for i, j in align(window, pattern.words, (position - start, offset))]
-
-
-def _widen(
-    words: list[str], sentences: list[int], floor: int, pattern: _Pattern, seed: Pair
-) -> Iterator[list[Pair]]:
-    """Ever fuller alignments from a seed, for as long as a window within reach gains words.
-
-    ``sentences`` has the position at which each sentence starts, and then the number of words.
-    """
-    matched, room = [seed, (seed[0] + 1, seed[1] + 1)], pattern.max_missing + 1
-    while len(matched) < len(pattern.words):
-        (first, offset), end = matched[0], matched[-1][0] + 1
-        low = max(min(sentences[bisect_right(sentences, first) - 1], first - len(matched)), floor)
-        high = max(sentences[bisect_right(sentences, end - 1)], end + len(matched))
-        best = matched
-        # One side at a time, or a neighbouring statement would repeat this one's anchors.
-        for start, stop in (first, min(end + room, high)), (max(first - room, low), end):
-            found = align(words[start:stop], pattern.words, (first - start, offset))
-            best = max(best, [(start + i, j) for i, j in found], key=len)
-        if len(best) > len(matched):
-            matched, room = best, pattern.max_missing + 1
-            yield matched
-        elif first - room <= low and end + room >= high:
-            return
-        else:
-            room *= 2
-
-
-def _run_around(matched: list[Pair], seed: Pair) -> list[Pair]:
-    """The matched words that no insertion shifts against the seed."""
-    return [(i, j) for i, j in matched if i - j == seed[0] - seed[1]]
-
-
-def _without_strays(matched: list[Pair], pattern: _Pattern) -> list[Pair]:
-    """A lone word beyond an insertion is taken for chance, unless the template is complete."""
-    if len(matched) == len(pattern.words):
-        return matched
-    paired = [at for at, (a, b) in enumerate(pairwise(matched)) if b[0] == a[0] + 1]
-    return matched[paired[0] : paired[-1] + 2] if paired else []
-
-
-def _words(text: str) -> list[str]:
-    return " ".join(_WORD.findall(text)).lower().split()
-
-
-def _phrase(words: list[str]) -> str:
-    return f" {' '.join(words)} "

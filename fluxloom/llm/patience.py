@@ -7,17 +7,15 @@ from itertools import pairwise
 Pair = tuple[int, int]
 
 
-def align(left: Sequence[str], right: Sequence[str], hint: Pair | None = None) -> list[Pair]:
+def align(left: Sequence[str], right: Sequence[str]) -> list[Pair]:
     """The positions of matched words, rising on both sides.
 
     Words that occur once on each side are anchors, and the longest run of anchors that is in order
     on both sides is matched. Each gap between those is aligned in the same way, since more words
-    are unique there. A gap without anchors matches only the equal words at its two ends. If there
-    is no anchor at all, the pair ``hint`` serves as the first.
+    are unique there. A gap without anchors matches only the equal words at its two ends.
     """
-    whole = (-1, -1), (len(left), len(right))
-    matched = _anchors(left, right, *whole) or ([hint] if hint else [])
-    gaps = list(pairwise([whole[0], *matched, whole[1]]))
+    matched: list[Pair] = []
+    gaps = [((-1, -1), (len(left), len(right)))]
     while gaps:
         before, after = gaps.pop()
         if found := _anchors(left, right, before, after) or _ends(left, right, before, after):

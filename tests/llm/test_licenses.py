@@ -1,5 +1,6 @@
 """Patience alignment, and the licence statements that it finds."""
 
+import random
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -7,9 +8,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fluxloom.llm import queries
-from fluxloom.llm.license_templates import TEMPLATES
-from fluxloom.llm.licenses import LicenseMatcher, scan_licenses
+from fluxloom.llm import license_matcher, queries
+from fluxloom.llm.license_matcher import LicenseMatcher
+from fluxloom.llm.license_templates import TEMPLATES, Template
+from fluxloom.llm.licenses import scan_licenses
 from fluxloom.llm.patience import align, longest_increasing
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, tally
 
@@ -82,9 +84,28 @@ def test_a_notice_with_an_inserted_phrase_is_found(notice, name):
     assert names(f"{notice}. " * 3) == names(f"{notice} " * 3) == [name] * 3
 
 
-@pytest.mark.parametrize("n_inserted", [5, 17, 100, 5000])
-def test_an_insertion_within_a_sentence_may_have_any_length(n_inserted):
-    assert names(f"Licensed under the {prose(3, n_inserted)} MIT License.") == ["MIT"]
+@pytest.mark.parametrize("n_inserted", [1, 3, 4, 17, 5000])
+def test_inserted_words_count_against_a_notice(n_inserted):
+    found = names(f"Licensed under the {'banana ' * n_inserted} MIT License.")
+    assert found == (["MIT"] if n_inserted <= 3 else [])
+
+
+@pytest.mark.parametrize(
+    ("notice", "name"),
+    [
+        ("// SPDX-License-Identifier: GPL-3.0-only", "GPL-3.0"),
+        ("Licensed under the GNU GPL v3", "GPL-3.0"),
+        ("released under the LGPLv3", "LGPL-3.0"),
+        ("It is provided under the MIT Licence.", "MIT"),
+        (
+            "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
+            "International License.",
+            "CC-BY-NC-4.0",
+        ),
+    ],
+)
+def test_common_short_notices_are_found(notice, name):
+    assert names(notice) == [name]
 
 
 def test_a_grant_is_followed_across_an_inserted_sentence():
@@ -93,9 +114,79 @@ def test_a_grant_is_followed_across_an_inserted_sentence():
     assert MATCHER.find(text) == [("MIT", "permissive", 1, 0, len(text))]
 
 
-def test_scattered_words_make_no_notice():
-    assert names("We respect all rights. The front seats are reserved.") == []
-    assert names("A license. Rooms are available under the care of the staff at MIT.") == []
+@pytest.mark.parametrize(
+    "text",
+    [
+        "We respect all rights. The front seats are reserved.",
+        "We respect all rights. Reserved seats are at the front.",
+        "All rights are respected and the seats are reserved.",
+        "All rights of passengers are respected and the front seats are reserved for the elderly.",
+        "A license. Rooms are available under the care of the staff at MIT.",
+        "Released under the supervision of MIT staff, each driver must hold a valid license.",
+    ],
+)
+def test_scattered_words_make_no_notice(text):
+    assert names(text) == []
+
+
+def over_all_windows(words, templates):
+    """Align every window with every template, and take the best ones that do not overlap."""
+    known, accepted = {word for t in templates for word in t.text.split()}, []
+    for index, template in enumerate(templates):
+        wanted = template.text.split()
+        equal = [(i, j) for i, a in enumerate(words) for j, b in enumerate(wanted) if a == b]
+        for (i, j), (k, m) in combinations(equal, 2):
+            if i == k or j >= m or not set(template.required) <= set(words[i : k + 1]):
+                continue
+            inner = align(words[i + 1 : k], wanted[j + 1 : m])
+            pairs = [(i, j), *((i + 1 + x, j + 1 + y) for x, y in inner), (k, m)]
+            worth = 24 * len(pairs)
+            for (a, b), (c, d) in pairwise(pairs):
+                prices = [1 if word in known else 8 for word in words[a + 1 : c]]
+                worth -= sum(sorted(prices, reverse=True)[d - b - 1 :])
+            if 5 * worth >= 4 * 24 * len(wanted):
+                cost = 24 * (len(wanted) - len(pairs)) - worth
+                accepted.append((cost, index, i, j, k, m, len(pairs) / len(wanted)))
+    chosen = []
+    for _, index, i, _, k, _, coverage in sorted(accepted):
+        if all(k < first or last < i for first, last, *_ in chosen):
+            chosen.append((i, k, templates[index].license, coverage))
+    return [(name, "", coverage, 3 * i, 3 * k + 2) for i, k, name, coverage in sorted(chosen)]
+
+
+def test_the_scan_equals_alignment_over_all_windows():
+    templates = [
+        Template("short", "", "aa bb cc"),
+        Template("named", "", "aa bb dd ee ff", ("ee",)),
+        Template("long", "", "gg aa hh ii aa jj bb kk ll aa mm"),
+    ]
+    matcher, rng, n_found = LicenseMatcher(templates, 0.8), random.Random(1), Counter()
+    noise = "aa bb cc ee gg mm xx yy zz".split()
+    for _ in range(300):
+        words = [word for template in rng.choices(templates, k=4) for word in template.text.split()]
+        for _ in range(rng.randint(0, 8)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = rng.choices(noise, k=rng.randint(0, 4))
+        wanted = over_all_windows(words, templates)
+        assert matcher.find(" ".join(words)) == wanted
+        n_found.update((name, coverage == 1) for name, _, coverage, _, _ in wanted)
+    assert len(n_found) == 5 and n_found.total() < 4 * 300
+
+
+def test_the_work_grows_in_step_with_a_text_that_has_no_full_stop(monkeypatch):
+    n_aligned = []
+
+    def counted(left, right):
+        n_aligned[-1] += len(left)
+        return align(left, right)
+
+    monkeypatch.setattr(license_matcher, "align", counted)
+    lines = f"available under the {prose(1, 47)}\n" * 9
+    lines += f"available under the {prose(2, 5)} MIT License\n"
+    for n_repeats in (110, 440):
+        n_aligned.append(0)
+        assert names(f"MIT license. {lines * n_repeats} Released under the ISC License") == ["ISC"]
+    assert n_aligned[1] <= 4 * n_aligned[0] and n_aligned[1] < 200_000
 
 
 def test_the_most_binding_licence_is_reported_and_odd_rows_have_none(spark):
