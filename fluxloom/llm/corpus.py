@@ -43,15 +43,24 @@ def seeded_draws(seed: int, n_draws: int) -> list[Column]:
     return [F.conv(F.substring(digest, 8 * n + 1, 8), 16, 10).cast("long") for n in range(n_draws)]
 
 
+def has_words(text: Column, n_words: int) -> Column:
+    """Whether a text has at least so many words. The rest of it is not read."""
+    return F.coalesce(text.rlike(rf"\A(?:[\x20\x09-\x0D]*+{WORD}+){{{n_words}}}"), F.lit(False))
+
+
 def texts_by(docs: DataFrame, *columns: Column) -> DataFrame:
-    """``columns`` and the whole ``text`` as bytes, ready to be passed to Python.
+    """``columns`` and the whole ``text`` as bytes, ready to be passed to Python."""
+    return docs.select(*columns, whole_text().cast("binary").alias("text"))
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have a session pass 4 MB at a time to Python, unless it has chosen a limit of its own.
 
     Arrow's default batches of 10,000 rows are tens of megabytes of text, held twice in the JVM and
-    twice in the worker. So unless the session has chosen a limit in bytes, this sets a small one.
+    twice in the worker. Applications call this; the operators never change a setting.
     """
-    if docs.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
-        docs.sparkSession.conf.set(_BATCH_LIMIT, "4m")
-    return docs.select(*columns, whole_text().cast("binary").alias("text"))
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
 
 
 def attach(rows: DataFrame, key: Column, table: DataFrame, how: str = "left") -> DataFrame:

@@ -1,7 +1,8 @@
 """Ready-made corpus queries: functions of a session and of the folder that holds the tables.
 
 Each applies one operator to a whole table. Where the operator's output is bulky (texts, ids,
-files), the query reports sizes and digests of it, by which two runs can be compared.
+files), the query reports sizes and digests of it, by which two runs can be compared. Being small
+applications, they all start with ``limit_arrow_batches``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from fluxloom.llm import (
     token_files,
     warc,
 )
-from fluxloom.llm.corpus import tokenizer_file, whole_text
+from fluxloom.llm.corpus import limit_arrow_batches, tokenizer_file, whole_text
 from fluxloom.sources.tables import table_path
 from fluxloom.workspace import new_folder, scratch_tables
 
@@ -156,6 +157,7 @@ def importance_sample(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return spark.read.parquet(table_path(tables, name))
 
 
