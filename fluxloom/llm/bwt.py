@@ -1,14 +1,18 @@
 """Burrows-Wheeler transforms of shards of strings, and their merge by interleave refinement.
 
-A shard's rows are the suffixes of its strings in sorted order, and its transform is the byte before
-each. Every string ends with a terminator of its own, which is below all bytes, so no match runs
-over the end of a string.
-
-The merge follows Holt and McMillan (2014), with the block boundaries that Egidi and Manzini (2017)
-use to derive common prefixes. It sees only the transforms, never the strings. Rows start out
-interleaved by their first symbols; each pass splits the blocks of rows that are still tied, and
-leaves settled rows and each shard's own order alone. The papers gain one symbol in a pass. Here the
-transforms' successor maps are composed with themselves, so each pass doubles the depth.
+A shard's rows are the suffixes of its strings in sorted order, and its transform is the symbol
+before each. Every string ends with a terminator of its own, which is below all symbols, so no match
+runs over the end of a string.
+
+The merge follows Holt and McMillan (2014). It sees only the transforms and compares no suffixes.
+The *interleave* says which shard supplies each slot of the merged order, and each shard's rows keep
+their own order throughout. If it is right for the first ``h`` symbols, then dealing its slots by
+the symbol before them makes it right for ``h + 1``. Slots that are still tied form a *block*, and
+the pass in which a boundary appears is the common prefix there (Egidi and Manzini, 2017).
+
+A block can split only if the block of its rows' next shorter suffixes has split in the pass before.
+So a pass deals only the blocks that have just split, and all others are settled for now. The rows
+within a long repeat are thus not touched while the refinement creeps along it.
 """
 
 from collections.abc import Sequence
@@ -19,15 +23,13 @@ import numpy as np
 from fluxloom.llm.tasks import offsets_of
 
 _TERMINATOR = 0
-_N_SYMBOLS = 257
-_FIRST_DEPTH = 4
 
 
 class Transforms(NamedTuple):
     """The transforms of consecutive shards.
 
     ``first_rows`` has, for each string, the row in its shard at which the whole string stands.
-    The symbol of that row is a terminator, whatever byte ``content`` has there.
+    The symbol of that row is a terminator, whatever ``content`` has there.
     """
 
     content: np.ndarray
@@ -39,48 +41,76 @@ class Transforms(NamedTuple):
 class Merged(NamedTuple):
     """Shards in one order. Rows are numbered through all shards.
 
-    ``interleave`` lists the rows in that order. ``common`` has the prefix that each shares with
-    the one before it, rounded down to 0 or the depth of some pass. ``successor`` maps a row to
-    that of the next shorter suffix, and ``first_rows`` maps a string to its row.
+    ``interleave`` names each slot's shard by the number of that shard's next row. ``common`` has
+    the prefix that each slot shares with the one before it, up to the depth of the merge.
+    ``successor`` maps a row to that of the next shorter suffix, and ``first_rows`` maps a string to
+    its row. ``n_dealt`` has the number of slots that each pass has read.
     """
 
     interleave: np.ndarray
     common: np.ndarray
     successor: np.ndarray
     first_rows: np.ndarray
+    n_dealt: list[int]
 
 
-def transform(strings: Sequence[bytes], n_strings: np.ndarray) -> Transforms:
+def transform(strings: Sequence[bytes], n_strings: np.ndarray, symbol_bytes: int = 1) -> Transforms:
     """Transform the shards that ``n_strings`` cuts ``strings`` into."""
-    content = np.frombuffer(b"\0".join([*strings, b""]), np.uint8)
-    bounds = offsets_of([len(string) + 1 for string in strings])
+    content = np.frombuffer(bytes(symbol_bytes).join([*strings, b""]), f"<u{symbol_bytes}")
+    bounds = offsets_of([len(string) // symbol_bytes + 1 for string in strings])
     shard_bounds = bounds[offsets_of(n_strings)]
     n_rows = np.diff(shard_bounds)
-    symbols = _symbols(content, bounds[1:] - 1)
 
-    following = np.arange(1, len(content) + 1)
-    beyond_longest = 1 << int(np.diff(bounds).max()).bit_length()
-    suffixes, _ = _refine(symbols, following, beyond_longest, _shard_of_rows(n_rows))
-    row_of = np.empty_like(suffixes)
-    row_of[suffixes] = following - 1
+    row_of = _rank_suffixes(_symbols(content, bounds[1:] - 1), _shard_of_rows(n_rows))
+    transformed = np.empty_like(content)
+    transformed[row_of] = np.roll(content, 1)
     first_rows = row_of[bounds[:-1]] - np.repeat(shard_bounds[:-1], n_strings)
-    return Transforms(content[suffixes - 1], n_rows, first_rows, n_strings)
+    return Transforms(transformed, n_rows, first_rows, n_strings)
 
 
 def merge(shards: Transforms, depth: int) -> Merged:
     """Interleave the rows of shards by their first ``depth`` symbols."""
     first_rows = shards.first_rows + np.repeat(offsets_of(shards.n_rows)[:-1], shards.n_strings)
     preceding = _symbols(shards.content, first_rows)
-    # In a shard, the n-th row that starts with a symbol leads to the n-th row that follows it.
-    successor, _ = _stable_order(_shard_of_rows(shards.n_rows) * _N_SYMBOLS + preceding)
-    interleave, common = _refine(preceding[successor], successor, depth)
-    return Merged(interleave, common, successor, first_rows)
+    slots = np.arange(len(preceding))
+    # In a shard, the n-th row that follows a symbol leads to the n-th row that starts with it.
+    dealt = _deal(preceding)
+    successor = dealt.take(_deal(_shard_of_rows(shards.n_rows).take(dealt)))
+    predecessor = np.empty_like(successor)
+    predecessor[successor] = slots
+
+    # The first pass deals the shards one after the other. A block is named by its first slot.
+    rows, leading = predecessor.take(dealt), preceding.take(dealt)
+    starts_block = _changes(leading) | (leading == _TERMINATOR)
+    blocks = np.maximum.accumulate(slots * starts_block)
+    common = ~starts_block * np.int32(depth)
+    merged = Merged(rows.copy(), common, successor, first_rows, [len(rows)])
+    block_of = np.empty(len(rows), np.int32)
+
+    while len(rows) and len(merged.n_dealt) < depth:
+        block_of[rows] = blocks
+        dealt = _deal(preceding.take(rows))
+        rows = predecessor.take(rows.take(dealt))
+        # The rows of a block arrive together, and part where they came from different blocks.
+        homes = block_of.take(rows)
+        starts_block = _changes(homes)
+        splits = _changes(blocks.take(dealt)) > starts_block
+        unsettled = _in_runs_with(splits, starts_block)
+
+        rows, splits, places = rows.take(unsettled), splits.take(unsettled), slots[: len(unsettled)]
+        starts_block = starts_block.take(unsettled)
+        shifts = homes.take(unsettled) - np.maximum.accumulate(places * starts_block)
+        blocks = shifts + np.maximum.accumulate(places * (starts_block | splits))
+        merged.interleave[shifts + places] = rows
+        merged.common[blocks.take(splits.nonzero()[0])] = len(merged.n_dealt)
+        merged.n_dealt.append(len(dealt))
+    return merged
 
 
 def repeated_windows(
     shards: Transforms, lengths: np.ndarray, has_copies: np.ndarray, width: int
 ) -> np.ndarray:
-    """For each string and offset, whether the ``width`` bytes there also start somewhere else.
+    """For each string and offset, whether the ``width`` symbols there also start somewhere else.
 
     These are the rows in intervals of the merged order whose common prefix has that width. A
     string that ``has_copies`` stands for several, so each of its rows is such an interval.
@@ -99,45 +129,45 @@ def repeated_windows(
     return is_window & (in_interval[rows.T] | has_copies[:, None])
 
 
-def _refine(
-    leading: np.ndarray, successor: np.ndarray, depth: int, group: np.ndarray | int = 0
-) -> tuple[np.ndarray, np.ndarray]:
-    """Order rows by ``group`` and their first ``depth`` symbols, and give the common prefixes."""
-    n_rows = len(leading)
-    n_passes = ((depth - 1) // _FIRST_DEPTH).bit_length()
-    reached = -(-depth >> n_passes)
-    # A row that has come to its terminator stays there, and is never tied with another.
-    slots = np.arange(n_rows)
-    successor = np.where(leading == _TERMINATOR, slots, successor)
-    keys, last_compared = group * _N_SYMBOLS + leading, slots.copy()
-    for _ in range(1, reached):
-        last_compared = successor[last_compared]
-        keys = keys * _N_SYMBOLS + leading[last_compared]
-    interleave, keys = _stable_order(keys)
-    starts_block = _changes(keys) | (leading[last_compared] == _TERMINATOR)[interleave]
-    common = ~starts_block * np.int32(reached)
-
-    # The tied rows and their slots in the interleave. A block is named by its first slot.
-    rows, block = interleave, np.empty(n_rows, np.intp)
-    for halvings in reversed(range(n_passes)):
-        own_block = np.maximum.accumulate(slots * starts_block)
-        block[rows] = own_block
+def _deal(piles: np.ndarray) -> np.ndarray:
+    """The positions pile by pile, each in their order. Up to 16 bits, NumPy does it by counting."""
+    return piles.argsort(kind="stable")
+
+
+def _in_runs_with(marks: np.ndarray, starts_run: np.ndarray) -> np.ndarray:
+    """The positions in those runs that hold a mark."""
+    run = starts_run.cumsum()
+    is_marked = np.zeros(run[-1] + 1, bool)
+    is_marked[run.take(marks.nonzero()[0])] = True
+    return is_marked.take(run).nonzero()[0]
+
+
+def _rank_suffixes(symbols: np.ndarray, shards: np.ndarray) -> np.ndarray:
+    """The row of the suffix at each position, by prefix doubling. Merges do not use this."""
+    n_rows, base = len(symbols), int(symbols.max()) + 1
+    slots = suffixes = np.arange(n_rows)
+    ends = np.flatnonzero(symbols == _TERMINATOR)
+    n_left = np.repeat(ends, np.diff(ends, prepend=-1)) - slots
+
+    # The first keys hold as many symbols as leave room for ``_stable_order`` to pack them.
+    n_spare_bits = 63 - n_rows.bit_length() - int(shards[-1]).bit_length()
+    reached = max(n_spare_bits // base.bit_length(), 1)
+    keys, padded = shards.astype(np.int64), np.pad(symbols, (0, reached))
+    for offset in range(reached):
+        keys *= base
+        keys += padded[offset : offset + n_rows] * (n_left > offset)
+
+    row_of, has_ended = np.empty(n_rows, np.intp), n_left < reached
+    while len(slots):
+        order, keys = _stable_order(keys)
+        suffixes = suffixes.take(order)
+        starts_block = _changes(keys) | has_ended.take(suffixes)
+        row_of[suffixes] = blocks = np.maximum.accumulate(slots * starts_block)
         tied = np.flatnonzero(~starts_block | np.append(~starts_block[1:], False))
-        if not len(tied):
-            break
-        rows, slots = rows[tied], slots[tied]
-
-        # The rest of a row's longer prefix is the prefix of a row further on, whose block is known.
-        goal = -(-depth >> halvings)
-        further = last_compared[rows]
-        if goal == 2 * reached:
-            further = successor[further]
-        last_compared[rows] = last_compared[further]
-        order, keys = _stable_order(own_block[tied] * n_rows + block[further])
-        interleave[slots] = rows = rows[order]
-        starts_block = _changes(keys)
-        common[slots[~starts_block]] = reached = goal
-    return interleave, common
+        slots, suffixes = slots.take(tied), suffixes.take(tied)
+        keys = blocks.take(tied) * n_rows + row_of.take(suffixes + reached)
+        reached *= 2
+    return row_of
 
 
 def _stable_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,14 +183,20 @@ def _stable_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _changes(keys: np.ndarray) -> np.ndarray:
-    return np.append(True, keys[1:] != keys[:-1])
+    differs = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=differs[1:])
+    return differs
 
 
 def _symbols(content: np.ndarray, terminators: np.ndarray) -> np.ndarray:
-    symbols = content + np.int64(1)
-    symbols[terminators] = _TERMINATOR
-    return symbols
+    """The symbols in use, numbered from 1 in their order, in the smallest type that holds them."""
+    if content.itemsize == 1:
+        numbers = np.cumsum(np.bincount(content) > 0).take(content)
+    else:
+        numbers = np.unique(content, return_inverse=True)[1] + 1
+    numbers[terminators] = _TERMINATOR
+    return numbers.astype(np.min_scalar_type(numbers.max()))
 
 
 def _shard_of_rows(n_rows: np.ndarray) -> np.ndarray:
-    return np.repeat(np.arange(len(n_rows)), n_rows)
+    return np.repeat(np.arange(len(n_rows), dtype=np.min_scalar_type(len(n_rows))), n_rows)

@@ -23,7 +23,8 @@ from fluxloom.llm import (
     token_files,
     warc,
 )
-from fluxloom.llm.corpus import limit_arrow_batches, tokenizer_file, whole_text
+from fluxloom.llm.corpus import document_key, limit_arrow_batches, tokenizer_file, whole_text
+from fluxloom.operators.joins import lookup
 from fluxloom.sources.tables import table_path
 from fluxloom.workspace import new_folder, scratch_tables
 
@@ -117,16 +118,23 @@ def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
-    """What every document keeps once all strings of 400 bytes that occur twice are gone."""
-    cut = substrings.remove_repeats(_table(spark, tables, "documents").select("doc_id", "text"))
-    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, at: n + at.end - at.start)
-    return cut.select(
+    """What every document keeps once all strings of 400 bytes that occur twice are gone.
+
+    ``n_passage_words`` counts its words in repeated passages of over 50 words. Many of those have
+    fewer than 400 bytes, and are reported without being removed.
+    """
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    n_covered = F.aggregate("spans", F.lit(0).cast("long"), lambda n, at: n + at.end - at.start)
+    passages = substrings.repeated_passages(docs).select("key", n_covered.alias("n_passage_words"))
+    cut = substrings.remove_repeats(docs).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
-        n_removed.alias("n_removed"),
+        n_covered.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         _sha256(F.col("kept")).alias("kept_sha256"),
+        document_key().alias("key"),
     )
+    return lookup(cut, passages, ["key"]).drop("key").fillna(0, ["n_passage_words"])
 
 
 def top_inner_products(spark: SparkSession, tables: str) -> DataFrame:

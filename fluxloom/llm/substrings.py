@@ -7,12 +7,17 @@ core, which decides the bucket. Map tasks transform their pieces, a shard for ea
 shuffle the transforms. Each bucket's shards are then merged, which yields the repeated intervals.
 
 Three things keep this small without losing a repeat. A core that occurs once is left out. Equal
-pieces enter once, with their number. And where one core has too many different pieces for a task,
-these are cut again with longer cores, down to single windows if need be.
+pieces, known by 128 bits of hash, enter once with their number; if they are all that their core
+has, they repeat as a whole and there is nothing to merge them with. And where one core has too many
+different pieces for a task, these are cut again with longer cores, down to single windows.
+
+The symbols are either the bytes of a text or the hashes of its words.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +29,16 @@ from xxhash import xxh3_64_intdigest
 from fluxloom.llm import bwt
 from fluxloom.llm.corpus import attach, document_key, let, texts_by, unpack
 from fluxloom.llm.tasks import slices, sorted_groups, starts_run
+from fluxloom.llm.words import Words, spacing_table
 from fluxloom.operators.joins import lookup
-from fluxloom.workspace import materialize_as_table, materialize_narrow
+from fluxloom.workspace import materialize, materialize_as_table, materialize_narrow, scratch_tables
 
 # Buckets this small are merged within the processor's cache.
-_BUCKET_BYTES = 48 << 10
+_BUCKET_BYTES = 128 << 10
 _MAX_CORE_BYTES = 512 << 10
 _RECUT_FACTOR = 16
+_BYTES_PER_WORD = 4
+_WHITE_SPACE = spacing_table(b"\t\n\x0b\x0c\r")
 _WINDOWS_AT_ONCE = 1 << 16
 # An odd multiplier that spreads eight bytes over the high bits: 2 ** 64 over the golden ratio.
 _SPREAD = 0x9E3779B97F4A7C15
@@ -42,6 +50,14 @@ _SHARDS = (
 )
 
 
+class _Windows(NamedTuple):
+    """Windows of ``width`` symbols of so many bytes each, at most ``per_piece`` in a piece."""
+
+    width: int
+    per_piece: int
+    symbol_bytes: int
+
+
 def remove_repeats(
     docs: DataFrame, min_bytes: int = 400, max_core_bytes: int = _MAX_CORE_BYTES
 ) -> DataFrame:
@@ -70,28 +86,46 @@ def repeated_spans(
     docs: DataFrame, min_bytes: int = 400, max_core_bytes: int = _MAX_CORE_BYTES
 ) -> DataFrame:
     """``key`` and ``spans`` of the documents that have any. See ``remove_repeats``."""
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be at least 1")
-    texts = texts_by(docs, document_key().alias("id"), F.expr("1L AS copies"))
-    # Longer pieces overlap less, but have shorter cores, which more texts share by chance.
-    max_windows = max(min_bytes * 16 // 25, 1)
-    windows = _repeated_windows(texts, min_bytes, max_windows, max_core_bytes)
-    covered = F.struct(F.col("first").alias("start"), (F.col("last") + min_bytes).alias("end"))
-    return (
-        windows.groupBy(F.col("id").alias("key"))
-        .agg(F.sort_array(F.collect_set(covered)).alias("spans"))
-        .withColumn("spans", _join_touching(F.col("spans")))
-    )
+    texts = texts_by(docs, document_key().alias("id"))
+    return _repeated_spans(texts, min_bytes, 1, max_core_bytes)
 
 
-def _repeated_windows(
-    texts: DataFrame, width: int, max_windows: int, max_core_bytes: int
+def repeated_passages(
+    docs: DataFrame, min_words: int = 51, max_core_bytes: int = _MAX_CORE_BYTES
 ) -> DataFrame:
-    """``id`` and the ``first`` and ``last`` offset of each run of repeated windows in ``texts``."""
+    """Like ``repeated_spans``, but in words: the ``spans`` count words, and so does the limit.
+
+    This finds passages of short words that stay under a limit in bytes, and those that were copied
+    with other line breaks. Words are compared by 32-bit hashes, and keep their case.
+    """
+    texts = texts_by(docs, document_key().alias("id"))
+    hashed = texts.mapInArrow(_hash_words, texts.schema)
+    return _repeated_spans(hashed, min_words, _BYTES_PER_WORD, max_core_bytes)
+
+
+def _repeated_spans(
+    texts: DataFrame, width: int, symbol_bytes: int, max_core_bytes: int
+) -> DataFrame:
+    if width < 1:
+        raise ValueError("a repeat must be at least 1 long")
+    # Longer pieces overlap less, but have shorter cores, which more texts share by chance.
+    windows = _Windows(width, max(width * 16 // 25, 1), symbol_bytes)
+    covered = F.struct(F.col("first").alias("start"), (F.col("last") + width).alias("end"))
+    with scratch_tables(texts.sparkSession):
+        runs = _repeated_windows(texts.withColumn("copies", F.expr("1L")), windows, max_core_bytes)
+        return materialize(
+            runs.groupBy(F.col("id").alias("key"))
+            .agg(F.sort_array(F.collect_set(covered)).alias("spans"))
+            .withColumn("spans", _join_touching(F.col("spans")))
+        )
+
+
+def _repeated_windows(texts: DataFrame, windows: _Windows, max_core_bytes: int) -> DataFrame:
+    """``id`` and the ``first`` and ``last`` symbol at which each run of repeated windows starts."""
     id_type = texts.schema["id"].dataType.simpleString()
     cuts = materialize_as_table(
         texts.mapInArrow(
-            partial(_cut_texts, width=width, max_windows=max_windows),
+            partial(_cut_texts, windows=windows),
             f"id {id_type}, copies long, core long, body long, start int, length int",
         )
     )
@@ -102,40 +136,51 @@ def _repeated_windows(
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
     )
     # A core of a whole window has only one piece, however long.
-    pieces = _fetch_pieces(texts, places, max_core_bytes if max_windows > 1 else width)
+    limit = max_core_bytes if windows.per_piece > 1 else windows.width * windows.symbol_bytes
+    distinct = _distinct_pieces(places, limit)
+    pieces = _fetch_pieces(texts, distinct.where("NOT is_whole_copy"))
 
     n_bytes = dict(pieces.groupBy("crowded").agg(F.sum("length")).collect())
-    runs = _merge_buckets(pieces.where("NOT crowded"), n_bytes.get(False, 0), width)
+    runs = _merge_buckets(pieces.where("NOT crowded"), n_bytes.get(False, 0), windows)
     if True in n_bytes:
         crowded = pieces.where("crowded").select("id", "text", "copies")
-        fewer = -(-max_windows // _RECUT_FACTOR)
-        runs = runs.unionByName(_repeated_windows(crowded, width, fewer, max_core_bytes))
+        fewer = windows._replace(per_piece=-(-windows.per_piece // _RECUT_FACTOR))
+        runs = runs.unionByName(_repeated_windows(crowded, fewer, max_core_bytes))
 
-    of_pieces = materialize_as_table(runs.select("id.*", "first", "last"))
+    start, length = (f"{name} div {windows.symbol_bytes}" for name in ("start", "length"))
+    whole_copies = distinct.where("is_whole_copy").selectExpr(
+        "core", "body", "0L AS first", f"{length} - {windows.width} AS last"
+    )
+    of_pieces = materialize_as_table(runs.select("id.*", "first", "last")).union(whole_copies)
     return lookup(places, of_pieces, ["core", "body"], "inner").selectExpr(
-        "id", "start + first AS first", "start + last AS last"
+        "id", f"{start} + first AS first", f"{start} + last AS last"
     )
 
 
-def _fetch_pieces(texts: DataFrame, places: DataFrame, max_core_bytes: int) -> DataFrame:
-    """Each distinct piece with its ``text``, its ``copies``, and if its core is ``crowded``."""
+def _distinct_pieces(places: DataFrame, max_core_bytes: int) -> DataFrame:
+    """Each piece once: its ``copies``, a ``place``, and what the rest of its core means for it."""
     distinct = materialize_narrow(
         places.groupBy("core", "body", "length").agg(
             F.sum("copies").alias("copies"),
             F.min(F.struct("n_rows", "id", "start")).alias("place"),
         )
     )
-    crowded = (
+    to_merge = (
         distinct.groupBy("core")
-        .agg((F.sum("length") > max_core_bytes).alias("crowded"))
-        .where("crowded")
+        .agg(
+            (F.sum("length") > max_core_bytes).alias("crowded"),
+            ((F.count("*") > 1) | (F.min("copies") == 1)).alias("is_open"),
+        )
+        .where("is_open")
+        .drop("is_open")
     )
+    return lookup(distinct, to_merge, ["core"]).withColumn("is_whole_copy", F.isnull("crowded"))
+
+
+def _fetch_pieces(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Each distinct piece with its ``text``, its ``copies``, and if its core is ``crowded``."""
     piece = F.struct("core", "body", "copies", "crowded", "place.n_rows", "place.start", "length")
-    wanted = (
-        lookup(distinct, crowded, ["core"])
-        .groupBy("place.id")
-        .agg(F.collect_list(piece).alias("pieces"))
-    )
+    wanted = distinct.groupBy("place.id").agg(F.collect_list(piece).alias("pieces"))
     # The wanted pieces outgrow a broadcast on all but the smallest corpora.
     found = texts.select("id", "text").join(wanted.hint("merge"), "id")
     # Cut first and explode then, or each piece would copy the whole text.
@@ -144,36 +189,43 @@ def _fetch_pieces(texts: DataFrame, places: DataFrame, max_core_bytes: int) -> D
     )
     fetched = materialize_as_table(
         found.select(F.inline(with_text))
-        .withColumns({"id": F.struct("core", "body"), "crowded": F.isnotnull("crowded")})
+        .withColumn("id", F.struct("core", "body"))
         .drop("core", "body", "start")
     )
     # Each of several equal rows has yielded the pieces that they hold.
     return fetched.where("n_rows = 1").union(fetched.where("n_rows > 1").distinct())
 
 
-def _merge_buckets(pieces: DataFrame, n_bytes: int, width: int) -> DataFrame:
+def _merge_buckets(pieces: DataFrame, n_bytes: int, windows: _Windows) -> DataFrame:
     bucket = F.pmod("id.core", F.lit(n_bytes // _BUCKET_BYTES + 1))
     # The merge takes far longer than its few bytes suggest, so its tasks are not to be coalesced.
     n_tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    merge = partial(_merge_shards, windows=windows)
     return (
         pieces.select(bucket.alias("bucket"), "id", "text", F.expr("copies > 1 AS has_copies"))
         .sortWithinPartitions("bucket")
-        .mapInArrow(_transform_shards, _SHARDS)
+        .mapInArrow(partial(_transform_shards, symbol_bytes=windows.symbol_bytes), _SHARDS)
         .repartition(n_tasks, "bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_merge_shards, width=width), f"id {_PIECE_ID}, first long, last long")
+        .mapInArrow(merge, f"id {_PIECE_ID}, first long, last long")
     )
 
 
-def _cut_texts(
-    batches: Iterator[pa.RecordBatch], width: int, max_windows: int
-) -> Iterator[pa.RecordBatch]:
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        words = Words(batch["text"].to_pylist(), _WHITE_SPACE)
+        hashes = words.crcs()
+        texts = [hashes[first:after].tobytes() for first, after in pairwise(words.firsts)]
+        yield pa.record_batch({"id": batch["id"], "text": texts})
+
+
+def _cut_texts(batches: Iterator[pa.RecordBatch], windows: _Windows) -> Iterator[pa.RecordBatch]:
     """A row for each piece: its place, and hashes of its ``core`` and of its whole ``body``."""
     for batch in slices(batches, "text"):
         found = [
             (owner, xxh3_64_intdigest(core), xxh3_64_intdigest(text[start:end], 1), start, end)
             for owner, text in enumerate(batch["text"].to_pylist())
-            for start, end, core in cut_text(text, width, max_windows)
+            for start, end, core in cut_text(text, *windows)
         ]
         owners, cores, bodies, starts, ends = np.array(found, np.uint64).reshape(-1, 5).T
         yield pa.record_batch(
@@ -188,33 +240,38 @@ def _cut_texts(
         )
 
 
-def cut_text(text: bytes, width: int, max_windows: int) -> Iterator[tuple[int, int, bytes]]:
-    """The start, the end and the core of each piece. Every window lies in exactly one.
+def cut_text(
+    text: bytes, width: int, max_windows: int, symbol_bytes: int = 1
+) -> Iterator[tuple[int, int, bytes]]:
+    """Each piece's start and end in bytes, and its core. Every window lies in exactly one.
 
     In periodic text the minimiser moves on while the core stays the same. Such runs are joined,
     all but the first, so that a core that repeats still has more than one piece.
     """
     start, end, core, core_before = 0, 0, b"", b""
-    for first, after, at in _minimiser_runs(text, width, max_windows):
-        next_core = text[at : at + width - max_windows + 1]
+    for first, after, at in _minimiser_runs(text, width, max_windows, symbol_bytes):
+        next_core = text[at * symbol_bytes : (at + width - max_windows + 1) * symbol_bytes]
         if core and not (core_before == core == next_core and after - start <= max_windows):
-            yield start, end, core
+            yield start * symbol_bytes, end * symbol_bytes, core
             start, core_before = first, core
         end, core = after - 1 + width, next_core
     if core:
-        yield start, end, core
+        yield start * symbol_bytes, end * symbol_bytes, core
 
 
-def _minimiser_runs(text: bytes, width: int, max_windows: int) -> Iterator[tuple[int, int, int]]:
+def _minimiser_runs(
+    text: bytes, width: int, max_windows: int, symbol_bytes: int
+) -> Iterator[tuple[int, int, int]]:
     """The first window of each run with one minimiser, the window after it, and that minimiser.
 
     A window's minimiser is that of its first ``max_windows`` positions at which the next bytes
     have the lowest hash; the leftmost among equals. It depends on nothing outside the window.
     """
-    n_windows = len(text) - width + 1
-    grams = np.ndarray(len(text), "<u8", text + bytes(7), strides=1)
+    n_symbols = len(text) // symbol_bytes
+    n_windows, core_bytes = n_symbols - width + 1, (width - max_windows + 1) * symbol_bytes
+    grams = np.ndarray(n_symbols, "<u8", text + bytes(7), strides=symbol_bytes)
     # Shifting the multiplier drops the bytes of a gram that would lie beyond a short core.
-    multiplier = np.uint64((_SPREAD << 8 * max(7 + max_windows - width, 0)) % (1 << 64))
+    multiplier = np.uint64((_SPREAD << 8 * max(8 - core_bytes, 0)) % (1 << 64))
     for base in range(0, n_windows, _WINDOWS_AT_ONCE):
         stop = min(base + _WINDOWS_AT_ONCE, n_windows)
         lowest = grams[base : stop + max_windows - 1] * multiplier >> 32 << 32
@@ -229,10 +286,12 @@ def _minimiser_runs(text: bytes, width: int, max_windows: int) -> Iterator[tuple
         yield from zip(bounds, bounds[1:], minimisers)
 
 
-def _transform_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _transform_shards(
+    batches: Iterator[pa.RecordBatch], symbol_bytes: int
+) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", _BUCKET_BYTES):
         bounds = np.append(np.flatnonzero(starts_run(batch["bucket"])), len(batch))
-        shards = bwt.transform(batch["text"].to_pylist(), np.diff(bounds))
+        shards = bwt.transform(batch["text"].to_pylist(), np.diff(bounds), symbol_bytes)
         strings = pa.StructArray.from_arrays(
             [batch["id"], batch["has_copies"], pc.binary_length(batch["text"]), shards.first_rows],
             ["id", "has_copies", "length", "first_row"],
@@ -247,17 +306,18 @@ def _transform_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         )
 
 
-def _merge_shards(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _merge_shards(batches: Iterator[pa.RecordBatch], windows: _Windows) -> Iterator[pa.RecordBatch]:
     for bucket in sorted_groups(batches, "bucket"):
         ids, *numbers = bucket["strings"].flatten().flatten()
         has_copies, lengths, first_rows = map(np.asarray, numbers)
+        content, size = b"".join(bucket["transform"].to_pylist()), windows.symbol_bytes
         shards = bwt.Transforms(
-            np.frombuffer(b"".join(bucket["transform"].to_pylist()), np.uint8),
-            pc.binary_length(bucket["transform"]).to_numpy(),
+            np.frombuffer(content, f"<u{size}"),
+            pc.binary_length(bucket["transform"]).to_numpy() // size,
             first_rows,
             bucket["strings"].value_lengths().to_numpy(),
         )
-        repeated = bwt.repeated_windows(shards, lengths, has_copies, width)
+        repeated = bwt.repeated_windows(shards, lengths // size, has_copies, windows.width)
         owners, edges = np.nonzero(np.diff(repeated, prepend=False, append=False))
         yield pa.record_batch(
             {"id": ids.take(owners[::2]), "first": edges[::2], "last": edges[1::2] - 1}

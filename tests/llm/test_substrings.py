@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fluxloom.llm import bwt, queries
-from fluxloom.llm.substrings import cut_text, remove_repeats
+from fluxloom.llm.substrings import cut_text, remove_repeats, repeated_passages
 from tests.llm.corpora import (
     ODD_ROWS,
     assert_extras_untouched,
@@ -31,12 +31,24 @@ def brute_force(rows, width):
     texts = [(doc_id, (text or "").encode()) for doc_id, text, *_ in rows]
     counts = Counter(t[at : at + width] for _, t in texts for at in range(len(t) - width + 1))
     for doc_id, text in texts:
-        covered = bytearray(len(text))
-        for at in range(len(text) - width + 1):
-            if counts[text[at : at + width]] > 1:
-                covered[at : at + width] = b"\1" * width
-        spans = tuple(run.span() for run in re.finditer(b"\1+", covered))
-        yield doc_id, text, spans, bytes(byte for byte, gone in zip(text, covered) if not gone)
+        spans = covered_spans(text, counts, width)
+        bounds = [0, *(bound for span in spans for bound in span), len(text)]
+        yield doc_id, text, spans, b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
+
+
+def passages_by_hand(rows, width):
+    """The spans of repeated words in each row."""
+    texts = [tuple((text or "").encode().split()) for _, text, *_ in rows]
+    counts = Counter(t[at : at + width] for t in texts for at in range(len(t) - width + 1))
+    return [covered_spans(words, counts, width) for words in texts]
+
+
+def covered_spans(text, counts, width):
+    covered = bytearray(len(text))
+    for at in range(len(text) - width + 1):
+        if counts[text[at : at + width]] > 1:
+            covered[at : at + width] = b"\1" * width
+    return tuple(run.span() for run in re.finditer(b"\1+", covered))
 
 
 def assert_equals_brute_force(cut, rows, width):
@@ -58,8 +70,23 @@ def test_a_merge_interleaves_shards_as_one_sort_would(shards):
     assert apart.content[merged.interleave].tolist() == together.content.tolist()
 
     suffixes = sorted(string[at:] for string in strings for at in range(len(string) + 1))
-    for common, pair in zip(merged.common[1:], pairwise(suffixes), strict=True):
-        assert common == max(n for n in (0, 4, 8, 16, 32) if n <= len(commonprefix(pair)))
+    common = [0, *(len(commonprefix(pair)) for pair in pairwise(suffixes))]
+    assert merged.common.tolist() == common
+    for depth in (1, 2, 5):
+        assert bwt.merge(apart, depth).common.tolist() == [min(n, depth) for n in common]
+
+
+def test_a_merge_keeps_each_shard_s_order_and_leaves_settled_blocks_alone():
+    passage = prose(1, 300)
+    strings = [f"{prose(n, 100)} {passage} {prose(-n - 50, 100)}".encode() for n in range(2, 6)]
+    shards = bwt.transform(strings, np.array([1, 1, 2]))
+    merged = bwt.merge(shards, 400)
+
+    shard_ids = np.repeat([0, 1, 2], shards.n_rows)[merged.interleave]
+    assert all((np.diff(merged.interleave[shard_ids == shard]) == 1).all() for shard in range(3))
+    # Nearly half of the rows stay tied to the end, but the later passes read only a handful.
+    assert np.mean(merged.common == 400) > 0.3
+    assert len(merged.n_dealt) == 400 and max(merged.n_dealt[20:]) <= 2 * len(strings)
 
 
 @settings(max_examples=1000, deadline=None)
@@ -99,11 +126,25 @@ def test_odd_rows_and_repeats_around_the_limit(spark):
     assert_extras_untouched(cut)
 
 
+@pytest.mark.parametrize("width, max_core_bytes", [(2, 10**6), (51, 10**6), (51, 900)])
+def test_passages_in_words_equal_brute_force(spark, width, max_core_bytes):
+    rng, passage, spaces = random.Random(2), prose(1, 70).split(), [" ", " \r\n"]
+    quoting = [
+        f"{prose(n, 5)} {rng.choice(spaces).join(passage[: rng.randint(48, 70)])} end{n}"
+        for n in range(20, 50)
+    ]
+    rows = ODD_ROWS + numbered([*quoting, "la " * 52, "li " * 51])
+    found = repeated_passages(documents(spark, rows), width, max_core_bytes).collect()
+    wanted = {(row[0], spans) for row, spans in zip(rows, passages_by_hand(rows, width)) if spans}
+    assert Counter((row.key.doc_id, tuple(row.spans)) for row in found) == Counter(wanted)
+
+
 def test_the_query_equals_brute_force(spark, small_tables):
     rows = spark.read.parquet(f"{small_tables}/documents.parquet").collect()
+    n_words = [sum(b - a for a, b in spans) for spans in passages_by_hand(rows, 51)]
     wanted = Counter(
-        (doc_id, len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, text, spans, kept in brute_force(rows, 400)
+        (doc_id, len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n)
+        for (doc_id, text, spans, kept), n in zip(brute_force(rows, 400), n_words)
     )
     assert tally(queries.substring_dedup(spark, small_tables), "*") == wanted
 
