@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxloom.llm import lines, mixing, near_duplicates, pieces, quality
-from fluxloom.llm.corpus import tokenizer_file
+from fluxloom.llm.corpus import has_words, limit_arrow_batches, tokenizer_file, unpack
 from fluxloom.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, piece_digests
+from fluxloom.operators.projection import with_columns_once
 from fluxloom.sources.tables import table_path
 from fluxloom.workspace import new_folder, scratch_tables
 
@@ -26,16 +27,24 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that ten or more documents share, and count ``n_chars`` anew.
+    """Cut the lines that ten or more different texts share, and count ``n_chars`` anew.
 
-    Every row stays. Those that lose all their lines are copies of each other for the next stage.
-    A null text stays null, and rows equal in id and text count as one document.
+    Copies are left for the next stage, which keeps one of them. So equal texts count once, and a
+    text that consists of nothing but common lines stays whole. A document that the cut takes below
+    the length limit of the quality rules goes.
+
+    A line in exactly ten texts goes from all of them, and a document left exactly on the length
+    limit stays. A null text stays null, and repeated rows are cut alike.
     """
-    packed = docs.select("doc_id", "text", F.struct("*").alias("original"))
-    cut = F.col("original").withField("text", F.col("text"))
+    limit_arrow_batches(spark)
+    texts = docs.select(F.lit(None).alias("doc_id"), "text", F.struct("*").alias("row"))
+    cut = with_columns_once(lines.dedup_lines(texts), {"rest": F.col("text")})
+    whole, rest, min_words = F.col("row.text"), F.col("rest"), quality.Rules.min_words
+    changed = {"text": F.when(has_words(rest, 1), rest).otherwise(whole)}
     if "n_chars" in docs.columns:
-        cut = cut.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return lines.dedup_lines(packed).select(cut.alias("cut")).select("cut.*")
+        changed["n_chars"] = F.length(changed["text"]).cast(docs.schema["n_chars"].dataType)
+    is_stub = ~has_words(changed["text"], min_words) & has_words(whole, min_words)
+    return unpack(cut.where(~is_stub), **changed)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,6 +52,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts form one class. Of repeated rows one stays, and a null id loses to any.
     """
+    limit_arrow_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -50,7 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights: a document comes out from zero to three times.
 
     A null source is a source of its own, and a null or empty text has no weight in the budget.
-    Repeated rows are taken equally often.
+    Repeated rows, and others whose hashes tie, are taken equally often.
     """
     return mixing.plan_mix(docs, mixing.cycled_weights(SOURCE_WEIGHTS)).select(docs)
 
@@ -59,7 +69,9 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """The SentencePiece ``ids`` of each row, with digests of them and of what they decode to.
 
     A null or empty text has no ids, each repeat of a row is encoded, and other columns are dropped.
+    Of merges with equal scores, the leftmost comes first.
     """
+    limit_arrow_batches(spark)
     encoded = pieces.encode_documents(docs, tokenizer_file(PIECE_MODEL), decode=True)
     return piece_digests(encoded, "ids")
 
