@@ -8,6 +8,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from fluxloom.llm.corpus import tokenizer_file
+from fluxloom.llm.lines import dedup_lines
 from fluxloom.llm.queries import PIECE_MODEL
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -33,6 +34,26 @@ def test_only_clean_text_reaches_the_encoder(spark, tmp_path):
     assert sorted(found) == list(enumerate(library.encode(clean)))
 
 
+def test_one_of_many_copies_survives_and_no_stub_reaches_the_encoder(spark, tmp_path):
+    banner, copied, varied = prose(1, 12), f"{prose(2, 40)}\n{prose(3, 40)}", prose(4, 90)
+    own = [prose(n, n) for n in range(10, 22)]
+    texts = [f"{copied}\n{banner}"] * 25 + [f"{text}\n{banner}" for text in own]
+    texts += [varied, *(f"{varied}\nposted by reader {n}" for n in range(12))]
+    documents(spark, numbered(texts, 0)).write.parquet(f"{tmp_path}/documents.parquet")
+
+    library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
+    found = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids").collect()
+    wanted = {0: copied, 35: own[10], 36: own[11], 37: varied}
+    assert sorted(found) == [(doc_id, library.encode(text)) for doc_id, text in wanted.items()]
+
+
+def test_an_operator_leaves_the_settings_of_the_session_alone(spark):
+    fresh = spark.newSession()
+    before = fresh.conf.getAll
+    dedup_lines(documents(fresh, numbered(["a"]))).collect()
+    assert fresh.conf.getAll == before
+
+
 def test_cut_texts_are_counted_anew(spark):
     docs = documents(spark, numbered(f"é{n}\nMenu" for n in range(10)))
     cut = corpus_pipeline.drop_common_lines(spark, docs.withColumn("n_chars", F.lit(7)), "")
