@@ -78,8 +78,8 @@ def fill_in_middle(docs: DataFrame, infilling: Infilling = Infilling()) -> DataF
     points, and null for the form ``plain``. Any part may be empty; equal cuts give an empty middle.
 
     A text that holds a sentinel stays plain, and so does an empty one. A null text becomes empty,
-    and bytes that are not UTF-8 become U+FFFD. Texts of any length are cut whole. Rows with the same
-    id, null included, share their draws, so repeated rows come out alike. Other columns pass
+    and bytes that are not UTF-8 become U+FFFD. Texts of any length are cut whole. Rows with the
+    same id, null included, share their draws, so repeated rows come out alike. Other columns pass
     through, unless they are named like the four that are added. No rows give no rows.
     """
     first_cut, second_cut, for_rate, for_order = seeded_draws(infilling.seed, 4)

@@ -98,7 +98,8 @@ def plan_mix(
     A null or empty text has the size 0, and long texts are counted and taken whole. A null source
     is a source of its own. A source without words or weight gives nothing. Rows equal in id and
     text are taken together, and one that would miss the target by as much as it fills is left
-    out. Null ids are fine, other columns are ignored, and no rows give an empty mix.
+    out. Documents whose hashes tie fall on the same side of every threshold. Null ids are fine,
+    other columns are ignored, and no rows give an empty mix.
     """
     sizes = materialize_as_table(
         docs.select(

@@ -41,7 +41,8 @@ def encode_documents(docs: DataFrame, model_path: str, decode: bool = False) ->
     With ``decode``, the same pass turns the ids back into the text ``decoded``.
 
     A null or empty text has no ids. Texts of any length are encoded whole. Rows are independent, so
-    null ids and repeated rows pass through; other columns are ignored; no rows give no rows.
+    null ids and repeated rows pass through; other columns are ignored; no rows give no rows. Of
+    merges whose scores tie, the leftmost comes first.
     """
     codec = _shared_codec(docs, model_path)
 

@@ -18,7 +18,7 @@ class Words:
     """The words of consecutive texts, once ``table`` has turned every separator into a space.
 
     Word ``i`` has ``lengths[i]`` bytes from ``starts[i]`` on in ``content``, and a space before it.
-    Text ``j`` starts at ``text_starts[j]``, and has the words from ``firsts[j]`` to the next text's.
+    Text ``j`` starts at ``text_starts[j]``, and its first word is number ``firsts[j]``.
     """
 
     def __init__(self, texts: Sequence[bytes], table: bytes):
@@ -35,7 +35,7 @@ class Words:
     def crcs(self, before: np.ndarray | None = None) -> np.ndarray:
         """The CRC-32 of each word, or of a space and the word after a phrase with a known one.
 
-        With the words in order of length, each step takes one byte of all those that still have one.
+        With the words in order of length, each step takes a byte of all that still have one.
         """
         starts, n_short = self.starts[self._by_length], self._n_up_to[_MAX_BULK_BYTES]
         registers = np.full(len(starts), 0xFFFFFFFF, np.uint32)

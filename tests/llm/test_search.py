@@ -45,7 +45,8 @@ def brute_force(asking, rows, k, skip_own_id=True):
 def test_a_shard_returns_every_row_that_reaches_the_threshold(rows, query, threshold):
     matrix, query = np.array(rows, float), np.array(query, float)
     ids, scores = Shard(np.arange(len(rows)), matrix).search(query, threshold)
-    assert list(zip(ids, scores)) == [row for row in enumerate(matrix @ query) if row[1] >= threshold]
+    wanted = [(row, score) for row, score in enumerate(matrix @ query) if score >= threshold]
+    assert list(zip(ids, scores)) == wanted
 
 
 @pytest.mark.parametrize("density, share_read", [(1, 0.9), (0.05, 0.6)])
@@ -53,7 +54,7 @@ def test_a_threshold_spares_postings(density, share_read):
     rng = np.random.default_rng(1)
     matrix = np.floor(rng.uniform(-200, 200, (8000, 64))) * (rng.random((8000, 64)) < density)
     query = np.floor(100 * rng.normal(size=64) ** 3)
-    first, second = Shard(np.arange(4000), matrix[:4000]), Shard(np.arange(4000, 8000), matrix[4000:])
+    first, second = map(Shard, np.split(np.arange(8000), 2), np.split(matrix, 2))
     best = TopK(query, 10)
     best.visit(first)
     best.visit(second)
@@ -74,8 +75,8 @@ def test_results_equal_a_scan_however_the_work_is_dealt(spark, sizes):
 def test_odd_vectors(spark, k, skip_own_id):
     unusable = [None, [1, None], [1, float("nan")], [float("-inf"), 1]]
     usable = [[], [0, 0], [-1e-9], [1, 1, 1], [0.5] * 20_000, [1e7, -1e7], [1e30, -1e30], [-1e200]]
-    rows = [*enumerate(unusable + usable, -3), (None, [9, 9]), (20, [1, 1]), (20, [1, 1]), (20, [2])]
-    table = frame(spark, SCHEMA, rows).withColumns(dict.fromkeys(["row", "lane", "score"], F.lit(1)))
+    rows = [*enumerate(unusable + usable, -3), (None, [9, 9]), *[(20, [1, 1])] * 2, (20, [2])]
+    table = frame(spark, SCHEMA, rows).withColumns({"row": F.lit(1), "score": F.lit(2)})
     found = search_top_k(table, table, k, skip_own_id=skip_own_id)
     assert tally(found, "*") == brute_force(rows, rows, k, skip_own_id)
 
