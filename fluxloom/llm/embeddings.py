@@ -1,7 +1,6 @@
 """Near-duplicate embeddings: k-means cells, blocked cosine products, one vector kept per group.
 
-Each vector is at home in the cell of its nearest centroid. Two close vectors can lie on either side
-of a border, so a vector also visits the cells whose border is nearer to it than a link is long. No
+Each vector is at home in one cell, and a guest in those whose border is near (see ``cells``). No
 link is lost that way, however good or bad the centroids are; they only decide how much is compared.
 
 Equal vectors are compared once. A crowded cell is cut into tiles, each of which returns counts and
@@ -10,33 +9,36 @@ a spanning forest instead of its pairs.
 
 from collections.abc import Iterator
 from functools import partial
-from math import ceil, sqrt
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluxloom.llm.kmeans import fit_centroids, scored_batches, unit_vectors
+from fluxloom.llm.cells import OVERFULL, SPLIT_VALUES, paired_elsewhere, place_in_cells
+from fluxloom.llm.kmeans import unit_vectors
 from fluxloom.llm.tiles import Tile, deal_tiles, map_tiles, with_components
 from fluxloom.operators.joins import lookup
 from fluxloom.workspace import materialize_as_table, materialize_narrow
 
-_KMEANS_PASSES = 3
-_ROUNDING = 1e-7
 _LINKED = "node long, n_linked long, root long"
 
 
 def dedup_embeddings(
-    embeddings: DataFrame, min_cosine: float = 0.98, cell_rows: int = 1024, reach: float = 1.0
+    embeddings: DataFrame,
+    min_cosine: float = 0.98,
+    cell_rows: int = 1024,
+    reach: float = 1.0,
+    split_values: int = SPLIT_VALUES,
 ) -> DataFrame:
     """For each row with a ``vec_id``, ``embedding`` and ``label``: its links and its group.
 
     Vectors of the same label and length are linked from ``min_cosine`` on. ``n_links`` counts a
     row's direct links, ``component_id`` is the smallest id that links lead to, and the row with
-    that id is ``kept``. ``cell_rows`` is the size aimed at for a cell and a block. A ``reach``
-    below 1 visits only the nearer borders, which is cheaper and may miss links.
+    that id is ``kept``. ``cell_rows`` is the size aimed at for a cell, and ``split_values`` bounds
+    the centroids that one task holds; neither affects the result. A ``reach`` below 1 crosses only
+    the nearer borders, which is cheaper and may miss links.
 
     A row with a null label, or whose vector is null, empty, zero or has a null or non-finite
     component, links with nothing. Repeated rows link with each other, and are all kept if their id
@@ -58,9 +60,14 @@ def dedup_embeddings(
             F.count("*").alias("copies"),
             F.min("vec_id").alias("first_id"),
         )
-        .withColumns({"n_dims": F.size("embedding"), "node": F.monotonically_increasing_id()})
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    linked = _link(nodes, min_cosine, cell_rows, reach)
+    radius = reach * sqrt(max(2 - 2 * min_cosine, 0))
+    placed = place_in_cells(nodes, radius, cell_rows, split_values)
+    tiles = deal_tiles(placed.withColumn("weight", F.lit(1)), OVERFULL * cell_rows)
+    loaded = tiles.join(nodes.select("node", "copies", "embedding"), "node")
+    compare = partial(_compare, min_cosine=min_cosine)
+    linked = materialize_as_table(map_tiles(loaded, compare, _LINKED))
 
     counts = linked.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
     counted = lookup(nodes.select("node", "key", "copies", "first_id"), counts, ["node"])
@@ -84,55 +91,13 @@ def _has_direction(vector: str) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _link(nodes: DataFrame, min_cosine: float, cell_rows: int, reach: float) -> DataFrame:
-    """For each linked ``node`` of each tile: the rows it links with there, and its ``root``."""
-    spark = nodes.sparkSession
-    largest = nodes.groupBy("label", "n_dims").count().orderBy(F.desc("count"), "n_dims").first()
-    if largest is None:
-        return spark.createDataFrame([], _LINKED)
-    n_cells = ceil(largest["count"] / cell_rows)
-    centroids = fit_centroids(nodes, n_cells, largest.n_dims, _KMEANS_PASSES)
-
-    vectors = nodes.select("node", "label", "n_dims", "copies", "embedding")
-    placed = vectors.mapInArrow(
-        partial(
-            _place,
-            centroids=spark.sparkContext.broadcast(centroids),
-            radius=reach * sqrt(max(2 - 2 * min_cosine, 0)),
-        ),
-        vectors.selectExpr("*", "0L AS cell", "true AS leads").schema,
-    )
-    cell = F.struct("label", "n_dims", "cell").alias("group")
-    members = placed.select(cell, F.lit(1).alias("weight"), "node", "leads", "copies", "embedding")
-    compare = partial(_compare, min_cosine=min_cosine)
-    return materialize_as_table(map_tiles(deal_tiles(members, cell_rows), compare, _LINKED))
-
-
-def _place(
-    batches: Iterator[pa.RecordBatch], centroids: Broadcast, radius: float
-) -> Iterator[pa.RecordBatch]:
-    """A row for each vector's home, where it ``leads``, and for each cell that it visits.
-
-    A partner in another cell lies beyond the plane halfway between the two centroids, so that plane
-    is within ``radius``. One of the two must visit, so visits go only to cells of higher number.
-    Cutting or padding a vector to the centroids' length brings no two vectors further apart.
-    """
-    centres = centroids.value
-    squares = (centres**2).sum(axis=1)
-    for rows, _, scores in scored_batches(batches, centres):
-        home = scores.argmax(axis=1)
-        apart = np.sqrt(np.abs(squares[home, None] + squares - 2 * centres[home] @ centres.T))
-        is_near = scores.max(axis=1, keepdims=True) - scores <= radius * apart + _ROUNDING
-        row, cell = np.nonzero(is_near & (np.arange(len(centres)) >= home[:, None]))
-        placed = rows.take(row).append_column("cell", pa.array(cell))
-        yield placed.append_column("leads", pa.array(cell == home[row]))
-
-
 def _compare(tiles: Iterator[Tile], min_cosine: float) -> Iterator[pa.RecordBatch]:
+    """For each linked ``node`` of each tile: the rows it links with there, and its ``root``."""
     for rows, left, right, due in tiles:
-        units = unit_vectors(rows["embedding"], len(rows["embedding"][0]))
+        units = unit_vectors(rows["embedding"])
         at_left, at_right = np.nonzero(due & (units[left] @ units[right].T >= min_cosine))
-        a, b = left[at_left], right[at_right]
+        ends = np.stack([left[at_left], right[at_right]])
+        a, b = ends[:, ~paired_elsewhere(rows, *ends)]
         nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         n_linked = np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
         found = pa.record_batch(

@@ -1,79 +1,66 @@
-"""Spherical k-means over all rows of a table."""
+"""Spherical k-means for many groups of vectors at once, with the centroids in a table."""
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The centroids are collected and broadcast, so they hold at most so many numbers: 8 MB.
-MAX_CENTROID_VALUES = 1 << 20
-_PRODUCTS_AT_ONCE = 1 << 21
-_SPARE_SEEDS = 64
+from fluxloom.llm.tasks import sorted_groups
 
+# Centroids are fitted on so many of a group's vectors for each, drawn by hash.
+SAMPLE_PER_CENTROID = 64
 
-def fit_centroids(vectors: DataFrame, n_cells: int, n_dims: int, n_passes: int) -> np.ndarray:
-    """Unit centroids for the distinct vectors in ``embedding``; fewer if they would be too large.
+_N_PASSES = 4
+_PRODUCTS_AT_ONCE = 1 << 20
 
-    The first centroids are the rows with the lowest hashes. In each pass the tasks sum the unit
-    vectors nearest to each centroid, and only these sums are shuffled. An empty cell stays put.
+
+def fit_centroids(vectors: DataFrame) -> DataFrame:
+    """Each ``group`` with its unit ``centroids``, as the bytes of a matrix of doubles.
+
+    A row has a ``node`` and an ``embedding``, and its group's ``n_vectors`` and ``n_centroids``. A
+    task holds the sample of one group at a time, so the caller bounds it by ``n_centroids``.
     """
-    vectors = vectors.select("embedding")
-    n_cells = max(min(n_cells, MAX_CENTROID_VALUES // n_dims), 1)
-    # Without the filter, every task would send its own lowest rows to one place.
-    draw = F.pmod(F.xxhash64("embedding"), F.lit(vectors.count()))
-    likely = vectors.where(draw < 2 * n_cells + _SPARE_SEEDS)
-    seeds = likely.orderBy(draw, "embedding").limit(n_cells).toArrow()
-    centroids = unit_vectors(seeds["embedding"].combine_chunks(), n_dims)
-    for _ in range(n_passes if len(centroids) > 1 else 0):
-        shared = vectors.sparkSession.sparkContext.broadcast(centroids)
-        sums = (
-            vectors.mapInArrow(partial(_sum_by_cell, centroids=shared), "slot long, total double")
-            .groupBy("slot")
-            .agg(F.sum("total").alias("total"))
-            .toArrow()
-        )
-        moved = np.bincount(sums["slot"], sums["total"], centroids.size).reshape(centroids.shape)
-        norms = np.linalg.norm(moved, axis=1, keepdims=True)
-        centroids = np.divide(moved, norms, out=centroids.copy(), where=norms > 0)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in sorted_groups(batches, "group"):
+            units, n_centroids = unit_vectors(rows["embedding"]), rows["n_centroids"][0].as_py()
+            centroids = spherical_kmeans(units, n_centroids, _N_PASSES)
+            yield pa.record_batch({"group": rows["group"][:1], "centroids": [centroids.tobytes()]})
+
+    return (
+        vectors.withColumn("draw", F.pmod(F.xxhash64("group", "node"), "n_vectors"))
+        .where(F.col("draw") < F.col("n_centroids") * SAMPLE_PER_CENTROID)
+        .select("group", "draw", "n_centroids", "embedding")
+        .repartition("group")
+        .sortWithinPartitions("group", "draw")
+        .mapInArrow(fit, vectors.select("group", F.lit(b"").alias("centroids")).schema)
+    )
+
+
+def spherical_kmeans(units: np.ndarray, n_centroids: int, n_passes: int) -> np.ndarray:
+    """Unit centroids, starting from the first vectors. One without vectors stays put."""
+    centroids = units[:n_centroids].copy()
+    for _ in range(n_passes):
+        sums = np.zeros_like(centroids)
+        for start, cosines in cosine_blocks(units, centroids):
+            np.add.at(sums, cosines.argmax(axis=1), units[start : start + len(cosines)])
+        norms = np.linalg.norm(sums, axis=1, keepdims=True)
+        np.divide(sums, norms, out=centroids, where=norms > 0)
     return centroids
 
 
-def unit_vectors(lists: pa.Array, n_dims: int) -> np.ndarray:
-    """Finite, non-zero vectors scaled to length 1 in doubles, then cut or padded to ``n_dims``."""
-    sizes = pc.list_value_length(lists).to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    values = lists.flatten().to_numpy().astype(np.float64)
+def cosine_blocks(units: np.ndarray, centroids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The cosines with all centroids for bounded runs of vectors, and where each run starts."""
+    n_rows = max(_PRODUCTS_AT_ONCE // len(centroids), 1)
+    for start in range(0, len(units), n_rows):
+        yield start, units[start : start + n_rows] @ centroids.T
+
+
+def unit_vectors(lists: pa.Array) -> np.ndarray:
+    """Finite, non-zero vectors of one length, scaled to length 1 in doubles."""
+    matrix = lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
     # Scaling by the largest component first keeps the squares from overflowing or vanishing.
-    values /= np.repeat(np.maximum.reduceat(np.abs(values), starts), sizes)
-    values /= np.repeat(np.sqrt(np.add.reduceat(values**2, starts)), sizes)
-    matrix = np.zeros((len(lists), n_dims))
-    within = np.arange(len(values)) - np.repeat(starts, sizes) < n_dims
-    matrix[np.arange(n_dims) < sizes[:, None]] = values[within]
-    return matrix
-
-
-def scored_batches(
-    batches: Iterator[pa.RecordBatch], centroids: np.ndarray
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Bounded runs of rows, with their unit vectors and their products with each centroid."""
-    n_rows = max(_PRODUCTS_AT_ONCE // max(centroids.shape), 1)
-    for batch in batches:
-        for start in range(0, len(batch), n_rows):
-            rows = batch.slice(start, n_rows)
-            units = unit_vectors(rows["embedding"], centroids.shape[1])
-            yield rows, units, units @ centroids.T
-
-
-def _sum_by_cell(
-    batches: Iterator[pa.RecordBatch], centroids: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros_like(centroids.value)
-    for _, units, scores in scored_batches(batches, centroids.value):
-        np.add.at(totals, scores.argmax(axis=1), units)
-    slots = np.flatnonzero(totals)
-    yield pa.record_batch({"slot": slots, "total": totals.ravel()[slots]})
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

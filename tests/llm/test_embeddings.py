@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fluxloom.llm import queries
+from fluxloom.llm.cells import place_in_cells
 from fluxloom.llm.embeddings import dedup_embeddings
-from fluxloom.llm.kmeans import fit_centroids
+from fluxloom.llm.kmeans import spherical_kmeans
 from tests.builders import frame
 from tests.llm.corpora import tally
 
@@ -25,14 +26,31 @@ def brute_force(rows):
     return Counter(zip(ids, linked.sum(axis=1) - 1, lowest, ids == lowest))
 
 
-@pytest.mark.parametrize("n_dims, cell_rows", [(3, 12), (32, 25)])
-def test_no_link_is_lost_at_borders_or_between_tiles(spark, n_dims, cell_rows):
+@pytest.mark.parametrize(
+    "n_dims, cell_rows, split_values", [(3, 12, 1 << 16), (32, 25, 1 << 16), (3, 6, 12)]
+)
+def test_no_link_is_lost_at_borders_or_between_tiles(spark, n_dims, cell_rows, split_values):
     rng = np.random.default_rng(1)
     scattered = rng.normal(size=(300, n_dims))
     crowd = scattered[0] + 0.13 * rng.normal(size=(200, n_dims))
     vectors = np.concatenate([scattered, crowd, 7 * scattered[:40], crowd[:30]])
     rows = [(n, vector.tolist(), n % 2) for n, vector in enumerate(vectors)]
-    found = dedup_embeddings(frame(spark, SCHEMA, rows), cell_rows=cell_rows)
+    table = frame(spark, SCHEMA, rows)
+    found = dedup_embeddings(table, cell_rows=cell_rows, split_values=split_values)
+    assert tally(found, "*") == brute_force(rows)
+
+
+def test_cells_stay_small_when_one_split_cannot_make_enough(spark):
+    vectors = np.random.default_rng(4).normal(size=(3000, 8))
+    nodes = frame(spark, SCHEMA, [(n, vector, 1) for n, vector in enumerate(vectors.tolist())])
+    placed = place_in_cells(nodes.withColumnRenamed("vec_id", "node"), 0.05, 20, split_values=8 * 8)
+    homes = [n for _, n in placed.where("leads").groupBy("group").count().collect()]
+    assert sum(homes) == 3000 and max(homes) <= 40 and np.mean(homes) > 10
+
+
+def test_a_crowd_with_one_direction_is_left_to_the_tiles(spark):
+    rows = [(n, [n + 1.0, 0.0], 1) for n in range(60)]
+    found = dedup_embeddings(frame(spark, SCHEMA, rows), cell_rows=5)
     assert tally(found, "*") == brute_force(rows)
 
 
@@ -63,10 +81,9 @@ def test_no_rows(spark):
     assert dedup_embeddings(frame(spark, SCHEMA, [])).collect() == []
 
 
-def test_passes_bring_the_centroids_nearer_to_the_vectors(spark):
+def test_passes_bring_the_centroids_nearer_to_the_vectors():
     vectors = np.random.default_rng(2).normal(size=(200, 4))
-    rows = frame(spark, "embedding array<double>", zip(vectors.tolist()))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    seeds, fitted = (fit_centroids(rows, 6, 4, n_passes) for n_passes in (0, 2))
+    seeds, fitted = (spherical_kmeans(units, 6, n_passes) for n_passes in (0, 2))
     assert np.linalg.norm(fitted, axis=1) == pytest.approx(np.ones(6))
     assert (units @ fitted.T).max(axis=1).mean() > (units @ seeds.T).max(axis=1).mean()
