@@ -45,7 +45,13 @@ def neighbourhoods(nodes: DataFrame) -> DataFrame:
     A hub is the node whose buckets are largest in sum, its ``reach``. It is in every bucket of its
     neighbourhood, so a neighbourhood has no more buckets than a ``sketch`` has signatures.
     """
-    entries = nodes.select("node", F.explode("sketch").alias("bucket"))
+    # Ranges spread a huge bucket over many tasks, and still bring the rows of a small one together.
+    entries = materialize_as_table(
+        nodes.select("node", F.explode("sketch").alias("bucket"))
+        .repartitionByRange("bucket", "node")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_drop_lone_entries, "node long, bucket long")
+    )
     sizes = materialize_as_table(entries.groupBy("bucket").count().where("count > 1"))
     reach = F.sum("count").over(Window.partitionBy("node")).alias("reach")
     members = materialize_as_table(
@@ -136,6 +142,13 @@ def _split_crowds(
     return others.drop("crowded")
 
 
+def _drop_lone_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Most buckets hold one node. Those at the ends of a batch may go on beyond it, and stay."""
+    for batch in filter(len, batches):
+        may_be_shared = np.pad(np.diff(batch["bucket"]) == 0, 1, constant_values=True)
+        yield batch.filter(may_be_shared[:-1] | may_be_shared[1:])
+
+
 def _align_pairs(
     batches: Iterator[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
