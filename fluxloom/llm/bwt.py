@@ -11,8 +11,8 @@ the symbol before them makes it right for ``h + 1``. Slots that are still tied f
 the pass in which a boundary appears is the common prefix there (Egidi and Manzini, 2017).
 
 A block can split only if the block of its rows' next shorter suffixes has split in the pass before.
-So a pass deals only the blocks that have just split, and all others are settled for now. The rows
-within a long repeat are thus not touched while the refinement creeps along it.
+After the first few passes that is true of few blocks, and the others are settled: they are not
+dealt until a split reaches them. The rows of a long repeat thus rest while the splits creep by.
 """
 
 from collections.abc import Sequence
@@ -23,6 +23,10 @@ import numpy as np
 from fluxloom.llm.tasks import offsets_of
 
 _TERMINATOR = 0
+# Finding the settled blocks takes time too. It starts once a pass adds boundaries at less than this
+# share of the slots, and is then done only every few passes.
+_FEW_SPLITS = 0.05
+_PASSES_PER_SIFTING = 4
 
 
 class Transforms(NamedTuple):
@@ -72,22 +76,41 @@ def merge(shards: Transforms, depth: int) -> Merged:
     """Interleave the rows of shards by their first ``depth`` symbols."""
     first_rows = shards.first_rows + np.repeat(offsets_of(shards.n_rows)[:-1], shards.n_strings)
     preceding = _symbols(shards.content, first_rows)
-    slots = np.arange(len(preceding))
     # In a shard, the n-th row that follows a symbol leads to the n-th row that starts with it.
     dealt = _deal(preceding)
     successor = dealt.take(_deal(_shard_of_rows(shards.n_rows).take(dealt)))
     predecessor = np.empty_like(successor)
-    predecessor[successor] = slots
+    predecessor[successor] = np.arange(len(successor))
 
-    # The first pass deals the shards one after the other. A block is named by its first slot.
+    # The first pass has dealt the shards one after the other.
     rows, leading = predecessor.take(dealt), preceding.take(dealt)
-    starts_block = _changes(leading) | (leading == _TERMINATOR)
-    blocks = np.maximum.accumulate(slots * starts_block)
-    common = ~starts_block * np.int32(depth)
-    merged = Merged(rows.copy(), common, successor, first_rows, [len(rows)])
-    block_of = np.empty(len(rows), np.int32)
+    is_tied = ~_changes(leading) & (leading != _TERMINATOR)
+    common, n_tied = is_tied.astype(np.int32), [len(rows), np.count_nonzero(is_tied)]
+    while len(n_tied) <= depth:
+        dealt, blocks = _deal(preceding.take(rows)), np.cumsum(~is_tied, dtype=np.int32)
+        # The rows that start with a terminator stay in front, in the order of their strings.
+        rows[len(first_rows) :] = predecessor.take(rows.take(dealt[len(first_rows) :]))
+        is_tied &= ~_changes(blocks.take(dealt))
+        common += is_tied
+        n_tied.append(np.count_nonzero(is_tied))
+        if n_tied[-2] - n_tied[-1] <= min(n_tied[-3] - n_tied[-2], _FEW_SPLITS * len(rows)):
+            break
+
+    common[is_tied] = depth
+    merged = Merged(rows, common, successor, first_rows, [len(rows)] * (len(n_tied) - 1))
+    _refine_unsettled(merged, preceding, predecessor, depth)
+    return merged
+
 
-    while len(rows) and len(merged.n_dealt) < depth:
+def _refine_unsettled(
+    merged: Merged, preceding: np.ndarray, predecessor: np.ndarray, depth: int
+) -> None:
+    """Go on with the passes of a merge, but deal only the blocks that have lately split."""
+    # A block is named by its first slot.
+    rows, places = merged.interleave.copy(), np.arange(len(preceding), dtype=np.int32)
+    blocks, block_of = np.maximum.accumulate(places * (merged.common < depth)), places.copy()
+    for step, reached in enumerate(range(len(merged.n_dealt), depth)):
+        merged.n_dealt.append(len(rows))
         block_of[rows] = blocks
         dealt = _deal(preceding.take(rows))
         rows = predecessor.take(rows.take(dealt))
@@ -95,16 +118,16 @@ def merge(shards: Transforms, depth: int) -> Merged:
         homes = block_of.take(rows)
         starts_block = _changes(homes)
         splits = _changes(blocks.take(dealt)) > starts_block
-        unsettled = _in_runs_with(splits, starts_block)
+        if step % _PASSES_PER_SIFTING == 0:
+            if not len(unsettled := _in_runs_with(splits, starts_block)):
+                return
+            rows, homes, places = rows[unsettled], homes[unsettled], places[: len(unsettled)]
+            starts_block, splits = starts_block[unsettled], splits[unsettled]
 
-        rows, splits, places = rows.take(unsettled), splits.take(unsettled), slots[: len(unsettled)]
-        starts_block = starts_block.take(unsettled)
-        shifts = homes.take(unsettled) - np.maximum.accumulate(places * starts_block)
+        shifts = homes - np.maximum.accumulate(places * starts_block)
         blocks = shifts + np.maximum.accumulate(places * (starts_block | splits))
-        merged.interleave[shifts + places] = rows
-        merged.common[blocks.take(splits.nonzero()[0])] = len(merged.n_dealt)
-        merged.n_dealt.append(len(dealt))
-    return merged
+        merged.interleave[np.add(shifts, places, dtype=np.intp)] = rows
+        merged.common[blocks.compress(splits)] = reached
 
 
 def repeated_windows(
@@ -183,7 +206,8 @@ def _stable_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _changes(keys: np.ndarray) -> np.ndarray:
-    differs = np.ones(len(keys), bool)
+    differs = np.empty(len(keys), bool)
+    differs[0] = True
     np.not_equal(keys[1:], keys[:-1], out=differs[1:])
     return differs
 
