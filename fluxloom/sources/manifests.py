@@ -5,40 +5,41 @@ and unpack whatever ends in ``.gz``. Raw files may have any name, so they are re
 file systems instead. A manifest also says which files of a folder count, without listing it.
 """
 
-import os
-from collections.abc import Iterator
+import logging
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fluxloom import schemas
 from fluxloom.schemas import LONG, TEXT
-from fluxloom.sources import filesystem
+from fluxloom.sources import filesystem, listing
 from fluxloom.workspace import materialize_and_measure
 
 # The bytes at ``path`` are the file ``src``, from its line ``first_line`` on.
 ENTRY = schemas.struct({"src": TEXT, "path": TEXT, "first_line": LONG, "n_bytes": LONG})
+FAULT = schemas.struct({"src": TEXT, "path": TEXT, "reason": TEXT})
 # A long text file may go on in folders of this name, followed by a line number.
 CONTINUATION = "from-line-"
 
 _CONTINUED = rf"\A{CONTINUATION}([0-9]+)/([^/]+)\z"
 _UNFINISHED = r"(\A|/)\.[0-9a-f]{32}\.part\z"
-_CHILD = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "n_bytes": pa.int64()})
-_CHILDREN_PER_BATCH = 10_000
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """Files below ``folder``, each with a row of ``entries``."""
+    """Files below ``folder``, each with a row of ``entries``.
+
+    If a listing met entries that cannot be opened, ``faults`` has a row for each of those instead.
+    """
 
     folder: str
     entries: DataFrame
+    faults: DataFrame | None = None
 
     @property
     def uri(self) -> str:
@@ -46,46 +47,67 @@ class Manifest:
         return filesystem.uri(self.entries.sparkSession, self.folder)
 
     def where(self, condition: Column) -> "Manifest":
-        """Only the files whose entry meets a condition."""
-        return Manifest(self.folder, self.entries.where(condition))
+        """Only the files whose ``src`` and ``path`` meet a condition."""
+        faults = None if self.faults is None else self.faults.where(condition)
+        return Manifest(self.folder, self.entries.where(condition), faults)
 
 
-def list_folder(spark: SparkSession, folder: str, nested: bool = False) -> Manifest:
+def list_folder(
+    spark: SparkSession,
+    folder: str,
+    nested: bool = False,
+    sized_per_folder: int = listing.SIZED_PER_FOLDER,
+) -> Manifest:
     """The files that a folder holds now; none if the folder is absent.
 
     With ``nested``, so are the files in its subfolders, less the markers that Spark leaves there.
     Their ``src`` is their path below the folder.
 
-    The tree is listed level by level, and the folders of a level are dealt over many tasks. Each
-    level is stored, so no path comes to the driver and a retried reader sees the same files. A
+    The tree is listed level by level, and the folders of a level are dealt over many tasks. So are,
+    to look up their sizes, the files of a mounted folder after its first ``sized_per_folder``. Each
+    step is stored, so no path comes to the driver and a retried reader sees the same files. A
     folder whose files would not count is never opened.
+
+    What cannot be opened stops nothing. It is logged and becomes one of the manifest's ``faults``,
+    with the reason ``missing`` (a dangling link, or a file removed meanwhile), ``link_loop``,
+    ``forbidden``, ``not_a_file`` (a pipe, socket or device) or ``name_not_utf8``.
     """
-    path = F.col("path")
+    path, is_folder = F.col("path"), F.col("is_folder")
     is_visible = F.lit(nested) & ~path.rlike("/[._]")
     is_continued = path.rlike(_CONTINUED)
-    to_open = F.col("is_folder") & (is_visible | path.rlike(rf"\A{CONTINUATION}[0-9]+\z"))
+    to_open = is_folder & (is_visible | path.rlike(rf"\A{CONTINUATION}[0-9]+\z"))
     counts = (is_visible | is_continued | ~path.contains("/")) & ~path.rlike(_UNFINISHED)
-
-    listing = partial(list_children, uri=filesystem.uri(spark, folder))
-    folders, levels = spark.range(0, 1, 1, 1).select(F.lit("").alias("path")), []
-    while True:
-        children, n_folders = materialize_and_measure(
-            folders.mapInArrow(listing, from_arrow_schema(_CHILD)), F.count_if(to_open)
-        )
-        levels.append(children)
-        if not n_folders:
-            break
-        folders = spread(children.where(to_open).select("path"), n_folders)
+    is_fault, is_file = counts & F.isnotnull("fault"), counts & F.isnull("fault") & ~is_folder
+    to_size = is_file & F.isnull("n_bytes")
+    tally = F.array(*map(F.count_if, (to_open, to_size, is_fault)))
+
+    uri, schema = filesystem.uri(spark, folder), from_arrow_schema(listing.CHILD)
+    list_children = partial(listing.list_children, uri=uri, n_sized=sized_per_folder)
+    size_files = partial(listing.size_files, uri=uri)
+    root = spark.range(0, 1, 1, 1).select(F.lit("").alias("path"))
+    pending, steps, n_faults = [root.mapInArrow(list_children, schema)], [], 0
+    while pending:
+        step, (n_to_open, n_to_size, n_new_faults) = materialize_and_measure(pending.pop(), tally)
+        steps.append(step)
+        n_faults += n_new_faults
+        if n_to_open:
+            pending.append(spread(step.where(to_open), n_to_open).mapInArrow(list_children, schema))
+        if n_to_size:
+            pending.append(spread(step.where(to_size), n_to_size).mapInArrow(size_files, schema))
 
     first_line, name = (F.regexp_extract(path, _CONTINUED, group) for group in (1, 2))
-    files = reduce(DataFrame.union, levels).where(~F.col("is_folder") & counts)
-    entries = files.select(
-        F.when(is_continued, name).otherwise(path).alias("src"),
-        "path",
-        F.when(is_continued, first_line.cast("long")).otherwise(0).alias("first_line"),
-        "n_bytes",
+    found = reduce(DataFrame.union, steps).withColumns(
+        {
+            "src": F.when(is_continued, name).otherwise(path),
+            "first_line": F.when(is_continued, first_line.cast("long")).otherwise(0),
+            "reason": F.col("fault"),
+        }
     )
-    return Manifest(folder, entries)
+    entries = found.where(is_file & ~to_size).select(*ENTRY.names)
+    if not n_faults:
+        return Manifest(folder, entries)
+    _log.warning("%d entries of %s cannot be opened", n_faults, folder)
+    return Manifest(folder, entries, found.where(is_fault).select(*FAULT.names))
 
 
 def spread(entries: DataFrame, n_rows: int | None = None) -> DataFrame:
@@ -95,30 +117,3 @@ def spread(entries: DataFrame, n_rows: int | None = None) -> DataFrame:
     """
     n_tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return entries.repartition(min(n_tasks, n_rows or n_tasks))
-
-
-def list_children(
-    batches: Iterator[pa.RecordBatch], uri: str, batch_rows: int = _CHILDREN_PER_BATCH
-) -> Iterator[pa.RecordBatch]:
-    """What lies directly in the folders at each ``path`` below ``uri``, in bounded batches."""
-    store, base = filesystem.arrow_location(uri)
-    children = (
-        (f"{folder}/{name}" if folder else name, is_folder, n_bytes)
-        for batch in batches
-        for folder in batch["path"].to_pylist()
-        for name, is_folder, n_bytes in _scan(store, f"{base}/{folder}" if folder else base)
-    )
-    while rows := list(islice(children, batch_rows)):
-        yield pa.record_batch(list(zip(*rows)), _CHILD)
-
-
-def _scan(store: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int | None]]:
-    """Arrow hands over all of a folder's names at once. A mounted folder can be streamed."""
-    if not isinstance(store, fs.LocalFileSystem):
-        for child in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
-            yield child.base_name, child.type == fs.FileType.Directory, child.size
-    elif os.path.isdir(folder):
-        with os.scandir(folder) as names:
-            for child in (store.get_file_info(name.path) for name in names):
-                if child.type in (fs.FileType.File, fs.FileType.Directory):
-                    yield child.base_name, not child.is_file, child.size

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -84,8 +85,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[None]:
             store.delete(path, True)
 
 
-def materialize_and_measure(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
-    """``materialize``, and in the same pass evaluate a count or sum over the rows (0 if none)."""
+def materialize_and_measure(rows: DataFrame, total: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and in the same pass a count or sum (0 if no rows) or an array of them."""
     observation = Observation()
     stored = materialize(rows.observe(observation, total.alias("total")))
     return stored, observation.get.get("total") or 0

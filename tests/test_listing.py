@@ -1,12 +1,16 @@
 """Folders are listed level by level in many tasks, and entries leave in bounded batches."""
 
+import errno
+import os
+
 import pyarrow as pa
 import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
 
 from fluxloom.sources import filesystem
-from fluxloom.sources.manifests import list_children, list_folder
+from fluxloom.sources.listing import list_children, size_files
+from fluxloom.sources.manifests import list_folder
 
 
 def touch(root, paths):
@@ -49,3 +53,73 @@ def test_which_files_count(spark, tmp_path, nested):
     (tmp_path / "dangling").symlink_to(tmp_path / "absent")
     found = list_folder(spark, str(tmp_path), nested).entries.drop("n_bytes")
     assert sorted(found.collect()) == sorted(always + if_nested * nested)
+
+
+def test_the_files_of_one_flat_folder_are_sized_by_many_tasks(spark, tmp_path):
+    paths = [f"{n}.nc" for n in range(400)]
+    touch(tmp_path, paths)
+    files = list_folder(spark, str(tmp_path), sized_per_folder=40)
+    assert sorted(files.entries.collect()) == sorted((path, path, 0, len(path)) for path in paths)
+    assert files.faults is None
+
+    per_task = files.entries.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) == 1 + 8 and max(n for _, n in per_task) <= 50
+
+
+@pytest.mark.parametrize("sized_per_folder", [0, 2, 100])
+def test_what_cannot_be_opened_is_set_apart(spark, tmp_path, caplog, sized_per_folder):
+    paths = ["a", "b", "c", "d/e", "d/f", "d/g/h", "é"]
+    touch(tmp_path, paths)
+    (tmp_path / "linked").symlink_to(tmp_path / "d/e")
+    (tmp_path / "d/dangling").symlink_to(tmp_path / "absent")
+    (tmp_path / "d/_marker").symlink_to(tmp_path / "absent")
+    (tmp_path / "loop").symlink_to(tmp_path / "loop")
+    (tmp_path / os.fsdecode(b"caf\xe9")).touch()
+    os.mkfifo(tmp_path / "pipe")
+
+    files = list_folder(spark, str(tmp_path), True, sized_per_folder)
+    sizes = dict(files.entries.select("path", "n_bytes").collect())
+    assert sizes == {path: len(path.encode()) for path in paths} | {"linked": 3}
+    assert dict(files.faults.drop("src").collect()) == {
+        "d/dangling": "missing",
+        "loop": "link_loop",
+        r"caf\xe9": "name_not_utf8",
+        "pipe": "not_a_file",
+    }
+    assert files.where(F.col("src").startswith("d/")).faults.count() == 1
+    assert "4 entries" in caplog.text
+
+
+def faults(step, root, paths):
+    batches = step([pa.record_batch({"path": paths})], root.as_uri())
+    return {row["path"]: row["fault"] for batch in batches for row in batch.to_pylist()}
+
+
+def failing(code):
+    def fail(path):
+        raise OSError(code, os.strerror(code))
+
+    return fail
+
+
+def test_a_file_removed_before_it_is_sized_is_missing(tmp_path):
+    touch(tmp_path, ["a"])
+    assert faults(size_files, tmp_path, ["a", "b"]) == {"a": None, "b": "missing"}
+
+
+def test_forbidden_entries_are_faults_but_a_forbidden_root_is_an_error(tmp_path, monkeypatch):
+    touch(tmp_path, ["a", "b/c"])
+    with monkeypatch.context() as patch:
+        patch.setattr(os, "access", lambda path, mode: False)
+        assert faults(list_children, tmp_path, [""]) == {"a": "forbidden", "b": None}
+        patch.setattr(os, "scandir", failing(errno.EACCES))
+        assert faults(list_children, tmp_path, ["b"]) == {"b": "forbidden"}
+        with pytest.raises(PermissionError):
+            faults(list_children, tmp_path, [""])
+
+
+def test_a_passing_error_fails_the_task_instead_of_losing_the_file(tmp_path, monkeypatch):
+    touch(tmp_path, ["a"])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match=os.strerror(errno.EIO)):
+        patch.setattr(os, "stat", failing(errno.EIO))
+        faults(size_files, tmp_path, ["a"])
