@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from fluxloom import schemas
 from fluxloom.functions.text import MISSING_MARKERS
 from fluxloom.jobs.layout import Dataset
+from fluxloom.jobs.quarantine import quarantine_faults
 from fluxloom.jobs.report import Report, log, warn_about
 from fluxloom.plans import catalogue, exports, reports
 from fluxloom.sources import filesystem
@@ -38,9 +39,9 @@ def read_export_lines(files: Manifest, root: str) -> tuple[DataFrame, dict[str,
     """The sound records of exports, and how many files and records could not be used.
 
     The project's quarantine lists every file that lacks a required column, with all the columns
-    that it lacks, and every damaged record.
+    that it lacks, every file that cannot be opened, and every damaged record.
     """
-    records, n_damaged = _read_export_records(files, root)
+    records, losses = _read_export_records(files, root)
     lines = exports.sound_lines(records)
     unusable = exports.check_headers(lines).where("NOT usable").drop("usable")
     output, n_unusable = Dataset.UNUSABLE_EXPORTS.under(root), 0
@@ -48,7 +49,7 @@ def read_export_lines(files: Manifest, root: str) -> tuple[DataFrame, dict[str,
         n_unusable = write_parquet(unusable, output)
     if n_unusable:
         log.warning("%d exports lack a required column; %s lists them", n_unusable, output)
-    return lines, {"exports_unusable": n_unusable, "records_damaged": n_damaged}
+    return lines, {"exports_unusable": n_unusable} | losses
 
 
 def recover_exports(
@@ -64,13 +65,13 @@ def recover_exports(
     """
     files = export_files(spark, root)
     if files.entries.isEmpty():
-        return Report.wrote_nothing("recovered_exports", f"{files.folder} holds no file", {})
-    records, n_damaged = _read_export_records(files, root)
+        why = f"{files.folder} holds no file that can be opened"
+        return Report.wrote_nothing("recovered_exports", why, _quarantine_exports(files, root))
+    records, losses = _read_export_records(files, root)
     output = Dataset.RECOVERED_EXPORTS.under(root)
     write_parquet(exports.recover_records(records, schema, key, missing), output)
     n_read = spark.read.parquet(output).where("status = 'read'").count()
-    counts = {"records_read": n_read, "records_damaged": n_damaged}
-    return Report.wrote("recovered_exports", output, counts)
+    return Report.wrote("recovered_exports", output, {"records_read": n_read} | losses)
 
 
 def build_catalogue(
@@ -88,6 +89,7 @@ def build_catalogue(
     """
     in_reports, in_exports = files or (report_files(spark, root), export_files(spark, root))
     export_lines, unused = read_export_lines(in_exports, root)
+    unused |= _quarantine_reports(in_reports, root)
     parsed = catalogue.parse_sources(read_report_lines(in_reports), export_lines, date_mode)
     is_event, source = F.col("reason").isNull(), F.col("source")
     parsed = materialize(parsed.withColumn("line", F.when(~is_event, F.col("line"))))
@@ -128,12 +130,23 @@ def conform_exports(lines: DataFrame, root: str) -> Report:
     return Report.wrote("conformed_exports", output, {"rows_written": n_rows})
 
 
-def _read_export_records(files: Manifest, root: str) -> tuple[DataFrame, int]:
-    """All records, and the number of damaged ones. These replace those in the quarantine."""
+def _read_export_records(files: Manifest, root: str) -> tuple[DataFrame, dict[str, int]]:
+    """All records, and counts of what could not be read. That replaces what is in quarantine."""
     records, n_damaged = materialize_and_measure(read_records(files), F.count("damage"))
     output = Dataset.DAMAGED_RECORDS.under(root)
     if n_damaged or filesystem.exists(records.sparkSession, output):
         write_parquet(exports.damaged_records(records), output)
     if n_damaged:
         log.warning("%d export records are damaged; %s lists them", n_damaged, output)
-    return records, n_damaged
+    return records, {"records_damaged": n_damaged} | _quarantine_exports(files, root)
+
+
+def _quarantine_exports(files: Manifest, root: str) -> dict[str, int]:
+    output = Dataset.INACCESSIBLE_EXPORTS.under(root)
+    return quarantine_faults(files, output, "exports_inaccessible")
+
+
+def _quarantine_reports(files: Manifest, root: str) -> dict[str, int]:
+    accepted = files.where(reports.is_accepted(F.col("src")))
+    output = Dataset.INACCESSIBLE_REPORTS.under(root)
+    return quarantine_faults(accepted, output, "reports_inaccessible")

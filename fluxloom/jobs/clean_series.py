@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fluxloom import schemas
 from fluxloom.jobs.layout import Dataset
+from fluxloom.jobs.quarantine import quarantine_faults
 from fluxloom.jobs.report import Report, warn_about
 from fluxloom.plans.series import clean_series
 from fluxloom.sources import filesystem, sensor_files
@@ -32,6 +33,7 @@ def unpack_raw_files(
         write_parquet(skipped, Dataset.SKIPPED_FILES.under(root))
         warn_about(skipped, "skipped sensor files")
     counts = {f"files_{status}": n for status, n in sorted(by_status.items())}
+    counts |= quarantine_faults(files, Dataset.INACCESSIBLE_FILES.under(root), "files_inaccessible")
     return unpacked, {"files_found": n_files} | counts
 
 

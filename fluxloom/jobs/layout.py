@@ -25,6 +25,9 @@ class Dataset(Enum):
 
     SKIPPED_FILES = "quarantine/sensor_files"
     UNREADABLE_FILES = "quarantine/unreadable_files"
+    INACCESSIBLE_FILES = "quarantine/inaccessible/sensor_files"
+    INACCESSIBLE_REPORTS = "quarantine/inaccessible/reports"
+    INACCESSIBLE_EXPORTS = "quarantine/inaccessible/exports"
     UNUSABLE_EXPORTS = "quarantine/exports"
     DAMAGED_RECORDS = "quarantine/damaged_records"
     REJECTED_LINES = "quarantine/catalogue_lines"

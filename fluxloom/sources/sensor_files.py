@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +38,11 @@ _BYTES_PER_BATCH = 16 * 1024 * 1024
 
 
 def read_payloads(files: Manifest) -> DataFrame:
-    """``src`` and ``payload`` of those files that are named like sensor files, empty ones too."""
+    """``src`` and ``payload`` of those files that are named like sensor files, empty ones too.
+
+    A file that has been removed or locked since it was listed has a null payload. Other errors may
+    be passing ones, and fail the task so that it is tried again.
+    """
     return _sensor_entries(files).mapInArrow(partial(_read_files, uri=files.uri), _FILES)
 
 
@@ -99,9 +104,11 @@ def _unpack_batches(
         )
 
 
-def _unpack_file(name: str, payload: bytes, decoder: Decoder) -> tuple[dict, tuple]:
+def _unpack_file(name: str, payload: bytes | None, decoder: Decoder) -> tuple[dict, tuple]:
     if not name.endswith(SUFFIX):
         return {"status": "ignored"}, _NO_SAMPLES
+    if payload is None:
+        return {"status": "unreadable", "detail": "the file is gone or forbidden"}, _NO_SAMPLES
     try:
         measurement = decoder(payload, FLUX_VARIABLES)
     except (ImportError, MemoryError):
@@ -134,13 +141,21 @@ def _sample_lists(samples: tuple[tuple, ...]) -> pa.ListArray:
 
 def _read_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     store, base = arrow_location(uri)
-    files, n_bytes = [], 0
+    schema, files, n_bytes = to_arrow_schema(_FILES), [], 0
     for entry in (row for batch in batches for row in batch.to_pylist()):
-        with store.open_input_file(f"{base}/{entry['path']}") as stream:
-            files.append({"src": entry["src"], "payload": stream.read()})
-        n_bytes += len(files[-1]["payload"])
+        payload = _read_file(store, f"{base}/{entry['path']}")
+        files.append({"src": entry["src"], "payload": payload})
+        n_bytes += len(payload or b"")
         if n_bytes >= _BYTES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(files)
+            yield pa.RecordBatch.from_pylist(files, schema)
             files, n_bytes = [], 0
     if files:
-        yield pa.RecordBatch.from_pylist(files)
+        yield pa.RecordBatch.from_pylist(files, schema)
+
+
+def _read_file(store: fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with store.open_input_file(path) as stream:
+            return stream.read()
+    except (FileNotFoundError, PermissionError):
+        return None
