@@ -22,6 +22,7 @@ from fluxloom.plans.selection import FIRST_SAMPLE_DATE
 from fluxloom.plans.training import HOUR_AHEAD, Settings
 from fluxloom.session import build_session
 from fluxloom.sources import netcdf
+from fluxloom.sources.csv_records import MAX_RECORD_BYTES
 from fluxloom.sources.sinks import write_parquet
 from fluxloom.sources.tables import read_table
 
@@ -69,7 +70,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> list[Report]:
         case "catalogue":
             return [catalogue.build_catalogue(spark, root, options.verbose, options.date_mode)]
         case "recover-exports":
-            return [catalogue.recover_exports(spark, root)]
+            limit = options.max_record_bytes
+            return [catalogue.recover_exports(spark, root, max_record_bytes=limit)]
         case "import-table":
             return [import_table(spark, options.path, root)]
         case "query":
@@ -140,7 +142,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--verbose", action="store_true", help="list the skipped lines")
         command.add_argument("--date-mode", choices=get_args(DateMode), default="day_of_year")
 
-    job("recover-exports", "store the sound records of the raw exports, and list the damaged ones")
+    recover = job("recover-exports", "store the raw exports' sound records, and list damaged ones")
+    recover.add_argument(
+        "--max-record-bytes",
+        type=int,
+        default=MAX_RECORD_BYTES,
+        help="a record of several lines that is longer than this counts as damaged",
+    )
 
     imported = job("import-table", "take over a clean series or a catalogue from another tool")
     imported.add_argument("path", help="a Parquet file or folder")

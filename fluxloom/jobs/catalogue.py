@@ -13,7 +13,7 @@ from fluxloom.jobs.quarantine import quarantine_faults
 from fluxloom.jobs.report import Report, log, warn_about
 from fluxloom.plans import catalogue, exports, reports
 from fluxloom.sources import filesystem
-from fluxloom.sources.csv_records import read_records
+from fluxloom.sources.csv_records import MAX_RECORD_BYTES, read_records
 from fluxloom.sources.manifests import Manifest, list_folder
 from fluxloom.sources.sinks import write_parquet
 from fluxloom.sources.text_files import read_lines
@@ -58,16 +58,18 @@ def recover_exports(
     schema: T.StructType = schemas.EVENT_EXPORT,
     key: Sequence[str] = ("event_starttime", "event_peaktime", "event_id"),
     missing: Sequence[str] = MISSING_MARKERS,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> Report:
     """Store every record of the raw exports, typed and marked as read or damaged.
 
     See ``exports.recover_records``. The damaged ones are also quarantined, with their first lines.
+    The lower ``max_record_bytes`` is, the fewer records can hide between two stray quotes.
     """
     files = export_files(spark, root)
     if files.entries.isEmpty():
         why = f"{files.folder} holds no file that can be opened"
         return Report.wrote_nothing("recovered_exports", why, _quarantine_exports(files, root))
-    records, losses = _read_export_records(files, root)
+    records, losses = _read_export_records(files, root, max_record_bytes)
     output = Dataset.RECOVERED_EXPORTS.under(root)
     write_parquet(exports.recover_records(records, schema, key, missing), output)
     n_read = spark.read.parquet(output).where("status = 'read'").count()
@@ -130,9 +132,12 @@ def conform_exports(lines: DataFrame, root: str) -> Report:
     return Report.wrote("conformed_exports", output, {"rows_written": n_rows})
 
 
-def _read_export_records(files: Manifest, root: str) -> tuple[DataFrame, dict[str, int]]:
+def _read_export_records(
+    files: Manifest, root: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> tuple[DataFrame, dict[str, int]]:
     """All records, and counts of what could not be read. That replaces what is in quarantine."""
-    records, n_damaged = materialize_and_measure(read_records(files), F.count("damage"))
+    records = read_records(files, max_record_bytes=max_record_bytes)
+    records, n_damaged = materialize_and_measure(records, F.count("damage"))
     output = Dataset.DAMAGED_RECORDS.under(root)
     if n_damaged or filesystem.exists(records.sparkSession, output):
         write_parquet(exports.damaged_records(records), output)

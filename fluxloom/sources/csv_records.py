@@ -3,15 +3,16 @@
 A quote opens a field only at the start of one; elsewhere in an unquoted field it is an ordinary
 character. A quoted field may span lines, and must close with an undoubled quote right before a
 comma or a line end. Otherwise its record is damaged, and reading resumes after the record's first
-line.
+line. So it does if the field closes too far away: two stray quotes with gigabytes between them look
+like one field, which would swallow those records and fit in no task.
 
 A task cannot tell from its own bytes whether they start inside a quoted field, nor whether a field
 that they leave open will close. Two things make that cheap to settle:
 
 - The fate of an open field is decided by the next line that would not leave it open, wherever the
   record began. Each split reports its first such line, and these reports are handed backwards.
-- Given that fate, a split maps "inside quotes or not" at its start to the same at its end. These
-  maps are composed forwards.
+- Given that fate and how far away it lies, a split maps "inside quotes or not" at its start to the
+  same at its end. These maps are composed forwards.
 
 Both steps are windows over one row per split. No task reads more than its split and the rest of one
 sound record, even if a quote stays open to the end of a huge file.
@@ -45,6 +46,7 @@ from fluxloom.sources.text_files import (
 RECORDS = schemas.struct(
     {"src": TEXT, "ord": LONG, "line": TEXT, "line_number": LONG, "damage": TEXT}
 )
+MAX_RECORD_BYTES = 64 * 1024 * 1024
 
 # What a line does to its record: it ends it, leaves a quoted field open, or breaks the quoting.
 _ENDS, _OPEN, _BREAKS = range(3)
@@ -60,28 +62,33 @@ _LATER_LINE = (
 
 _SUMMARY = (
     "n_lines long, decisive struct<closes: boolean, end: bigint>, "
-    "outcomes array<struct<ends_inside: int, n_records: bigint>>"
+    "outcomes array<struct<ends_inside: int, n_records: bigint>>, "
+    "openers array<struct<start: bigint, n_lines_after: bigint>>"
 )
 
 
-def read_records(files: Manifest, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_records(
+    files: Manifest, split_bytes: int = SPLIT_BYTES, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """The ``RECORDS`` of CSV files, headers and blank lines included, whatever ``split_bytes`` is.
 
     ``ord`` counts the records of ``src`` from 0, and ``line_number`` its lines. ``line`` is a whole
     record, still quoted, or the first line of a damaged one. Its ``damage`` is then ``stray_quote``
     if that line itself breaks the quoting, and ``unclosed_quote`` if it leaves a field open and no
-    later line completes the record.
+    later line completes the record within ``max_record_bytes``, line ends included. A record of one
+    line may have any length. No line is lost to the limit: the later ones are read as records.
     """
     whole, parts = cut_into_splits(files, split_bytes)
     schema = T.StructType.fromDDL(f"{parts.schema.toDDL()}, {_SUMMARY}")
-    summarize = partial(_summarize, uri=files.uri, schema=to_arrow_schema(schema))
-    placed = _place_splits(spread(parts).mapInArrow(summarize, schema))
+    source = {"uri": files.uri, "max_record_bytes": max_record_bytes}
+    summarize = partial(_summarize, schema=to_arrow_schema(schema), **source)
+    placed = _place_splits(spread(parts).mapInArrow(summarize, schema), max_record_bytes)
     alone = whole.withColumns({"first_record": F.col("first_line"), "starts_inside": F.lit(False)})
     splits = alone.unionByName(placed, allowMissingColumns=True)
-    return spread(splits).mapInArrow(partial(_read_records, uri=files.uri), RECORDS)
+    return spread(splits).mapInArrow(partial(_read_records, **source), RECORDS)
 
 
-def _place_splits(summaries: DataFrame) -> DataFrame:
+def _place_splits(summaries: DataFrame, max_record_bytes: int) -> DataFrame:
     """Tell each split what the others mean for it.
 
     That is whether it ``starts_inside`` a quoted field, the numbers of its first line and record,
@@ -92,7 +99,14 @@ def _place_splits(summaries: DataFrame) -> DataFrame:
         return F.zeroifnull(F.sum(value).over(earlier_splits()))
 
     def outcome(starts_inside: Column | int) -> Column:
-        return F.get("outcomes", 2 * F.isnotnull("closed_at").cast("int") + starts_inside)
+        if_unclosed, if_closed = (F.get("outcomes", case + starts_inside) for case in (0, 2))
+        near = F.filter("openers", lambda line: F.col("closed_at") - line.start <= max_record_bytes)
+        # The first opener that is near enough takes the rest of the split into its record.
+        n_records = if_unclosed["n_records"] - F.get(near, 0)["n_lines_after"]
+        if_late = F.struct(F.lit(1).alias("ends_inside"), n_records.alias("n_records"))
+        are_all_near = F.isnotnull("closed_at") & (F.size(near) == F.size("openers"))
+        otherwise = F.when(F.size(near) > 0, if_late).otherwise(if_unclosed)
+        return F.when(are_all_near, if_closed).otherwise(otherwise)
 
     later_splits = (
         Window.partitionBy("path")
@@ -115,14 +129,15 @@ def _place_splits(summaries: DataFrame) -> DataFrame:
                 "first_line": F.col("first_line") + total_before(F.col("n_lines")),
             }
         )
-        .drop("n_lines", "decisive", "outcomes", "n_flips")
+        .drop("n_lines", "decisive", "outcomes", "openers", "n_flips")
     )
 
 
 class _Quoting:
     """What each line of a split would do as the first line of a record, and as a later one."""
 
-    def __init__(self, lines: SplitLines):
+    def __init__(self, lines: SplitLines, max_record_bytes: int):
+        self.bounds, self._max_record_bytes = lines.offset + lines.bounds, max_record_bytes
         texts = byte_ranges(lines.content, lines.bounds)
         has_quote = np.asarray(pc.match_substring(texts, '"'))
         self.as_first, self.as_later = np.full(len(lines), _ENDS), np.full(len(lines), _OPEN)
@@ -130,15 +145,22 @@ class _Quoting:
         self.as_later[has_quote] = _effects(texts.filter(has_quote), _LATER_LINE)
         self.decisive = np.flatnonzero(self.as_later != _OPEN)
 
-    def follow(self, closes_beyond: bool, starts_inside: bool) -> np.ndarray:
+    def openers(self) -> np.ndarray:
+        """The lines that would open a record whose fate lies beyond the split."""
+        lines = np.flatnonzero(self.as_first == _OPEN)
+        return lines[lines >= self.decisive.max(initial=0)]
+
+    def follow(self, closed_at: int | None, starts_inside: bool) -> np.ndarray:
         """Whether a sound record is open before each line, and after the last.
 
         A line either keeps that state, flips it, or sets it whatever it was. So the state is the
         parity of the flips since the last line of the third kind.
         """
-        fates = np.append(self.as_later[self.decisive] == _ENDS, closes_beyond)
-        closes = fates[self.decisive.searchsorted(np.arange(len(self.as_first)), "right")]
-        flips = np.append(starts_inside, closes & (self.as_first == _OPEN))
+        ahead = self.decisive.searchsorted(np.arange(len(self.as_first)), "right")
+        closes = np.append(self.as_later[self.decisive] == _ENDS, closed_at is not None)[ahead]
+        ends = np.append(self.bounds[self.decisive + 1], closed_at or 0)[ahead]
+        is_near = ends - self.bounds[:-1] <= self._max_record_bytes
+        flips = np.append(starts_inside, closes & is_near & (self.as_first == _OPEN))
         forgets = flips == np.append(starts_inside, closes & (self.as_later == _OPEN))
         n_flips = np.cumsum(flips)
         return (n_flips - np.maximum.accumulate((n_flips - flips) * forgets)) % 2 == 1
@@ -150,27 +172,31 @@ def _effects(lines: pa.Array, patterns: tuple[str, str]) -> np.ndarray:
 
 
 def _summarize(
-    batches: Iterator[pa.RecordBatch], uri: str, schema: pa.Schema
+    batches: Iterator[pa.RecordBatch], uri: str, max_record_bytes: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     for split, stream in open_splits(batches, uri):
         lines = SplitLines(split, stream)
-        quoting = _Quoting(lines)
-        summary = {"n_lines": len(lines), "outcomes": []}
-        for case in product((False, True), repeat=2):
+        quoting = _Quoting(lines, max_record_bytes)
+        openers = [(quoting.bounds[line], len(lines) - 1 - line) for line in quoting.openers()]
+        summary = {"n_lines": len(lines), "outcomes": [], "openers": openers}
+        # What is left open closes either never or at offset 0, which is near enough for any line.
+        for case in product((None, 0), (False, True)):
             inside = quoting.follow(*case)
             summary["outcomes"].append((int(inside[-1]), np.count_nonzero(~inside[:-1])))
         if len(quoting.decisive):
             first = quoting.decisive[0]
             closes = bool(quoting.as_later[first] == _ENDS)
-            summary["decisive"] = (closes, lines.offset + lines.bounds[first + 1])
+            summary["decisive"] = (closes, quoting.bounds[first + 1])
         yield pa.RecordBatch.from_pylist([split | summary], schema)
 
 
-def _read_records(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _read_records(
+    batches: Iterator[pa.RecordBatch], uri: str, max_record_bytes: int
+) -> Iterator[pa.RecordBatch]:
     for split, stream in open_splits(batches, uri):
         lines = SplitLines(split, stream)
-        quoting = _Quoting(lines)
-        inside = quoting.follow(split["closed_at"] is not None, split["starts_inside"])
+        quoting = _Quoting(lines, max_record_bytes)
+        inside = quoting.follow(split["closed_at"], split["starts_inside"])
         firsts = np.flatnonzero(~inside[:-1])
         if not len(firsts):
             continue

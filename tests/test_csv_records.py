@@ -5,6 +5,7 @@ All files here are made up, and most are corrupted on purpose.
 
 import csv
 import io
+import math
 import random
 import re
 
@@ -42,13 +43,15 @@ def scan_record(text: str, position: int) -> tuple[int, bool]:
         position += 1
 
 
-def one_by_one(text: str) -> list[tuple]:
+def one_by_one(text: str, max_record_bytes: float = math.inf) -> list[tuple]:
     """The records of a file, read from its start one character at a time."""
     records, start = [], 0
     while start < len(text):
         (end, is_sound), damage = scan_record(text, start), None
+        first_line_end = LINE.match(text, start).end(1)
+        if is_sound and end > first_line_end:
+            is_sound = len(text[start : LINE.match(text, end).end()].encode()) <= max_record_bytes
         if not is_sound:
-            first_line_end = LINE.match(text, start).end(1)
             damage = "stray_quote" if end <= first_line_end else "unclosed_quote"
             end = first_line_end
         n_lines_before = len(re.findall(r"\r\n|\r|\n", text[:start]))
@@ -102,6 +105,28 @@ def test_a_field_may_span_many_splits_and_an_unclosed_one_swallows_none(spark, t
     assert [row.line_number for row in found[:4]] == [0, 1, 502, 503]
 
 
+@pytest.mark.parametrize("split_bytes, limit", [(3, 12), (16, 20), (23, 40), (50, 15), (1000, 25)])
+def test_the_limit_on_a_record_holds_to_the_byte_in_any_split(spark, tmp_path, split_bytes, limit):
+    rng = random.Random(split_bytes)
+    # The first of these lines leaves a field open whether it starts a record or continues one.
+    lines = ['5","x\n'] * 4 + ["é\n", "a,b\r\n", "\n", 'a,"b\n', 'c",d\n', 'c"\r']
+    files = {f"{n}.csv": "".join(rng.choices(lines, k=n % 30)) for n in range(300)}
+    write_files(tmp_path, files)
+
+    wanted = sorted((name, *row) for name, text in files.items() for row in one_by_one(text, limit))
+    found = read_records(list_folder(spark, str(tmp_path)), split_bytes, limit)
+    assert sorted(found.collect()) == wanted
+    assert len(wanted) > sum(len(one_by_one(text)) for text in files.values())
+
+
+def test_two_stray_quotes_far_apart_hide_no_record(spark, tmp_path, capsys):
+    text = export(['"two\nlines"', '"cut', *["plain"] * 500, '5"'])
+    write_files(tmp_path / Dataset.EXPORTS.value, {"a.csv": text})
+    arguments = ["recover-exports", "--root", str(tmp_path), "--max-record-bytes", "4096"]
+    assert main(arguments, spark) == 0
+    assert '{"records_read": 502, "records_damaged": 1}' in capsys.readouterr().out
+
+
 def test_the_catalogue_quarantines_damaged_records_and_keeps_later_ones(spark, tmp_path):
     folder, root = tmp_path / Dataset.EXPORTS.value, str(tmp_path)
     files = {"a.csv": export(['"cut', "plain", '"a"b', '"x\ny"']), "b.csv": f'"{export(["x"])}'}
