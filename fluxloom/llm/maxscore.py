@@ -19,7 +19,13 @@ MAX_SCORE = 2**63 - 1
 
 # Bounds are computed in doubles and then widened by this factor. Scores are exact integers.
 _ROUNDING = 1 + 1e-9
-_SAFE_IN_64_BITS = 2.0**62
+# Weeding out the rows that have fallen behind costs more than probing a dense list for them.
+_PROBES_PER_SIFTING = 4
+
+
+def _integer_type(largest: float) -> type:
+    """The narrowest type that holds whole numbers of that size, with one bit to spare."""
+    return np.int32 if largest < 2.0**30 else np.int64 if largest < 2.0**62 else object
 
 
 class Postings:
@@ -30,16 +36,17 @@ class Postings:
 
     def __init__(self, column: np.ndarray):
         rows = np.flatnonzero(column)
-        self.rows = slice(None) if 2 * len(rows) >= len(column) else rows
-        if np.abs(column).max() < _SAFE_IN_64_BITS:
-            self.impacts = column[self.rows].astype(np.int64)
-        else:
+        self.is_dense = 2 * len(rows) >= len(column)
+        self.rows = slice(None) if self.is_dense else rows
+        if (kind := _integer_type(np.abs(column).max())) is object:
             self.impacts = np.array([int(value) for value in column[self.rows]], object)
+        else:
+            self.impacts = column[self.rows].astype(kind)
 
     def probe(self, rows: np.ndarray) -> np.ndarray:
         """The impacts in some rows. The list must not be empty."""
-        if isinstance(self.rows, slice):
-            return self.impacts[rows]
+        if self.is_dense:
+            return self.impacts.take(rows)
         at = np.minimum(self.rows.searchsorted(rows), len(self.rows) - 1)
         return self.impacts[at] * (self.rows[at] == rows)
 
@@ -61,25 +68,28 @@ class Shard:
     def search(self, query: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of all rows that score ``threshold`` or more."""
         terms, bounds, kind = self._rank_terms(query[: len(self._postings)])
+        weighted = [(int(query[term]), self._postings[term]) for term in terms]
         n_optional = int(bounds.searchsorted(threshold))
 
         scores = np.zeros(len(self._ids), kind)
-        for term in terms[n_optional:]:
-            postings = self._postings[term]
-            scores[postings.rows] += int(query[term]) * postings.impacts.astype(kind, copy=False)
+        for weight, postings in weighted[n_optional:]:
+            scores[postings.rows] += weight * postings.impacts.astype(kind, copy=False)
             self.n_read += len(postings.impacts)
 
         rows = np.arange(len(scores))
-        for position in reversed(range(n_optional)):
-            competitive = np.flatnonzero(scores >= threshold - ceil(bounds[position]))
-            rows, scores, term = rows[competitive], scores[competitive], terms[position]
+        for n_probed, position in enumerate(reversed(range(n_optional))):
+            weight, postings = weighted[position]
+            if n_probed % _PROBES_PER_SIFTING == 0 or not postings.is_dense:
+                competitive = np.flatnonzero(scores >= threshold - ceil(bounds[position]))
+                rows, scores = rows.take(competitive), scores.take(competitive)
             if not len(rows):
                 break
-            scores += int(query[term]) * self._postings[term].probe(rows).astype(kind, copy=False)
+            scores += weight * postings.probe(rows).astype(kind, copy=False)
             self.n_read += len(rows)
 
         found = np.flatnonzero(scores >= threshold)
-        return self._ids[rows[found]], scores[found].clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
+        scores = scores[found].clip(-MAX_SCORE, MAX_SCORE) if kind is object else scores[found]
+        return self._ids[rows[found]], scores.astype(np.int64)
 
     def _rank_terms(self, query: np.ndarray) -> tuple[list[int], np.ndarray, type]:
         """The terms by rising bound, the bound of each with all before it, and a type for sums."""
@@ -90,7 +100,7 @@ class Shard:
             terms = terms[gains[terms].argsort()]
             by_length = np.sqrt(np.cumsum(query[terms] ** 2)) * self._longest
             bounds = np.fmin(np.cumsum(gains[terms]), by_length) * _ROUNDING
-            return terms.tolist(), bounds, np.int64 if spans.sum() < _SAFE_IN_64_BITS else object
+            return terms.tolist(), bounds, _integer_type(spans.sum())
 
 
 class TopK:

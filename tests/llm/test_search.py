@@ -49,6 +49,19 @@ def test_a_shard_returns_every_row_that_reaches_the_threshold(rows, query, thres
     assert list(zip(ids, scores)) == wanted
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(FEW_VALUES, min_size=2, max_size=8), st.integers(0, 40), st.integers(0, 30))
+def test_scores_stay_exact_across_the_widths_of_integers(vectors, row_bits, query_bits):
+    query = [value * (2**query_bits + 1) for value in vectors[0]]
+    rows = [[value * (2**row_bits + 1) for value in vector] for vector in vectors]
+    best = TopK(np.array(query, float), 2)
+    for ids in np.array_split(np.arange(len(rows)), 2):
+        best.visit(Shard(ids, np.array(rows, float)[ids]))
+    exact = [sum(a * b for a, b in zip(query, row)) for row in rows]
+    wanted = sorted((-max(-MAX_SCORE, min(score, MAX_SCORE)), n) for n, score in enumerate(exact))
+    assert list(zip((-best.scores).tolist(), best.ids.tolist())) == wanted[:2]
+
+
 @pytest.mark.parametrize("density, share_read", [(1, 0.9), (0.05, 0.6)])
 def test_a_threshold_spares_postings(density, share_read):
     rng = np.random.default_rng(1)
