@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from fluxloom.sources import filesystem
 
 _FOLDER_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_PER_FILE = 32
 # The tables that the innermost ``scratch_tables`` block has written so far.
 _scratch: ContextVar[list[str]] = ContextVar("scratch")
 
@@ -55,12 +56,15 @@ def materialize_as_table(rows: DataFrame, compression: str | None = None) -> Dat
 
 
 def in_few_files(rows: DataFrame) -> DataFrame:
-    """One partition for each core at most, for storing rows that are light to compute.
+    """Fewer partitions, for storing rows that are narrow and light to compute.
 
     Shuffle partitions are sized for the largest table of a job. Keys, counts and links would
-    otherwise be stored as a tiny file for each of them.
+    otherwise be stored as a tiny file for each of them. A small job gets a task for each core. In a
+    large one each task takes over a fixed number of partitions, so it does not grow with the data.
     """
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    spark = rows.sparkSession
+    by_size = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_FILE
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, by_size))
 
 
 def materialize_narrow(rows: DataFrame) -> DataFrame:
