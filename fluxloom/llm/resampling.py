@@ -52,6 +52,12 @@ class Resampling:
     n_buckets: int = 10_000
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.percent <= 100:
+            raise ValueError("percent must lie between 0 and 100")
+        if min(self.max_run, self.n_buckets) < 1:
+            raise ValueError("max_run and n_buckets must be at least 1")
+
     def features(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length of run: at which words one ends, and a bucket for every word."""
         position = np.arange(len(words.starts)) - words.firsts[:-1].repeat(np.diff(words.firsts))

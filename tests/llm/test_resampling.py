@@ -103,5 +103,13 @@ def test_the_query_equals_brute_force(spark, medium_tables):
     assert tally(queries.importance_sample(spark, medium_tables), "*") == brute_force(rows, texts)
 
 
+@pytest.mark.parametrize(
+    "setting", [{"percent": -1}, {"percent": 101}, {"max_run": 0}, {"n_buckets": 0}]
+)
+def test_impossible_settings_are_refused_before_any_text_is_read(setting):
+    with pytest.raises(ValueError, match=next(iter(setting))):
+        Resampling(**setting)
+
+
 def test_no_rows(spark):
     assert draw_documents(documents(spark, []), target(spark, [])).collect() == []
