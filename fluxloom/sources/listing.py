@@ -1,7 +1,7 @@
 """What tasks do to list folders: read their names, and look up the sizes of files.
 
 A remote store gives sizes along with the names. On a mounted one, names come by the thousand but
-each size is a request of its own, so the task that reads a large folder leaves most sizes to others.
+each size is a request of its own, so the task that lists a large folder leaves most to others.
 
 An entry that can never be read is passed on with its ``fault``. Any other error may be a passing
 one, and fails the task so that it is tried again.
