@@ -114,6 +114,8 @@ def _inspect(base: str, path: str) -> _Child:
     target = _join(base, path).encode()
     try:
         status = os.stat(target)
+        if stat.S_ISDIR(status.st_mode) and _is_own_ancestor(base, path, status):
+            return _Child(path, fault="link_loop")
     except OSError as error:
         if error.errno not in _FAULTS:
             raise
@@ -125,3 +127,10 @@ def _inspect(base: str, path: str) -> _Child:
     if not os.access(target, os.R_OK):
         return _Child(path, fault="forbidden")
     return _Child(path, n_bytes=status.st_size)
+
+
+def _is_own_ancestor(base: str, folder: str, status: os.stat_result) -> bool:
+    """Whether links have led back to a folder on the way here, whose files are already listed."""
+    parts = folder.split("/")
+    ancestors = (_join(base, *parts[:depth]).encode() for depth in range(len(parts)))
+    return any(os.path.samestat(status, os.stat(ancestor)) for ancestor in ancestors)

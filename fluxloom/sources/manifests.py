@@ -69,8 +69,9 @@ def list_folder(
     folder whose files would not count is never opened.
 
     What cannot be opened stops nothing. It is logged and becomes one of the manifest's ``faults``,
-    with the reason ``missing`` (a dangling link, or a file removed meanwhile), ``link_loop``,
-    ``forbidden``, ``not_a_file`` (a pipe, socket or device) or ``name_not_utf8``.
+    with the reason ``missing`` (a dangling link, or a file removed meanwhile), ``link_loop`` (a
+    link to itself, or back to a folder that it lies in), ``forbidden``, ``not_a_file`` (a pipe,
+    socket or device) or ``name_not_utf8``.
     """
     path, is_folder = F.col("path"), F.col("is_folder")
     is_visible = F.lit(nested) & ~path.rlike("/[._]")

@@ -90,6 +90,18 @@ def test_what_cannot_be_opened_is_set_apart(spark, tmp_path, caplog, sized_per_f
     assert "4 entries" in caplog.text
 
 
+def test_links_back_up_the_tree_list_no_file_twice(spark, tmp_path):
+    touch(tmp_path, ["raw/a", "raw/b/c", "elsewhere/d"])
+    links = {"raw/same": "raw", "raw/b/up": "raw", "raw/out": "elsewhere", "elsewhere/in": "raw"}
+    for link, target in links.items():
+        (tmp_path / link).symlink_to(tmp_path / target)
+
+    files = list_folder(spark, str(tmp_path / "raw"), nested=True)
+    assert sorted(row.path for row in files.entries.collect()) == ["a", "b/c", "out/d"]
+    loops = dict.fromkeys(["same", "b/up", "out/in"], "link_loop")
+    assert dict(files.faults.drop("src").collect()) == loops
+
+
 def faults(step, root, paths):
     batches = step([pa.record_batch({"path": paths})], root.as_uri())
     return {row["path"]: row["fault"] for batch in batches for row in batch.to_pylist()}
