@@ -62,8 +62,9 @@ def list_files(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, date_mode: DateMode = "day_of_year") -> DataFrame:
     """Every line of the accepted files, with its ``datetime`` and ``class`` or with a ``reason``.
 
-    ``reason`` is null for an event, and otherwise the first that applies of ``blank``,
-    ``not_record``, ``too_short``, ``bad_date``, ``bad_time`` and ``no_class``.
+    ``reason`` is null for an event, and otherwise the first that applies of ``too_long`` (the
+    reader gave no text), ``blank``, ``not_record``, ``too_short``, ``bad_date``, ``bad_time`` and
+    ``no_class``.
     """
     accepted = lines.select("src", "ord", "line").where(is_accepted(F.col("src")))
     split = with_columns_once(
@@ -74,7 +75,8 @@ def parse_lines(lines: DataFrame, date_mode: DateMode = "day_of_year") -> DataFr
     )
     n_tokens = F.size("_tokens")
     reason = (
-        F.when(n_tokens == 0, "blank")
+        F.when(F.isnull("line"), "too_long")
+        .when(n_tokens == 0, "blank")
         .when(~F.substring(_token(1), 1, 1).between("1", "9"), "not_record")
         .when(n_tokens < MIN_TOKENS, "too_short")
         .when(F.col("_date").isNull(), "bad_date")

@@ -4,7 +4,8 @@ A quote opens a field only at the start of one; elsewhere in an unquoted field i
 character. A quoted field may span lines, and must close with an undoubled quote right before a
 comma or a line end. Otherwise its record is damaged, and reading resumes after the record's first
 line. So it does if the field closes too far away: two stray quotes with gigabytes between them look
-like one field, which would swallow those records and fit in no task.
+like one field, which would swallow those records and fit in no task. An overlong line is a damaged
+record of its own, and no field reaches across it.
 
 A task cannot tell from its own bytes whether they start inside a quoted field, nor whether a field
 that they leave open will close. Two things make that cheap to settle:
@@ -34,6 +35,7 @@ from fluxloom import schemas
 from fluxloom.schemas import LONG, TEXT
 from fluxloom.sources.manifests import Manifest, spread
 from fluxloom.sources.text_files import (
+    MAX_LINE_BYTES,
     SPLIT_BYTES,
     SplitLines,
     as_text,
@@ -48,8 +50,11 @@ RECORDS = schemas.struct(
 )
 MAX_RECORD_BYTES = 64 * 1024 * 1024
 
-# What a line does to its record: it ends it, leaves a quoted field open, or breaks the quoting.
-_ENDS, _OPEN, _BREAKS = range(3)
+# What a line does to its record: it ends it, leaves a quoted field open, breaks the quoting, or is
+# too long to tell. Then the damage for each, where the line stays a record of its own.
+_ENDS, _OPEN, _BREAKS, _OVERLONG = range(4)
+_DAMAGE = (None, "unclosed_quote", "stray_quote", "too_long")
+_EXCERPT_BYTES = 1024
 
 _IN_QUOTES = '(?:[^"]|"")*'
 _FIELD = f'(?:"{_IN_QUOTES}"|[^",][^,]*|)'
@@ -68,19 +73,25 @@ _SUMMARY = (
 
 
 def read_records(
-    files: Manifest, split_bytes: int = SPLIT_BYTES, max_record_bytes: int = MAX_RECORD_BYTES
+    files: Manifest,
+    split_bytes: int = SPLIT_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    max_line_bytes: int = MAX_LINE_BYTES,
 ) -> DataFrame:
     """The ``RECORDS`` of CSV files, headers and blank lines included, whatever ``split_bytes`` is.
 
     ``ord`` counts the records of ``src`` from 0, and ``line_number`` its lines. ``line`` is a whole
     record, still quoted, or the first line of a damaged one. Its ``damage`` is then ``stray_quote``
     if that line itself breaks the quoting, and ``unclosed_quote`` if it leaves a field open and no
-    later line completes the record within ``max_record_bytes``, line ends included. A record of one
-    line may have any length. No line is lost to the limit: the later ones are read as records.
+    later line completes the record within ``max_record_bytes``, line ends included. No line is lost
+    to that limit: the later ones are read as records.
+
+    A single line of over ``max_line_bytes``, its end included, has the damage ``too_long``. Its
+    ``line`` is then its first kilobyte, by which the record can be identified and asked for again.
     """
     whole, parts = cut_into_splits(files, split_bytes)
     schema = T.StructType.fromDDL(f"{parts.schema.toDDL()}, {_SUMMARY}")
-    source = {"uri": files.uri, "max_record_bytes": max_record_bytes}
+    source = dict(uri=files.uri, max_record_bytes=max_record_bytes, max_line_bytes=max_line_bytes)
     summarize = partial(_summarize, schema=to_arrow_schema(schema), **source)
     placed = _place_splits(spread(parts).mapInArrow(summarize, schema), max_record_bytes)
     alone = whole.withColumns({"first_record": F.col("first_line"), "starts_inside": F.lit(False)})
@@ -139,10 +150,11 @@ class _Quoting:
     def __init__(self, lines: SplitLines, max_record_bytes: int):
         self.bounds, self._max_record_bytes = lines.offset + lines.bounds, max_record_bytes
         texts = byte_ranges(lines.content, lines.bounds)
-        has_quote = np.asarray(pc.match_substring(texts, '"'))
+        has_quote = np.asarray(pc.match_substring(texts, '"')) & ~lines.is_overlong
         self.as_first, self.as_later = np.full(len(lines), _ENDS), np.full(len(lines), _OPEN)
         self.as_first[has_quote] = _effects(texts.filter(has_quote), _FIRST_LINE)
         self.as_later[has_quote] = _effects(texts.filter(has_quote), _LATER_LINE)
+        self.as_first[lines.is_overlong] = self.as_later[lines.is_overlong] = _OVERLONG
         self.decisive = np.flatnonzero(self.as_later != _OPEN)
 
     def openers(self) -> np.ndarray:
@@ -172,10 +184,14 @@ def _effects(lines: pa.Array, patterns: tuple[str, str]) -> np.ndarray:
 
 
 def _summarize(
-    batches: Iterator[pa.RecordBatch], uri: str, max_record_bytes: int, schema: pa.Schema
+    batches: Iterator[pa.RecordBatch],
+    uri: str,
+    max_record_bytes: int,
+    max_line_bytes: int,
+    schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
     for split, stream in open_splits(batches, uri):
-        lines = SplitLines(split, stream)
+        lines = SplitLines(split, stream, max_line_bytes)
         quoting = _Quoting(lines, max_record_bytes)
         openers = [(quoting.bounds[line], len(lines) - 1 - line) for line in quoting.openers()]
         summary = {"n_lines": len(lines), "outcomes": [], "openers": openers}
@@ -191,10 +207,10 @@ def _summarize(
 
 
 def _read_records(
-    batches: Iterator[pa.RecordBatch], uri: str, max_record_bytes: int
+    batches: Iterator[pa.RecordBatch], uri: str, max_record_bytes: int, max_line_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     for split, stream in open_splits(batches, uri):
-        lines = SplitLines(split, stream)
+        lines = SplitLines(split, stream, max_line_bytes)
         quoting = _Quoting(lines, max_record_bytes)
         inside = quoting.follow(split["closed_at"], split["starts_inside"])
         firsts = np.flatnonzero(~inside[:-1])
@@ -203,14 +219,17 @@ def _read_records(
         content, read_to = lines.content, lines.offset + len(lines.content)
         if inside[-1]:
             content += stream.read_at(split["closed_at"] - read_to, read_to)
-        bounds = np.append(lines.bounds[firsts], len(content))
+        texts = byte_ranges(content, np.append(lines.bounds[firsts], len(content)))
+        if lines.is_overlong.any():
+            excerpts = pc.binary_slice(texts, 0, min(_EXCERPT_BYTES, max_line_bytes))
+            texts = pc.if_else(lines.is_overlong[firsts], excerpts, texts)
         effects = np.where(inside[firsts + 1], _ENDS, quoting.as_first[firsts])
         yield pa.record_batch(
             {
                 "src": pa.repeat(split["src"], len(firsts)),
                 "ord": split["first_record"] + np.arange(len(firsts)),
-                "line": as_text(byte_ranges(content, bounds)),
+                "line": as_text(texts),
                 "line_number": split["first_line"] + firsts,
-                "damage": pa.array([None, "unclosed_quote", "stray_quote"]).take(effects),
+                "damage": pa.array(_DAMAGE).take(effects),
             }
         )

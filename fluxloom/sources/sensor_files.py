@@ -20,6 +20,8 @@ from fluxloom.sources.netcdf import Decoder, read_classic
 SUFFIX = ".nc"
 # The names under which a file may hold the long-channel flux, best first.
 FLUX_VARIABLES = ("xrsb_flux", "xrsb", "flux")
+# A batch of payloads cannot exceed 2 GiB in Arrow, and a file may share one with smaller ones.
+MAX_FILE_BYTES = 2_100_000_000
 
 _FILES = schemas.struct({"src": TEXT, "payload": T.BinaryType()})
 _VERDICT = schemas.struct(
@@ -40,8 +42,9 @@ _BYTES_PER_BATCH = 16 * 1024 * 1024
 def read_payloads(files: Manifest) -> DataFrame:
     """``src`` and ``payload`` of those files that are named like sensor files, empty ones too.
 
-    A file that has been removed or locked since it was listed has a null payload. Other errors may
-    be passing ones, and fail the task so that it is tried again.
+    A file that has been removed or locked since it was listed has a null payload, and so has one of
+    over ``MAX_FILE_BYTES``. Other errors may be passing ones, and fail the task so that it is tried
+    again.
     """
     return _sensor_entries(files).mapInArrow(partial(_read_files, uri=files.uri), _FILES)
 
@@ -108,7 +111,8 @@ def _unpack_file(name: str, payload: bytes | None, decoder: Decoder) -> tuple[di
     if not name.endswith(SUFFIX):
         return {"status": "ignored"}, _NO_SAMPLES
     if payload is None:
-        return {"status": "unreadable", "detail": "the file is gone or forbidden"}, _NO_SAMPLES
+        detail = f"the file is gone, forbidden or larger than {MAX_FILE_BYTES:,} bytes"
+        return {"status": "unreadable", "detail": detail}, _NO_SAMPLES
     try:
         measurement = decoder(payload, FLUX_VARIABLES)
     except (ImportError, MemoryError):
@@ -156,6 +160,6 @@ def _read_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Reco
 def _read_file(store: fs.FileSystem, path: str) -> bytes | None:
     try:
         with store.open_input_file(path) as stream:
-            return stream.read()
+            return stream.read() if stream.size() <= MAX_FILE_BYTES else None
     except (FileNotFoundError, PermissionError):
         return None

@@ -2,6 +2,10 @@
 
 A split is a range of bytes. It owns the lines that start in it, and reads on to the end of the last
 one. A line ends with a line feed, a carriage return or both.
+
+A crashed writer or a broken download can leave gigabytes of zeros, which look like one line. Such a
+line is *overlong*: its owner stops reading at a limit and reports it, and the other splits that it
+covers own nothing of it. The lines after it keep their numbers.
 """
 
 import codecs
@@ -19,13 +23,16 @@ from fluxloom.sources.filesystem import arrow_location
 from fluxloom.sources.manifests import Manifest, spread
 
 SPLIT_BYTES = 16 * 1024 * 1024
+MAX_LINE_BYTES = 64 * 1024 * 1024
 
 _LINE_FEED, _RETURN = b"\n\r"
 _FIRST_OVERSHOOT = 4096
 
 
-def read_lines(files: Manifest, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """``src``, ``ord`` and ``line``.
+def read_lines(
+    files: Manifest, split_bytes: int = SPLIT_BYTES, max_line_bytes: int = MAX_LINE_BYTES
+) -> DataFrame:
+    """``src``, ``ord`` and ``line``, which is null if it has over ``max_line_bytes`` with its end.
 
     The numbers of a split's lines depend on the splits before it, so a first pass counts those. A
     file of one split is not read for that.
@@ -36,7 +43,8 @@ def read_lines(files: Manifest, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     )
     first_line = F.col("first_line") + F.zeroifnull(F.sum("n_lines").over(earlier_splits()))
     splits = whole.unionByName(counted.withColumn("first_line", first_line).drop("n_lines"))
-    return spread(splits).mapInArrow(partial(_read_lines, uri=files.uri), schemas.LINES)
+    read = partial(_read_lines, uri=files.uri, max_line_bytes=max_line_bytes)
+    return spread(splits).mapInArrow(read, schemas.LINES)
 
 
 def cut_into_splits(files: Manifest, split_bytes: int) -> tuple[DataFrame, DataFrame]:
@@ -58,20 +66,27 @@ def earlier_splits() -> WindowSpec:
 def open_splits(
     batches: Iterator[pa.RecordBatch], uri: str
 ) -> Iterator[tuple[dict, pa.NativeFile]]:
-    """Each split with its open file."""
+    """Each split with its open file.
+
+    A file whose size has changed since it was listed is an error. Reading it would cut a line short
+    or mix the parts of two versions, and ``M1.5`` cut to ``M1`` still looks like a class.
+    """
     store, base = arrow_location(uri)
     for split in (row for batch in batches for row in batch.to_pylist()):
         with store.open_input_file(f"{base}/{split['path']}") as stream:
+            if stream.size() != split["n_bytes"]:
+                raise OSError(f"{split['path']} has changed since it was listed; list it again")
             yield split, stream
 
 
 class SplitLines:
     """The lines that start in a split. Line ``i`` is ``content[bounds[i]:bounds[i + 1]]``.
 
-    ``content`` starts at ``offset`` in the file. A byte order mark belongs to no line.
+    ``content`` starts at ``offset`` in the file. A byte order mark belongs to no line. If the last
+    line ``is_overlong``, only its start is there, though more of it than ``max_line_bytes``.
     """
 
-    def __init__(self, split: dict, stream: pa.NativeFile):
+    def __init__(self, split: dict, stream: pa.NativeFile, max_line_bytes: int):
         # Whether a line starts at a byte depends on that byte and on the one before it.
         self.offset = max(split["start"] - 1, 0)
         self.content = stream.read_at(split["end"] - self.offset, self.offset)
@@ -80,15 +95,17 @@ class SplitLines:
             has_mark = split["first_line"] == 0 and stream.read_at(3, 0) == codecs.BOM_UTF8
             starts = np.append(3 * has_mark, starts)
         if len(starts) and split["end"] < split["n_bytes"]:
-            self._finish_last_line(stream, split["n_bytes"])
+            too_far = self.offset + int(starts[-1]) + max_line_bytes + 1
+            self._finish_last_line(stream, min(too_far, split["n_bytes"]))
         self.bounds = np.append(starts, len(self.content))
+        self.is_overlong = np.diff(self.bounds) > max_line_bytes
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def _finish_last_line(self, stream: pa.NativeFile, n_bytes: int) -> None:
+    def _finish_last_line(self, stream: pa.NativeFile, limit: int) -> None:
         size, position = _FIRST_OVERSHOOT, self.offset + len(self.content)
-        while more := stream.read_at(min(size, n_bytes - position), position):
+        while position < limit and (more := stream.read_at(min(size, limit - position), position)):
             if len(later := _line_starts(self.content[-1:] + more)):
                 self.content += more[: later[0] - 1]
                 return
@@ -120,17 +137,23 @@ def _line_starts(content: bytes) -> np.ndarray:
 
 def _count_lines(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     for split, stream in open_splits(batches, uri):
-        n_lines = len(SplitLines(split, stream)) if split["end"] < split["n_bytes"] else 0
+        # Where the last line ends does not matter for a count, so none of the next split is read.
+        n_lines = len(SplitLines(split, stream, 0)) if split["end"] < split["n_bytes"] else 0
         yield pa.RecordBatch.from_pylist([split | {"n_lines": n_lines}])
 
 
-def _read_lines(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _read_lines(
+    batches: Iterator[pa.RecordBatch], uri: str, max_line_bytes: int
+) -> Iterator[pa.RecordBatch]:
     for split, stream in open_splits(batches, uri):
-        if lines := SplitLines(split, stream):
+        if lines := SplitLines(split, stream, max_line_bytes):
+            texts = byte_ranges(lines.content, lines.bounds)
+            if lines.is_overlong.any():
+                texts = texts.take(pa.array(np.arange(len(lines)), mask=lines.is_overlong))
             yield pa.record_batch(
                 {
                     "src": pa.repeat(split["src"], len(lines)),
                     "ord": split["first_line"] + np.arange(len(lines)),
-                    "line": as_text(byte_ranges(lines.content, lines.bounds)),
+                    "line": as_text(texts),
                 }
             )

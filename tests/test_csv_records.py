@@ -10,6 +10,7 @@ import random
 import re
 
 import pytest
+from pyspark.errors import PythonException
 
 from fluxloom import schemas
 from fluxloom.__main__ import main
@@ -43,19 +44,30 @@ def scan_record(text: str, position: int) -> tuple[int, bool]:
         position += 1
 
 
-def one_by_one(text: str, max_record_bytes: float = math.inf) -> list[tuple]:
+def longest_line(text: str) -> int:
+    return max(len(line[0].encode()) for line in LINE.finditer(text))
+
+
+def one_by_one(
+    text: str, max_record_bytes: float = math.inf, max_line_bytes: float = math.inf
+) -> list[tuple]:
     """The records of a file, read from its start one character at a time."""
     records, start = [], 0
     while start < len(text):
         (end, is_sound), damage = scan_record(text, start), None
         first_line_end = LINE.match(text, start).end(1)
         if is_sound and end > first_line_end:
-            is_sound = len(text[start : LINE.match(text, end).end()].encode()) <= max_record_bytes
+            record = text[start : LINE.match(text, end).end()]
+            is_sound = len(record.encode()) <= max_record_bytes
+            is_sound &= longest_line(record) <= max_line_bytes
         if not is_sound:
             damage = "stray_quote" if end <= first_line_end else "unclosed_quote"
             end = first_line_end
         n_lines_before = len(re.findall(r"\r\n|\r|\n", text[:start]))
-        records.append((len(records), text[start:end], n_lines_before, damage))
+        line = text[start:end]
+        if longest_line(LINE.match(text, start)[0]) > max_line_bytes:
+            line, damage = line.encode()[:max_line_bytes].decode(errors="replace"), "too_long"
+        records.append((len(records), line, n_lines_before, damage))
         start = LINE.match(text, end).end()
     return records
 
@@ -119,6 +131,37 @@ def test_the_limit_on_a_record_holds_to_the_byte_in_any_split(spark, tmp_path, s
     assert len(wanted) > sum(len(one_by_one(text)) for text in files.values())
 
 
+@pytest.mark.parametrize("split_bytes, limit", [(1, 6), (4, 9), (11, 5), (1000, 7)])
+def test_the_limit_on_a_line_holds_to_the_byte_in_any_split(spark, tmp_path, split_bytes, limit):
+    rng = random.Random(split_bytes)
+    parts = ['"', ",", ',"', '",', '"\n', "\n", "\r", "\r\n", "a", "é", "\0\0\0\0"]
+    files = {f"{n}.csv": "".join(rng.choices(parts, k=n % 40)) for n in range(160)}
+    write_files(tmp_path, files)
+    listed = list_folder(spark, str(tmp_path))
+
+    wanted = [(name, *row) for name, text in files.items() for row in one_by_one(text, 20, limit)]
+    assert sorted(read_records(listed, split_bytes, 20, limit).collect()) == sorted(wanted)
+    assert {row[4] for row in wanted} == {None, "stray_quote", "unclosed_quote", "too_long"}
+
+    lines = [
+        (name, number, line.rstrip("\r\n") if len(line.encode()) <= limit else None)
+        for name, text in files.items()
+        for number, line in enumerate(text.splitlines(keepends=True))
+    ]
+    assert sorted(read_lines(listed, split_bytes, limit).collect()) == sorted(lines)
+
+
+@pytest.mark.parametrize("read", [read_lines, read_records])
+@pytest.mark.parametrize("n_records", [1, 3])
+def test_a_file_that_changes_after_its_listing_is_refused(spark, tmp_path, read, n_records):
+    write_files(tmp_path, {"a.csv": export(["old"] * 2)})
+    listed = list_folder(spark, str(tmp_path))
+    write_files(tmp_path, {"a.csv": export(["newer"] * n_records)})
+    with pytest.raises(PythonException, match="a.csv has changed since it was listed"):
+        read(listed).collect()
+    assert read(list_folder(spark, str(tmp_path))).count() == 1 + n_records
+
+
 def test_two_stray_quotes_far_apart_hide_no_record(spark, tmp_path, capsys):
     text = export(['"two\nlines"', '"cut', *["plain"] * 500, '5"'])
     write_files(tmp_path / Dataset.EXPORTS.value, {"a.csv": text})

@@ -8,6 +8,8 @@ from fluxloom.__main__ import main
 from fluxloom.jobs import catalogue, clean_series
 from fluxloom.jobs.layout import Dataset
 from fluxloom.sources.manifests import list_folder
+from fluxloom.sources.sensor_files import MAX_FILE_BYTES
+from fluxloom.sources.text_files import MAX_LINE_BYTES
 from tests.builders import at, by_minute, netcdf_file
 
 
@@ -21,6 +23,13 @@ def raw_folder(root: Path, dataset: Dataset, files: dict[str, bytes], dangling:
     return folder
 
 
+def append_after_zeros(file: Path, n_zeros: int, rest: str) -> None:
+    """Leave a hole as a crashed writer would. It takes no room on the disk."""
+    with file.open("r+b") as stream:
+        stream.seek(n_zeros, os.SEEK_END)
+        stream.write(rest.encode())
+
+
 def reasons(spark, root: Path, dataset: Dataset) -> dict[str, str]:
     return dict(spark.read.parquet(dataset.under(str(root))).select("src", "reason").collect())
 
@@ -65,3 +74,32 @@ def test_exports_that_are_all_inaccessible_are_listed_though_nothing_is_recovere
     raw_folder(tmp_path, Dataset.EXPORTS, {}, ["a.csv"])
     report = catalogue.recover_exports(spark, str(tmp_path))
     assert (report.output, report.counts) == (None, {"exports_inaccessible": 1})
+
+
+def test_a_hole_in_a_report_or_an_export_costs_one_line(spark, tmp_path):
+    report = {"r2024.txt": b"24 070 0000 0230 M1.0 G15\n24 071 0000 0230 M"}
+    export = {"a.csv": f"event_peaktime,fl_goescls\n{at(0)},C1.0\n{at(1)},C".encode()}
+    reports = raw_folder(tmp_path, Dataset.REPORTS, report, [])
+    exports = raw_folder(tmp_path, Dataset.EXPORTS, export, [])
+    append_after_zeros(reports / "r2024.txt", 2 * MAX_LINE_BYTES, "\n24 072 0000 0230 M3.0 G15\n")
+    append_after_zeros(exports / "a.csv", 2 * MAX_LINE_BYTES, f"\n{at(2)},C3.0\n")
+
+    root = str(tmp_path)
+    built = catalogue.build_catalogue(spark, root, verbose=True).read(spark, schemas.CATALOGUE)
+    assert sorted(row["class"] for row in built.collect()) == ["C1.0", "C3.0", "M1.0", "M3.0"]
+    assert reasons(spark, tmp_path, Dataset.REJECTED_LINES) == {"r2024.txt": "too_long"}
+    assert reasons(spark, tmp_path, Dataset.DAMAGED_RECORDS) == {"a.csv": "too_long"}
+
+    recovered = spark.read.parquet(catalogue.recover_exports(spark, root).output)
+    damaged = recovered.where("status = 'damaged'").select("ord", "event_peaktime", "fl_goescls")
+    assert damaged.collect() == [(2, at(1), None)]
+
+
+def test_a_sensor_file_that_fits_in_no_row_is_set_aside_unread(spark, tmp_path):
+    files = {"kept.nc": netcdf_file([0], flux=[1e-6]), "huge.nc": b"CDF\x01"}
+    folder = raw_folder(tmp_path, Dataset.SENSOR_FILES, files, [])
+    append_after_zeros(folder / "huge.nc", 2 * MAX_FILE_BYTES, "end")
+
+    report = clean_series.build_from_files(spark, str(tmp_path))
+    assert by_minute(report.read(spark, schemas.CLEAN_SERIES), "flux_log") == {0: -6.0}
+    assert reasons(spark, tmp_path, Dataset.SKIPPED_FILES) == {"huge.nc": "unreadable"}
