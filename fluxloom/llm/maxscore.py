@@ -119,3 +119,20 @@ class TopK:
             scores = np.concatenate([self.scores, scores[is_other]])
             best = np.lexsort((ids, -scores))[: self._k]
             self.ids, self.scores = ids[best], scores[best]
+
+
+def rankable_copies(ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows, of which there must be some, less the copies that no query can rank among ``k``.
+
+    Equal vectors tie for every query. So of a run of them with rising ids only the first ``k + 1``
+    ids can matter, one of which may be the query's own, and of each id only the first ``k`` rows.
+    """
+
+    def since(counts: np.ndarray, is_start: np.ndarray) -> np.ndarray:
+        return counts - np.maximum.accumulate(counts * is_start)
+
+    starts_run = np.append(True, (vectors[1:] != vectors[:-1]).any(axis=1) | (ids[1:] < ids[:-1]))
+    starts_id = starts_run | np.append(True, ids[1:] != ids[:-1])
+    n_smaller_ids = since(np.cumsum(starts_id), starts_run)
+    can_rank = (n_smaller_ids <= k) & (since(np.arange(len(ids)), starts_id) < k)
+    return ids[can_rank], vectors[can_rank]

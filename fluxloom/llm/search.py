@@ -4,6 +4,10 @@ Queries are dealt into blocks of bounded size and vectors into lanes, and each b
 in a task. The task holds its queries, indexes the vectors shard by shard as they stream past, and
 searches every shard by MaxScore with the thresholds that the earlier ones have set. Only ``k`` rows
 for each query and lane are shuffled for the final merge. Nothing is broadcast or collected.
+
+A lane runs from its longest vectors to its shortest. Thresholds thus rise early while the bounds of
+the shards fall, until all terms are non-essential. That order also brings the copies of a vector
+together, and only those that can still take a rank are indexed.
 """
 
 from collections.abc import Iterator
@@ -16,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluxloom.llm.maxscore import Shard, TopK
+from fluxloom.llm.maxscore import Shard, TopK, rankable_copies
 from fluxloom.workspace import materialize_as_table
 
 # The components of the queries that one task holds: 32 MB of them.
@@ -77,7 +81,7 @@ def search_top_k(
         deal(queries, True, one_of(n_blocks), each_of(n_lanes))
         .unionByName(deal(vectors, False, each_of(n_blocks), one_of(n_lanes)))
         .repartitionById(n_blocks * n_lanes, F.col("block") * n_lanes + F.col("lane"))
-        .sortWithinPartitions(F.desc("is_query"))
+        .sortWithinPartitions(F.desc("is_query"), F.desc("squared_length"), "vector_hash", "vec_id")
         .mapInArrow(
             partial(_search_lane, k=k, scale=scale, skip_own_id=skip_own_id),
             "query long, query_id long, vec_id long, score long",
@@ -91,10 +95,17 @@ def _usable(rows: DataFrame, scale: float) -> DataFrame:
     """The rows that take part, numbered. They are stored, so a retried task deals them alike."""
     # NaN is above infinity in Spark's order, and a null component makes the whole test null.
     is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double") * scale) < float("inf"))
+    squares = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * x)
     return materialize_as_table(
         rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
         .where(F.isnotnull("vec_id") & is_finite)
-        .withColumn("row", F.monotonically_increasing_id())
+        .withColumns(
+            {
+                "row": F.monotonically_increasing_id(),
+                "squared_length": F.aggregate(squares, F.lit(0.0), lambda total, x: total + x),
+                "vector_hash": F.xxhash64("embedding"),
+            }
+        )
     )
 
 
@@ -109,7 +120,7 @@ def _search_lane(
             for row, own, query in zip(rows["row"].to_pylist(), rows["vec_id"].to_pylist(), matrix):
                 searches.append((row, own, TopK(query, k, own if skip_own_id else None)))
         for rows, matrix in _quantized(batch.filter(pc.invert(batch["is_query"])), scale):
-            ids = rows["vec_id"].to_numpy()
+            ids, matrix = rankable_copies(rows["vec_id"].to_numpy(), matrix, k)
             while searches and len(ids):
                 n_rows = min(shard_rows, ceil(_SHARD_VALUES / (matrix.shape[1] + 1)))
                 shard = Shard(ids[:n_rows], matrix[:n_rows])

@@ -1,6 +1,7 @@
 """MaxScore reads fewer postings than a scan, and finds exactly what a scan finds."""
 
 from collections import Counter
+from itertools import product
 from math import floor, isfinite
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fluxloom.llm import expected, queries
-from fluxloom.llm.maxscore import MAX_SCORE, Shard, TopK
+from fluxloom.llm.maxscore import MAX_SCORE, Shard, TopK, rankable_copies
 from fluxloom.llm.search import search_top_k
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -75,6 +76,45 @@ def test_a_threshold_spares_postings(density, share_read):
     assert second.n_read < share_read * first.n_read
 
 
+def test_a_shard_of_short_vectors_is_not_read_after_one_of_long_ones():
+    matrix = np.floor(np.random.default_rng(3).uniform(-100, 100, (2000, 16)))
+    long, short = Shard(np.arange(2000), 10 * matrix), Shard(np.arange(2000, 4000), matrix)
+    best = TopK(matrix[0], 10)
+    best.visit(long)
+    best.visit(short)
+    assert short.n_read == 0
+
+
+@settings(max_examples=500, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 1), st.integers(0, 5)), min_size=1, max_size=30),
+    st.integers(1, 3),
+    st.booleans(),
+)
+def test_the_copies_left_out_change_no_ranking(rows, k, in_order):
+    values, ids = np.array(sorted(rows) if in_order else rows).T
+    kept_ids, kept = rankable_copies(ids, values[:, None], k)
+    for value, own_id in product(range(2), range(7)):
+        found = sorted(kept_ids[(kept[:, 0] == value) & (kept_ids != own_id)])
+        assert found[:k] == sorted(ids[(values == value) & (ids != own_id)])[:k]
+
+
+def test_a_crowd_of_copies_shrinks_to_a_few_rows():
+    ids, _ = rankable_copies(np.arange(100).repeat(50), np.ones((5000, 4)), 3)
+    assert ids.tolist() == [0, 0, 0, 1, 1, 1, 2, 2, 2, 3, 3, 3]
+
+
+def test_vectors_of_very_different_lengths_with_copies_under_repeated_ids(spark):
+    rng = np.random.default_rng(4)
+    vectors = (rng.normal(size=(700, 8)) * rng.lognormal(0, 1, (700, 1))).tolist()
+    longest = max(vectors, key=np.linalg.norm)
+    rows = [*enumerate(vectors), *((n % 9 * 25, longest) for n in range(350))]
+    table = frame(spark, SCHEMA, rows)
+    asking = [row for row in rows if row[0] % 100 == 0]
+    found = search_top_k(table.where("vec_id % 100 = 0"), table, 5)
+    assert tally(found, "*") == brute_force(asking, rows, 5)
+
+
 @pytest.mark.parametrize("sizes", [{}, {"block_values": 700, "lane_rows": (50, 200)}])
 def test_results_equal_a_scan_however_the_work_is_dealt(spark, sizes):
     vectors = np.random.default_rng(2).normal(size=(600, 12)).tolist()
