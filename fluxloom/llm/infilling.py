@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fluxloom.llm.corpus import seeded_draws, texts_by, unpack, whole_text
-from fluxloom.llm.skip_list import SkipList
+from fluxloom.llm.skip_list import find_offsets
 from fluxloom.llm.tasks import offsets_of, slices, strings_of
 
 # Patterns for units larger than a code point: a word with the space before it, and a whole line.
@@ -119,7 +119,7 @@ def _rearrange(batches: Iterator[pa.RecordBatch], infilling: Infilling) -> Itera
         draws = batch["draws"].flatten().to_numpy().reshape(-1, 2)
         cuts = np.sort(draws % (n_units[:, None] + 1)).T
         ranks = offsets_of(n_units)[:-1] + np.stack([np.zeros_like(n_units), *cuts])
-        offsets = SkipList(np.concatenate(lengths)).offsets(ranks.ravel()).reshape(ranks.shape)
+        offsets = find_offsets(np.concatenate(lengths), ranks.ravel()).reshape(ranks.shape)
 
         starts, ends = offsets[1:] - offsets[0]
         is_plain = np.array(forms) == "plain"

@@ -13,6 +13,8 @@ from typing import NamedTuple
 import numpy as np
 
 _PROMOTED_SHARE = 1 / 8
+# Building a list takes about 15 bytes for each unit.
+_UNITS_PER_LIST = 1 << 21
 
 
 class Lane(NamedTuple):
@@ -56,3 +58,14 @@ class SkipList:
             if lane.down is not None:
                 node = lane.down[node]
         return code_points
+
+
+def find_offsets(
+    lengths: np.ndarray, ranks: np.ndarray, units_per_list: int = _UNITS_PER_LIST
+) -> np.ndarray:
+    """``SkipList.offsets`` for any number of units, summed over one bounded list after another."""
+    offsets = np.zeros(len(ranks), np.int64)
+    for start in range(0, len(lengths), units_per_list):
+        stretch = SkipList(lengths[start : start + units_per_list])
+        offsets += stretch.offsets((ranks - start).clip(0, len(stretch)))
+    return offsets

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from fluxloom.llm import expected, queries
 from fluxloom.llm.infilling import LINES, WORDS, Infilling, fill_in_middle, restored_text
-from fluxloom.llm.skip_list import SkipList
+from fluxloom.llm.skip_list import SkipList, find_offsets
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, assert_extras_untouched, documents, numbered, run_sql, tally
 
@@ -41,6 +41,12 @@ def test_a_descent_ends_at_the_sum_of_the_lengths(lengths, seed):
     assert offsets.tolist() == [0, *accumulate(lengths)]
 
 
+@given(st.lists(st.integers(1, 300), max_size=60), st.integers(1, 20))
+def test_successive_lists_give_the_offsets_of_a_single_one(lengths, units_per_list):
+    offsets = find_offsets(np.array(lengths, np.int64), np.arange(len(lengths) + 1), units_per_list)
+    assert offsets.tolist() == [0, *accumulate(lengths)]
+
+
 def test_every_lane_spans_the_whole_text_with_fewer_nodes():
     skip_list = SkipList(np.full(100_000, 200, np.uint8))
     sizes = [len(lane.units) for lane in skip_list.lanes]
@@ -62,6 +68,14 @@ def test_odd_rows_are_cut_as_by_hand_and_restored(spark, unit):
     assert_extras_untouched(cut)
 
 
+def test_a_text_that_needs_several_lists_is_cut_as_by_hand(spark):
+    text = "añb😀 " * 1_000_000
+    cut = fill_in_middle(documents(spark, [(3, text, "web")]))
+    found = tally(cut, "form", "n_units", "prefix_chars", "middle_chars")
+    assert list(found) == [by_hand(3, text, None)[:4]]
+    assert all(form != "plain" for form, *_ in found)
+
+
 def test_other_sentinels_and_rates(spark):
     own = Infilling(100, 100, seed=7, sentinels=("<|pre|>", "<|suf|>", "<|mid|>"))
     cut = fill_in_middle(documents(spark, numbered(ALMOST_SENTINELS)), own)
