@@ -29,6 +29,8 @@ from fluxloom.operators.ordering import with_position
 from fluxloom.workspace import materialize_as_table
 
 _PER_UNIT = 1000
+# Hashing words takes about twenty times their bytes, so a longer text is done in stretches.
+_STRETCH_BYTES = 1 << 20
 # Words are runs of ASCII letters and digits and of anything beyond ASCII.
 _SPACING = spacing_table(bytes(n for n in range(128) if not chr(n).isalnum()), lower_case=True)
 
@@ -58,13 +60,32 @@ class Resampling:
         if min(self.max_run, self.n_buckets) < 1:
             raise ValueError("max_run and n_buckets must be at least 1")
 
-    def features(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length of run: at which words one ends, and a bucket for every word."""
+    def stretches(self, texts: list[bytes], n_bytes: int) -> Iterator[tuple[slice, Words, int]]:
+        """The words of some texts in parts, with the last text cut about every ``n_bytes``.
+
+        Each part comes with the texts that it belongs to, and with the number of its first words
+        that are carried over from the part before, so that no run is lost at a cut.
+        """
+        if len(texts[-1]) <= n_bytes:
+            yield slice(None), Words(texts, _SPACING), 0
+            return
+        yield slice(-1), Words(texts[:-1], _SPACING), 0
+        spaced, start, carried = texts[-1].translate(_SPACING), 0, []
+        while start < len(spaced):
+            space = spaced.find(b" ", start + n_bytes)
+            end = len(spaced) if space < 0 else space
+            part = b" ".join([*carried, spaced[start:end]])
+            yield slice(-1, None), Words([part], _SPACING), len(carried)
+            tail = part.rsplit(None, self.max_run - 1)
+            start, carried = end, tail[1:] if len(tail) == self.max_run else tail
+
+    def features(self, words: Words, n_carried: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length of run: at which new words one ends, and a bucket for every word."""
         position = np.arange(len(words.starts)) - words.firsts[:-1].repeat(np.diff(words.firsts))
         crcs = None
         for n_before in range(self.max_run):
             crcs = words.crcs(np.roll(crcs, 1) if n_before else None)
-            yield position >= n_before, crcs % self.n_buckets
+            yield position >= max(n_before, n_carried), crcs % self.n_buckets
 
 
 def rank_documents(
@@ -151,25 +172,24 @@ def score_documents(
 
 def _count(batches: Iterator[pa.RecordBatch], resampling: Resampling) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(resampling.n_buckets, np.int64)
-    for batch in slices(batches, "text"):
-        for ends_run, buckets in resampling.features(Words(batch["text"].to_pylist(), _SPACING)):
-            counts += np.bincount(buckets[ends_run], minlength=len(counts))
+    for batch in slices(batches, "text", _STRETCH_BYTES):
+        for _, words, n_carried in resampling.stretches(batch["text"].to_pylist(), _STRETCH_BYTES):
+            for ends_run, buckets in resampling.features(words, n_carried):
+                counts += np.bincount(buckets[ends_run], minlength=len(counts))
     yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
 def _weigh(
     batches: Iterator[pa.RecordBatch], gains: Broadcast, resampling: Resampling
 ) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        words, n_features, weight = Words(batch["text"].to_pylist(), _SPACING), 0, 0
-        for ends_run, buckets in resampling.features(words):
-            n_features += words.per_text(ends_run)
-            weight += words.per_text(gains.value.take(buckets) * ends_run)
+    for batch in slices(batches, "text", _STRETCH_BYTES):
+        texts = batch["text"].to_pylist()
+        n_words, n_features, weight = np.zeros((3, len(texts)), np.int64)
+        for rows, words, n_carried in resampling.stretches(texts, _STRETCH_BYTES):
+            n_words[rows] += np.diff(words.firsts) - n_carried
+            for ends_run, buckets in resampling.features(words, n_carried):
+                n_features[rows] += words.per_text(ends_run)
+                weight[rows] += words.per_text(gains.value.take(buckets) * ends_run)
         yield pa.record_batch(
-            {
-                "key": batch["key"],
-                "n_words": np.diff(words.firsts),
-                "n_features": n_features,
-                "weight": weight,
-            }
+            {"key": batch["key"], "n_words": n_words, "n_features": n_features, "weight": weight}
         )

@@ -62,6 +62,28 @@ def test_words_are_found_and_hashed_as_one_by_one(texts):
     assert words.crcs(words.crcs()).tolist() == [zlib.crc32(word + b" " + word) for word in plain]
 
 
+@given(st.lists(st.text("aBé ,", max_size=40), min_size=1, max_size=3), *[st.integers(1, 4)] * 2)
+def test_stretches_of_any_size_lose_and_repeat_no_run(texts, max_run, n_bytes):
+    resampling, texts = Resampling(max_run=max_run), [text.encode() for text in texts]
+
+    def buckets(n_bytes):
+        return Counter(
+            bucket
+            for _, words, n_carried in resampling.stretches(texts, n_bytes)
+            for ends_run, found in resampling.features(words, n_carried)
+            for bucket in found[ends_run]
+        )
+
+    assert buckets(n_bytes) == buckets(1000)
+
+
+def test_a_text_of_several_stretches_is_weighed_whole(spark):
+    long_text = " ".join(f"Made-up{n % 997:030}" for n in range(70_000))
+    rows = numbered(["a short one", long_text, "and one more"])
+    found = rank_documents(documents(spark, rows).coalesce(1), target(spark, ["one more"]))
+    assert tally(found, *REPORTED) == brute_force(rows, ["one more"])
+
+
 @pytest.mark.parametrize("n_pivots, k", [(1, 137), (4, 1), (4, 400), (4, 190), (63, 250)])
 def test_quickselect_finds_the_key_that_a_sort_finds(spark, n_pivots, k):
     rng = random.Random(1)
