@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluxloom.functions.times import Duration, bin_index, bin_start
-from fluxloom.incremental.periods import Period, Span, daily_spans, join_overlapping
+from fluxloom.incremental.periods import Period, Span, daily_spans, enclose
 from fluxloom.incremental.tables import PeriodTable
 from fluxloom.operators.axis import Axis, with_neighbour
 from fluxloom.operators.joins import Lookup
 
 _HOUR = timedelta(hours=1)
+# Every row read is tested against each range, so their number must not grow with the batch.
+_N_SCAN_RANGES = 8
 
 
 class Changes:
@@ -36,11 +38,10 @@ class Changes:
     def stored_rows(self, table: PeriodTable, time: str) -> DataFrame:
         """The rows of ``table`` that lie in the touched hours."""
         rows = table.read(table.period.covering(self.spans))
-        # The files are sorted by time, so this lets the scan skip the other hours.
-        touching = (span.widened(after=timedelta.resolution) for span in self.spans)
+        # The files are sorted by time, so this lets the scan skip hours. The join drops the rest.
         ranges = [
             f"`{time}` >= TIMESTAMP_NTZ '{first}' AND `{time}` <= TIMESTAMP_NTZ '{last}'"
-            for first, last in join_overlapping(touching)
+            for first, last in enclose(self.spans, _N_SCAN_RANGES)
         ]
         rows = rows.where(" OR ".join(ranges) or "false")
         numbered = rows.withColumn("_hour", bin_index(time, _HOUR))

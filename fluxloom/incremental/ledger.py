@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fluxloom.operators.joins import Lookup
 from fluxloom.sources import filesystem
+from fluxloom.workspace import in_few_files, materialize
 
 
 @contextmanager
@@ -16,19 +17,23 @@ def new_files(ledger: str, **deliveries: DataFrame) -> Iterator[list[DataFrame]]
     """Narrow each delivery to the files that are not in the ledger yet.
 
     The files are entered under their delivery's name, and only if the ``with`` block succeeds.
+    Rows are joined to the files that come again, which are few however large a delivery is.
     """
     offered = reduce(
         DataFrame.union,
         (rows.select(F.lit(kind).alias("kind"), "src") for kind, rows in deliveries.items()),
     ).distinct()
     spark = offered.sparkSession
+    new = materialize(in_few_files(offered.where("src IS NOT NULL")))
+    narrowed = [rows.where("src IS NOT NULL") for rows in deliveries.values()]
     if filesystem.exists(spark, ledger):
         merged = spark.read.schema(offered.schema).parquet(ledger)
-        offered = offered.join(merged, ["kind", "src"], "left_anti")
+        again = Lookup(new.join(merged, ["kind", "src"], "left_semi")).side
+        new = new.join(again, ["kind", "src"], "left_anti")
+        narrowed = [
+            rows.join(again.where(F.col("kind") == kind), "src", "left_anti")
+            for kind, rows in zip(deliveries, narrowed)
+        ]
 
-    new = Lookup(offered)
-    yield [
-        rows.join(new.side.where(F.col("kind") == kind), "src", "left_semi")
-        for kind, rows in deliveries.items()
-    ]
-    new.rows.write.parquet(ledger, "append")
+    yield narrowed
+    new.write.parquet(ledger, "append")

@@ -4,6 +4,7 @@ import calendar
 from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 from enum import Enum
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -93,3 +94,13 @@ def join_overlapping(spans: Iterable[Span]) -> list[Span]:
         else:
             joined.append(span)
     return joined
+
+
+def enclose(spans: Iterable[Span], n_spans: int) -> list[Span]:
+    """At most ``n_spans`` spans that hold all the given ones, and leave out their widest gaps."""
+    joined = join_overlapping(spans)
+    if len(joined) <= n_spans:
+        return joined
+    by_gap = sorted(range(1, len(joined)), key=lambda at: joined[at - 1].last - joined[at].first)
+    cuts = [0, *sorted(by_gap[: n_spans - 1]), len(joined)]
+    return [Span(joined[start].first, joined[end - 1].last) for start, end in pairwise(cuts)]

@@ -1,6 +1,6 @@
 """The stored training table."""
 
-from collections.abc import Collection
+from bisect import bisect_left, bisect_right
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +52,7 @@ class TrainingStore:
             self._refresh(in_series + in_catalogue)
 
     def _refresh(self, changed: list[Span]) -> None:
-        last_rows = self._last_rows()
+        last_rows = sorted(self._last_rows())
         affected = [self._affected_by(span, last_rows) for span in changed]
         periods = self.series.table.periods_within(affected)
         if not periods:
@@ -81,13 +81,15 @@ class TrainingStore:
     def _start_of(self, time: datetime) -> date:
         return self._period.span(time.date()).first.date()
 
-    def _affected_by(self, change: Span, rows: Collection[datetime]) -> Span:
+    def _affected_by(self, change: Span, sorted_rows: list[datetime]) -> Span:
         """The rows that a change can reach, up to one later row, on which an event may land."""
         near = change.widened(before=self._settings.horizon, after=self._longest_window)
-        return Span(near.first, min((row for row in rows if row > near.last), default=datetime.max))
+        later = bisect_right(sorted_rows, near.last)
+        return Span(near.first, sorted_rows[later] if later < len(sorted_rows) else datetime.max)
 
-    def _needed_for(self, period: date, rows: Collection[datetime]) -> Span:
+    def _needed_for(self, period: date, sorted_rows: list[datetime]) -> Span:
         """The input of a period, back to one earlier row, which ends the search for events."""
         own = self._period.span(period)
-        previous = max((row for row in rows if row < own.first), default=datetime.min)
+        n_earlier = bisect_left(sorted_rows, own.first)
+        previous = sorted_rows[n_earlier - 1] if n_earlier else datetime.min
         return Span(previous, own.last).widened(self._longest_window, self._settings.horizon)

@@ -5,6 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from fluxloom.incremental.changes import Changes
+from fluxloom.incremental.ledger import new_files
+from fluxloom.incremental.periods import Period
+from fluxloom.incremental.tables import PeriodTable
 from fluxloom.operators import joins
 from fluxloom.queries import (
     catalogue,
@@ -16,7 +20,7 @@ from fluxloom.queries import (
     training_checks,
 )
 from fluxloom.queries.archive import Archive
-from tests.builders import frame
+from tests.builders import DAY, frame, sample_file
 from tests.compare import assert_same_rows, expected_result
 
 
@@ -113,3 +117,28 @@ def test_a_hot_key_of_a_large_lookup_is_split_over_tasks(spark, configure, monke
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     rows = spark.range(0, 90_000, 1, 6).selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id) AS x")
     assert "skew=true" in executed_plan(joins.lookup(rows, rows.groupBy("key").count(), ["key"]))
+
+
+def test_the_filter_on_stored_rows_does_not_grow_with_the_days_of_a_batch(spark, tmp_path):
+    hours = [day * DAY + hour * 60 for day in range(40) for hour in (3, 15)]
+    stored = sample_file(spark, "a", dict.fromkeys(hours, 1e-6))
+    table = PeriodTable(spark, str(tmp_path), stored.schema, Period.MONTH, "sample_time")
+    table.append(stored)
+    n_conditions = set()
+    for n_days in (20, 40):
+        batch = sample_file(spark, "b", dict.fromkeys(hours[: 2 * n_days : 2], 1e-6))
+        rows = Changes(batch, ["sensor_id"], "sample_time").stored_rows(table, "sample_time")
+        assert_same_rows(rows.select("sample_time"), batch.select("sample_time"))
+        n_conditions.add(rows._jdf.queryExecution().analyzed().toString().count(" OR "))
+    assert len(n_conditions) == 1
+
+
+def test_a_delivery_of_many_new_files_is_not_shuffled_by_file(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
+    ledger, names = str(tmp_path / "ledger"), [(f"file{n:03}",) for n in range(200)]
+    with new_files(ledger, samples=frame(spark, "src string", names[:2])):
+        pass
+    with new_files(ledger, samples=frame(spark, "src string", [*names, (None,)])) as (new,):
+        assert "SortMergeJoin" not in executed_plan(new)
+        assert sorted(new.collect()) == names[2:]
+    assert sorted(spark.read.parquet(ledger).select("src").collect()) == names
