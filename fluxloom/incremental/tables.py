@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,12 @@ from pyspark.sql import types as T
 from fluxloom import schemas
 from fluxloom.incremental.periods import Period, Span, join_overlapping
 from fluxloom.operators.dedup import keep_last
+from fluxloom.session import small_file_settings, temporarily
 from fluxloom.sources import filesystem
 
+# Tables are read side by side, and each must put back the settings that the session had at first.
+_LISTING = Lock()
+
 
 class PartitionedTable:
     """A Parquet table with a folder ``column=value`` per value of the SQL ``partition_of``."""
@@ -43,10 +48,12 @@ class PartitionedTable:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows of some partitions, by default all. Other partitions' files are not listed."""
-        wanted = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
-        if not filesystem.matches_anything(self.spark, self._folder(wanted)):
+        stored = self.partitions()
+        wanted = stored if partitions is None else stored.intersection(map(str, partitions))
+        if not wanted:
             return schemas.empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._folder(wanted))
+        with _LISTING, temporarily(self.spark, small_file_settings(self.spark)):
+            return self.spark.read.schema(self.schema).parquet(*map(self._folder, sorted(wanted)))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -66,9 +73,8 @@ class PartitionedTable:
 
         # Spark overwrites only the partitions for which it has rows.
         emptied = set(map(str, partitions)) - set(filled.get.get("values", ()))
-        for folder in map(self._folder, emptied):
-            if filesystem.exists(self.spark, folder):
-                schemas.empty(self.spark, self.schema).write.parquet(folder, "overwrite")
+        for folder in map(self._folder, emptied & self.partitions()):
+            schemas.empty(self.spark, self.schema).write.parquet(folder, "overwrite")
 
     def rewrite(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of the partitions by a function of them.

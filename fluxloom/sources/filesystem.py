@@ -13,12 +13,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
-def matches_anything(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path fits a glob pattern."""
-    filesystem, target = resolve(spark, pattern)
-    return bool(filesystem.globStatus(target))
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, or a folder that Spark has finished writing."""
     filesystem, target = resolve(spark, path)
@@ -46,7 +40,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, target = resolve(spark, folder)
     if not filesystem.exists(target):
         return []
-    return [entry.getPath().getName() for entry in filesystem.listStatus(target)]
+    entries = filesystem.listStatus(target)
+    if not entries:
+        return []
+    # The paths come from the JVM as one text, "{a,b}". One by one they would cost four calls each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = paths[0].toString().removesuffix(paths[0].getName())
+    return f",{text[1:-1]}".split(f",{parent}")[1:]
 
 
 def write_note(spark: SparkSession, path: str, note: Any) -> None:

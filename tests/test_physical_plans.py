@@ -142,3 +142,23 @@ def test_a_delivery_of_many_new_files_is_not_shuffled_by_file(spark, monkeypatch
         assert "SortMergeJoin" not in executed_plan(new)
         assert sorted(new.collect()) == names[2:]
     assert sorted(spark.read.parquet(ledger).select("src").collect()) == names
+
+
+def test_the_days_of_a_table_are_not_listed_in_a_task_each(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    n_days = 40 + 2 * context.defaultParallelism
+    stored = sample_file(spark, "a", dict.fromkeys(range(0, n_days * DAY, DAY), 1e-6))
+    table = PeriodTable(spark, str(tmp_path), stored.schema, Period.DAY, "sample_time")
+    table.append(stored)
+
+    settings = spark.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", "listing days")
+    try:
+        rows = table.read()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(rows, stored)
+    (job,) = tracker.getJobIdsForGroup("listing days")
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks <= 2 * context.defaultParallelism
+    assert spark.conf.getAll == settings
