@@ -17,6 +17,7 @@ from fluxloom.plans.series import is_late, timed
 
 MINUTES_PER_DAY = 1440
 FLUX_PERCENTILES = (1, 10, 50, 90, 99)
+_SENSOR_DAY = ("sensor_id", "sample_date")
 
 
 def sample_date(time: str = "sample_time") -> Column:
@@ -83,31 +84,56 @@ def duplicate_conflicts(samples: DataFrame) -> DataFrame:
 def daily_quality(samples: DataFrame) -> DataFrame:
     """Coverage, repeats, missing and low values and lateness, per sensor and day.
 
-    ``n_rows`` counts all rows; the other counts take each file position once.
+    ``n_rows`` counts all rows; the other counts take each file position once. Positions and minutes
+    are gathered as bits, so a task holds nothing for a single sample but its sensor and time.
     """
-    flux = finite_or_null("flux")
-    flags = {"n_missing": flux.isNull(), "n_low": flux <= FLUX_FLOOR, "n_late": is_late()}
-    per_sample = (
-        timed(samples)
-        .withColumns(flags)
-        .groupBy("sensor_id", "sample_time", "src", "ord", *flags)
-        .agg(F.count("*").alias("n_rows"))
-    )
-    per_instant = per_sample.groupBy("sensor_id", "sample_time").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("*").alias("n_samples"),
-        F.lit(1).alias("n_times"),
-        *(F.count_if(name).alias(name) for name in flags),
+    rows = timed(samples).withColumn("sample_date", sample_date())
+    instants = rows.select("sensor_id", "sample_time").distinct()
+    n_times = instants.select("sensor_id", sample_date(), F.lit(1).alias("n_times"))
+    minute = bin_index("sample_time", "1min")
+    n_minutes = rows.groupBy(*_SENSOR_DAY, _word_of(minute)).agg(
+        _count_bits(minute, is_finite("flux")).alias("n_minutes")
     )
-    sums = [F.sum(name).alias(name) for name in ("n_rows", "n_samples", "n_times", *flags)]
-    observed_minute = F.when(F.expr("n_missing < n_samples"), bin_index("sample_time", "1min"))
+    counts = ["n_rows", "n_samples", "n_times", "n_missing", "n_low", "n_late", "n_minutes"]
     return (
-        per_instant.groupBy("sensor_id", sample_date())
-        .agg(*sums, F.count_distinct(observed_minute).alias("n_minutes"))
+        _count_positions(rows)
+        .unionByName(n_times, allowMissingColumns=True)
+        .unionByName(n_minutes, allowMissingColumns=True)
+        .groupBy(*_SENSOR_DAY)
+        .agg(*(F.sum(name).alias(name) for name in counts))
         .withColumn("coverage", F.col("n_minutes") / MINUTES_PER_DAY)
     )
 
 
+def _count_positions(rows: DataFrame) -> DataFrame:
+    """The rows and the distinct samples of each kind, per sensor, day and stretch of a file."""
+    flux = finite_or_null("flux")
+    flags = {"n_missing": flux.isNull(), "n_low": flux <= FLUX_FLOOR, "n_late": is_late()}
+    # Rows without a file or a position can only be told apart by what they hold.
+    unplaced = F.when(F.expr("src IS NULL OR ord IS NULL"), F.struct("sample_time", *flags))
+    position = F.coalesce("ord", F.lit(0))
+    return (
+        rows.withColumns(flags)
+        .groupBy(*_SENSOR_DAY, "src", _word_of(F.col("ord")), unplaced.alias("_unplaced"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            _count_bits(position, F.lit(True)).alias("n_samples"),
+            *(_count_bits(position, F.col(name)).alias(name) for name in flags),
+        )
+    )
+
+
+def _word_of(number: Column) -> Column:
+    """Which word of 64 bits has the bit for a whole number."""
+    return F.shiftright(number, 6).alias("_word")
+
+
+def _count_bits(number: Column, condition: Column) -> Column:
+    """In a group with one ``_word_of``, how many distinct numbers meet the condition."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+    return F.bit_count(F.bit_or(F.when(condition, bit).otherwise(0)))
+
+
 def flux_quantiles(samples: DataFrame, percentiles: Sequence[int] = FLUX_PERCENTILES) -> DataFrame:
     """Estimated percentiles of each sensor's finite raw flux, repeated rows included."""
     return (
