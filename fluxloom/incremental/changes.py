@@ -43,9 +43,15 @@ class Changes:
             f"`{time}` >= TIMESTAMP_NTZ '{first}' AND `{time}` <= TIMESTAMP_NTZ '{last}'"
             for first, last in enclose(self.spans, _N_SCAN_RANGES)
         ]
-        rows = rows.where(" OR ".join(ranges) or "false")
+        return self._join_hours(rows.where(" OR ".join(ranges) or "false"), time, "left_semi")
+
+    def untouched_rows(self, rows: DataFrame, time: str) -> DataFrame:
+        """Those of ``rows`` that lie outside the touched hours."""
+        return self._join_hours(rows, time, "left_anti")
+
+    def _join_hours(self, rows: DataFrame, time: str, how: str) -> DataFrame:
         numbered = rows.withColumn("_hour", bin_index(time, _HOUR))
-        return numbered.join(self._touched.side, [*self._keys, "_hour"], "left_semi").drop("_hour")
+        return numbered.join(self._touched.side, [*self._keys, "_hour"], how).drop("_hour")
 
 
 class EdgeIndex:

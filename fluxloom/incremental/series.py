@@ -44,8 +44,11 @@ class MinuteStore:
             lambda: self._samples.append(series.timed(samples)),
         )
         means = series.minute_means(changes.stored_rows(self._samples, "sample_time"), self._axis)
-        key = [*self._axis.keys, self._axis.time]
-        self.table.upsert(means, key, self.table.period.covering(changes.spans))
+        fresh = means.select(*self.table.schema.names)
+        self.table.rewrite(
+            self.table.period.covering(changes.spans),
+            lambda stored: fresh.unionByName(changes.untouched_rows(stored, self._axis.time)),
+        )
         return changes
 
 

@@ -14,12 +14,17 @@ from fluxloom.operators.dedup import keep_last
 from fluxloom.session import small_file_settings, temporarily
 from fluxloom.sources import filesystem
 
+COMPRESSION = "zstd"
 # Tables are read side by side, and each must put back the settings that the session had at first.
 _LISTING = Lock()
 
 
 class PartitionedTable:
-    """A Parquet table with a folder ``column=value`` per value of the SQL ``partition_of``."""
+    """A Parquet table with a folder ``column=value`` per value of the SQL ``partition_of``.
+
+    Rows are shuffled by that value before they are written. Turn ``rebalance`` off for a table
+    whose rows already come with each value in few tasks.
+    """
 
     def __init__(
         self,
@@ -29,9 +34,11 @@ class PartitionedTable:
         column: str,
         partition_of: str,
         order: Sequence[str],
+        rebalance: bool = True,
     ):
         self.spark, self.path, self.schema = spark, path, schema
         self._column, self._partition_of, self._order = column, partition_of, order
+        self._rebalance = rebalance
         for name in filesystem.list_names(spark, path):
             if "=" in name and not name.startswith(f"{column}="):
                 raise ValueError(f"{path} holds {name}, so it is not partitioned by {column}")
@@ -84,7 +91,8 @@ class PartitionedTable:
         """
         self.finish_rewrite()
         if partitions:
-            change(self.read(partitions)).write.parquet(f"{self.path}/_staged/rows", "overwrite")
+            changed = change(self.read(partitions))
+            changed.write.parquet(f"{self.path}/_staged/rows", "overwrite", compression=COMPRESSION)
             filesystem.write_note(self.spark, self._pending, sorted(map(str, partitions)))
             self.finish_rewrite()
 
@@ -117,20 +125,27 @@ class PartitionedTable:
         """Rebalancing gives a small partition one file, and spreads a crowded one over tasks."""
         partition = f"{self._partition_of} AS {self._column}"
         labelled = rows.select(*self.schema.names).selectExpr("*", partition)
-        return labelled.hint("rebalance", self._column)
+        return labelled.hint("rebalance", self._column) if self._rebalance else labelled
 
     def _write(self, arranged: DataFrame, mode: str) -> None:
         writer = arranged.sortWithinPartitions(self._column, *self._order).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, self._column)
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode, self._column, COMPRESSION)
 
 
 class PeriodTable(PartitionedTable):
     """A table that is partitioned by the period of a time column, and sorted by that column."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, period: Period, time: str
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        period: Period,
+        time: str,
+        rebalance: bool = True,
     ):
-        super().__init__(spark, path, schema, period.value, period.sql(time), [time])
+        super().__init__(spark, path, schema, period.value, period.sql(time), [time], rebalance)
         self.period = period
 
     def periods_within(self, spans: Iterable[Span]) -> set[date]:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fluxloom import schemas
 from fluxloom.incremental.replay import Replay
+from fluxloom.incremental.tables import COMPRESSION
 from fluxloom.session import temporarily
 from fluxloom.sources import filesystem
 
@@ -76,7 +77,7 @@ class StreamJob(ABC):
             folders = {f"{inbox}/{number}": rows for inbox, rows in zip(inboxes, batch)}
             missing = [each for each in folders if not filesystem.is_complete(self.spark, each)]
             for folder in missing:
-                folders[folder].write.parquet(folder, "overwrite")
+                folders[folder].write.parquet(folder, "overwrite", compression=COMPRESSION)
             # The stream must not run before a half-written later batch has been written anew.
             if missing or number == len(cuts):
                 self.catch_up(*streams())

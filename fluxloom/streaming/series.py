@@ -73,7 +73,9 @@ class SensorFeatures(TimelySamplesJob):
         self._period = period
         self._minutes = MinuteStore(spark, root, PER_SENSOR, period)
         row = {"sensor_id": LONG, "time": TIME} | dict.fromkeys(HOUR_AHEAD.features, DOUBLE)
-        self.features = PeriodTable(spark, f"{root}/features", schemas.struct(row), period, "time")
+        self.features = PeriodTable(
+            spark, f"{root}/features", schemas.struct(row), period, "time", rebalance=False
+        )
 
     def merge(self, samples: DataFrame) -> None:
         self.refresh_features(samples)
@@ -85,7 +87,11 @@ class SensorFeatures(TimelySamplesJob):
         affected = period.covering(span.widened(after=window) for span in changes.spans)
         needed = period.covering(period.span(start).widened(before=window) for start in affected)
         minutes = observed_log(self._minutes.table.read(needed))
-        self.features.replace(with_features(minutes, PER_SENSOR), affected)
+        # A batch of few periods is shared out by sensor as well, so that it fills the tasks.
+        n_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        n_lanes = max(n_tasks // max(len(affected), 1), 1)
+        features = with_features(minutes, PER_SENSOR, n_lanes=n_lanes)
+        self.features.replace(features, affected)
         return affected
 
     def read(self) -> DataFrame:

@@ -20,6 +20,7 @@ from fluxloom.queries import (
     training_checks,
 )
 from fluxloom.queries.archive import Archive
+from fluxloom.streaming.series import SensorFeatures
 from tests.builders import DAY, frame, sample_file
 from tests.compare import assert_same_rows, expected_result
 
@@ -162,3 +163,22 @@ def test_the_days_of_a_table_are_not_listed_in_a_task_each(spark, tmp_path):
     (stage,) = tracker.getJobInfo(job).stageIds
     assert tracker.getStageInfo(stage).numTasks <= 2 * context.defaultParallelism
     assert spark.conf.getAll == settings
+
+
+def test_streamed_features_are_stored_after_one_shuffle_of_bare_minutes(
+    spark, monkeypatch, tmp_path
+):
+    job, plans = SensorFeatures(spark, str(tmp_path)), []
+    write = job.features._write
+
+    def write_and_explain(rows, mode):
+        write(rows, mode)
+        plans.append(executed_plan(rows))
+
+    monkeypatch.setattr(job.features, "_write", write_and_explain)
+    job.merge(sample_file(spark, "a", dict.fromkeys(range(0, 9 * DAY, 60), 1e-6)))
+    (plan,) = plans
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    assert "_high" not in plan[plan.index("Sort [") :]
+    assert job.read().count() == 9 * 24
+    assert len(list(tmp_path.glob("features/day=*/*.parquet"))) == 9
