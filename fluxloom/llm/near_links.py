@@ -4,9 +4,9 @@
    buckets of one hub are handled together, as its *neighbourhood*.
 2. Each node is aligned with the best of its hubs. That joins most of a group of copies, however
    large, at one alignment for each member.
-3. In the neighbourhoods that still hold several components, the nodes outside the largest one
-   *lead*: they meet all others in tiles, by their prints alone. A few strays beside a huge group
-   thus cost one row for each member.
+3. The neighbourhoods that still hold several components are united if they have the same largest
+   one. The nodes outside it *lead*: they meet all others in tiles, by their prints alone. A few
+   strays beside a huge group thus cost one row for each member.
 4. Many leaders, such as texts that quote one passage, would need tiles in the square of their
    number. Where that is more rows than their prefixes have words, they are grouped by those words.
 5. Only the nodes that prints cannot tell apart meet with their words, and are aligned.
@@ -34,6 +34,7 @@ from fluxloom.workspace import materialize_as_table
 
 # What a text weighs in a block besides its words. This bounds the number of short texts in one.
 _TEXT_WEIGHT = 256
+_WEIGHT = f"n_words + {_TEXT_WEIGHT} AS weight"
 # Words take several times the room of prints, and aligning them takes longer still.
 _PRINT_BLOCKS_PER_WORD_BLOCK = 8
 _LINKS = "a long, b long"
@@ -88,7 +89,7 @@ def link_components(
     ``members`` has a ``group``, ``node``, ``component`` and ``n_words``, and ``texts`` has each
     node's ``words`` and ``print``.
     """
-    rivals = _rivals(members, similarity, block_words)
+    rivals = _rivals(_unite_groups(members, similarity, block_words), similarity, block_words)
     rivals = _split_crowds(rivals, texts, similarity, block_words)
     printed = deal_tiles(rivals, block_words).join(texts.select("node", "print"), "node")
     alike = map_tiles(printed, partial(_match_prints, similarity=similarity), _LINKS)
@@ -101,16 +102,36 @@ def link_components(
     return map_tiles(loaded, partial(_align_tiles, similarity=similarity), _LINKS)
 
 
+def _unite_groups(members: DataFrame, similarity: Similarity, block_words: int) -> DataFrame:
+    """Make one group of all contested ones with the same largest component, and drop the rest.
+
+    The more near copies a text has, the more neighbourhoods each of them is in. Apart, these would
+    list and compare the same nodes over and over.
+    """
+    members = materialize_as_table(members)
+    united = lookup(members, _contested(members, similarity, block_words), ["group"], "inner")
+    return united.selectExpr("largest AS group", "node", "component", "n_words").distinct()
+
+
 def _rivals(members: DataFrame, similarity: Similarity, block_words: int) -> DataFrame:
-    """The members of the groups with several components, and whether each one ``leads``.
+    """The members of the contested groups, with their ``weight`` and whether each one ``leads``."""
+    members = materialize_as_table(members)
+    rivals = lookup(members, _contested(members, similarity, block_words), ["group"], "inner")
+    return materialize_as_table(
+        rivals.selectExpr(*members.columns, _WEIGHT, "crowded", "component != largest AS leads")
+    )
+
+
+def _contested(members: DataFrame, similarity: Similarity, block_words: int) -> DataFrame:
+    """Each ``group`` with several components, and the ``largest`` of them.
 
     A group is ``crowded`` if tiles would copy its members more often than their prefixes would.
     """
-    members = materialize_as_table(members).withColumn("weight", F.col("n_words") + _TEXT_WEIGHT)
     prefix_words = (1 - similarity.min_similarity) * F.col("n_words") + 1
     total, n_lead_blocks = F.sum("weight"), (F.sum("weight") - F.max("weight")) / block_words
-    contested = (
-        members.groupBy("group", "component")
+    return (
+        members.selectExpr("*", _WEIGHT)
+        .groupBy("group", "component")
         .agg(F.sum("weight").alias("weight"), F.sum(F.col("weight") * prefix_words).alias("split"))
         .groupBy("group")
         .agg(
@@ -120,9 +141,6 @@ def _rivals(members: DataFrame, similarity: Similarity, block_words: int) -> Dat
         )
         .where("n_components > 1")
     )
-    return lookup(members, contested, ["group"], "inner").selectExpr(
-        *members.columns, "crowded", "component != largest AS leads"
-    )
 
 
 def _split_crowds(

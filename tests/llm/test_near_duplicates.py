@@ -177,6 +177,15 @@ def test_a_stray_text_does_not_expand_a_large_group_into_words(spark, rows_made)
     assert rows_made["list_prefixes"] == 0 and 0 < rows_made["deal_tiles"] < 2 * len(texts)
 
 
+def test_a_text_in_many_neighbourhoods_of_one_group_is_dealt_once(spark, rows_made):
+    rng, base = random.Random(2), prose(1, 100)
+    texts = [edited(base, rng.sample(range(100), rng.randint(4, 16)), f"c{n}x") for n in range(300)]
+    rows = numbered(texts + [edited(base, range(n, n + 30), f"s{n}x") for n in range(0, 70, 2)])
+    found = find_near_duplicates(documents(spark, rows))
+    assert dict(found.select("doc_id", "class_id").collect()) == brute_force(rows)
+    assert 0 < rows_made["deal_tiles"] < 3 * len(rows)
+
+
 def test_doubling_a_crowd_that_quotes_a_passage_about_doubles_the_rows(spark, rows_made):
     passage, totals = prose(1, 140), []
     for n_texts in (400, 800):
